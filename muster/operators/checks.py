@@ -56,6 +56,11 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.groupBy().count()
 
 
+def all_zero(category: str, figures: DataFrame) -> Measurement:
+    """One check per figure, named after it: each counts violations and must be 0."""
+    return Measurement(lambda: figures, [Check(category, name, figure=name) for name in figures.columns])
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur more than once."""
     return rows.groupBy(*key).count().where(F.col("count") > 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.functions.columns import names_that_hold
@@ -58,8 +58,8 @@ def delivery_changes(rows: DataFrame, calendar: DataFrame, key: str, tracked: Se
         F.array_join(names_that_hold(differs), "|").alias("differences"),
     )
 
-    def change(applies, day: str, kind: str, columns=F.lit(None)):
-        details = F.lit(kind).alias("change_type"), columns.cast("string").alias("changed_columns")
+    def change(applies: Column, day: str, kind: str, columns: Column | None = None) -> Column:
+        details = F.lit(kind).alias("change_type"), F.lit(columns).cast("string").alias("changed_columns")
         return F.when(applies, F.struct(F.col(day).alias("dt"), F.col(key), *details))
 
     edited = F.col("stayed") & F.col("previous_dt").isNotNull() & (F.col("differences") != "")

@@ -83,13 +83,13 @@ def align_as_of(key: str, day: str, states: Sequence[DataFrame], updates: Sequen
     return aligned.where(f"NOT next_day <=> {day}")
 
 
-def at_month_ends(rows: DataFrame, start: str, end: str, first: date, last: date, name: str) -> DataFrame:
-    """Repeat each row for every month-end from ``first`` to ``last`` that its date range holds.
+def at_month_ends(rows: DataFrame, start: str, end: str, month_ends: Sequence[date], name: str) -> DataFrame:
+    """Repeat each row for each of the consecutive ``month_ends`` that its date range holds.
 
     Each row lists its own month-ends, so no calendar is joined and the work is that of the output.
     """
-    lowest = F.last_day(F.greatest(F.col(start), F.lit(first)))
-    limit = F.least(F.col(end), F.lit(last))
+    lowest = F.last_day(F.greatest(F.col(start), F.lit(month_ends[0])))
+    limit = F.least(F.col(end), F.lit(month_ends[-1]))
     months = F.months_between(F.trunc(F.date_add(limit, 1), "month"), F.trunc(lowest, "month")).cast("int")
     return (
         rows.where(lowest <= limit)

@@ -9,7 +9,7 @@ from muster.functions.numbers import total
 from muster.functions.text import blank_to_null
 from muster.operators.joins import lookup
 from muster.plans.mart.headcount import snapshots
-from muster.plans.mart.hierarchies import department_tree
+from muster.plans.mart.hierarchies import department_tree, paths_from_top
 from muster.plans.mart.reference_dimensions import latest_departments, latest_reference
 from muster.run import Run
 
@@ -45,6 +45,21 @@ def org_headcount_rollup(spark: SparkSession, data_dir: str, **settings) -> Data
     )
 
 
+def headcount_by_top_organization(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """The last month-end headcount under each top of the department tree.
+
+    Workers whose department is unlisted, or has no place in the flattened tree, count as ``Unknown``.
+    """
+    run = Run.start(spark, data_dir, **settings)
+    paths = paths_from_top(latest_departments(run), "department_name AS name")
+    return (
+        _latest_staff(run)
+        .join(paths.selectExpr("department_id", "path[0] AS top"), "department_id", "left")
+        .groupBy(F.expr("nvl(top.id, 'Unknown') AS top_id"), F.expr("nvl(top.name, 'Unknown') AS top_name"))
+        .agg(F.sum("headcount").alias("headcount"), F.sum("on_leave").alias("on_leave"))
+    )
+
+
 def cost_center_path_rollup(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Month-end headcount for every node of the cost centre hierarchy; unplaced workers are ``Unknown``."""
     run = Run.start(spark, data_dir, **settings)

@@ -1,17 +1,23 @@
-"""Long-run figures from the mart's feeds: yearly attrition, the mix of values, and monthly movers."""
+"""Long-run figures from the mart: attrition, fiscal quarters, restatements, the mix of values and movers."""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.functions.dates import month_ends_until
 from muster.functions.numbers import percent
 from muster.functions.text import is_filled
 from muster.operators.joins import lookup
 from muster.operators.ranking import keep_top
 from muster.operators.reshape import breakdowns, stack
-from muster.plans.mart.source_tables import job_winners
-from muster.plans.mart.worker_dimensions import latest_profiles
+from muster.plans.mart.calendar import calendar_days
+from muster.plans.mart.headcount import RESTATED_MONTHS, build_snapshots
+from muster.plans.mart.movement import movements
+from muster.plans.mart.source_tables import TransactionFeeds, job_winners
+from muster.plans.mart.worker_dimensions import history_from_feeds, latest_profiles
 from muster.run import FOUNDING_DATE, Run
 from muster.session import checkpoint
 from muster.sources.tables import read_table
@@ -54,6 +60,58 @@ def year_end_headcount_attrition(
     )
 
 
+def fiscal_quarter_movements(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Hires, terminations and promotions per fiscal quarter, and how many movements are dated on days off.
+
+    Movements outside the day dimension share one row without a year.
+    """
+    counts = {"hires": "hire_count", "terminations": "termination_count", "promotions": "promotion_count"}
+    daily = (
+        movements(Run.start(spark, data_dir, **settings))
+        .groupBy("day_sk")
+        .agg(F.count("*").alias("movements"), *[F.sum(count).alias(name) for name, count in counts.items()])
+    )
+    return (
+        daily.join(calendar_days(spark), "day_sk", "left")
+        .groupBy(F.col("fiscal_year_num").alias("fiscal_year"), F.col("fiscal_quarter_num").alias("fiscal_quarter"))
+        .agg(
+            *[F.sum(name).alias(name) for name in ("movements", *counts)],
+            F.expr("sum(if(is_weekend, movements, 0)) AS on_weekends"),
+            F.expr("sum(if(is_canada_holiday OR is_us_holiday, movements, 0)) AS on_holidays"),
+        )
+    )
+
+
+def headcount_restatement_impact(
+    spark: SparkSession, data_dir: str, since: date | None = None, months: int = RESTATED_MONTHS, **settings
+) -> DataFrame:
+    """How late entries, corrections and rescinds have changed the headcounts reported before ``since``.
+
+    ``since`` is by default the start of the year. Added and removed workers are shown apart, because they
+    can cancel out in the total.
+    """
+    run = Run.start(spark, data_dir, **settings)
+    since = since or run.data_date.replace(month=1, day=1)
+    month_ends = month_ends_until(since - timedelta(days=1), months)
+    feeds = TransactionFeeds.of(run)
+    views = {
+        name: build_snapshots(history_from_feeds(known, run.data_date), month_ends).where("headcount = 1")
+        for name, known in (("reported", feeds.known_before(since)), ("restated", feeds))
+    }
+    return (
+        stack_named("view", views)
+        .groupBy("snapshot_date", "employee_id")
+        .agg(*[F.bool_or(F.col("view") == name).alias(name) for name in views])
+        .groupBy("snapshot_date")
+        .agg(
+            F.expr("count_if(reported) AS reported_headcount"),
+            F.expr("count_if(restated) AS restated_headcount"),
+            F.expr("count_if(NOT reported) AS workers_added"),
+            F.expr("count_if(NOT restated) AS workers_removed"),
+        )
+    )
+
+
 def workforce_value_shares(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Counts and shares of gender, generation, the leading ethnic groups, job actions and kinds of exit.
 

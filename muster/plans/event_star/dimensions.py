@@ -29,8 +29,9 @@ def append_absent(run: Run, table: str, rows: DataFrame, key: Sequence[str]) ->
     load_no = run.warehouse.notes(table).get("loads", 0) + 1
     rows = rows.distinct()
     if load_no > 1:
-        # Both sides are unique in the key, so no key is hot and the plain join will do.
-        rows = rows.join(run.warehouse.read(table), list(key), "left_anti").select(*rows.columns)
+        # Both sides are unique in the key, so no key is hot. As a struct, a key with nulls matches itself.
+        stored = run.warehouse.read(table).select(F.struct(*key).alias("stored_key"))
+        rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
     numbered = run.stamp(rows.withColumn("load_no", F.lit(load_no)))
     return run.warehouse.append(table, numbered, notes={"loads": load_no})
 

@@ -14,6 +14,7 @@ from muster.operators.reshape import stack
 from muster.plans.event_star.dimensions import JOBS, ORGANIZATIONS, STATUSES, add_members, append_absent, member_key
 from muster.run import Run
 from muster.session import concurrently
+from muster.sources.csv_files import read_csv
 from muster.sources.schemas import EMPLOYEES, JOB_MOVEMENTS, PAY_CHANGES, WORKER_MOVEMENTS
 
 MOVEMENT_EVENTS = "event_fact_movement"
@@ -23,6 +24,16 @@ STATUS_EVENTS = "event_fact_status"
 # The pay components, and the column that holds each one's amount.
 PAY_COMPONENTS = {"Salary": "new_base_salary", "Equity": "new_annual_equity", "Allowance": "allowance_amount"}
 
+STATUS_FEED_LAYOUT = {
+    "employee_id": "string",
+    "source_id": "string",
+    "position_id": "string",
+    "date_key": "int",
+    "status_code": "string",
+    "organization_id": "string",
+}
+_STATUS_EVENT_KEY = ("employee_id", "source_id", "position_id", "date_key")
+
 
 def _with_worker_known(events: DataFrame, employees: DataFrame) -> DataFrame:
     return mark_found(events, "employee_id", employees.select("employee_id"), "worker_known")
@@ -87,15 +98,11 @@ def load_compensation_events(run: Run, events: DataFrame) -> DataFrame:
 
 
 def load_status_events(run: Run, events: DataFrame) -> DataFrame:
-    """Add a status feed's unseen codes to the status dimension, then its absent events to the fact.
-
-    The feed has ``employee_id``, ``source_id``, ``position_id`` and ``date_key``, which identify an
-    event, and ``status_code`` and ``organization_id``.
-    """
+    """Add a status feed's unseen codes to the status dimension, then its absent events to the fact."""
     events = events.withColumn("status_category", status_category("status_code"))
     add_members(run, STATUSES, events.select("status_code", "status_category"), "status_code")
     keyed = events.withColumn("status_code_sk", member_key("status_code"))
-    return append_absent(run, STATUS_EVENTS, keyed, ["employee_id", "source_id", "position_id", "date_key"])
+    return append_absent(run, STATUS_EVENTS, keyed, _STATUS_EVENT_KEY)
 
 
 def load_history_then_rest(run: Run, load: Callable[[Run, DataFrame], DataFrame], events: DataFrame) -> DataFrame:
@@ -116,3 +123,8 @@ def event_star_compensation_load(spark: SparkSession, data_dir: str, **settings)
     run = Run.start(spark, data_dir, **settings)
     events = compensation_events(run.input(PAY_CHANGES), run.input(EMPLOYEES))
     return load_history_then_rest(run, load_compensation_events, events).select(*events.columns, "load_no")
+
+
+def event_star_status_append(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Append the status feed in ``data_dir``, a folder of comma-separated files, to the status fact."""
+    return load_status_events(Run.start(spark, data_dir, **settings), read_csv(spark, data_dir, STATUS_FEED_LAYOUT))

@@ -80,8 +80,8 @@ def turnover_promotion_rates(run: Run) -> DataFrame:
     counted together, and only those counts are spread over the months.
     """
     month_ends = month_ends_until(run.data_date, RESTATED_MONTHS)
-    first, last = month_ends[0], month_ends[-1]
-    last_covered = F.date_sub(F.trunc(F.date_add(F.least("effective_date_to", F.lit(last)), 1), "month"), 1)
+    day_after = F.date_add(F.least("effective_date_to", F.lit(month_ends[-1])), 1)
+    last_covered = F.date_sub(F.trunc(day_after, "month"), 1)
     cells = checkpoint(
         movements(run)
         .groupBy(_month_start(), last_covered.alias("last_covered"))
@@ -93,7 +93,7 @@ def turnover_promotion_rates(run: Run) -> DataFrame:
         )
     )
     headcounts = (
-        at_month_ends(cells.where("active > 0"), "month_start", "last_covered", first, last, "day")
+        at_month_ends(cells.where("active > 0"), "month_start", "last_covered", month_ends, "day")
         .groupBy(F.trunc("day", "month").alias("month_start"))
         .agg(F.sum("active").alias("headcount"))
     )

@@ -50,7 +50,7 @@ EXTRACTS = {
 def run_extract(run: Run, name: str) -> DataFrame:
     """Compute an extract, store it as ``extract_<name>``, publish its document and return its rows.
 
-    The headline figures are also appended to the monitoring metrics.
+    The headline figures are also appended to the monitoring metrics, with the time of the run.
     """
     if name not in EXTRACTS:
         raise ValueError(f"Unknown extract {name!r}; choose from {', '.join(EXTRACTS)}.")
@@ -61,7 +61,7 @@ def run_extract(run: Run, name: str) -> DataFrame:
     ordered = {key: listed.orderBy(*order) for key, listed in (lists or {name: rows}).items()}
     publish_document(run.warehouse, name, ordered, run.started_at)
     if name == "kpi_summary":
-        run.warehouse.append(METRICS, rows.withColumn("measured_at", run.load_time))
+        run.log(METRICS, rows)
     return rows
 
 

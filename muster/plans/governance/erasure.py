@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.numbers import total
@@ -10,6 +10,7 @@ from muster.operators.checks import DataQualityError
 from muster.operators.joins import found_in, mark_found
 from muster.run import Run
 from muster.session import concurrently, materialize
+from muster.sources.csv_files import read_csv
 from muster.sources.schemas import FLAT_TABLES
 from muster.sources.tables import literal_table
 
@@ -61,3 +62,8 @@ def erase_people(run: Run, requests: DataFrame) -> DataFrame:
     lines = concurrently(run.spark, lambda table: _erase_from(run, table, requested), FLAT_TABLES)
     layout = {"table_name": "string", **dict.fromkeys(_FIGURES, "bigint")}
     return run.log(ERASURE_LOG, literal_table(run.spark, lines, layout))
+
+
+def erase_requested(spark: SparkSession, data_dir: str, requests: str, **settings) -> DataFrame:
+    """Erase the people listed at the path ``requests``, in comma-separated files with the header ``employee_id``."""
+    return erase_people(Run.start(spark, data_dir, **settings), read_csv(spark, requests, {"employee_id": "string"}))

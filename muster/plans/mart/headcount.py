@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ _COLUMNS = (
 
 
 def build_snapshots(history: DataFrame, month_ends: Sequence[date]) -> DataFrame:
-    """One row per month-end and worker then employed; ``headcount`` is 1 if active and 0 if on leave."""
+    """The history row of each worker employed at each month-end; ``headcount`` is 1 if active, 0 if on leave."""
     employed = history.where(F.col("employee_status").isin(*EMPLOYED)).withColumns(
         {
             "headcount": one_if(F.col("employee_status") == "A"),
@@ -34,8 +34,8 @@ def build_snapshots(history: DataFrame, month_ends: Sequence[date]) -> DataFrame
             "department_id": F.replace("supervisory_organization", F.lit("CC"), F.lit("DPT")),
         }
     )
-    rows = at_month_ends(employed, "effective_date", "effective_date_to", month_ends[0], month_ends[-1], "snapshot_date")
-    return rows.withColumn("day_sk", date_key("snapshot_date")).select(*_COLUMNS, "position_id")
+    rows = at_month_ends(employed, "effective_date", "effective_date_to", month_ends, "snapshot_date")
+    return rows.withColumn("day_sk", date_key("snapshot_date"))
 
 
 def snapshots(run: Run, months: int = RESTATED_MONTHS) -> DataFrame:
@@ -46,24 +46,31 @@ def snapshots(run: Run, months: int = RESTATED_MONTHS) -> DataFrame:
     return build_snapshots(worker_history(run), month_ends)
 
 
-def restate_headcount(run: Run, months: int = RESTATED_MONTHS, links: Sequence[str] = ()) -> DataFrame:
-    """Replace exactly the last ``months`` snapshots in one step, empty ones too; return the whole fact.
-
-    Rows are linked to every stored dimension and to the named ``links``. Other keys are null.
-    """
-    month_ends = month_ends_until(run.data_date, months)
-    tables = link_tables(run, dict.fromkeys([*stored_links(run), *links]))
+def linked_snapshots(run: Run, month_ends: Sequence[date], links: Iterable[str]) -> DataFrame:
+    """The snapshots with the named links resolved as of each month-end. The other links' keys are null."""
+    tables = link_tables(run, links)
     if "department" in tables:
         tables["department"] = tables["department"].withColumnRenamed(LINKS["department"].column, "department_id")
-    rows = with_links(build_snapshots(worker_history(run), month_ends), "snapshot_date", tables)
     keys = [
         f"{name}_{part}" if name in tables else f"cast(NULL AS {kind}) AS {name}_{part}"
         for name in LINKS
         for part, kind in (("sk", "string"), ("version", "date"))
     ]
+    rows = with_links(build_snapshots(worker_history(run), month_ends), "snapshot_date", tables)
+    return rows.selectExpr(*_COLUMNS, "position_id", "worker_job_sk", *keys)
+
+
+def restate_headcount(run: Run, months: int = RESTATED_MONTHS, links: Sequence[str] = ()) -> DataFrame:
+    """Replace exactly the last ``months`` snapshots in one step, empty ones too; return the whole fact.
+
+    Rows are linked to every stored dimension and to the named ``links``.
+    """
+    month_ends = month_ends_until(run.data_date, months)
+    linked = linked_snapshots(run, month_ends, dict.fromkeys([*stored_links(run), *links]))
+    # Rebalancing gives each month a few files of a good size, instead of a sliver from every task.
     return run.warehouse.append(
         HEADCOUNT,
-        run.stamp(rows.selectExpr(*_COLUMNS, "position_id", *keys)).hint("rebalance", "snapshot_date"),
+        run.stamp(linked.hint("rebalance", "snapshot_date")),
         superseding=[{"snapshot_date": day} for day in month_ends],
         partition_by=["snapshot_date"],
     )

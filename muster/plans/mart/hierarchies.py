@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.text import blank_to_null, is_filled
 from muster.operators.hierarchy import with_ancestors
-from muster.operators.joins import lookup
+from muster.operators.joins import lookup, mark_found
 from muster.operators.ranking import keep_top
 from muster.plans.mart.reference_dimensions import latest_departments
 from muster.plans.mart.source_tables import job_winners, latest_winners
@@ -43,36 +45,42 @@ def department_tree(departments: DataFrame, *details: str) -> DataFrame:
     return with_ancestors(linked, "department_id", "parent", DEPTH)
 
 
-def department_levels(departments: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per department with its path from the top as 15 levels, and its direct subordinates.
+def paths_from_top(departments: DataFrame, *details: str) -> DataFrame:
+    """Each ``department_id`` with its ``path``: the departments from its top down to itself, as in `department_tree`.
 
-    The levels are null if no top is reached within them, as in or below a cycle.
+    The path is null if it would have more than 15 levels or no top, as in or below a cycle.
     """
+    marked = mark_found(departments, "parent_dept_id", departments.select("department_id"), "has_parent")
+    return (
+        department_tree(marked, "NOT has_parent AS is_top", *details)
+        .withColumn("path", F.array_append(F.reverse("ancestors"), F.col("itself")))
+        .selectExpr("department_id", f"if(path[0].is_top AND size(path) <= {DEPTH}, path, NULL) AS path")
+    )
+
+
+def _level_columns(steps: str, fields: Sequence[str], prefix: str = "") -> list[str]:
+    """An array of structs as the columns ``level_<n>_<prefix><field>``."""
+    return [f"get({steps}, {n - 1}).{field} AS level_{n}_{prefix}{field}" for n in LEVELS for field in fields]
+
+
+def department_levels(departments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per department with its path from the top as 15 levels, and its direct subordinates."""
     details = {"name": "department_name", "wid": "department_wid", "manager_id": "owner_ein", "manager_name": "owner"}
     owned = _with_preferred_name(departments, profiles, "owner_ein", "owner")
     owned = checkpoint(owned.select("department_id", "parent_dept_id", *details.values()))
-    listed = owned.selectExpr("department_id AS parent_dept_id", "true AS has_parent")
-    tree = department_tree(
-        lookup(owned, listed, "parent_dept_id"),
-        "has_parent IS NULL AS is_top",
-        *[f"{column} AS {field}" for field, column in details.items()],
-    )
+    # The list is one value of the result, so it must fit a row. The bridge has the same links as rows.
     subordinates = (
         owned.where("department_id != parent_dept_id")
         .groupBy("parent_dept_id")
         .agg(F.array_join(F.sort_array(F.collect_list("department_id")), "|").alias("subordinate_ids"))
         .withColumnRenamed("parent_dept_id", "department_id")
     )
-    return (
-        tree.join(subordinates, "department_id", "left")
-        .withColumn("path", F.expr("array_append(reverse(ancestors), itself)"))
-        .withColumn("path", F.expr(f"if(path[0].is_top AND size(path) <= {DEPTH}, path, NULL)"))
-        .selectExpr(
-            "department_id",
-            "array_size(path) - 1 AS levels_from_top",
-            *[f"get(path, {level - 1}).{field} AS level_{level}_{field}" for level in LEVELS for field in ("id", *details)],
-            "subordinate_ids",
-        )
+    paths = paths_from_top(owned, *[f"{column} AS {field}" for field, column in details.items()])
+    return paths.join(subordinates, "department_id", "left").selectExpr(
+        "department_id",
+        "array_size(path) - 1 AS levels_from_top",
+        *_level_columns("path", ["id", *details]),
+        "subordinate_ids",
     )
 
 
@@ -113,7 +121,7 @@ def manager_levels(employees: DataFrame, profiles: DataFrame) -> DataFrame:
         "employee_id",
         "size(ancestors) AS chain_length",
         "get(ancestors, 0).name AS manager_preferred_name",
-        *[f"get(ancestors, {level - 1}).{field} AS level_{level}_manager_{field}" for level in LEVELS for field in ("id", "name")],
+        *_level_columns("ancestors", ["id", "name"], prefix="manager_"),
     )
 
 

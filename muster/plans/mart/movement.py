@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from muster.operators.reshape import breakdowns, stack_named
 from muster.operators.temporal import with_prior
 from muster.plans.mart.links import LINKS, link_tables, stored_links, with_links
 from muster.plans.mart.reference_dimensions import latest_reference
-from muster.plans.mart.worker_dimensions import HISTORY_KEY, worker_history
+from muster.plans.mart.worker_dimensions import HISTORY_KEY, PROCESS_COLUMNS, worker_history
 from muster.run import Run
 from muster.session import concurrently, materialize
 
@@ -57,24 +57,30 @@ _COMPARED_TEXT = {
 }
 # The fact holds ids and codes only, no names or other personal details.
 _STATE_COLUMNS = (
-    "employee_status", "position_id", "job_profile_id", "location", "work_model_type",
+    "worker_job_sk", "employee_status", "position_id", "job_profile_id", "location", "work_model_type",
     "grade_id", "base_pay", "company_id", "cost_center_id", "sup_org_id",
 )
 _PROFILE_COLUMNS = ("management_level_code", "job_matrix")
-_PROCESS_COLUMNS = ("action", "action_reason", "primary_termination_category", "primary_termination_reason")
 
 
-def _change_counts() -> dict[str, Column]:
-    """What changed while the worker stayed employed. Grades and levels compare as text: G9 is above G10."""
+def _grade_rank(column: str, grade_order: Sequence[str]) -> Column:
+    """What a grade is compared by: its place in the order, null if it has none; without an order, its text."""
+    grade = F.col(column)
+    return F.nullif(F.array_position(F.lit(list(grade_order)), grade), F.lit(0)) if grade_order else grade
+
+
+def _change_counts(grade_order: Sequence[str]) -> dict[str, Column]:
+    """What changed while the worker stayed employed."""
     happened = {
         f"{name}_change": F.expr(f"nvl({column}, '') != nvl(prior_{column}, '')")
         for name, column in _COMPARED_TEXT.items()
     }
     happened["base_pay_change"] = F.expr("nvl(base_pay, 0) != nvl(prior_base_pay, 0)")
-    for name in ("grade", "management_level"):
-        column = _COMPARED_TEXT[name]
-        happened[f"{name}_increase"] = F.expr(f"{column} > prior_{column}")
-        happened[f"{name}_decrease"] = F.expr(f"{column} < prior_{column}")
+    grade, prior_grade = (_grade_rank(column, grade_order) for column in ("grade_id", "prior_grade_id"))
+    happened["grade_increase"] = grade > prior_grade
+    happened["grade_decrease"] = grade < prior_grade
+    happened["management_level_increase"] = F.expr("management_level_code > prior_management_level_code")
+    happened["management_level_decrease"] = F.expr("management_level_code < prior_management_level_code")
     happened["promotion"] = happened["job_change"] & happened["grade_increase"]
     happened["demotion"] = happened["job_change"] & happened["grade_decrease"]
     happened["lateral_move"] = happened["job_change"] & ~happened["grade_change"]
@@ -84,7 +90,7 @@ def _change_counts() -> dict[str, Column]:
 
 def _process_counts() -> dict[str, Column]:
     """Which business process the day's job transaction belongs to. Case doesn't matter."""
-    action, reason, category, exit_reason = (F.expr(f"upper(nvl({column}, ''))") for column in _PROCESS_COLUMNS)
+    action, reason, category, exit_reason = (F.expr(f"upper(nvl({column}, ''))") for column in PROCESS_COLUMNS)
     external = reason == "HIRE"
     internal = (reason == "CHANGE JOB") & action.contains("JOB APPLICATION")
     has_left = (F.col("employee_status") == "T") & F.col("prior_employee_status").isin(*EMPLOYED)
@@ -106,24 +112,29 @@ def _process_counts() -> dict[str, Column]:
     return {f"{name}_count": one_if(condition) for name, condition in happened.items()}
 
 
-def build_movements(history: DataFrame, job_profiles: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
+def build_movements(
+    history: DataFrame, job_profiles: DataFrame, links: Mapping[str, DataFrame], grade_order: Sequence[str] = ()
+) -> DataFrame:
     """The movement fact, with one row per history row.
 
     Dimensions are looked up once, on each row's own date. A single window then copies the preceding row's
     attributes and keys into the ``prior_`` columns, which spares a second set of lookups.
+
+    Grades and management levels compare as text, which puts G9 above G10. For a pay scale where that is
+    wrong, list the grades from the lowest up in ``grade_order``.
     """
     rows = history.selectExpr(
         *HISTORY_KEY,
         "effective_date_to",
         *_STATE_COLUMNS,
         # A process belongs to the day of its job transaction; later pay or organization rows don't repeat it.
-        *[f"if(job_effective_date = effective_date, {column}, NULL) AS {column}" for column in _PROCESS_COLUMNS],
+        *[f"if(job_effective_date = effective_date, {column}, NULL) AS {column}" for column in PROCESS_COLUMNS],
     )
     rows = lookup(rows, job_profiles.selectExpr("ref_id AS job_profile_id", *_PROFILE_COLUMNS), "job_profile_id")
     rows = with_links(rows, "effective_date", links)
     keys = [f"{name}_{part}" for name in links for part in ("sk", "version")]
     rows = with_prior(rows, *HISTORY_KEY, ["effective_date", *_STATE_COLUMNS, *_PROFILE_COLUMNS, *keys])
-    return rows.withColumns({"day_sk": date_key("effective_date"), **_change_counts(), **_process_counts()})
+    return rows.withColumns({"day_sk": date_key("effective_date"), **_change_counts(grade_order), **_process_counts()})
 
 
 def _movements_with(run: Run, links: Mapping[str, DataFrame]) -> DataFrame:

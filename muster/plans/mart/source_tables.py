@@ -5,6 +5,7 @@ The row that stands for an employee's day is its *winner*. Everything else in th
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -29,7 +30,6 @@ PAY_SOURCE = "worker_comp_source"
 JOB_CODE = "INT095E"
 ORGANIZATION_CODE = "INT096"
 PAY_CODE = "INT098"
-FEED_CODES = {JOB_SOURCE: JOB_CODE, ORGANIZATION_SOURCE: ORGANIZATION_CODE, PAY_SOURCE: PAY_CODE}
 
 # The kinds of organization, and the column that each fills in the worker history.
 ORGANIZATION_COLUMNS = {"company": "company_id", "cost_center": "cost_center_id", "supervisory": "sup_org_id"}
@@ -37,6 +37,10 @@ ORGANIZATION_COLUMNS = {"company": "company_id", "cost_center": "cost_center_id"
 # What tells the rows of one employee and day apart. It also breaks ties: the greatest wins.
 _JOB_IDENTITY = ("transaction_wid", "position_id")
 _ORGANIZATION_IDENTITY = ("transaction_wid", "organization_id", "organization_type")
+_DECIDING_COLUMNS = {
+    *EMPLOYEE_DAY, *_JOB_IDENTITY, *_ORGANIZATION_IDENTITY,
+    "transaction_entry_date", "transaction_entry_moment", "sequence_number",
+}
 
 
 class TransactionFeeds(NamedTuple):
@@ -129,17 +133,21 @@ def _with_pay_names(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "compensation_grade_proposed AS grade_id", "base_pay_proposed_amount AS base_pay")
 
 
+def _leading_pay(feed: DataFrame, notices: DataFrame) -> DataFrame:
+    precedence = [F.desc("transaction_entry_moment"), F.desc("transaction_wid")]
+    return leading_rows(mark_rescinded(feed, notices, PAY_CODE), precedence).where(is_live())
+
+
 def standing_pay(feed: DataFrame, notices: DataFrame) -> DataFrame:
     """The pay feed's winners, with the proposed grade and amount as ``grade_id`` and ``base_pay``."""
-    precedence = [F.desc("transaction_entry_moment"), F.desc("transaction_wid")]
-    return _with_pay_names(leading_rows(mark_rescinded(feed, notices, PAY_CODE), precedence).where(is_live()))
+    return _with_pay_names(_leading_pay(feed, notices))
 
 
 def pay_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
     """Every distinct pay row that names an employee, with ``obsolete_at`` and ``is_winner``."""
-    winners = standing_pay(feed, notices).select(*EMPLOYEE_DAY, F.col("transaction_wid").alias("winner"))
+    winners = _leading_pay(feed, notices).select(*EMPLOYEE_DAY, F.col("transaction_wid").alias("winner"))
     rows = lookup(mark_rescinded(feed.distinct(), notices, PAY_CODE), winners, EMPLOYEE_DAY)
-    return _with_pay_names(rows.withColumn("is_winner", F.expr("transaction_wid <=> winner")).drop("winner"))
+    return rows.withColumn("is_winner", F.expr("transaction_wid <=> winner")).drop("winner")
 
 
 def job_winners(run: Run) -> DataFrame:
@@ -174,23 +182,41 @@ def latest_winners(winners: DataFrame) -> DataFrame:
     return keep_top(winners, ["employee_id"], [F.desc("transaction_effective_date")])
 
 
-def _resolve_feed(run: Run, table: str) -> DataFrame:
-    notices = run.input("rescinded_transactions")
-    if table == ORGANIZATION_SOURCE:
-        return organization_source(run.input("worker_organization"), notices)
-    if table == PAY_SOURCE:
-        return pay_source(run.input("worker_compensation"), notices)
-    return job_source(run.input("worker_job"), notices).withColumn("employee_status", employee_status(run.data_date))
+class Source(NamedTuple):
+    """A source table's raw feed, the feed's code in rescind notices, and the function that resolves it."""
 
+    feed: str
+    code: str
+    resolve: Callable[[DataFrame, DataFrame], DataFrame]
 
-def source_rows(run: Run, table: str) -> DataFrame:
-    """All rows of one of the three source tables, winners or not."""
-    return run.warehouse.read(table) if run.warehouse.has(table) else _resolve_feed(run, table)
+
+SOURCES = {
+    JOB_SOURCE: Source("worker_job", JOB_CODE, job_source),
+    ORGANIZATION_SOURCE: Source("worker_organization", ORGANIZATION_CODE, organization_source),
+    PAY_SOURCE: Source("worker_compensation", PAY_CODE, pay_source),
+}
+
+
+def source_verdicts(run: Run, table: str) -> DataFrame:
+    """Employee, day, ``transaction_wid``, ``obsolete_at`` and ``is_winner`` of every row of a source table."""
+    if run.warehouse.has(table):
+        rows = run.warehouse.read(table)
+    else:
+        # Dropping repeats compares whole rows, so Spark can't prune the feed's other columns by itself.
+        feed = run.input(SOURCES[table].feed)
+        deciding = feed.select(*[column for column in feed.columns if column in _DECIDING_COLUMNS])
+        rows = SOURCES[table].resolve(deciding, run.input("rescinded_transactions"))
+    return rows.select(*EMPLOYEE_DAY, "transaction_wid", "obsolete_at", "is_winner")
 
 
 def load_source(run: Run, table: str) -> DataFrame:
     """Replace one of the three source tables, and expose it to SQL as the view ``<table>_vw``."""
-    stored = run.store(table, _resolve_feed(run, table))
+    rows = SOURCES[table].resolve(run.input(SOURCES[table].feed), run.input("rescinded_transactions"))
+    if table == JOB_SOURCE:
+        rows = rows.withColumn("employee_status", employee_status(run.data_date))
+    elif table == PAY_SOURCE:
+        rows = _with_pay_names(rows)
+    stored = run.store(table, rows)
     stored.createOrReplaceTempView(f"{table}_vw")
     return stored
 

@@ -27,23 +27,24 @@ WORKER_JOB_REVISIONS = Dimension("dim_worker_job_revisions", HISTORY_KEY, "worke
 WORKER_STATUS = Dimension("dim_worker_status", HISTORY_KEY, "worker_status_sk")
 WORKER_PROFILE = "dim_worker_profile"
 
-# The history's core: who held which job, where and at what pay, from when to when.
-CORE_COLUMNS = (
-    *HISTORY_KEY, "effective_date_to", "is_current_job_row",
-    "employee_status", "active", "position_id", "job_profile_id", "manager_id",
-    "supervisory_organization", "location", "work_model_type",
-    "grade_id", "base_pay", "company_id", "cost_center_id", "sup_org_id",
-)
 _JOB_COLUMNS = (
     "employee_status", "active", "position_id", "job_profile_id", "manager_id",
     "supervisory_organization", "location", "work_model_type",
-    "worker_type", "worker_sub_type", "business_title", "worker_status", "time_type",
-    "scheduled_weekly_hours", "scheduled_fte", "stock_grants", "rehire",
-    "action", "action_reason", "primary_termination_reason", "primary_termination_category",
 )
-_PAY_COLUMNS = (
-    "grade_id", "base_pay", "compensation_package_proposed",
-    "pay_range_minimum", "pay_range_midpoint", "pay_range_maximum",
+_PAY_COLUMNS = ("grade_id", "base_pay")
+
+# The history's core: who held which job, where and at what pay, from when to when.
+CORE_COLUMNS = (
+    *HISTORY_KEY, "effective_date_to", "is_current_job_row",
+    *_JOB_COLUMNS, *_PAY_COLUMNS, *source.ORGANIZATION_COLUMNS.values(),
+)
+# The business process that the job winner came from.
+PROCESS_COLUMNS = ("action", "action_reason", "primary_termination_category", "primary_termination_reason")
+
+_WORKER_KIND = ("worker_type", "worker_sub_type", "worker_status")
+_JOB_DETAILS = ("business_title", "time_type", "scheduled_weekly_hours", "scheduled_fte", "stock_grants", "rehire")
+_PAY_DETAILS = (
+    "compensation_package_proposed", "pay_range_minimum", "pay_range_midpoint", "pay_range_maximum",
     "base_pay_proposed_currency", "base_pay_proposed_frequency", "pay_rate_type",
 )
 _STATUS_COLUMNS = (
@@ -58,15 +59,22 @@ def assemble_history(jobs: DataFrame, pay: DataFrame, assignments: DataFrame) ->
     ``job_effective_date`` is the date of the job winner; a row with a later date is due to a pay or
     organization transaction alone.
     """
-    jobs = jobs.selectExpr(*EMPLOYEE_DAY, *_JOB_COLUMNS, "transaction_effective_date AS job_effective_date")
-    pay = pay.selectExpr(*EMPLOYEE_DAY, *_PAY_COLUMNS)
-    return (
-        align_as_of(*EMPLOYEE_DAY, states=[jobs, pay], updates=[assignments])
-        .withColumn("effective_date_to", day_before_or_open("next_day"))
-        .withColumn("is_current_job_row", F.col("next_day").isNull())
-        .withColumnRenamed("transaction_effective_date", "effective_date")
-        .drop("next_day")
+    # Columns that are read together or not at all travel as one struct, which is far cheaper to carry forward.
+    jobs = jobs.select(
+        *EMPLOYEE_DAY,
+        *_JOB_COLUMNS,
+        F.struct(*PROCESS_COLUMNS, F.col("transaction_effective_date").alias("job_effective_date")).alias("process"),
+        F.struct(*_WORKER_KIND).alias("worker_kind"),
+        F.struct(*_JOB_DETAILS).alias("job_details"),
     )
+    pay = pay.select(*EMPLOYEE_DAY, *_PAY_COLUMNS, F.struct(*_PAY_DETAILS).alias("pay_details"))
+    dates = {
+        "effective_date": F.col("transaction_effective_date"),
+        "effective_date_to": day_before_or_open("next_day"),
+        "is_current_job_row": F.col("next_day").isNull(),
+    }
+    aligned = align_as_of(*EMPLOYEE_DAY, states=[jobs, pay], updates=[assignments]).withColumns(dates)
+    return aligned.selectExpr(*CORE_COLUMNS, "process.*", "worker_kind.*", "job_details.*", "pay_details.*")
 
 
 def history_from_feeds(feeds: source.TransactionFeeds, data_date: date) -> DataFrame:
@@ -78,15 +86,19 @@ def history_from_feeds(feeds: source.TransactionFeeds, data_date: date) -> DataF
     )
 
 
-def _history_from_winners(run: Run) -> DataFrame:
+def history_from_winners(run: Run) -> DataFrame:
+    """The worker history that the mart's winners give, whatever the dimension holds."""
     return assemble_history(source.job_winners(run), source.pay_winners(run), source.organization_winners(run))
 
 
 def worker_history(run: Run) -> DataFrame:
-    """The mart's worker history as now believed: one row per employee and effective date."""
+    """The mart's worker history as now believed: one row per employee and effective date.
+
+    ``worker_job_sk`` is null unless the rows come from the stored dimension.
+    """
     if run.warehouse.has(WORKER_JOB.table):
         return run.warehouse.read(WORKER_JOB.table).where("is_current")
-    return _history_from_winners(run)
+    return history_from_winners(run).withColumn(WORKER_JOB.surrogate_key, F.lit(None).cast("string"))
 
 
 def latest_profiles(run: Run) -> DataFrame:
@@ -127,7 +139,7 @@ def with_ages(profiles: DataFrame, winners: DataFrame, data_date: date) -> DataF
 def load_worker_job(run: Run) -> DataFrame:
     """Merge the assembled history into its dimension, unless that would give an employee a date twice."""
     return WORKER_JOB.merge_snapshot(
-        run, _history_from_winners(run), check=lambda table: require_unique(table.where("is_current"), HISTORY_KEY)
+        run, history_from_winners(run), check=lambda table: require_unique(table.where("is_current"), HISTORY_KEY)
     )
 
 

@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.functions.numbers import percent
+from muster.functions.numbers import percent, total
 from muster.functions.workforce import organization_kind
-from muster.operators.checks import Check, Measurement, row_count, run_checks
+from muster.operators.checks import Check, Measurement, all_zero, row_count, run_checks
 from muster.operators.deliveries import delivered_rows, delivery_calendar, delivery_changes, in_latest_delivery
-from muster.operators.reshape import stack_named, value_counts_by_source
+from muster.operators.reshape import stack, stack_named, value_counts_by_source
 from muster.plans.mart.reference_dimensions import reference_feed
-from muster.plans.mart.source_tables import TransactionFeeds
+from muster.plans.mart.source_tables import TransactionFeeds, job_winners
+from muster.plans.mart.worker_dimensions import latest_profiles
 from muster.plans.quality.results import record_findings
+from muster.plans.staging.landed_feeds import POSITIONS
 from muster.run import FOUNDING_DATE, Run
 from muster.sources.delimited import FILE
 from muster.sources.schemas import EMPLOYEES, FLAT_TRANSACTIONS
@@ -37,8 +39,7 @@ RAW_KEYS = {
 def _comparing(category: str, sources: dict[str, DataFrame], violations: dict[str, str]) -> Measurement:
     """Checks that compare one-column sources. Each violation is a SQL aggregate over their value counts."""
     figures = [F.expr(aggregate).alias(name) for name, aggregate in violations.items()]
-    checks = [Check(category, name, figure=name) for name in violations]
-    return Measurement(lambda: value_counts_by_source(sources).agg(*figures), checks)
+    return all_zero(category, value_counts_by_source(sources).agg(*figures))
 
 
 def _values_where(condition: str) -> str:
@@ -70,6 +71,7 @@ def feed_validation_suite(spark: SparkSession, data_dir: str, founded: date = FO
         "org_wids": _values_where("organization > 0 AND job = 0"),
         "rescinded_wids": _values_where("job + organization + pay = 0"),
     }
+    too_early = F.col("transaction_effective_date") < founded
     measurements = [
         _comparing("TRANSACTIONS", transactions, ties),
         _comparing("PEOPLE", people, {"employees": _values_where("job = 0 OR profile = 0")}),
@@ -77,15 +79,48 @@ def feed_validation_suite(spark: SparkSession, data_dir: str, founded: date = FO
         references("companies", assigned("company"), "company"),
         references("cost_centers", assigned("cost_center"), "cost_center"),
         references("locations", feeds.job.select("location"), "location", "ref_name"),
-        Measurement(
-            lambda: row_count(feeds.job.where(F.col("transaction_effective_date") < founded)),
-            [Check("DATES", "before_founding")],
-        ),
+        all_zero("DATES", feeds.job.agg(F.count_if(too_early).alias("before_founding"))),
     ]
     findings = record_findings(run, "feeds", run_checks(spark, measurements))
     return findings.selectExpr("check_name", "actual AS violations", "status")
 
 
+def feed_size_checks(
+    spark: SparkSession,
+    data_dir: str,
+    min_job_rows: int = 1,
+    min_profiles: int = 1,
+    headcount_range: tuple[int, int] | None = None,
+    **settings,
+) -> DataFrame:
+    """Check that the feeds are of a plausible size for the company, and have as many positions as profiles.
+
+    The headcount at the last year-end must lie in ``headcount_range``; by default, between one and the
+    number of profiles.
+    """
+    run = Run.start(spark, data_dir, **settings)
+    year_end = F.lit(date(run.data_date.year - 1, 12, 31))
+    in_force = year_end.between(F.col("transaction_effective_date"), F.col("end_date"))
+    position_files = in_latest_delivery(run.input("feed_lines").where(F.col("feed") == POSITIONS))
+    sizes = {
+        "job_rows": row_count(run.input("worker_job")),
+        "profiles": row_count(latest_profiles(run)),
+        "positions": _data_lines_per_file(position_files).agg(total("rows")),
+        "headcount": row_count(job_winners(run).where(F.col("active") & in_force)),
+    }
+    figures = stack(size.toDF(name) for name, size in sizes.items()).agg(*[total(name).alias(name) for name in sizes])
+    lowest, highest = headcount_range or (1, "profiles")
+    checks = [
+        Check("SIZE", "enough_job_rows", "job_rows", ">=", min_job_rows),
+        Check("SIZE", "enough_profiles", "profiles", ">=", min_profiles),
+        Check("SIZE", "positions_match_profiles", "positions", "=", "profiles"),
+        Check("SIZE", "headcount_not_too_low", "headcount", ">=", lowest),
+        Check("SIZE", "headcount_not_too_high", "headcount", "<=", highest),
+    ]
+    findings = record_findings(run, "feed_sizes", run_checks(spark, [Measurement(lambda: figures, checks)]))
+    return findings.select("check_name", "actual", "expected", "status")
+
+
 def duplicate_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The non-null keys on more than one row, with how many of those rows differ."""
     copies = rows.dropna(subset=list(key)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.columns import holds
+from muster.functions.dates import month_ends_until
 from muster.functions.numbers import percent, total
 from muster.functions.text import blank_to_null, is_blank
 from muster.operators.corrections import EMPLOYEE_DAY, is_live, rescinds_of
 from muster.operators.hierarchy import find_tops
 from muster.operators.reshape import breakdowns, stack, stack_named
+from muster.plans.mart.headcount import HEADCOUNT, RESTATED_MONTHS, linked_snapshots
 from muster.plans.mart.hierarchies import DEPTH
 from muster.plans.mart.links import LINKS, link_tables, with_links
 from muster.plans.mart.reference_dimensions import latest_departments
-from muster.plans.mart.source_tables import FEED_CODES, source_rows
+from muster.plans.mart.source_tables import SOURCES, source_verdicts
 from muster.plans.mart.worker_dimensions import worker_history
 from muster.run import Run
 from muster.session import materialize
@@ -55,6 +57,25 @@ def fk_resolution_report(spark: SparkSession, data_dir: str, **settings) -> Data
     )
 
 
+def headcount_key_population(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Per month-end and dimension, the share of headcount rows that have the dimension's surrogate key.
+
+    A share that drops from one month to the next points to a bad delivery of that dimension.
+    """
+    run = Run.start(spark, data_dir, **settings)
+    if run.warehouse.has(HEADCOUNT):
+        fact = run.warehouse.read(HEADCOUNT)
+    else:
+        fact = linked_snapshots(run, month_ends_until(run.data_date, RESTATED_MONTHS), LINKS)
+    return (
+        fact.groupBy("snapshot_date")
+        .agg(F.count("*").alias("fact_rows"), *[F.count(f"{name}_sk").alias(name) for name in LINKS])
+        .unpivot(["snapshot_date", "fact_rows"], list(LINKS), "dimension_name", "populated_rows")
+        .select("snapshot_date", "dimension_name", "fact_rows", "populated_rows")
+        .withColumn("populated_percent", percent("populated_rows", "fact_rows"))
+    )
+
+
 def _days_by_feed(verdicts: DataFrame) -> DataFrame:
     """For every employee and day, a row for each of the three feeds with what that feed has then.
 
@@ -69,7 +90,7 @@ def _days_by_feed(verdicts: DataFrame) -> DataFrame:
             F.bool_or(inside & F.col("is_winner")).alias("stands"),
         ).alias(code)
 
-    codes = FEED_CODES.values()
+    codes = [source.code for source in SOURCES.values()]
     so_far = Window.partitionBy("employee_id").orderBy("transaction_effective_date")
     feeds = [
         F.struct(F.lit(code).alias("idp_table"), f"{code}.*", F.bool_or(f"{code}.stands").over(so_far).alias("covered"))
@@ -90,12 +111,10 @@ def rescind_propagation_check(spark: SparkSession, data_dir: str, **settings) ->
     *uncovered* if the employee has no winner in the feed up to its date.
     """
     run = Run.start(spark, data_dir, **settings)
-    rescinded_wid = F.when(~is_live(), F.col("transaction_wid")).alias("rescinded_wid")
-    sources = {
-        code: source_rows(run, table).select(*EMPLOYEE_DAY, rescinded_wid, "obsolete_at", "is_winner")
-        for table, code in FEED_CODES.items()
-    }
-    verdicts = materialize(stack_named("idp_table", sources))
+    sources = {source.code: source_verdicts(run, table) for table, source in SOURCES.items()}
+    rescinded_wid = F.when(~is_live(), F.col("transaction_wid"))
+    verdicts = stack_named("idp_table", sources).withColumn("rescinded_wid", rescinded_wid)
+    verdicts = materialize(verdicts.drop("transaction_wid"))
     notices = run.input("rescinded_transactions")
     noticed = {code: rescinds_of(notices, code).agg(F.count("*").alias("noticed")) for code in sources}
     matched = verdicts.where(~is_live()).groupBy("idp_table").agg(F.count_distinct("rescinded_wid").alias("matched"))

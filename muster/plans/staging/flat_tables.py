@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.numbers import total
@@ -61,17 +61,17 @@ def _read_export(run: Run, table: str, folder: str) -> DataFrame:
 def _refresh_table(run: Run, table: str, folder: str, source_rows: int | None) -> Outcome:
     outcome = Outcome(table, source_rows)
 
-    def reconcile(loaded: DataFrame) -> None:
+    def reconcile_and_archive(loaded: DataFrame) -> None:
         nonlocal outcome
         comment_chars = total(F.length("comments")) if "comments" in loaded.columns else F.lit(0)
         (figures,) = loaded.agg(F.count("*"), F.count_distinct("employee_id"), comment_chars).collect()
         outcome = Outcome(table, source_rows, *figures)
         if source_rows is not None and abs(outcome.loaded_rows - source_rows) * ROWS_PER_MISMATCH > source_rows:
             raise DataQualityError(f"{table}: {outcome.loaded_rows} rows arrived, {source_rows} were exported.")
+        archive_files(run.spark, folder, f"{run.warehouse.location}/archive/{table}/{run.data_date}/{uuid.uuid4().hex}")
 
     try:
-        run.warehouse.replace(table, _read_export(run, table, folder), check=reconcile)
-        archive_files(run.spark, folder, f"{run.warehouse.location}/archive/{table}/{run.data_date}/{uuid.uuid4().hex}")
+        run.warehouse.replace(table, _read_export(run, table, folder), check=reconcile_and_archive)
     except (*JOB_ERRORS, DataQualityError):
         log.exception("Table %s could not be refreshed.", table)
         return outcome
@@ -95,3 +95,8 @@ def refresh_flat_tables(run: Run, source_rows: Mapping[str, int] | None = None)
     if failed := [outcome.table_name for outcome in outcomes if outcome.status == "FAILED"]:
         raise RefreshError(f"Not refreshed: {', '.join(failed)}.")
     return Run.unstamped(summary)
+
+
+def flat_tables_refresh(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Refresh the four flat HR tables from the folders of exports under ``data_dir``."""
+    return refresh_flat_tables(Run.start(spark, data_dir, **settings))

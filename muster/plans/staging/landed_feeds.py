@@ -53,6 +53,12 @@ POSITION_LAYOUT: Layout = {
     "time_type": "varchar(256)",
     "location": "varchar(100)",
 }
+_PROFILE_LAYOUT: Layout = {
+    "feed": "string",
+    "dt": "date",
+    "column_name": "string",
+    **dict.fromkeys(["row_count", "filled_count", "distinct_count", "char_count"], "bigint"),
+}
 
 
 def staging_table(feed: str, kind: str = "text") -> str:
@@ -104,19 +110,27 @@ def stage_folder(run: Run, feed: str, folder: str, layout: Layout | None = None)
 
 
 def _column_profile(staged: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A staged feed's values as ``(feed, dt, column_name, value, rows)``, counted.
-
-    A row counts under a column only if its file has that column.
-    """
-    cells = F.create_map(*[part for name in columns for part in (F.lit(name), F.col(quoted(stored_name(name))))])
-    rows = staged.select("feed", "dt", F.col("source_file").alias("file_name"), cells.alias("cells"))
-    return (
-        lookup(rows, headers.select(*FILE, "columns"), FILE)
-        .select("feed", "dt", "columns", F.explode("cells").alias("column_name", "value"))
-        .where(F.array_contains("columns", F.col("column_name")))
-        .groupBy("feed", "dt", "column_name", "value")
-        .agg(F.count("*").alias("rows"))
+    """Per day and column of a staged feed: the rows of the files that have the column, and its values' figures."""
+    key = ["feed", "dt", "column_name"]
+    per_file = staged.groupBy("feed", "dt", F.col("source_file").alias("file_name")).count()
+    rows = (
+        headers.join(per_file, list(FILE), "left")
+        .select("feed", "dt", F.explode(F.array_distinct("columns")).alias("column_name"), "count")
+        .groupBy(*key)
+        .agg(total("count").alias("row_count"))
+    )
+    cells = [part for name in columns for part in (F.lit(name), F.col(quoted(stored_name(name))))]
+    values = (
+        staged.select("feed", "dt", F.stack(F.lit(len(columns)), *cells).alias("column_name", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("filled_count"),
+            F.count_distinct("value").alias("distinct_count"),
+            F.sum(F.length("value")).alias("char_count"),
+        )
     )
+    return rows.join(values, key, "left").fillna(0)
 
 
 def staging_text_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -126,22 +140,11 @@ def staging_text_load(spark: SparkSession, data_dir: str, **settings) -> DataFra
     columns = feed_columns(files.headers)
 
     def stage(feed: str) -> DataFrame:
-        staged = store_staged(run, staging_table(feed), files.of_feed(feed).records(columns[feed]))
-        return _column_profile(staged, files.headers, columns[feed])
+        own = files.of_feed(feed)
+        staged = store_staged(run, staging_table(feed), own.records(columns[feed]))
+        return _column_profile(staged, own.headers, columns[feed])
 
-    declared = files.headers.selectExpr(
-        "feed", "dt", "explode(columns) AS column_name", "string(NULL) AS value", "0L AS rows"
-    )
-    return (
-        stack([declared, *concurrently(spark, stage, list(columns))])
-        .groupBy("feed", "dt", "column_name")
-        .agg(
-            total("rows").alias("row_count"),
-            total(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("filled_count"),
-            F.count("value").alias("distinct_count"),
-            total(F.length("value") * F.col("rows")).alias("char_count"),
-        )
-    )
+    return stack(concurrently(spark, stage, list(columns)) or [literal_table(spark, [], _PROFILE_LAYOUT)])
 
 
 def staging_typed_load(spark: SparkSession, data_dir: str, allowance: int = ERROR_ALLOWANCE, **settings) -> DataFrame:

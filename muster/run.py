@@ -78,12 +78,14 @@ class Run:
         """Replace a warehouse table with the stamped ``rows`` and return it as stored."""
         return self.warehouse.replace(name, self.stamp(rows), **options)
 
-    def log(self, name: str, rows: DataFrame) -> DataFrame:
+    def log(self, name: str, rows: DataFrame, **labels: str) -> DataFrame:
         """Add the stamped ``rows`` to a table that keeps one entry per batch, and return them as stored.
 
-        Running a batch again replaces its own entry.
+        Running a batch again replaces its own entry. ``labels`` are columns that tell a batch's entries apart.
         """
-        table = self.warehouse.append(
-            name, self.stamp(rows), superseding=[{"batch_id": self.batch_id}], partition_by=["batch_id"]
-        )
-        return self.unstamped(table.where(F.col("batch_id") == self.batch_id))
+        entry = {**labels, "batch_id": self.batch_id}
+        labelled = self.stamp(rows).withColumns({column: F.lit(value) for column, value in entry.items()})
+        table = self.warehouse.append(name, labelled, superseding=[entry], partition_by=list(entry))
+        for column, value in entry.items():
+            table = table.where(F.col(column) == value)
+        return table.select(*rows.columns)

@@ -79,11 +79,12 @@ def _unquote(field: Column) -> Column:
 
 
 def _split_at(line: Column, delimiter: str) -> Column:
-    """The line's fields as written, quotes included; null if a quoted field never ends."""
+    """`split_fields` for one delimiter, so that the patterns are constants. Lines without quotes take a shortcut."""
     field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{delimiter}]*+'
     complete = line.rlike(rf"(?s)\A{field}(?:[{delimiter}]{field})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"(?s)({field})[{delimiter}]"), 1)
-    return F.when(~line.contains('"'), F.split(line, re.escape(delimiter))).when(complete, fields)
+    plain = F.split(line, re.escape(delimiter))
+    return F.when(~line.contains('"'), plain).when(complete, F.transform(fields, _unquote))
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
@@ -92,7 +93,7 @@ def split_fields(line: Column, delimiter: Column) -> Column:
     The delimiter is ``|`` or a comma. A field that starts with a double quote is quoted: delimiters
     inside don't split it, and a backslash makes the next character literal.
     """
-    return F.transform(F.when(delimiter == "|", _split_at(line, "|")).otherwise(_split_at(line, ",")), _unquote)
+    return F.when(delimiter == "|", _split_at(line, "|")).otherwise(_split_at(line, ","))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

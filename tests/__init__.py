@@ -1,0 +1 @@
+"""Tests of the library. They need the environment variable TEST_DATA_DIR."""

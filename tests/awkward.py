@@ -267,7 +267,7 @@ def _flat_tables(rng: random.Random) -> dict[str, list[dict]]:
     }
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all twelve tables."""
     rng = random.Random(seed)
     profiles = _deliveries(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -54,3 +55,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
         assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
         assert_same_rows(result.collect(), cursor.fetchall())
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with dates as text so that tests can spell them out."""
+    found = (table.select(*columns) if columns else table).collect()
+    plain = [tuple(str(value) if isinstance(value, date) else value for value in row) for row in found]
+    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
