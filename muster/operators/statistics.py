@@ -39,6 +39,7 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         lookup(ranked, groups, "_keys", "inner", in_the_middle)
         .groupBy(*keys, "count", "mean", "min", "max")
         .agg(F.avg(value).cast("double").alias("median"))
+        .select(*keys, "count", "mean", "median", "min", "max")
     )
 
 
