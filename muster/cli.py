@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or query a warehouse with Spark SQL."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from typing import Any
 
 from muster.jobs import AREAS, JOBS
 from muster.session import build_session
+from muster.sources.warehouse import Warehouse
 
 
 def _option(text: str) -> tuple[str, Any]:
@@ -36,7 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch-id", help="the label stamped on stored rows")
     run.add_argument("--dry-run", action="store_true", default=None, help="check the input and write nothing")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
-    run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
+    sql = commands.add_parser("sql", help="query the tables of a warehouse")
+    sql.add_argument("query")
+    sql.add_argument("--input", required=True, help="folder of the warehouse")
+    for command in (run, sql):
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder as Parquet")
     return parser
 
 
@@ -47,6 +52,20 @@ def _list_jobs() -> None:
             print(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for the chosen job. Exits if it doesn't take them, or needs a date and has none."""
+    common = {name: getattr(arguments, name) for name in ("output", "data_date", "batch_id", "dry_run")}
+    options = {name: value for name, value in common.items() if value is not None} | dict(arguments.set)
+    accepted = set(inspect.signature(JOBS[arguments.job]).parameters)
+    if "settings" in accepted:
+        accepted |= {"output", "data_date", "batch_id"}
+    if unknown := sorted(set(options) - accepted):
+        parser.error(f"{arguments.job} doesn't take {', '.join(unknown)}")
+    if "data_date" in accepted - set(options):
+        parser.error(f"{arguments.job} needs --data-date")
+    return options
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit code."""
     parser = _parser()
@@ -55,17 +74,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         _list_jobs()
         return 0
 
-    job = JOBS[arguments.job]
-    common = {name: getattr(arguments, name) for name in ("output", "data_date", "batch_id", "dry_run")}
-    options = {name: value for name, value in common.items() if value is not None} | dict(arguments.set)
-    accepted = set(inspect.signature(job).parameters)
-    if "settings" in accepted:
-        accepted |= {"output", "data_date", "batch_id"}
-    if unknown := sorted(set(options) - accepted):
-        parser.error(f"{arguments.job} doesn't take {', '.join(unknown)}")
-
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = job(build_session(), arguments.input, **options)
+    if arguments.command == "sql":
+        spark = build_session()
+        Warehouse(spark, arguments.input).register_views()
+        result = spark.sql(arguments.query)
+    else:
+        options = _job_options(parser, arguments)
+        result = JOBS[arguments.job](build_session(), arguments.input, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

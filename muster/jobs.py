@@ -24,6 +24,7 @@ AREAS = {
     "staging": (
         flat_tables.flat_tables_refresh,
         inference.feed_schema_inference,
+        landed_feeds.staging_folder_load,
         landed_feeds.staging_text_load,
         landed_feeds.staging_typed_load,
         landed_feeds.staging_load_errors,

@@ -34,9 +34,12 @@ def is_live() -> Column:
     return F.col("obsolete_at").isNull()
 
 
-def leading_rows(marked: DataFrame, precedence: Sequence[Column]) -> DataFrame:
-    """Per employee and day, the unrescinded row that comes first; a rescinded one if there is no other."""
-    return keep_top(marked, EMPLOYEE_DAY, [is_live().desc(), *precedence])
+def leading_rows(marked: DataFrame, precedence: Sequence[Column], include_obsolete: bool = False) -> DataFrame:
+    """Per employee and day, the unrescinded row that comes first; a rescinded one if there is no other.
+
+    With ``include_obsolete`` rescinded rows keep their place, so they hide the rows that they superseded.
+    """
+    return keep_top(marked, EMPLOYEE_DAY, precedence if include_obsolete else [is_live().desc(), *precedence])
 
 
 def leading_rows_by_kind(marked: DataFrame, kinds: Mapping[str, Column], identity: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import names_that_hold
 from muster.functions.text import is_filled
-from muster.operators.joins import lookup
 from muster.operators.ranking import keep_latest
 
 
@@ -32,7 +31,10 @@ def latest_delivery(feed: DataFrame, key: str) -> DataFrame:
 
 
 def delivery_calendar(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per delivery, with the feed's ``previous_dt`` and ``next_dt``."""
+    """One row per delivery, with the feed's ``previous_dt`` and ``next_dt``.
+
+    A feed has one delivery a day at most, so its calendar is small enough for one window and a broadcast.
+    """
     in_order = Window.partitionBy(*within).orderBy("dt")
     days = feed.select(*within, "dt").distinct()
     return days.withColumns({"previous_dt": F.lag("dt").over(in_order), "next_dt": F.lead("dt").over(in_order)})
@@ -48,7 +50,7 @@ def delivery_changes(rows: DataFrame, calendar: DataFrame, key: str, tracked: Se
         name: F.expr(f"nvl(string({name}), '') != nvl(string(lag({name}) OVER (PARTITION BY {key} ORDER BY dt)), '')")
         for name in tracked
     }
-    compared = lookup(rows, calendar, "dt").select(
+    compared = rows.join(F.broadcast(calendar), "dt").select(
         key,
         "dt",
         "previous_dt",

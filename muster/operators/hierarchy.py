@@ -58,6 +58,22 @@ def with_ancestors(nodes: DataFrame, node: str, parent: str, depth: int) -> Data
     )
 
 
+def _advance(walks: DataFrame, node: str) -> DataFrame:
+    """Let each unfinished walk take one step and then all the steps of the walk that starts there.
+
+    A walk stands on ``top_id`` after ``levels_from_top`` steps, and ``top_parent`` is where it goes next.
+    If that is no node, the walk is ``done``.
+    """
+    onward = walks.select(F.col(node).alias("top_parent"), F.struct("*").alias("beyond"))
+    return lookup(walks.where("NOT done"), onward, "top_parent").selectExpr(
+        node,
+        "nvl(beyond.top_id, top_id) AS top_id",
+        "if(beyond IS NULL, top_parent, beyond.top_parent) AS top_parent",
+        "levels_from_top + nvl(beyond.levels_from_top + 1, 0) AS levels_from_top",
+        "nvl(beyond.done, true) AS done",
+    )
+
+
 def find_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow every node to its top, however deep, and find the cycles.
 
@@ -65,25 +81,13 @@ def find_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     top names as its parent), ``levels_from_top`` and ``in_cycle``. The first three are null for nodes in
     or below a cycle.
     """
-    # A walk stands on `top_id` after `levels_from_top` steps; `top_parent` is where it would go next.
-    walks = checkpoint(
-        nodes.selectExpr(
-            node, f"{node} AS top_id", f"{parent} AS top_parent", "0L AS levels_from_top", f"{parent} IS NULL AS done"
-        )
-    )
+    start = [f"{node} AS top_id", f"{parent} AS top_parent", "0L AS levels_from_top", f"{parent} IS NULL AS done"]
+    walks = checkpoint(nodes.selectExpr(node, *start))
     frontier, previous_frontier = -1, None
     # Outside cycles, the set of nodes that unfinished walks stand on shrinks with every doubling.
     # When it stops shrinking, it is exactly the nodes of the cycles.
     while frontier not in (0, previous_frontier):
-        onward = walks.selectExpr(f"{node} AS top_parent", "struct(top_id, top_parent, levels_from_top, done) AS beyond")
-        advanced = lookup(walks.where("NOT done"), onward, "top_parent").selectExpr(
-            node,
-            "nvl(beyond.top_id, top_id) AS top_id",
-            "if(beyond IS NULL, top_parent, beyond.top_parent) AS top_parent",
-            "levels_from_top + nvl(beyond.levels_from_top + 1, 0) AS levels_from_top",
-            "nvl(beyond.done, true) AS done",
-        )
-        walks = checkpoint(advanced.unionByName(walks.where("done")))
+        walks = checkpoint(_advance(walks, node).unionByName(walks.where("done")))
         previous_frontier, frontier = frontier, walks.where("NOT done").select("top_id").distinct().count()
     marked = mark_found(walks, node, walks.where("NOT done").select("top_id"), "in_cycle")
     reached = [f"if(done, {name}, NULL) AS {name}" for name in ("top_id", "top_parent", "levels_from_top")]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from muster.functions.dates import HISTORY_START, OPEN_END, day_before_or_open
 from muster.functions.hashing import change_hash
-from muster.operators.joins import lookup
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
@@ -38,7 +37,8 @@ def merge_versions(
     """
     is_incoming, unchanged = F.col("_incoming"), F.col("_unchanged")
     pair = Window.partitionBy(*key).orderBy(is_incoming)
-    same = F.coalesce(F.lead("change_hash").over(pair), F.lag("change_hash").over(pair)).eqNullSafe(F.col("change_hash"))
+    other_hash = F.coalesce(F.lead("change_hash").over(pair), F.lag("change_hash").over(pair))
+    same = other_hash.eqNullSafe(F.col("change_hash"))
     stays_open = is_incoming | unchanged
     return (
         current.withColumn("_incoming", F.lit(False))
@@ -55,9 +55,11 @@ def replay_deliveries(rows: DataFrame, calendar: DataFrame, key: Sequence[str])
     """The versions that merging all deliveries in turn would give, computed in one pass.
 
     ``rows`` has one row per ``dt`` and key, with a ``change_hash``; ``calendar`` is the feed's delivery
-    calendar. A version is a longest run of consecutive deliveries that hold the key unchanged, and has the
-    values of the first. It is valid from that delivery, or from the start of history if that was the
-    feed's first. A row that continues older history may bring its own ``valid_from``.
+    calendar, with a row per day at most.
+
+    A version is a longest run of consecutive deliveries that hold the key unchanged, and has the values of
+    the first. It is valid from that delivery, or from the start of history if that was the feed's first.
+    A row that continues older history may bring its own ``valid_from``.
     """
     delivery = [name for name in calendar.columns if name not in ("previous_dt", "next_dt")]
     in_order = Window.partitionBy(*key).orderBy("dt")
@@ -70,7 +72,7 @@ def replay_deliveries(rows: DataFrame, calendar: DataFrame, key: Sequence[str])
     if "valid_from" in rows.columns:
         valid_from = F.coalesce("valid_from", valid_from)
     return (
-        lookup(rows, calendar, delivery)
+        rows.join(F.broadcast(calendar), delivery)
         .withColumns({"_first": ~continues, "_last": ~goes_on})
         .where("_first OR _last")
         .withColumn("_closed_by", closed_by)

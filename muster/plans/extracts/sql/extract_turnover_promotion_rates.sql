@@ -8,7 +8,8 @@ WITH staffed AS (
     FROM fact_movement_load JOIN dim_worker_job_load USING (employee_id, effective_date)
     GROUP BY 1 ORDER BY 1 DESC LIMIT 12
 ), based AS (
-    SELECT months.*, coalesce(staff, (SELECT arg_max(staff, snapshot_date) FROM staffed), movement_employees) AS headcount
+    SELECT months.*, coalesce(staff, (SELECT arg_max(staff, snapshot_date) FROM staffed), movement_employees)
+        AS headcount
     FROM months LEFT JOIN staffed ON snapshot_date = last_day(month_start)
 )
 SELECT *, ((20000 * promotions + headcount) // (2 * headcount) * 0.01)::DECIMAL(20,2) AS promotion_rate,

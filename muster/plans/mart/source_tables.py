@@ -67,16 +67,20 @@ class TransactionFeeds(NamedTuple):
         )
 
 
-def _leading_jobs(feed: DataFrame, notices: DataFrame) -> DataFrame:
+def _leading_jobs(feed: DataFrame, notices: DataFrame, include_obsolete: bool = False) -> DataFrame:
     """One job row per employee and day. It is the winner unless it is rescinded or has no sequence number."""
     precedence = [F.desc("transaction_entry_date"), F.asc_nulls_last("sequence_number"), *map(F.desc, _JOB_IDENTITY)]
-    leaders = leading_rows(mark_rescinded(feed, notices, JOB_CODE), precedence)
+    leaders = leading_rows(mark_rescinded(feed, notices, JOB_CODE), precedence, include_obsolete)
     return leaders.withColumn("is_winner", is_live() & F.col("sequence_number").isNotNull())
 
 
-def standing_jobs(feed: DataFrame, notices: DataFrame) -> DataFrame:
-    """The job feed's winners, each with the ``end_date`` up to which it is in force."""
-    return _leading_jobs(feed, notices).where("is_winner").withColumn("end_date", end_date(*EMPLOYEE_DAY))
+def standing_jobs(feed: DataFrame, notices: DataFrame, include_obsolete: bool = False) -> DataFrame:
+    """The job feed's winners, each with the ``end_date`` up to which it is in force.
+
+    Rescinding a correction restores what it corrected; with ``include_obsolete`` it voids the day instead.
+    """
+    winners = _leading_jobs(feed, notices, include_obsolete).where("is_winner")
+    return winners.withColumn("end_date", end_date(*EMPLOYEE_DAY))
 
 
 def job_source(feed: DataFrame, notices: DataFrame) -> DataFrame:

@@ -163,6 +163,7 @@ def dim_worker_job_merge(spark: SparkSession, data_dir: str, since: date | None
 
     An empty table is first filled with what was known before ``since``, by default the start of the year.
     Today's history is then merged in: rows that changed or vanished are closed and keep their old values.
+    ``is_current_job_row`` is tracked like any other column, so each employee keeps one open current row.
     """
     run = Run.start(spark, data_dir, **settings)
     feeds = source.TransactionFeeds.of(run)

@@ -9,7 +9,8 @@ WITH days AS (
 ), later AS (
     SELECT dt, worker_id, content AS new FROM held WHERE dt > (SELECT min(dt) FROM days)
 )
-SELECT dt, worker_id, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+SELECT dt, worker_id, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END
+    AS change_type,
        CASE WHEN change_type = 'changed' THEN array_to_string(list_filter(
            ['worker_wid', 'date_of_birth', 'gender', 'race_ethnicity', 'generation', 'indigenous', 'legal_first_name',
             'last_name', 'preferred_full_name', 'primary_work_email_address', 'home_addres_postal_code',

@@ -3,11 +3,14 @@ WITH listed AS (
 ), profiled AS (
     SELECT worker_id FROM worker_profile QUALIFY dt = max(dt) OVER ()
 ), strays(check_name, value) AS (
-    SELECT 'comp_wids', * FROM (SELECT transaction_wid FROM worker_job EXCEPT SELECT transaction_wid FROM worker_compensation)
+    SELECT 'comp_wids', * FROM (SELECT transaction_wid FROM worker_job
+        EXCEPT SELECT transaction_wid FROM worker_compensation)
     UNION ALL
-    SELECT 'comp_wids', * FROM (SELECT transaction_wid FROM worker_compensation EXCEPT SELECT transaction_wid FROM worker_job)
+    SELECT 'comp_wids', * FROM (SELECT transaction_wid FROM worker_compensation
+        EXCEPT SELECT transaction_wid FROM worker_job)
     UNION ALL
-    SELECT 'org_wids', * FROM (SELECT transaction_wid FROM worker_organization EXCEPT SELECT transaction_wid FROM worker_job)
+    SELECT 'org_wids', * FROM (SELECT transaction_wid FROM worker_organization
+        EXCEPT SELECT transaction_wid FROM worker_job)
     UNION ALL
     SELECT 'rescinded_wids', * FROM (
         SELECT transaction_wid FROM rescinded_transactions EXCEPT SELECT transaction_wid FROM worker_job
@@ -27,7 +30,8 @@ WITH listed AS (
         WHERE organization_type IN ('Cost Centre', 'Cost Center', 'Cost_Center')
         EXCEPT SELECT ref_id FROM listed WHERE feed = 'cost_center')
     UNION ALL
-    SELECT 'locations', * FROM (SELECT location FROM worker_job EXCEPT SELECT ref_name FROM listed WHERE feed = 'location')
+    SELECT 'locations', * FROM (SELECT location FROM worker_job
+        EXCEPT SELECT ref_name FROM listed WHERE feed = 'location')
 ), measured(check_name, violations) AS (
     SELECT name, (SELECT count(*) FROM strays WHERE check_name = name AND value <> '')
     FROM unnest(['comp_wids', 'org_wids', 'rescinded_wids', 'employees',

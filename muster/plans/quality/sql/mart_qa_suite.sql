@@ -5,7 +5,8 @@ WITH keyed(name) AS (
            ('dim_worker_status_load'), ('fact_movement_load'), ('fact_headcount_restatement')
 ), measured(category, test_name, actual) AS (
     SELECT 'ROW_COUNT', table_name, row_count FROM mart_daily_batch
-    WHERE table_name IN (FROM keyed) OR (layer = 'staging' AND table_name NOT IN ('worker_profile', 'feed_lines', 'total'))
+    WHERE table_name IN (FROM keyed) OR (layer = 'staging' AND table_name NOT IN ('worker_profile', 'feed_lines',
+        'total'))
     UNION ALL SELECT 'PK_UNIQUENESS', name, 0 FROM keyed
     UNION ALL SELECT 'SCD2_VALIDATION', unnest(['dim_reference_load', 'dim_department_load']), 0
     UNION ALL SELECT 'DATA_QUALITY', 'dim_day_load', 0

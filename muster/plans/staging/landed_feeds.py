@@ -1,6 +1,6 @@
 """Staging the delimited feeds that land each day.
 
-The jobs read the table ``feed_lines``. `stage_folder` does the same work on a folder of files.
+The jobs read the table ``feed_lines``. `staging_folder_load` does the same work on a folder of files.
 A line is *malformed* if a quoted field never ends or its number of fields isn't the header's.
 """
 
@@ -20,7 +20,7 @@ from muster.operators.checks import DataQualityError
 from muster.operators.joins import absent_from, lookup
 from muster.operators.reshape import stack
 from muster.run import Run
-from muster.session import JOB_ERRORS, checkpoint, concurrently
+from muster.session import JOB_ERRORS, checkpoint, concurrently, materialize
 from muster.sources.delimited import FILE, LandedFiles, conform, file_headers, read_landed_lines, stored_name
 from muster.sources.schemas import Layout
 from muster.sources.tables import literal_table
@@ -98,13 +98,16 @@ def stage_typed(
     A file with more malformed lines than the allowance loads nothing.
     """
     malformed = run.store(f"{table}_errors", files.malformed())
-    records = absent_from(files.records(layout), failed_files(malformed, allowance), FILE)
-    return store_staged(run, table, conform(records, layout))
+    failed = materialize(failed_files(malformed, allowance))
+    return store_staged(run, table, conform(absent_from(files.records(layout), failed, FILE), layout))
 
 
-def stage_folder(run: Run, feed: str, folder: str, layout: Layout | None = None) -> DataFrame:
-    """Stage a feed from its folder of files, sub-folders included: typed if a layout is given, else as text."""
-    files = LandedFiles.of(read_landed_lines(run.spark, feed, folder, run.data_date))
+def staging_folder_load(
+    spark: SparkSession, data_dir: str, feed: str, layout: Layout | None = None, **settings
+) -> DataFrame:
+    """Stage a feed from its folder of delimited files, sub-folders included: as text, or typed by a layout."""
+    run = Run.start(spark, data_dir, **settings)
+    files = LandedFiles.of(read_landed_lines(spark, feed, data_dir, run.data_date))
     if layout:
         return stage_typed(run, staging_table(feed, "typed"), files, layout)
     return store_staged(run, staging_table(feed), files.records(feed_columns(files.headers)[feed]))
@@ -210,7 +213,7 @@ def staging_load_report(
     if dry_run:
         return _load_report(ledger, feeds, unwritten=[])
 
-    ledger = checkpoint(ledger)
+    ledger = materialize(ledger)
     columns = feed_columns(files.headers.where(F.col("feed").isin(list(feeds))))
     unwritten = []
     for feed in feeds:

@@ -10,7 +10,8 @@ WITH RECURSIVE files AS (
     UNION ALL
     SELECT feed, dt, file_name, line_no, delimiter,
            CASE WHEN contains(tail, delimiter) AND NOT never_ends THEN tail[strpos(tail, delimiter) + 1:] END,
-           list_append(fields, regexp_replace(in_quotes[2:-2], '(?s)\\(.)', '\1', 'g') || split_part(tail, delimiter, 1)),
+           list_append(fields, regexp_replace(in_quotes[2:-2], '(?s)\\(.)', '\1', 'g')
+               || split_part(tail, delimiter, 1)),
            never_ends
     FROM (
         SELECT *, regexp_extract(rest, '(?s)^"([^"\\]|\\.)*"') AS in_quotes, rest[length(in_quotes) + 1:] AS tail,

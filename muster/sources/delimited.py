@@ -100,13 +100,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with ``header_line_no``, ``delimiter`` and the cleaned ``columns``.
 
     The header is the file's lowest line. The delimiter is ``|`` if the header has one, else a comma.
+    A header with an unclosed quote has no columns, so none of its file's lines loads.
     """
     header = F.col("header")
     return (
         lines.groupBy(*FILE)
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header"))
         .withColumn("delimiter", F.when(header.contains("|"), "|").otherwise(","))
-        .withColumn("header", split_fields(header, F.col("delimiter")))
+        .withColumn("header", F.coalesce(split_fields(header, F.col("delimiter")), F.array()))
         .select(*FILE, "header_line_no", "delimiter", clean_column_names(header).alias("columns"))
     )
 

@@ -103,6 +103,13 @@ class Warehouse:
         self.read(name).createOrReplaceTempView(self._relation(name))
         return self._relation(name)
 
+    def register_views(self) -> list[str]:
+        """Make every table available to ``spark.sql`` under its own name, and return the names."""
+        names = [name for path in self.folder.glob("*/_manifests") if self.has(name := path.partition("/")[0])]
+        for name in names:
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS SELECT * FROM {self.relation(name)}")
+        return names
+
     def _relation(self, name: str) -> str:
         return "stored_" + uuid.uuid5(uuid.NAMESPACE_URL, f"{self.location}/{name}").hex
 

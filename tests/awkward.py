@@ -176,7 +176,9 @@ def _reference_feeds(rng: random.Random) -> list[dict]:
 def _feed_lines(rng: random.Random) -> list[dict]:
     values = {
         "Position_ID": [*POSITIONS * 2, " P1 ", '"P2"', "", " ", "P" + "9" * 40],
-        " Effective Date": ["2024-02-29", "02/29/2024", "2023-02-29", "2024-2-9", " 2024-01-05", "0000-01-01", "soon", ""],
+        " Effective Date": [
+            "2024-02-29", "02/29/2024", "2023-02-29", "2024-2-9", " 2024-01-05", "0000-01-01", "soon", "",
+        ],
         "Worker_Sub-Type": ["Regular", "Regular", "x" * 29 + " y", "é😀" * 20],
         "Location": ['"Dock, Road"', '"a|b"', r'"say \"hi\""', r'"back\\"', 'in"side', '""', "Tower", r"a\b"],
         "Count/Total": ["1", "-22", " 3 ", ""],
@@ -243,7 +245,9 @@ def _flat_tables(rng: random.Random) -> dict[str, list[dict]]:
         return _with_repeats(rng, [flat(transaction_id=f"{prefix}{at}", **row) for at, row in enumerate(rows)])
 
     statuses = ["Completed", "Completed", "Cancelled", None]
-    moves = {"prior_department": teams, "new_department": teams, "prior_manager_id": managers, "new_manager_id": managers}
+    moves = {
+        "prior_department": teams, "new_department": teams, "prior_manager_id": managers, "new_manager_id": managers,
+    }
     return {
         "core_hr_employees": _with_repeats(rng, employees),
         "job_movement_transactions": transactions(

@@ -18,11 +18,19 @@ def test_every_job_is_listed(capsys):
 def test_a_job_runs_with_its_own_parameters(spark, tables, tmp_path):
     data_dir = tables(worker_job=[job("W", "2024-01-01", "a"), job("W", "2024-06-01", "b", worker_status="On Leave")])
     saved = str(tmp_path / "result")
-    main(["run", "worker_status_as_of", "--input", data_dir, "--set", "as_of=2024-05-31", "--save", saved])
+    options = ["--data-date", "2026-02-13", "--set", "as_of=2024-05-31", "--save", saved]
+    main(["run", "worker_status_as_of", "--input", data_dir, *options])
     assert rows_of(spark.read.parquet(saved), "employee_id", "status") == [("W", "Active")]
 
 
-def test_an_option_that_the_job_lacks_is_refused(capsys):
+@pytest.mark.parametrize(("options", "message"), [(["--dry-run"], "doesn't take dry_run"), ([], "needs --data-date")])
+def test_wrong_options_are_refused(capsys, options, message):
     with pytest.raises(SystemExit):
-        main(["run", "dim_worker_job_load", "--input", "anywhere", "--dry-run"])
-    assert "doesn't take dry_run" in capsys.readouterr().err
+        main(["run", "dim_worker_job_load", "--input", "anywhere", *options])
+    assert message in capsys.readouterr().err
+
+
+def test_stored_tables_can_be_queried_by_name(spark, warehouse, capsys):
+    warehouse.replace("numbers", spark.range(100))
+    main(["sql", "--input", warehouse.location, "SELECT sum(id) FROM numbers"])
+    assert "4950" in capsys.readouterr().out

@@ -99,7 +99,9 @@ def test_a_pay_change_alone_makes_a_history_row_with_the_older_job(spark, tables
     ]
 
 
-@pytest.mark.parametrize(("load", "dimension"), [(dim_worker_job_load, WORKER_JOB), (dim_worker_status_load, WORKER_STATUS)])
+@pytest.mark.parametrize(
+    ("load", "dimension"), [(dim_worker_job_load, WORKER_JOB), (dim_worker_status_load, WORKER_STATUS)]
+)
 def test_a_rescind_closes_what_was_believed(spark, tables, output, warehouse, load, dimension):
     jobs = [job("W", "2024-01-01", "a"), job("W", "2024-02-01", "b"), job("X", "2024-01-01", "c")]
     before, after = tables(worker_job=jobs), tables(worker_job=jobs, rescinded_transactions=[notice("b")])

@@ -33,7 +33,8 @@ def test_a_later_version_ends_the_current_one(spark, tables, output, warehouse):
     second = [move("2024-01-01", "Edited"), move("2024-03-01", "Cards")]
     for batch_id, moves in (("one", first), ("two", second), ("three", second)):
         event_star_worker_load(spark, tables(worker_movement_transactions=moves), output=output, batch_id=batch_id)
-    assert rows_of(warehouse.read(WORKERS), "valid_from", "valid_to", "is_current", "organization_name", "batch_id") == [
+    versions = warehouse.read(WORKERS)
+    assert rows_of(versions, "valid_from", "valid_to", "is_current", "organization_name", "batch_id") == [
         ("2024-01-01", "2024-02-29", False, "Claims", "one"),
         ("2024-03-01", None, True, "Cards", "two"),
     ]

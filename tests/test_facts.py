@@ -36,7 +36,8 @@ def test_restating_replaces_its_months_even_when_empty_and_keeps_older_ones(spar
     figures = ("snapshot_date", "headcount")
     assert rows_of(warehouse.read(HEADCOUNT), *figures) == [("2024-01-31", 1), ("2024-02-29", 0), ("2024-03-31", 0)]
 
-    corrected = tables(worker_job=[job("W", "2024-02-01", "c"), job("W", "2024-03-31", "d", worker_status="Terminated")])
+    left = job("W", "2024-03-31", "d", worker_status="Terminated")
+    corrected = tables(worker_job=[job("W", "2024-02-01", "c"), left])
     for _ in range(2):
         fact_headcount_restatement(spark, corrected, months=3, output=output, data_date=day("2024-05-10"))
     assert rows_of(warehouse.read(HEADCOUNT), *figures) == [("2024-01-31", 1), ("2024-02-29", 1)]

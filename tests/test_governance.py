@@ -29,7 +29,8 @@ def test_the_masked_view_follows_files_and_stored_tables(spark, tables, warehous
 def test_each_partner_gets_a_folder_with_only_their_units(spark, tables, output):
     data_dir = tables(core_hr_employees=[flat("A", business_unit="X"), flat("B", business_unit="Y"), flat("C")])
     partner_unit_slice(spark, data_dir, {"one": ["X", "X"], "both": ["X", "Y"], "idle": []}, output=output)
-    folders = {path.name: rows_of(spark.read.parquet(str(path)), "employee_id") for path in Path(output).rglob("partner=*")}
+    paths = Path(output).rglob("partner=*")
+    folders = {path.name: rows_of(spark.read.parquet(str(path)), "employee_id") for path in paths}
     assert folders == {"partner=one": [("A",)], "partner=both": [("A",), ("B",)]}
 
 
@@ -42,9 +43,10 @@ def test_retention_can_be_repeated_on_its_input_or_its_own_output(spark, tables,
         names = (EMPLOYEES, archive_of(EMPLOYEES), JOB_MOVEMENTS, archive_of(JOB_MOVEMENTS))
         return [[row[0] for row in rows_of(warehouse.read(name), "employee_id")] for name in names]
 
-    old, recent = (flat(name, transaction_id=name, effective_date=on) for name, on in (("old", "2019-02-12"), ("recent", "2019-02-13")))
-    people = [flat("staying"), leaver("long gone", "2019-02-12"), leaver("gone", "2019-02-13"), leaver("left", "2024-02-13")]
-    data_dir = tables(core_hr_employees=people, job_movement_transactions=[old, old, recent])
+    old = flat("old", transaction_id="T1", effective_date="2019-02-12")
+    recent = flat("recent", transaction_id="T2", effective_date="2019-02-13")
+    leavers = [leaver("long gone", "2019-02-12"), leaver("gone", "2019-02-13"), leaver("left", "2024-02-13")]
+    data_dir = tables(core_hr_employees=[flat("staying"), *leavers], job_movement_transactions=[old, old, recent])
     for _ in range(2):
         retention_archive(spark, data_dir, output=output)
         assert placed() == [["left", "staying"], ["gone"], ["recent"], ["old", "old"]]

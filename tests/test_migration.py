@@ -32,7 +32,8 @@ def test_profile_files_hold_every_value_with_nulls_as_empty_fields(spark, awkwar
 
 
 def test_migrating_twice_changes_nothing(spark, awkward_dir):
-    once = layouts.PROFILE_CHANGE.apply(read_table(spark, awkward_dir, "worker_profile")).fillna("1 Road", "address_line_1")
+    profiles = read_table(spark, awkward_dir, "worker_profile")
+    once = layouts.PROFILE_CHANGE.apply(profiles).fillna("1 Road", "address_line_1")
     twice = layouts.PROFILE_CHANGE.apply(once)
     assert (twice.columns, rows_of(twice)) == (once.columns, rows_of(once))
 
@@ -43,7 +44,7 @@ def test_the_owners_internal_id_follows_the_owner(spark, awkward_dir, warehouse)
     assert "parent_dept_id,owner_ein,owner_ein_wid,department_level" in header
 
 
-@pytest.mark.parametrize("spoil", [lambda rows: rows.limit(1), lambda rows: rows.toDF("b", "a")], ids=["rows", "header"])
+@pytest.mark.parametrize("spoil", [lambda rows: rows.limit(1), lambda rows: rows.toDF("b", "a")])
 def test_spoiled_files_are_not_published(spark, warehouse, monkeypatch, spoil):
     monkeypatch.setattr(outbox, "write_csv", lambda rows, *where: write_csv(spoil(rows), *where))
     with pytest.raises((DataQualityError, *JOB_ERRORS)):

@@ -117,11 +117,14 @@ def test_planted_problems_rank_first_and_tiny_teams_are_not_overrated(spark, tab
         *unit("underpaid", 200, leavers=10, poorly_rated=10),
         *unit("tiny", 2, leavers=2),
     ]
-    raised = {"effective_date": "2025-06-01", "transaction_status": "Completed", "prior_base_salary": 1, "new_base_salary": 2}
+    raised = {
+        "effective_date": "2025-06-01", "transaction_status": "Completed", "prior_base_salary": 1, "new_base_salary": 2,
+    }
     raises = [flat(row["employee_id"], **raised) for row in people if row["business_unit"] != "underpaid"]
     data_dir = tables(core_hr_employees=people + people[:50], compensation_change_transactions=raises)
     spots = {row.business_unit: row for row in workforce_risk_hot_spots(spark, data_dir).collect()}
-    assert [spots[name].main_signal for name in ("leaving", "unhappy", "underpaid")] == ["attrition", "engagement", "pay"]
+    planted = {"leaving": "attrition", "unhappy": "engagement", "underpaid": "pay"}
+    assert {name: spots[name].main_signal for name in planted} == planted
     assert (spots["calm"].risk_rank, spots["calm"].risk_level, spots["calm"].headcount) == (5, "low", 380)
 
     by_attrition = workforce_risk_hot_spots(spark, data_dir, weights={"attrition": 1})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +59,10 @@ def test_ranges_are_repeated_for_the_month_ends_they_hold(spark, rng):
     assert_same_rows(at_month_ends(table, "first", "last", month_ends, "day").select("id", "day").collect(), expected)
 
 
+def ranks_on(ranges: list[tuple], key: str, moment: date) -> list[int]:
+    return sorted(rank for owner, first, last, rank in ranges if owner == key and first <= moment <= last)
+
+
 def test_overlapping_ranges_resolve_to_the_preferred_one_on_every_day(spark, rng):
     days = [START + timedelta(days=number) for number in range(12)]
     ranges = [(rng.choice("abcd"), *sorted([rng.choice(days), rng.choice([*days, OPEN_END])]), n) for n in range(16)]
@@ -66,15 +70,14 @@ def test_overlapping_ranges_resolve_to_the_preferred_one_on_every_day(spark, rng
     pieces = resolve_overlaps(table, "key", ["rank"]).select(*table.columns).collect()
     for key in "abcd":
         for moment in [*days, OPEN_END]:
-            holding, found = ([r[3] for r in rows if r[0] == key and r[1] <= moment <= r[2]] for rows in (ranges, pieces))
-            assert found == sorted(holding)[:1]
+            assert ranks_on(pieces, key, moment) == ranks_on(ranges, key, moment)[:1]
 
 
 def test_running_totals_carry_over_when_a_group_spans_tasks(spark, rng, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(rng.choice(["hot", "hot", "hot", None, None, "cold"]), place, rng.randint(-5, 9)) for place in range(400)]
     table = literal_table(spark, rows, {"key": "string", "place": "int", "amount": "int"})
-    expected = [(key, place, amount, sum(r[2] for r in rows[: place + 1] if r[0] == key)) for key, place, amount in rows]
+    expected = [(*row, sum(amount for key, place, amount in rows if key == row[0] and place <= row[1])) for row in rows]
     assert_same_rows(running_total(table, ["key"], ["place"], F.col("amount"), "so_far").collect(), expected)
 
 
@@ -116,7 +119,8 @@ def walk(parents: dict[str, str | None], node: str) -> list[str]:
 @pytest.mark.parametrize("depth", [1, 2, 9, 15])
 def test_ancestors_stop_at_the_depth_the_top_or_a_repeat(spark, parents, depth):
     nodes = literal_table(spark, parents.items(), {"node": "string", "id": "string"})
-    tree = with_ancestors(nodes.selectExpr("node", "if(id IS NULL, NULL, struct(id)) AS parent"), "node", "parent", depth)
+    linked = nodes.selectExpr("node", "if(id IS NULL, NULL, struct(id)) AS parent")
+    tree = with_ancestors(linked, "node", "parent", depth)
     has_children = {parent for node, parent in parents.items() if parent != node}
     expected = [(node, walk(parents, node)[1 : depth + 1], node not in has_children) for node in parents]
     assert_same_rows(tree.select("node", "ancestors.id", "is_bottom").collect(), expected)

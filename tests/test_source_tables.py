@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from muster.plans.mart.source_tables import JOB_SOURCE, worker_job_source_load, worker_org_source_load
+from muster.plans.mart.source_tables import JOB_SOURCE, standing_jobs, worker_job_source_load, worker_org_source_load
 from muster.sources.schemas import LAYOUTS
+from muster.sources.tables import read_table
 from tests.building import assignment, job, notice
 from tests.comparing import rows_of
 
@@ -37,6 +38,14 @@ def test_the_rules_for_job_winners(spark, tables):
     assert rows_of(source.where("transaction_wid = 'b2'"), "obsolete_at") == [("2025-01-01 00:00:00",)]
 
 
+def test_a_rescinded_correction_can_be_made_to_void_its_day(spark, tables):
+    rows = [job("W", "2024-01-01", "original", EARLY), job("W", "2024-01-01", "correction", LATE)]
+    data_dir = tables(worker_job=rows, rescinded_transactions=[notice("correction")])
+    feeds = [read_table(spark, data_dir, name) for name in ("worker_job", "rescinded_transactions")]
+    assert rows_of(standing_jobs(*feeds), "transaction_wid") == [("original",)]
+    assert standing_jobs(*feeds, include_obsolete=True).isEmpty()
+
+
 def test_each_kind_of_organization_has_its_own_dates(spark, tables):
     rows = [
         assignment("W", "2024-01-01", "a", "Company", "CO1"),

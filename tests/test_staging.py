@@ -11,7 +11,7 @@ from muster.operators.checks import DataQualityError
 from muster.plans.mart.reference_dimensions import dim_department_load
 from muster.plans.staging.flat_tables import REFRESH_SUMMARY, RefreshError, export_layout, refresh_flat_tables
 from muster.plans.staging.inference import feed_schema_inference
-from muster.plans.staging.landed_feeds import stage_folder, staging_load_report, staging_typed_load
+from muster.plans.staging.landed_feeds import staging_folder_load, staging_load_report, staging_typed_load
 from muster.plans.staging.mart_feeds import mart_feeds_import
 from muster.run import Run
 from muster.sources.csv_files import write_csv
@@ -55,10 +55,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     ]
 
 
-def test_a_folder_is_staged_with_columns_matched_by_name(spark, tmp_path, output):
+def test_a_folder_is_staged_with_columns_matched_by_name(spark, tmp_path):
     put(tmp_path / "in" / "a.csv", "ID|Sub-Type|Batch ID\n1| x |b\n")
     put(tmp_path / "in" / "sub" / "b.csv", 'sub type,id\n"y,z",2\nbroken\n')
-    staged = stage_folder(Run.start(spark, output, output, batch_id="b1"), "f", str(tmp_path / "in"))
+    put(tmp_path / "in" / "c.csv", 'id,"unclosed\n3,x\n')
+    staged = staging_folder_load(spark, str(tmp_path / "in"), "f", batch_id="b1")
     assert rows_of(staged, "id", "sub_type", "feed-batch_id", "source_file", "batch_id") == [
         ("1", " x ", "b", "a.csv", "b1"),
         ("2", "y,z", None, "sub/b.csv", "b1"),
@@ -167,6 +168,6 @@ def test_a_bad_export_keeps_the_old_table_and_fails_the_run_last(spark, exports,
     put(exports / PAY_CHANGES / "cut.csv", ",".join(export_layout(PAY_CHANGES)) + "\nT1,EMP100001\n")
     with pytest.raises(RefreshError):
         refresh_flat_tables(Run.start(spark, str(exports), output), {JOB_MOVEMENTS: 1000})
-    failed = {name for name, status in rows_of(warehouse.read(REFRESH_SUMMARY), "table_name", "status") if status == "FAILED"}
+    failed = {row.table_name for row in warehouse.read(REFRESH_SUMMARY).collect() if row.status == "FAILED"}
     assert failed == {EMPLOYEES, JOB_MOVEMENTS, PAY_CHANGES}
     assert {table for table in FLAT_TABLES if rows_of(warehouse.read(table), "loaded_at") == before[table]} == failed

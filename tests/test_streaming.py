@@ -60,8 +60,9 @@ def test_a_late_rescind_restores_or_removes_a_day_and_rewrites_little(spark, tab
     before = stream_correction_upsert(spark, data_dir, output=output)
     add_file(Path(data_dir), "rescinded_transactions", [notice("b"), notice("c")])
     after = stream_correction_upsert(spark, data_dir, output=output)
-    standing = [rows_of(rows.where("employee_id = 'W'"), "transaction_wid", "effective_date_to") for rows in (before, after)]
-    assert standing == [[("b", "2020-12-31"), ("c", "9999-12-31")], [("a", "9999-12-31")]]
+    columns = ("transaction_wid", "effective_date_to")
+    assert rows_of(before.where("employee_id = 'W'"), *columns) == [("b", "2020-12-31"), ("c", "9999-12-31")]
+    assert rows_of(after.where("employee_id = 'W'"), *columns) == [("a", "9999-12-31")]
     assert after.count() == 41
     assert len(set(after.inputFiles()) - set(before.inputFiles())) == 1
 
