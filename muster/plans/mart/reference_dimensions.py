@@ -84,7 +84,7 @@ def _read_position_files(run: Run) -> tuple[Deliveries, DataFrame]:
     rows, failed = concurrently(
         run.spark, materialize, [rows.select("dt", *POSITION_LAYOUT), failed_files(files.malformed())]
     )
-    return Deliveries(absent_from(rows, failed, "dt"), absent_from(files.headers, failed, "dt")), failed
+    return Deliveries(rows, absent_from(files.headers.select("dt").distinct(), failed, "dt")), failed
 
 
 def position_deliveries(run: Run) -> Deliveries:

@@ -20,8 +20,8 @@ from muster.run import Run
 class Deliveries(NamedTuple):
     """A dimension's input.
 
-    ``rows`` has one row per ``dt`` and key. ``arrivals`` has at least one row with the ``dt`` of each
-    delivery: a delivery without a usable key still counts, and closes every version.
+    ``rows`` has one row per ``dt`` and key. The ``dt`` values of ``arrivals`` say which deliveries
+    count: rows of other days are ignored, and a delivery without rows closes every version.
     """
 
     rows: DataFrame
