@@ -29,6 +29,15 @@ def mark_rescinded(feed: DataFrame, notices: DataFrame, feed_code: str) -> DataF
     return lookup(feed.where(is_filled("employee_id")), rescinds_of(notices, feed_code), "transaction_wid")
 
 
+def with_verdicts(feed: DataFrame, notices: DataFrame, feed_code: str, days: DataFrame) -> DataFrame:
+    """Every distinct row that names an employee, with ``obsolete_at`` and the columns of its row in ``days``.
+
+    Deciding on one row per day and joining that back keeps a flood of corrections out of a single task.
+    There are nearly as many days as rows, so they are never broadcast, however well their files compress.
+    """
+    return lookup(mark_rescinded(feed.distinct(), notices, feed_code), days.hint("merge"), EMPLOYEE_DAY)
+
+
 def is_live() -> Column:
     """Whether a marked row is unrescinded."""
     return F.col("obsolete_at").isNull()

@@ -33,8 +33,10 @@ EXIT_CLASSES = {"VOL-": "Voluntary", "INV-": "Involuntary", "TER-": "Other"}
 def employment_spells(winners: DataFrame) -> DataFrame:
     """One range per employee and hire date, up to the day before the exit that its latest job row records."""
     exit_date = F.max_by("termination_date", "transaction_effective_date")
+    # One shuffle by employee serves both this grouping and the windows that callers put over the spells.
     return (
         winners.where(F.col("hire_date").isNotNull())
+        .repartition("employee_id")
         .groupBy("employee_id", F.col("hire_date").alias("valid_from"))
         .agg(day_before_or_open(exit_date).alias("valid_to"))
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,24 +103,32 @@ def load_status_events(run: Run, events: DataFrame) -> DataFrame:
     return append_absent(run, STATUS_EVENTS, keyed, _STATUS_EVENT_KEY)
 
 
-def load_history_then_rest(run: Run, load: Callable[[Run, DataFrame], DataFrame], events: DataFrame) -> DataFrame:
-    """Load the events of closed years, then all that are still absent, so ``load_no`` tells the two apart."""
-    load(run, events.where(F.col("date_key") < run.data_date.year * 10_000))
-    return load(run, events)
+_LOADS = {
+    MOVEMENT_EVENTS: load_movement_events,
+    COMPENSATION_EVENTS: load_compensation_events,
+    STATUS_EVENTS: load_status_events,
+}
+
+
+def backfill_and_load(run: Run, fact: str, events: DataFrame) -> DataFrame:
+    """Add the absent events to one of the three facts. A new fact gets the closed years as its first load."""
+    if not run.warehouse.has(fact):
+        _LOADS[fact](run, events.where(F.col("date_key") < run.data_date.year * 10_000))
+    return _LOADS[fact](run, events)
 
 
 def event_star_movement_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Append hires, promotions and transfers to one movement fact."""
     run = Run.start(spark, data_dir, **settings)
     events = movement_events(run.input(JOB_MOVEMENTS), run.input(WORKER_MOVEMENTS), run.input(EMPLOYEES))
-    return load_history_then_rest(run, load_movement_events, events).select(*events.columns, "load_no")
+    return backfill_and_load(run, MOVEMENT_EVENTS, events).select(*events.columns, "load_no")
 
 
 def event_star_compensation_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Append salaries, equity grants and allowances to one compensation fact."""
     run = Run.start(spark, data_dir, **settings)
     events = compensation_events(run.input(PAY_CHANGES), run.input(EMPLOYEES))
-    return load_history_then_rest(run, load_compensation_events, events).select(*events.columns, "load_no")
+    return backfill_and_load(run, COMPENSATION_EVENTS, events).select(*events.columns, "load_no")
 
 
 def event_star_status_append(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

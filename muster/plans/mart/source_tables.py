@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from muster.functions.columns import holds
 from muster.functions.dates import OPEN_END
 from muster.functions.workforce import employee_status, organization_kind
-from muster.operators.corrections import EMPLOYEE_DAY, is_live, leading_rows, leading_rows_by_kind, mark_rescinded
-from muster.operators.joins import lookup
+from muster.operators.corrections import (
+    EMPLOYEE_DAY,
+    is_live,
+    leading_rows,
+    leading_rows_by_kind,
+    mark_rescinded,
+    with_verdicts,
+)
 from muster.operators.ranking import keep_top
 from muster.operators.temporal import end_date
 from muster.run import Run
@@ -84,11 +90,7 @@ def standing_jobs(feed: DataFrame, notices: DataFrame, include_obsolete: bool =
 
 
 def job_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
-    """Every distinct job row that names an employee, with the verdict on its day.
-
-    The verdicts are worked out on one row per day and joined back, so a flood of corrections for one
-    employee is never sorted in one task.
-    """
+    """Every distinct job row that names an employee, with the verdict on its day."""
     days = _leading_jobs(feed, notices).select(
         *EMPLOYEE_DAY,
         F.when(is_live(), F.col("transaction_entry_date")).alias("max_entry_ts"),
@@ -96,7 +98,7 @@ def job_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
         F.when(F.col("is_winner"), F.struct(*_JOB_IDENTITY)).alias("winner"),
         end_date(*EMPLOYEE_DAY, starts=F.col("is_winner")).alias("end_date"),
     )
-    rows = lookup(mark_rescinded(feed.distinct(), notices, JOB_CODE), days, EMPLOYEE_DAY)
+    rows = with_verdicts(feed, notices, JOB_CODE, days)
     return rows.withColumn("is_winner", F.struct(*_JOB_IDENTITY).eqNullSafe(F.col("winner"))).drop("winner")
 
 
@@ -123,7 +125,7 @@ def organization_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
         for kind in ORGANIZATION_COLUMNS
     }
     days = _organization_days(feed, notices).withColumns(verdicts)
-    rows = lookup(mark_rescinded(feed.distinct(), notices, ORGANIZATION_CODE), days, EMPLOYEE_DAY)
+    rows = with_verdicts(feed, notices, ORGANIZATION_CODE, days)
     verdict = F.coalesce(*[F.when(F.col("org_kind") == kind, F.col(kind)) for kind in ORGANIZATION_COLUMNS])
     return (
         rows.withColumn("org_kind", organization_kind("organization_type"))
@@ -150,7 +152,7 @@ def standing_pay(feed: DataFrame, notices: DataFrame) -> DataFrame:
 def pay_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
     """Every distinct pay row that names an employee, with ``obsolete_at`` and ``is_winner``."""
     winners = _leading_pay(feed, notices).select(*EMPLOYEE_DAY, F.col("transaction_wid").alias("winner"))
-    rows = lookup(mark_rescinded(feed.distinct(), notices, PAY_CODE), winners, EMPLOYEE_DAY)
+    rows = with_verdicts(feed, notices, PAY_CODE, winners)
     return rows.withColumn("is_winner", F.expr("transaction_wid <=> winner")).drop("winner")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -16,6 +18,8 @@ from muster.operators.deliveries import delivery_calendar
 from muster.operators.versions import merge_versions, open_versions, replay_deliveries, with_change_hash
 from muster.run import Run
 
+log = logging.getLogger(__name__)
+
 
 class Deliveries(NamedTuple):
     """A dimension's input.
@@ -28,6 +32,18 @@ class Deliveries(NamedTuple):
     arrivals: DataFrame
 
 
+def _due_feeds(arrivals: Iterable[tuple[str, date]], merged: Mapping[str, list[str]]) -> list[tuple[date, list[str]]]:
+    """The days to merge, oldest first, each with the feeds delivered on it."""
+    due = defaultdict(list)
+    for feed, day in arrivals:
+        done = merged.get(feed, [])
+        if day.isoformat() >= max(done, default=""):
+            due[day].append(feed)
+        elif day.isoformat() not in done:
+            log.warning("The %s delivery of %s came after a newer one and is not merged.", day, feed)
+    return sorted(due.items())
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A stored type 2 dimension. If its key has a column ``feed``, each feed is delivered separately.
@@ -52,26 +68,24 @@ class Dimension:
     def merge_deliveries(self, run: Run, deliveries: Deliveries) -> DataFrame:
         """Merge deliveries one at a time, oldest first, and return the whole dimension.
 
-        The table remembers each feed's last delivery, so a stopped load resumes there. That delivery is
-        merged again in case it was corrected; older ones are skipped.
+        The table remembers what it has merged, so a stopped load resumes where it was. A feed's last
+        delivery is merged again in case it was corrected. Closed history is final: a delivery that turns
+        up after a newer one is left out, with a warning.
         """
         feed = F.col("feed") if "feed" in self.key else F.lit(self.table)
-        last_days = run.warehouse.notes(self.table).get("last_deliveries", {})
-        due = defaultdict(list)
-        for name, day in deliveries.arrivals.select(feed, "dt").distinct().collect():
-            if day.isoformat() >= last_days.get(name, ""):
-                due[day].append(name)
+        merged = run.warehouse.notes(self.table).get("merged", {})
+        arrivals = deliveries.arrivals.select(feed, "dt").distinct().collect()
         rows = deliveries.rows.drop("load_seq")
-        for day, names in sorted(due.items()):
-            first_time = feed.isin([name for name in names if name not in last_days])
-            last_days |= dict.fromkeys(names, day.isoformat())
+        for day, names in _due_feeds(arrivals, merged):
+            first_time = feed.isin([name for name in names if name not in merged])
+            merged |= {name: sorted({*merged.get(name, []), day.isoformat()}) for name in names}
             self._merge(
                 run,
                 rows.where((F.col("dt") == day) & feed.isin(names)).drop("dt"),
                 day,
                 valid_from=F.when(first_time, HISTORY_START).otherwise(day),
                 covered=feed.isin(names),
-                notes={"last_deliveries": last_days},
+                notes={"merged": merged},
             )
         if not run.warehouse.has(self.table):
             self._merge(run, rows.drop("dt").limit(0), run.data_date, F.lit(HISTORY_START))

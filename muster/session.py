@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A task that writes to only a few folders, such as a dimension's current and closed ones, needn't sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch runs hundreds of stages that share their code; these let each be compiled once, and quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",

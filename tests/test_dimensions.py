@@ -6,7 +6,14 @@ import pytest
 
 from muster.plans.mart import reference_dimensions as reference
 from muster.plans.mart.steps import STEPS
-from muster.plans.mart.worker_dimensions import WORKER_JOB, WORKER_STATUS, dim_worker_job_load, dim_worker_status_load
+from muster.plans.mart.worker_dimensions import (
+    WORKER_JOB,
+    WORKER_JOB_REVISIONS,
+    WORKER_STATUS,
+    dim_worker_job_load,
+    dim_worker_job_merge,
+    dim_worker_status_load,
+)
 from muster.run import Run
 from tests.building import day, in_load_order, job, notice, pay
 from tests.comparing import rows_of
@@ -78,6 +85,12 @@ def test_a_corrected_delivery_replaces_that_days_versions(deliver):
     ]
 
 
+def test_a_delivery_that_comes_after_a_newer_one_is_reported(deliver, caplog):
+    deliver({"2026-01-10": {"D": "B"}})
+    assert deliver({"2026-01-01": {"D": "A"}}) == [("D", "2000-01-01", "9999-12-31", "B")]
+    assert "2026-01-01 delivery of dim_department" in caplog.text
+
+
 @pytest.mark.parametrize("dimension", [reference.REFERENCE, reference.POSITION], ids=lambda each: each.table)
 def test_replaying_gives_the_keys_that_merging_stores(spark, awkward_dir, output, dimension):
     run = Run.start(spark, awkward_dir, output)
@@ -119,3 +132,18 @@ def test_a_rescind_closes_what_was_believed(spark, tables, output, warehouse, lo
     assert set(first_keys) < set(rows_of(stored, dimension.surrogate_key))
     with pytest.raises(ValueError, match="can't go back"):
         load(spark, before, output=output, data_date=day("2026-02-12"))
+
+
+def test_a_stopped_merge_of_late_entries_is_run_again(spark, tables, output, warehouse, stop_before_publishing):
+    data_dir = tables(worker_job=[job("W", "2024-01-01", "a"), job("W", "2025-06-01", "late", "2026-01-20")])
+    stop_before_publishing(WORKER_JOB_REVISIONS.table, after_loads=1)
+    with pytest.raises(OSError):
+        dim_worker_job_merge(spark, data_dir, output=output)
+    state = ("effective_date", "is_current", "is_current_job_row")
+    assert rows_of(warehouse.read(WORKER_JOB_REVISIONS.table), *state) == [("2024-01-01", True, True)]
+    dim_worker_job_merge(spark, data_dir, output=output)
+    assert rows_of(warehouse.read(WORKER_JOB_REVISIONS.table), *state) == [
+        ("2024-01-01", False, True),
+        ("2024-01-01", True, False),
+        ("2025-06-01", True, True),
+    ]
