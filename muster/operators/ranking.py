@@ -1,4 +1,4 @@
-"""Picking and numbering rows within groups of any size."""
+"""Picking, numbering and listing rows within groups of any size."""
 
 from __future__ import annotations
 
@@ -69,3 +69,19 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], am
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 without gaps, spread over tasks as in `running_total`."""
     return running_total(rows, keys, order, F.lit(1), name)
+
+
+def join_in_order(rows: DataFrame, key: str, text: str, separator: str, name: str) -> DataFrame:
+    """Each group's texts as one value, sorted and separated.
+
+    Even ranges of the table are sorted and joined side by side, so the task that finishes a hot group
+    only strings a few ready pieces together. The value itself must still fit in a row.
+    """
+    pieces = (
+        rows.repartitionByRange(key, text)
+        .withColumn("_range", F.spark_partition_id())
+        .groupBy(key, "_range")
+        .agg(F.array_join(F.sort_array(F.collect_list(text)), separator).alias("_piece"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_range", "_piece")))["_piece"]
+    return pieces.groupBy(key).agg(F.array_join(in_order, separator).alias(name))

@@ -83,18 +83,22 @@ def align_as_of(key: str, day: str, states: Sequence[DataFrame], updates: Sequen
     return aligned.where(f"NOT next_day <=> {day}")
 
 
+def holds_month_end(start: str, end: str, month_ends: Sequence[date]) -> Column:
+    """Whether a date range holds any of the consecutive ``month_ends``."""
+    return F.last_day(F.greatest(start, F.lit(month_ends[0]))) <= F.least(end, F.lit(month_ends[-1]))
+
+
 def at_month_ends(rows: DataFrame, start: str, end: str, month_ends: Sequence[date], name: str) -> DataFrame:
     """Repeat each row for each of the consecutive ``month_ends`` that its date range holds.
 
     Each row lists its own month-ends, so no calendar is joined and the work is that of the output.
     """
-    lowest = F.last_day(F.greatest(F.col(start), F.lit(month_ends[0])))
-    limit = F.least(F.col(end), F.lit(month_ends[-1]))
-    months = F.months_between(F.trunc(F.date_add(limit, 1), "month"), F.trunc(lowest, "month")).cast("int")
+    first_month = F.trunc(F.greatest(start, F.lit(month_ends[0])), "month")
+    month_after = F.trunc(F.date_add(F.least(end, F.lit(month_ends[-1])), 1), "month")
     return (
-        rows.where(lowest <= limit)
-        .withColumn("_month", F.explode(F.sequence(F.lit(0), months - 1)))
-        .withColumn(name, F.last_day(F.add_months(lowest, "_month")))
+        rows.where(holds_month_end(start, end, month_ends))
+        .withColumn("_month", F.explode(F.sequence(F.lit(1), F.months_between(month_after, first_month).cast("int"))))
+        .withColumn(name, F.date_sub(F.add_months(first_month, "_month"), 1))
         .drop("_month")
     )
 

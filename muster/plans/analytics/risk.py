@@ -3,7 +3,7 @@
 Four signals make up the score, each the share of a segment's people who show a warning sign:
 
 * *attrition*: of those employed at some time in the last twelve months, the ones who left;
-* *hiring*: of the same people, the leavers whom no hire has replaced;
+* *hiring*: of that year's hires and exits, the exits, which rise when hiring doesn't keep up;
 * *pay*: of the active employees with a year's service, the ones without a raise in two years;
 * *engagement*: of the active employees, the ones rated poorly, or without a job move in three years.
   The tables hold no direct measure of engagement, so these two signs stand in for it.
@@ -32,13 +32,14 @@ SIGNAL_WEIGHTS = {"attrition": 0.35, "hiring": 0.20, "pay": 0.20, "engagement":
 # For each signal, the count of people who show it and the count of people who could.
 _SHARES = {
     "attrition": ("leavers", "employed"),
-    "hiring": ("unreplaced", "employed"),
+    "hiring": ("leavers", "flows"),
     "pay": ("unraised", "established"),
     "engagement": ("disengaged", "headcount"),
 }
 
 # A segment's shares are blended with this many people of the company's average, so that two leavers in
-# a team of three don't outrank a real problem in a team of a thousand.
+# a team of three don't outrank a real problem in a team of a thousand. A segment with fewer people of
+# its own is scored, but marked as too small to judge and ranked after the others.
 PRIOR_PEOPLE = 25
 
 POOR_RATINGS = ("Needs Improvement", "Unsatisfactory")
@@ -82,7 +83,7 @@ def _segment_counts(employees: DataFrame, job_moves: DataFrame, pay_changes: Dat
             F.count_if(established & F.col("raised").isNull()).alias("unraised"),
             F.count_if(active & (F.col("last_performance_rating").isin(*POOR_RATINGS) | stalled)).alias("disengaged"),
         )
-        .withColumn("unreplaced", F.greatest(F.col("leavers") - F.col("hires"), F.lit(0)))
+        .withColumn("flows", F.col("leavers") + F.col("hires"))
     )
 
 
@@ -99,24 +100,26 @@ def workforce_risk_hot_spots(
 ) -> DataFrame:
     """Rank business units and countries by a people-risk score from attrition, hiring, pay and engagement.
 
-    A ``risk_score`` of 100 is the company's average. ``main_signal`` is the one that adds most to it.
+    A ``risk_score`` of 100 is the company's average. ``main_signal`` is the one that raises it most, if any does.
     """
     tables = [read_table(spark, data_dir, name) for name in (EMPLOYEES, JOB_MOVEMENTS, PAY_CHANGES)]
     segments = checkpoint(_segment_counts(*tables, data_date))
     points = {signal: (F.col(signal) - 100) * (weight / sum(weights.values())) for signal, weight in weights.items()}
-    by_points = [F.struct(F.round(added, 6), F.lit(signal).alias("signal")) for signal, added in points.items()]
+    raising = [
+        F.when(added > 1e-9, F.struct(added, F.lit(signal).alias("signal"))) for signal, added in points.items()
+    ]
     scored = (
         segments.withColumns({signal: _signal_index(segments, signal) for signal in weights})
         .withColumn("risk_score", F.round(100 + sum(points.values()), 2))
-        .withColumn("main_signal", F.array_max(F.array(*by_points))["signal"])
-        .withColumn("safety", -F.col("risk_score"))
+        .withColumn("main_signal", F.array_max(F.array(*raising))["signal"])
+        .withColumns({"too_small": F.col("employed") < PRIOR_PEOPLE, "safety": -F.col("risk_score")})
     )
-    return number_rows(scored, [], ["safety", *_SEGMENT], "risk_rank").select(
+    return number_rows(scored, [], ["too_small", "safety", *_SEGMENT], "risk_rank").select(
         F.col("risk_rank").cast("int"),
         *_SEGMENT,
         "headcount", "leavers", "hires",
         *[percent(*counts).alias(f"{signal}_signal_percent") for signal, counts in _SHARES.items()],
         "risk_score",
-        RISK_LEVELS.of("risk_score").alias("risk_level"),
+        F.when(F.col("too_small"), "too_small").otherwise(RISK_LEVELS.of("risk_score")).alias("risk_level"),
         "main_signal",
     )

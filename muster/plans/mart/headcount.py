@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from muster.functions.columns import one_if
 from muster.functions.dates import date_key, month_ends_until
 from muster.functions.workforce import EMPLOYED
-from muster.operators.temporal import at_month_ends
+from muster.operators.joins import lookup
+from muster.operators.temporal import at_month_ends, holds_month_end
 from muster.plans.mart.links import LINKS, link_tables, stored_links, with_links
 from muster.plans.mart.worker_dimensions import worker_history
 from muster.run import Run
@@ -19,25 +20,38 @@ from muster.run import Run
 HEADCOUNT = "fact_headcount"
 RESTATED_MONTHS = 24
 
+# The links to dimensions that grow with the workforce, and the column that each looks up.
+_LARGE_LINKS = {"department": "department_id", "position": "position_id"}
+
+_IN_FORCE = ("effective_date", "effective_date_to")
 _COLUMNS = (
     "snapshot_date", "employee_id", "day_sk", "employee_status", "headcount",
     "company_id", "cost_center_id", "sup_org_id", "job_profile_id", "grade_id", "location", "department_id",
 )
 
 
-def build_snapshots(history: DataFrame, month_ends: Sequence[date]) -> DataFrame:
-    """The history row of each worker employed at each month-end; ``headcount`` is 1 if active, 0 if on leave."""
-    employed = history.where(F.col("employee_status").isin(*EMPLOYED)).withColumns(
+def _employed(history: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    """The history rows of workers who are employed at one of the month-ends."""
+    counts = F.col("employee_status").isin(*EMPLOYED) & holds_month_end(*_IN_FORCE, month_ends)
+    return history.where(counts).withColumns(
         {
             "headcount": one_if(F.col("employee_status") == "A"),
             # Older job rows write a department's id with CC in place of DPT.
             "department_id": F.replace("supervisory_organization", F.lit("CC"), F.lit("DPT")),
         }
     )
-    rows = at_month_ends(employed, "effective_date", "effective_date_to", month_ends, "snapshot_date")
+
+
+def _per_month_end(employed: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    rows = at_month_ends(employed, *_IN_FORCE, month_ends, "snapshot_date")
     return rows.withColumn("day_sk", date_key("snapshot_date"))
 
 
+def build_snapshots(history: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    """The history row of each worker employed at each month-end; ``headcount`` is 1 if active, 0 if on leave."""
+    return _per_month_end(_employed(history, month_ends), month_ends)
+
+
 def snapshots(run: Run, months: int = RESTATED_MONTHS) -> DataFrame:
     """The mart's last ``months`` snapshots; dimension keys may be absent."""
     month_ends = month_ends_until(run.data_date, months)
@@ -46,17 +60,39 @@ def snapshots(run: Run, months: int = RESTATED_MONTHS) -> DataFrame:
     return build_snapshots(worker_history(run), month_ends)
 
 
+def _month_end_versions(name: str, versions: DataFrame, month_ends: Sequence[date]) -> DataFrame:
+    """Per id of a link, ``<link>_versions``: those valid at a month-end, so one per month at most."""
+    version = F.struct(f"{name}_sk", f"{name}_version", "valid_from", "valid_to")
+    return (
+        versions.where(holds_month_end("valid_from", "valid_to", month_ends))
+        .groupBy(F.col(LINKS[name].column).alias(_LARGE_LINKS[name]))
+        .agg(F.collect_list(version).alias(f"{name}_versions"))
+    )
+
+
 def linked_snapshots(run: Run, month_ends: Sequence[date], links: Iterable[str]) -> DataFrame:
-    """The snapshots with the named links resolved as of each month-end. The other links' keys are null."""
+    """The snapshots with the named links resolved as of each month-end. The other links' keys are null.
+
+    Joins that may need a shuffle come before the months multiply the rows: a history row fetches its id's
+    versions, and each of its snapshots then picks the one valid that day.
+    """
     tables = link_tables(run, links)
-    if "department" in tables:
-        tables["department"] = tables["department"].withColumnRenamed(LINKS["department"].column, "department_id")
+    small = {name: versions for name, versions in tables.items() if name not in _LARGE_LINKS}
+    large = [name for name in tables if name not in small]
+    rows = _employed(worker_history(run), month_ends)
+    for name in large:
+        rows = lookup(rows, _month_end_versions(name, tables[name], month_ends), _LARGE_LINKS[name])
+    valid = "version -> snapshot_date BETWEEN version.valid_from AND version.valid_to"
+    rows = (
+        with_links(_per_month_end(rows, month_ends), "snapshot_date", small)
+        .selectExpr("*", *[f"get(filter({name}_versions, {valid}), 0) AS {name}_link" for name in large])
+        .selectExpr("*", *[f"{name}_link.*" for name in large])
+    )
     keys = [
         f"{name}_{part}" if name in tables else f"cast(NULL AS {kind}) AS {name}_{part}"
         for name in LINKS
         for part, kind in (("sk", "string"), ("version", "date"))
     ]
-    rows = with_links(build_snapshots(worker_history(run), month_ends), "snapshot_date", tables)
     return rows.selectExpr(*_COLUMNS, "position_id", "worker_job_sk", *keys)
 
 

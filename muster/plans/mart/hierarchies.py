@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from muster.functions.text import blank_to_null, is_filled
 from muster.operators.hierarchy import with_ancestors
 from muster.operators.joins import lookup, mark_found
-from muster.operators.ranking import keep_top
+from muster.operators.ranking import join_in_order, keep_top
 from muster.plans.mart.reference_dimensions import latest_departments
 from muster.plans.mart.source_tables import job_winners, latest_winners
 from muster.plans.mart.worker_dimensions import latest_profiles
@@ -68,13 +68,10 @@ def department_levels(departments: DataFrame, profiles: DataFrame) -> DataFrame:
     details = {"name": "department_name", "wid": "department_wid", "manager_id": "owner_ein", "manager_name": "owner"}
     owned = _with_preferred_name(departments, profiles, "owner_ein", "owner")
     owned = checkpoint(owned.select("department_id", "parent_dept_id", *details.values()))
-    # The list is one value of the result, so it must fit a row. The bridge has the same links as rows.
-    subordinates = (
-        owned.where("department_id != parent_dept_id")
-        .groupBy("parent_dept_id")
-        .agg(F.array_join(F.sort_array(F.collect_list("department_id")), "|").alias("subordinate_ids"))
-        .withColumnRenamed("parent_dept_id", "department_id")
+    children = owned.where("department_id != parent_dept_id").selectExpr(
+        "parent_dept_id AS department_id", "department_id AS child_id"
     )
+    subordinates = join_in_order(children, "department_id", "child_id", "|", "subordinate_ids")
     paths = paths_from_top(owned, *[f"{column} AS {field}" for field, column in details.items()])
     return paths.join(subordinates, "department_id", "left").selectExpr(
         "department_id",

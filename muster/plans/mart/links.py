@@ -84,8 +84,8 @@ def stored_links(run: Run) -> list[str]:
 def with_links(rows: DataFrame, day: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``<link>_sk`` and ``<link>_version`` for the version valid on ``day``; null if there is none.
 
-    Each table's first column names the fact column to look up. No row is added or dropped.
+    No row is added or dropped.
     """
-    for versions in tables.values():
-        rows = lookup_version(rows, versions, versions.columns[0], day)
+    for name, versions in tables.items():
+        rows = lookup_version(rows, versions, LINKS[name].column, day)
     return rows

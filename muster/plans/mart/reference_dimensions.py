@@ -74,11 +74,12 @@ def department_deliveries(run: Run) -> Deliveries:
 
 
 def _read_position_files(run: Run) -> tuple[Deliveries, DataFrame]:
-    """The position deliveries, and the failed files.
+    """The position deliveries that the dimension still needs, and the failed files.
 
     A day with a failed file is no delivery at all: merging the rest would close that file's positions.
     """
-    files = LandedFiles.of(run.input("feed_lines").where(F.col("feed") == POSITIONS))
+    unsettled = (F.col("feed") == POSITIONS) & ~F.col("dt").isin(POSITION.settled_days(run))
+    files = LandedFiles.of(run.input("feed_lines").where(unsettled))
     records = conform(files.records(POSITION_LAYOUT), POSITION_LAYOUT).where(F.col("position_id").isNotNull())
     rows = keep_top(records, ["dt", "position_id"], [F.desc("file_name"), F.desc("line_no")])
     rows, failed = concurrently(

@@ -91,6 +91,11 @@ class Dimension:
             self._merge(run, rows.drop("dt").limit(0), run.data_date, F.lit(HISTORY_START))
         return run.warehouse.read(self.table)
 
+    def settled_days(self, run: Run) -> list[date]:
+        """The deliveries that a dimension of one feed has merged and won't look at again: all but the last."""
+        merged = run.warehouse.notes(self.table).get("merged", {})
+        return [date.fromisoformat(day) for day in merged.get(self.table, [])[:-1]]
+
     def replay(self, deliveries: Deliveries) -> DataFrame:
         """The versions and surrogate keys that `merge_deliveries` would store, derived in one pass."""
         calendar = delivery_calendar(deliveries.arrivals, ["feed"] if "feed" in self.key else [])

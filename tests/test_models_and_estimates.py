@@ -125,18 +125,30 @@ def test_planted_problems_rank_first_and_tiny_teams_are_not_overrated(spark, tab
     spots = {row.business_unit: row for row in workforce_risk_hot_spots(spark, data_dir).collect()}
     planted = {"leaving": "attrition", "unhappy": "engagement", "underpaid": "pay"}
     assert {name: spots[name].main_signal for name in planted} == planted
-    assert (spots["calm"].risk_rank, spots["calm"].risk_level, spots["calm"].headcount) == (5, "low", 380)
+    assert [(spots[name].risk_rank, spots[name].risk_level) for name in ("calm", "tiny")] == [
+        (4, "low"),
+        (5, "too_small"),
+    ]
+    assert (spots["calm"].headcount, spots["calm"].main_signal) == (380, None)
 
     by_attrition = workforce_risk_hot_spots(spark, data_dir, weights={"attrition": 1})
     usual = 122 / 1002
     blended = (80 + PRIOR_PEOPLE * usual) / (200 + PRIOR_PEOPLE)
-    first, second, *_ = rows_of(by_attrition, "risk_rank", "business_unit", "risk_score")
-    assert first == (1, "leaving", round(200 * blended / (blended + usual), 2)) and second[1] == "tiny"
+    first = rows_of(by_attrition, "risk_rank", "business_unit", "risk_score")[0]
+    assert first == (1, "leaving", round(200 * blended / (blended + usual), 2))
+
+
+def test_of_two_units_with_equal_losses_the_one_that_does_not_hire_ranks_first(spark, tables):
+    hiring = unit("hiring", 100, leavers=10)
+    for row in hiring[-20:]:
+        row.update(hire_date="2025-12-01")
+    spots = workforce_risk_hot_spots(spark, tables(core_hr_employees=hiring + unit("frozen", 100, leavers=10)))
+    assert rows_of(spots, "risk_rank", "business_unit", "main_signal") == [(1, "frozen", "hiring"), (2, "hiring", None)]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
 def test_risk_ranks_follow_the_scores(spark, request, folder):
-    spots = rows_of(workforce_risk_hot_spots(spark, request.getfixturevalue(folder)), "risk_rank", "risk_score")
-    assert [rank for rank, _ in spots] == list(range(1, len(spots) + 1))
-    scores = [score for _, score in spots]
-    assert scores == sorted(scores, reverse=True) and all(0 <= score <= 200 for score in scores)
+    spots = workforce_risk_hot_spots(spark, request.getfixturevalue(folder)).orderBy("risk_rank").collect()
+    assert [spot.risk_rank for spot in spots] == list(range(1, len(spots) + 1))
+    assert spots == sorted(spots, key=lambda spot: (spot.risk_level == "too_small", -spot.risk_score))
+    assert all(0 <= spot.risk_score <= 200 for spot in spots)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from muster.functions.dates import OPEN_END, month_ends_until
 from muster.operators.hierarchy import find_tops, with_ancestors
 from muster.operators.joins import absent_from, found_in
-from muster.operators.ranking import running_total
+from muster.operators.ranking import join_in_order, running_total
 from muster.operators.statistics import describe, histogram
 from muster.operators.temporal import align_as_of, at_month_ends, resolve_overlaps
 from muster.operators.versions import keys_with_broken_history
@@ -81,6 +81,14 @@ def test_running_totals_carry_over_when_a_group_spans_tasks(spark, rng, configur
     assert_same_rows(running_total(table, ["key"], ["place"], F.col("amount"), "so_far").collect(), expected)
 
 
+def test_texts_stay_in_order_when_a_group_spans_tasks(spark, rng, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(rng.choice(["hot", "hot", "cold"]), f"{rng.choice('aZé😀')}{number}") for number in range(300)]
+    table = literal_table(spark, rows, {"key": "string", "text": "string"})
+    expected = [(key, "|".join(sorted(text for owner, text in rows if owner == key))) for key in ("cold", "hot")]
+    assert rows_of(join_in_order(table, "key", "text", "|", "texts")) == expected
+
+
 def test_medians_are_exact_across_tasks(spark, rng, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(rng.choice([None, None, None, *range(12)]), rng.randint(-20, 60)) for _ in range(300)] + [(99, 5)]
