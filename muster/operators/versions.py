@@ -44,7 +44,7 @@ def merge_versions(
         current.withColumn("_incoming", F.lit(False))
         .unionByName(incoming.withColumn("_incoming", F.lit(True)))
         .withColumn("_unchanged", same if covered is None else same | ~covered)
-        .where(F.when(is_incoming, ~unchanged).otherwise(unchanged | (F.col("valid_from") < day)))
+        .where(F.when(is_incoming, ~unchanged).otherwise(unchanged | (F.col("valid_from") != day)))
         .withColumn("valid_to", F.when(stays_open, F.col("valid_to")).otherwise(day - timedelta(days=1)))
         .withColumn("is_current", stays_open)
         .drop("_incoming", "_unchanged")

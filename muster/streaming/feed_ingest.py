@@ -20,18 +20,23 @@ _DAY = ("feed", "dt")
 _RAW_LINE = (*LINE, "line_text")
 
 
+def _stored_lines(warehouse: Warehouse) -> DataFrame:
+    # Folder names can't tell empty text from null, and a feed's name is never null.
+    return warehouse.read(INGESTED_LINES).fillna({"feed": ""})
+
+
 def staged_rows(warehouse: Warehouse) -> DataFrame:
     """The well-formed lines, each with its ``record``: a map from column name to value."""
-    return warehouse.read(INGESTED_LINES).where("outcome = 'loaded'").drop("outcome", "reason")
+    return _stored_lines(warehouse).where("outcome = 'loaded'").drop("outcome", "reason")
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The malformed lines, each with its ``reason``."""
-    return warehouse.read(INGESTED_LINES).where("outcome = 'malformed'").drop("outcome", "record")
+    return _stored_lines(warehouse).where("outcome = 'malformed'").drop("outcome", "record")
 
 
 def _ingested(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(INGESTED_LINES).withColumnRenamed("source_file", "file_name")
+    return _stored_lines(warehouse).withColumnRenamed("source_file", "file_name")
 
 
 def _days_of(lines: DataFrame) -> list[dict]:

@@ -209,6 +209,7 @@ def _feed_lines(rng: random.Random) -> list[dict]:
         ("positions", "2026-02-13", "b.csv", lines(25, 6)),
         ("worker_profile", "2026-02-09", "a.csv", lines(5, 1)),
         ("worker_profile", "2026-02-13", "a.csv", ["", "one field", "two,fields"]),
+        ("", "2026-02-08", "", ['"Quoted, Name",b', "1,2", "3"]),
         ("other/feed {1}", "2026-02-08", "a.csv", lines(3, 1)),
     ]
     return [row for *file, texts in files for row in landed(*file, *texts, first_line_no=rng.choice([0, 1, 7]))]

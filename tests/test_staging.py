@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,31 @@ def test_quoted_fields(spark):
     assert dict(lines.select("line", split_fields(F.col("line"), F.lit(","))).collect()) == cases
 
 
+def split_by_hand(line: str, delimiter: str) -> list[str] | None:
+    fields, state = [""], "start"
+    for character in line:
+        if state == "escaped":
+            fields[-1], state = fields[-1] + character, "quoted"
+        elif state == "quoted":
+            state = {"\\": "escaped", '"': "plain"}.get(character, "quoted")
+            fields[-1] += character if state == "quoted" else ""
+        elif character == delimiter:
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state == "start":
+            state = "quoted"
+        else:
+            fields[-1], state = fields[-1] + character, "plain"
+    return None if state in ("quoted", "escaped") else fields
+
+
+@pytest.mark.parametrize("delimiter", ",|")
+def test_every_short_line_splits_as_it_does_by_hand(spark, delimiter):
+    texts = ["".join(characters) for length in range(7) for characters in product('$",|\\', repeat=length)]
+    lines = literal_table(spark, [[text] for text in texts], {"line": "string"})
+    found = dict(lines.select("line", split_fields(F.col("line"), F.lit(delimiter))).collect())
+    assert [text for text in texts if found[text] != split_by_hand(text, delimiter)] == []
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     folder = tmp_path / "land ing"
