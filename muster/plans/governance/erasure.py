@@ -1,7 +1,14 @@
-"""Carrying out requests to be deleted."""
+"""Carrying out requests to be deleted or made anonymous.
+
+A table is published only after its written files prove free of the requested ids, and the completion
+records hold counts only. The input isn't changed, and neither are the warehouse's earlier loads: the
+operator expires those, see `Warehouse.superseded_folders`.
+"""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +22,46 @@ from muster.sources.schemas import FLAT_TABLES
 from muster.sources.tables import literal_table
 
 ERASURE_LOG = "erasure_log"
+ANONYMIZATION_LOG = "anonymization_log"
 
-# The columns in which one person's record can name another person.
+# The columns in which one person's record can name another person, and those that tell who someone is.
 REFERENCE_COLUMNS = ("manager_employee_id", "prior_manager_id", "new_manager_id")
+IDENTIFYING_COLUMNS = ("worker_id", "first_name", "last_name", "email_work", "comments")
 
 _FIGURES = ("rows_before", "rows_deleted", "people_deleted", "references_cleared", "rows_after", "remaining_mentions")
 
 
+def _id_columns(rows: DataFrame) -> list[str]:
+    """``employee_id``, then the table's references to other people."""
+    return ["employee_id", *[name for name in REFERENCE_COLUMNS if name in rows.columns]]
+
+
+def _mark_requested(rows: DataFrame, requested: DataFrame) -> DataFrame:
+    """Add ``<column>_requested`` for each id column."""
+    for name in _id_columns(rows):
+        rows = mark_found(rows, name, requested, f"{name}_requested")
+    return rows
+
+
+def _store_verified(run: Run, table: str, cleaned: DataFrame, requested: DataFrame) -> tuple[DataFrame, int]:
+    """Replace a table unless its written files still hold requested ids; return it and the number found."""
+    mentions = 0
+
+    def verify(written: DataFrame) -> None:
+        nonlocal mentions
+        named = written.select(F.explode(F.array(*_id_columns(written))).alias("employee_id"))
+        mentions = found_in(named, requested, "employee_id").count()
+        if mentions:
+            raise DataQualityError(f"{table} would still mention requested people {mentions} times.")
+
+    stored = run.warehouse.replace(table, cleaned, check=verify)
+    return stored, mentions
+
+
 def _erase_from(run: Run, table: str, requested: DataFrame) -> tuple:
     """Store one table without the requested people, and return its line of the completion record."""
     rows = run.input(table)
-    references = [name for name in REFERENCE_COLUMNS if name in rows.columns]
-    marked = rows
-    for name in ("employee_id", *references):
-        marked = mark_found(marked, name, requested, f"{name}_requested")
+    marked, references = _mark_requested(rows, requested), _id_columns(rows)[1:]
     deleted = F.col("employee_id_requested")
     (before,) = marked.agg(
         F.count("*"),
@@ -36,34 +69,46 @@ def _erase_from(run: Run, table: str, requested: DataFrame) -> tuple:
         F.count_distinct(F.when(deleted, F.col("employee_id"))),
         total(F.when(~deleted, sum(F.col(f"{name}_requested").cast("int") for name in references))),
     ).collect()
-    mentions = 0
-
-    def verify(written: DataFrame) -> None:
-        nonlocal mentions
-        named = written.select(F.explode(F.array("employee_id", *references)).alias("employee_id"))
-        mentions = found_in(named, requested, "employee_id").count()
-        if mentions:
-            raise DataQualityError(f"{table} would still mention erased people {mentions} times.")
-
     cleared = {name: F.when(~F.col(f"{name}_requested"), F.col(name)) for name in references}
     cleaned = marked.where(~deleted).withColumns(cleared).select(*rows.columns)
-    stored = run.warehouse.replace(table, cleaned, check=verify)
+    stored, mentions = _store_verified(run, table, cleaned, requested)
     return table, *before, stored.count(), mentions
 
 
 def erase_people(run: Run, requests: DataFrame) -> DataFrame:
-    """Store the flat tables without the people in ``requests.employee_id``; return the completion record.
-
-    Their rows are deleted and other rows' references to them cleared. A table is published only after
-    its written files prove clean. The record holds counts only. The input isn't changed, and neither are
-    the warehouse's earlier loads: the operator expires those, see `Warehouse.superseded_folders`.
-    """
+    """Delete the rows of the people in ``requests.employee_id`` and clear references to them; return the record."""
     requested = materialize(requests.select("employee_id").distinct())
     lines = concurrently(run.spark, lambda table: _erase_from(run, table, requested), FLAT_TABLES)
     layout = {"table_name": "string", **dict.fromkeys(_FIGURES, "bigint")}
     return run.log(ERASURE_LOG, literal_table(run.spark, lines, layout))
 
 
-def erase_requested(spark: SparkSession, data_dir: str, requests: str, **settings) -> DataFrame:
-    """Erase the people listed at the path ``requests``, in comma-separated files with the header ``employee_id``."""
-    return erase_people(Run.start(spark, data_dir, **settings), read_csv(spark, requests, {"employee_id": "string"}))
+def anonymize_people(run: Run, requests: DataFrame) -> DataFrame:
+    """Keep the requested people's rows for statistics, under new ids and without their identifying columns.
+
+    A person gets the same new id in all tables, from a secret that this run makes and doesn't store.
+    Dates, jobs and pay stay, and may still single someone out in a small team; erase them if that matters.
+    """
+    requested = materialize(requests.select("employee_id").distinct())
+    secret = F.lit(secrets.token_hex())
+
+    def anonymize(table: str) -> tuple[str, int, int]:
+        rows = run.input(table)
+        marked, is_requested = _mark_requested(rows, requested), F.col("employee_id_requested")
+        changes = {name: F.when(~is_requested, F.col(name)) for name in IDENTIFYING_COLUMNS if name in rows.columns}
+        for name in _id_columns(rows):
+            new_id = F.sha2(F.concat(secret, name), 256)
+            changes[name] = F.when(F.col(f"{name}_requested"), new_id).otherwise(F.col(name))
+        _, mentions = _store_verified(run, table, marked.withColumns(changes).select(*rows.columns), requested)
+        return table, marked.where(is_requested).count(), mentions
+
+    layout = {"table_name": "string", "rows_anonymized": "bigint", "remaining_mentions": "bigint"}
+    return run.log(ANONYMIZATION_LOG, literal_table(run.spark, concurrently(run.spark, anonymize, FLAT_TABLES), layout))
+
+
+def erase_requested(
+    spark: SparkSession, data_dir: str, requests: str, anonymize: bool = False, **settings
+) -> DataFrame:
+    """Erase or anonymize the people listed at the path ``requests``, in files with the header ``employee_id``."""
+    carry_out = anonymize_people if anonymize else erase_people
+    return carry_out(Run.start(spark, data_dir, **settings), read_csv(spark, requests, {"employee_id": "string"}))

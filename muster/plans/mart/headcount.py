@@ -93,7 +93,7 @@ def linked_snapshots(run: Run, month_ends: Sequence[date], links: Iterable[str])
         for name in LINKS
         for part, kind in (("sk", "string"), ("version", "date"))
     ]
-    return rows.selectExpr(*_COLUMNS, "position_id", "worker_job_sk", *keys)
+    return rows.selectExpr(*_COLUMNS, "position_id", "worker_job_sk", "job_effective_date", *keys)
 
 
 def restate_headcount(run: Run, months: int = RESTATED_MONTHS, links: Sequence[str] = ()) -> DataFrame:

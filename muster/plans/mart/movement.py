@@ -57,8 +57,8 @@ _COMPARED_TEXT = {
 }
 # The fact holds ids and codes only, no names or other personal details.
 _STATE_COLUMNS = (
-    "worker_job_sk", "employee_status", "position_id", "job_profile_id", "location", "work_model_type",
-    "grade_id", "base_pay", "company_id", "cost_center_id", "sup_org_id",
+    "worker_job_sk", "job_effective_date", "employee_status", "position_id", "job_profile_id", "location",
+    "work_model_type", "grade_id", "base_pay", "company_id", "cost_center_id", "sup_org_id",
 )
 _PROFILE_COLUMNS = ("management_level_code", "job_matrix")
 
@@ -134,7 +134,8 @@ def build_movements(
     rows = with_links(rows, "effective_date", links)
     keys = [f"{name}_{part}" for name in links for part in ("sk", "version")]
     rows = with_prior(rows, *HISTORY_KEY, ["effective_date", *_STATE_COLUMNS, *_PROFILE_COLUMNS, *keys])
-    return rows.withColumns({"day_sk": date_key("effective_date"), **_change_counts(grade_order), **_process_counts()})
+    days = {"day_sk": date_key("effective_date"), "prior_day_sk": date_key("prior_effective_date")}
+    return rows.withColumns({**days, **_change_counts(grade_order), **_process_counts()})
 
 
 def _movements_with(run: Run, links: Mapping[str, DataFrame]) -> DataFrame:

@@ -56,14 +56,15 @@ _STATUS_COLUMNS = (
 def assemble_history(jobs: DataFrame, pay: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per employee and day on which any winner takes effect, with all that is then in force.
 
-    ``job_effective_date`` is the date of the job winner; a row with a later date is due to a pay or
-    organization transaction alone.
+    ``job_effective_date`` is the date of the job winner, and so of the row's entry in the status dimension.
+    A row with a later date is due to a pay or organization transaction alone.
     """
     # Columns that are read together or not at all travel as one struct, which is far cheaper to carry forward.
     jobs = jobs.select(
         *EMPLOYEE_DAY,
         *_JOB_COLUMNS,
-        F.struct(*PROCESS_COLUMNS, F.col("transaction_effective_date").alias("job_effective_date")).alias("process"),
+        F.col("transaction_effective_date").alias("job_effective_date"),
+        F.struct(*PROCESS_COLUMNS).alias("process"),
         F.struct(*_WORKER_KIND).alias("worker_kind"),
         F.struct(*_JOB_DETAILS).alias("job_details"),
     )
@@ -74,7 +75,9 @@ def assemble_history(jobs: DataFrame, pay: DataFrame, assignments: DataFrame) ->
         "is_current_job_row": F.col("next_day").isNull(),
     }
     aligned = align_as_of(*EMPLOYEE_DAY, states=[jobs, pay], updates=[assignments]).withColumns(dates)
-    return aligned.selectExpr(*CORE_COLUMNS, "process.*", "worker_kind.*", "job_details.*", "pay_details.*")
+    return aligned.selectExpr(
+        *CORE_COLUMNS, "job_effective_date", "process.*", "worker_kind.*", "job_details.*", "pay_details.*"
+    )
 
 
 def history_from_feeds(feeds: source.TransactionFeeds, data_date: date) -> DataFrame:

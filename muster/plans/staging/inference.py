@@ -31,8 +31,7 @@ def infer_types(files: LandedFiles) -> DataFrame:
         "boolean": value.rlike(r"(?i)\A(true|false)\z"),
     }
     cells = (
-        files.parsed()
-        .where(F.col("outcome") == "loaded")
+        files.well_formed()
         .select("feed", F.inline(F.arrays_zip("columns", "fields")).alias("column_name", "value"))
         .withColumn("value", empty_to_null(F.trim(value)))
     )

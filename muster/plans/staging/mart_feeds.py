@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.checks import DataQualityError
 from muster.operators.ranking import number_rows
+from muster.operators.reshape import stack
 from muster.plans.staging.landed_feeds import ERROR_ALLOWANCE, POSITIONS, failed_files
 from muster.run import Run
 from muster.session import concurrently
@@ -20,19 +23,43 @@ ESSENTIAL_COLUMNS = (
     "position_id", "organization_id", "organization_type", "idp_table", "rescinded_moment",
 )
 
+# The reference feeds share one table. These are their own names for its columns.
+REFERENCE_HEADERS = {
+    "ref_id": ("company_id", "cost_center_id", "location_id", "grade_id", "job_profile_id", "matrix_organization_id"),
+    "ref_name": (
+        "company_name", "cost_center_name", "location_name", "grade_name", "job_profile_name",
+        "matrix_organization_name",
+    ),
+    "subtype": ("company_subtype", "location_type", "matrix_organization_subtype"),
+    "inactive": ("inactive_flag",),
+    "currency_code": ("company_currency", "grade_profile_currency_code"),
+    "salary_range_minimum": ("grade_profile_salary_range_minimum",),
+    "salary_range_midpoint": ("grade_profile_salary_range_midpoint",),
+    "salary_range_maximum": ("grade_profile_salary_range_maximum",),
+    "description": ("job_profile_description",),
+}
+
+
+def _landed_files(run: Run, table: str, aliases: Mapping[str, str]) -> LandedFiles:
+    lines = read_landed_lines(run.spark, table, f"{run.data_dir}/{table}", run.data_date)
+    if table == "reference_feeds":
+        lines = lines.withColumn("feed", F.substring_index("file_name", "/", 1))
+        aliases = {header: column for column, headers in REFERENCE_HEADERS.items() for header in headers} | aliases
+    return LandedFiles.of(lines).with_aliases(aliases)
+
 
-def _import_feed(run: Run, table: str, allowance: int) -> tuple[str, int, int]:
+def _import_feed(run: Run, table: str, allowance: int, aliases: Mapping[str, str]) -> tuple[str, int, int]:
     """Store one feed under its table's name and its rejected lines beside it; return both counts."""
     if table == "feed_lines":
         lines = read_landed_lines(run.spark, POSITIONS, f"{run.data_dir}/{POSITIONS}", run.data_date)
         return table, run.store(table, lines).count(), 0
 
-    files = LandedFiles.of(read_landed_lines(run.spark, table, f"{run.data_dir}/{table}", run.data_date))
-    layout = {name: kind for name, kind in LAYOUTS[table].items() if name not in ("dt", "load_seq")}
+    files = _landed_files(run, table, aliases)
+    layout = {name: kind for name, kind in LAYOUTS[table].items() if name not in ("feed", "dt", "load_seq")}
     records = conform(files.records(layout), layout)
     complete = F.expr(" AND ".join(["true", *[f"{name} IS NOT NULL" for name in ESSENTIAL_COLUMNS if name in layout]]))
     incomplete = records.where(~complete).select(*LINE, F.lit("missing_value").alias("reason"))
-    rejected = run.store(f"{table}_errors", files.malformed().unionByName(incomplete, allowMissingColumns=True))
+    rejected = run.store(f"{table}_errors", stack([files.malformed(), incomplete]))
     # Leaving a file out would make a full feed look as if its rows had been deleted, so the feed fails instead.
     if not failed_files(rejected, allowance).isEmpty():
         raise DataQualityError(f"A file of {table} has over {allowance} bad lines; see {table}_errors.")
@@ -44,12 +71,19 @@ def _import_feed(run: Run, table: str, allowance: int) -> tuple[str, int, int]:
     return table, stored.count(), rejected.count()
 
 
-def mart_feeds_import(spark: SparkSession, data_dir: str, allowance: int = ERROR_ALLOWANCE, **settings) -> DataFrame:
+def mart_feeds_import(
+    spark: SparkSession,
+    data_dir: str,
+    allowance: int = ERROR_ALLOWANCE,
+    aliases: Mapping[str, str] | None = None,
+    **settings,
+) -> DataFrame:
     """Import the mart's feeds from delimited files, so that ``output`` can be the daily batch's input.
 
     ``data_dir`` has a folder named after each input table, and ``positions`` for the position files.
-    Full deliveries lie in ``dt=yyyy-MM-dd`` sub-folders. Columns are matched by their cleaned names.
+    Under ``reference_feeds`` each feed has a folder of its name. Full deliveries lie in ``dt=yyyy-MM-dd``
+    sub-folders. Columns are matched by their cleaned names; ``aliases`` maps other spellings to them.
     """
     run = Run.start(spark, data_dir, **settings)
-    counts = concurrently(spark, lambda table: _import_feed(run, table, allowance), MART_FEEDS)
+    counts = concurrently(spark, lambda table: _import_feed(run, table, allowance, dict(aliases or {})), MART_FEEDS)
     return literal_table(spark, counts, {"table_name": "string", "rows_loaded": "bigint", "lines_rejected": "bigint"})

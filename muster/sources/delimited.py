@@ -9,14 +9,14 @@ gathered in one place: its header is found by aggregation and joined to its line
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.functions.columns import quoted
+from muster.functions.columns import decode, quoted
 from muster.functions.dates import parse_date, parse_iso_date
 from muster.functions.text import clean_column_names, empty_to_null
 from muster.operators.joins import lookup
@@ -138,6 +138,11 @@ class LandedFiles:
         wanted = F.col("feed") == feed
         return LandedFiles(self.lines.where(wanted), self.headers.where(wanted))
 
+    def with_aliases(self, aliases: Mapping[str, str]) -> LandedFiles:
+        """The same files, with some of their cleaned column names read as others."""
+        columns = F.transform("columns", lambda name: F.coalesce(decode(name, aliases), name))
+        return LandedFiles(self.lines, self.headers.withColumn("columns", columns))
+
     def parsed(self) -> DataFrame:
         """Every line with its file's header columns, its ``fields`` and its ``outcome``.
 
@@ -155,6 +160,11 @@ class LandedFiles:
             .withColumn("outcome", outcome)
         )
 
+    def well_formed(self) -> DataFrame:
+        """The parsed lines that can be loaded."""
+        # Spark would copy the splitting into a filter and do it twice. A generator drops the other lines without that.
+        return self.parsed().withColumn("fields", F.explode(F.when(F.col("outcome") == "loaded", F.array("fields"))))
+
     def malformed(self) -> DataFrame:
         """The lines that can't be loaded, each with its ``reason``."""
         lines = self.parsed().where(F.col("outcome") == "malformed")
@@ -168,11 +178,11 @@ class LandedFiles:
         columns = list(columns)
         wanted = F.lit(columns).cast("array<string>")
         places = F.transform(wanted, lambda name: F.array_position("columns", name).cast("int") - 1)
-        lines = LandedFiles(self.lines, self.headers.withColumn("places", places)).parsed()
+        files = LandedFiles(self.lines, self.headers.withColumn("places", places))
         values = [
             f"nullif(get(fields, places[{at}]), '') AS {quoted(stored_name(name))}" for at, name in enumerate(columns)
         ]
-        return lines.where(F.col("outcome") == "loaded").selectExpr(*LINE, *values)
+        return files.well_formed().selectExpr(*LINE, *values)
 
 
 def stored_name(column: str) -> str:

@@ -69,3 +69,22 @@ def test_erasure_removes_rows_and_references_and_can_be_repeated(spark, tables,
     assert rows_of(warehouse.read(JOB_MOVEMENTS), "prior_manager_id", "new_manager_id") == [(None, "Erased")]
     assert "erased" not in str(rows_of(warehouse.read(ERASURE_LOG)))
     assert read_table(spark, data_dir, EMPLOYEES).count() == 3
+
+
+def test_anonymized_people_stay_linked_under_a_new_id(spark, tables, tmp_path, output, warehouse):
+    requests = tmp_path / "requests.csv"
+    requests.write_text("employee_id\nhidden\n")
+    data_dir = tables(
+        core_hr_employees=[
+            flat("hidden", first_name="Ann", job_level=7),
+            flat("kept", first_name="Bo", job_level=2, manager_employee_id="hidden"),
+        ],
+        job_movement_transactions=[flat("hidden", transaction_id="T", effective_date="2025-01-01", comments="Ann")],
+    )
+    assert (EMPLOYEES, 1, 0) in rows_of(erase_requested(spark, data_dir, str(requests), anonymize=True, output=output))
+    ((new_id, comments),) = rows_of(warehouse.read(JOB_MOVEMENTS), "employee_id", "comments")
+    assert new_id != "hidden" and comments is None
+    assert rows_of(warehouse.read(EMPLOYEES), "job_level", "employee_id", "first_name", "manager_employee_id") == [
+        (2, "kept", "Bo", new_id),
+        (7, new_id, None, None),
+    ]

@@ -148,13 +148,19 @@ def test_imported_files_feed_the_mart(spark, landing, output):
         "W1|t2|P1|someday|2024-02-01 08:30:00|0\n",
     )
     put(landing / "department_hierarchy" / "dt=2026-02-12" / "a.csv", "Department_ID,Department_Name\nD1,Old\nD1,New\n")
-    counts = rows_of(mart_feeds_import(spark, str(landing), output=output))
+    put(landing / "reference_feeds" / "company" / "dt=2026-02-12" / "a.csv", "Company_ID,Firm\nCO1,Acme\n")
+    put(landing / "reference_feeds" / "location" / "a.csv", "City|Location_Name|Location_ID\nPort|Dock|L1\n")
+    counts = rows_of(mart_feeds_import(spark, str(landing), aliases={"firm": "ref_name"}, output=output))
     assert ("worker_job", 1, 1) in counts and ("department_hierarchy", 2, 0) in counts
     jobs = read_table(spark, output, "worker_job")
     assert rows_of(jobs, "transaction_effective_date", "transaction_entry_date", "active") == [
         ("2024-01-31", "2024-02-01 08:30:00", True)
     ]
     assert rows_of(dim_department_load(spark, output), "department_name") == [("New",)]
+    assert rows_of(read_table(spark, output, "reference_feeds"), "feed", "dt", "ref_id", "ref_name", "city") == [
+        ("company", "2026-02-12", "CO1", "Acme", None),
+        ("location", "2026-02-13", "L1", "Dock", "Port"),
+    ]
 
 
 def test_a_file_beyond_its_allowance_fails_the_import_of_its_feed(spark, landing, output, warehouse):
