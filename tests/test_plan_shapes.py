@@ -19,6 +19,7 @@ from muster.plans.mart.movement import movements
 from muster.plans.mart.source_tables import job_source, job_winners
 from muster.run import Run
 from muster.session import shared_folder
+from muster.sources.delimited import LandedFiles
 from tests.building import job
 
 # Makes a few thousand rows count as too large to broadcast, and a few kilobytes as a skewed partition.
@@ -90,6 +91,11 @@ def test_an_unused_lookup_is_dropped(run):
     assert "ref_id" not in columns_read(movement_trend(run))
 
 
+def test_each_landed_line_is_split_once(run):
+    records = LandedFiles.of(run.input("feed_lines")).records(["position_id", "location"])
+    assert len(re.findall(r"split\(line_text#\d+, ,", plan_of(records, "formatted"))) == 1
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     pushed = re.search(r"PushedFilters: .*", plan_of(recent_new_hires(spark, sample_dir), "formatted"))[0]
     assert "EqualTo(worker_status,Active)" in pushed and "GreaterThanOrEqual(hire_date,2026-01-14)" in pushed
