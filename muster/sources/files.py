@@ -37,6 +37,15 @@ class Folder:
         found = self._system.globStatus(self._new_path(f"{glob_literal(self.location)}/{pattern}")) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.location}/") for status in found)
 
+    def create(self, relative: str, content: bytes) -> str:
+        """Write a small file that doesn't exist yet, and return its location."""
+        stream = self._system.create(self._path(relative), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.location}/{relative}"
+
     def _last_edition(self, series: str) -> int:
         names = (path.rpartition("/")[2] for path in self.glob(f"{glob_literal(series)}/*.json"))
         return max((int(match[1]) for name in names if (match := _EDITION.fullmatch(name))), default=0)
@@ -46,14 +55,10 @@ class Folder:
 
         The file gets its name by a rename, so readers see all of it or nothing.
         """
-        draft = self._path(f"{series}/.draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft = f"{series}/.draft-{uuid.uuid4().hex}"
+        self.create(draft, text.encode())
         edition = f"{series}/{self._last_edition(series) + 1:08d}.json"
-        if not self._system.rename(draft, self._path(edition)):
+        if not self._system.rename(self._path(draft), self._path(edition)):
             raise OSError(f"Could not publish {self.location}/{edition}.")
         return f"{self.location}/{edition}"
 
