@@ -1,9 +1,9 @@
 """Find benchmark items in documents by SimHash fingerprints of item-sized windows.
 
-1. Each item is fingerprinted at every offset, in windows of nearly its own size. Documents are
-   fingerprinted in windows of the same sizes, a quarter of a window apart, so a copy of an item always
-   lines up with one of the item's windows.
-2. A fingerprint has four blocks of 16 bits. Two fingerprints within ``radius`` bits differ by at most
+1. Each item is fingerprinted by its word pairs, at every offset, in windows of nearly its own size or 48.
+   Documents are fingerprinted in windows of the same sizes, a quarter of a window apart, so a copy of an
+   item always lines up with one of the item's windows.
+2. A fingerprint has four blocks of 15 bits. Two fingerprints within ``radius`` bits differ by at most
    ``radius // 4`` in some block, so indexing the items under all such variants misses none.
 3. A hit says where the item would begin. The item is then compared exactly with the words from there.
 
@@ -21,38 +21,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.corpus import identified_texts_of, text_or_empty
-from muster.llm.expressions import let, steps
+from muster.llm.expressions import computed_once, let, steps
 from muster.llm.runtime import attach, stage
 
 # The distances between a document's windows, in words. A window is `_STRIDES_PER_WINDOW` of them long.
-_STRIDES = (1, 2, 3, 4, 6, 8, 12, 16, 24)
+_STRIDES = (1, 2, 3, 4, 6, 8, 12)
 _STRIDES_PER_WINDOW = 4
 # Windows of fewer words than this stride gives match by chance too often to be used beyond need.
 _LEAST_EXTRA_STRIDE = 3
-_BLOCKS, _BLOCK_BITS = 4, 16
-# The 64 vote counters of a SimHash are the bytes of eight longs, so that one addition advances eight.
-_LANES = 8
+_BLOCKS, _BLOCK_BITS = 4, 15
+# The 60 vote counters of a stride are the half-bytes of four longs, so that one addition advances fifteen.
+# A whole window's counts need bytes, and so twice as many longs.
+_LANES = 4
+_EACH_COUNTER = 0x0111111111111111
 _EACH_BYTE = 0x0101010101010101
 MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsAlnum}++"), 0)
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _pair_hashes(words: Column) -> Column:
+    """A hash of each word with the next. Single words would make all windows full of common words alike."""
+    return let(words, lambda some: F.transform(steps(1, F.size(some) - 1), lambda at: F.xxhash64(F.slice(some, at, 2))))
 
 
-def _votes(word_hash: Column, lane: int) -> Column:
-    return F.shiftrightunsigned(word_hash, lane).bitwiseAND(F.lit(_EACH_BYTE))
+def _masked(value: Column, shift: int, mask: int) -> Column:
+    return (F.shiftrightunsigned(value, shift) if shift else value).bitwiseAND(F.lit(mask))
 
 
-def _majority(lanes: Sequence[Column], stride: Column) -> Column:
-    """The fingerprint with the bits that over half of a window's words voted for."""
-    # The bias carries a counter into its seventh bit exactly when it has a majority.
+def _votes(pair_hash: Column, lane: int) -> Column:
+    return _masked(pair_hash, lane, _EACH_COUNTER)
+
+
+def _fingerprint(votes: Sequence[Sequence[Column]], stride: Column) -> Column:
+    """The bits that over half of a window's pairs voted for, given each lane's votes in each of its strides."""
+    # The bias carries a count into its seventh bit exactly when it is a majority.
     bias = (63 - stride * (_STRIDES_PER_WINDOW // 2)).cast("long") * F.lit(_EACH_BYTE)
-    bits = [F.shiftleft(_votes(votes + bias, 6), lane) for lane, votes in enumerate(lanes)]
+    bits = []
+    for lane, parts in enumerate(votes):
+        for half in (0, 4):
+            counts = reduce(operator.add, [_masked(part, half, 15 * _EACH_BYTE) for part in parts])
+            bits.append(F.shiftleft(_masked(counts + bias, 6, _EACH_BYTE), lane + half))
     return reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
@@ -70,21 +81,23 @@ def _block_keys(fingerprint: Column, stride: Column) -> Column:
 def item_fingerprints(items: DataFrame) -> DataFrame:
     """``item``, ``stride``, ``shift`` and ``fingerprint`` of the windows at every offset of the items' ``words``.
 
-    An item takes the largest window that always lines up, and the next smaller, which fits between edits.
+    An item takes the largest window that always lines up, and one of half the size, which fits between edits.
     """
-    room = F.size("words") + 1
-    fitting = F.filter(F.lit(list(_STRIDES[::-1])), lambda stride: stride * (_STRIDES_PER_WINDOW + 1) <= room)
-    strides = F.filter(F.slice(fitting, 1, 2), lambda stride, at: (at == 0) | (stride >= _LEAST_EXTRA_STRIDE))
+    own = F.array_max(F.filter(F.lit(list(_STRIDES)), lambda each: each * (_STRIDES_PER_WINDOW + 1) <= F.size("words")))
+    smaller = F.least(own, F.greatest(F.shiftright(own, 1), F.lit(_LEAST_EXTRA_STRIDE)))
+    strides = F.when(own.isNotNull(), F.array_distinct(F.array(own, smaller)))
     size = F.col("stride") * _STRIDES_PER_WINDOW
 
-    def tally(lane: int) -> Column:
-        return F.aggregate("window", F.lit(0).cast("long"), lambda votes, word: votes + _votes(word, lane))
+    def tally(lane: int, place: int) -> Column:
+        pairs = F.slice("window", F.col("stride") * place + 1, F.col("stride"))
+        return F.aggregate(pairs, F.lit(0).cast("long"), lambda votes, pair: votes + _votes(pair, lane))
 
-    fingerprint = _majority([tally(lane) for lane in range(_LANES)], F.col("stride"))
+    votes = [[tally(lane, place) for place in range(_STRIDES_PER_WINDOW)] for lane in range(_LANES)]
+    fingerprint = _fingerprint(votes, F.col("stride"))
     return (
         items.select("item", "words", F.explode(strides).alias("stride"))
-        .withColumn("shift", F.explode(steps(0, F.size("words") - size)))
-        .withColumn("window", _word_hashes(F.slice("words", F.col("shift") + 1, size)))
+        .withColumn("shift", F.explode(steps(0, F.size("words") - size - 1)))
+        .withColumn("window", _pair_hashes(F.slice("words", F.col("shift") + 1, size + 1)))
         .select("item", "stride", "shift", fingerprint.alias("fingerprint"))
     )
 
@@ -102,7 +115,7 @@ def _stride_votes(stride: int, lane: int, finer: int | None) -> Column:
 
 def window_fingerprints(texts: DataFrame, strides: Sequence[int]) -> DataFrame:
     """``doc_id``, ``stride``, ``position`` in words and ``fingerprint`` of every window of the texts."""
-    counted = texts.select("doc_id", _word_hashes(_words(F.col("text"))).alias("hashes"))
+    counted = texts.select("doc_id", _pair_hashes(_words(F.col("text"))).alias("hashes"))
     for stride in sorted(strides):
         finer = max((other for other in strides if other < stride and stride % other == 0), default=None)
         counted = counted.withColumns(
@@ -116,15 +129,16 @@ def window_fingerprints(texts: DataFrame, strides: Sequence[int]) -> DataFrame:
         for stride in strides
     ]
     first, stride = F.col("first"), F.col("stride")
-    in_window = [
-        reduce(operator.add, [F.col(lane)[first + place] for place in range(_STRIDES_PER_WINDOW)]) for lane in lanes
-    ]
+    votes = [[f"{lane}_{place}" for place in range(_STRIDES_PER_WINDOW)] for lane in lanes]
+    fetched = {name: F.col(lane)[first + at] for lane, names in zip(lanes, votes) for at, name in enumerate(names)}
+    fingerprint = _fingerprint([list(map(F.col, names)) for names in votes], stride)
     # Naming every lane here makes the generated code fetch the arrays once per text, not once per window.
     last = F.least(*map(F.size, lanes)) - _STRIDES_PER_WINDOW
     return (
         counted.select("doc_id", F.inline(F.array(*sizes)))
         .withColumn("first", F.explode(steps(0, last)))
-        .select("doc_id", "stride", (first * stride).alias("position"), _majority(in_window, stride).alias("fingerprint"))
+        .withColumns(fetched)
+        .select("doc_id", "stride", (first * stride).alias("position"), fingerprint.alias("fingerprint"))
     )
 
 
@@ -178,7 +192,7 @@ def find_contamination(
     The best place is reported, and of tied places the first. The index of the items is broadcast if it has
     at most ``max_broadcast_keys`` keys, and joined by a shuffle otherwise, with the same result.
 
-    Null and empty texts match nothing, nor do items of under four words, which prove no leak. Documents
+    Null and empty texts match nothing, nor do items of under five words, which prove no leak. Documents
     without a ``doc_id`` take no part, and rows that share one are reported together. Items may have null
     or repeated ids. Other columns are ignored, and no rows on either side give no rows.
     """
@@ -201,14 +215,12 @@ def _best_matches(texts: DataFrame, hits: DataFrame, items: DataFrame, width: in
 
     passages = attach(texts, suspects, "doc_id").select("doc_id", F.inline(let(_words(F.col("text")), cut_out)))
     wanted = items.select("item", "item_id", _shingles(F.col("words"), width).alias("wanted"))
-    similarity = let(
-        _shingles(F.col("passage"), width),
-        lambda found: _weight(F.array_intersect(found, "wanted")) / _weight(F.array_union(found, "wanted")),
-    )
+    compared = passages.join(wanted, "item").select("*", computed_once(found=_shingles(F.col("passage"), width)))
+    similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))
     place = F.struct(
         (-similarity).alias("distance"), F.col("start"), (F.col("start") + F.size("passage")).alias("end")
     )
-    best = stage(passages.join(wanted, "item").groupBy("doc_id", "item_id").agg(F.min(place).alias("best")))
+    best = stage(compared.groupBy("doc_id", "item_id").agg(F.min(place).alias("best")))
     return best.selectExpr(
         "doc_id", "item_id", "-best.distance AS similarity", "best.start AS start_word", "best.end AS end_word"
     )

@@ -13,6 +13,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(**columns: Column) -> Column:
+    """The named columns, for a ``select``, each computed once per row.
+
+    Spark otherwise moves a column's work to where it is used: into a filter, for every mention there, or
+    into the loop of a later ``explode``. It can't move what a generator yields.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def steps(first: Column | int, last: Column, step: int = 1) -> Column:
     """The integers from ``first`` up to ``last``; none, where ``sequence`` would fail, if ``last`` is smaller."""
     first = F.lit(first)
