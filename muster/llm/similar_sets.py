@@ -18,13 +18,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.llm.expressions import let
+from muster.llm.expressions import computed_once
 from muster.llm.runtime import attach, stage
 from muster.llm.union_find import union_find, with_root
 
 SMALL_BUCKET = 16
 # Bounds are loosened by this much, so that rounding can't lose a pair that lies exactly on the threshold.
 _ROUNDING = 1e-9
+_PARITY = [f"parity_{word}" for word in range(16)]
 
 
 def shared_buckets(signatures: DataFrame) -> DataFrame:
@@ -34,11 +35,20 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
     return stage(attach(entries, stage(shared), "bucket"))
 
 
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-    pivots = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("pivot"))
-    best = attach(members, stage(pivots), "bucket").groupBy("node").agg(F.max("pivot").alias("pivot"))
-    return best.selectExpr("node AS a", "pivot.node AS b").where("a <> b")
+    """Each node with the one of greatest reach in its buckets. A hash breaks ties in the same way everywhere."""
+    reach = members.groupBy("node").agg((F.sum("size") + F.hash("node") / 2.0**33).alias("reach"))
+    pivots = (
+        attach(members, reach, "node")
+        .groupBy("bucket")
+        .agg(F.max_by("node", "reach").alias("pivot"), F.max("reach").alias("reach"))
+    )
+    best = attach(members, stage(pivots), "bucket").groupBy("node").agg(F.max_by("pivot", "reach").alias("best"))
+    return best.where("node <> best").select(*_pair("node", "best"))
 
 
 def _in_mixed_company(entries: DataFrame, key: str) -> DataFrame:
@@ -47,47 +57,62 @@ def _in_mixed_company(entries: DataFrame, key: str) -> DataFrame:
         entries.groupBy(key, "root")
         .count()
         .groupBy(key)
-        .agg(F.count("*").alias("roots"), F.max(F.struct("count", "root")).root.alias("main"))
+        .agg(F.count("*").alias("roots"), F.max_by("root", "count").alias("main"))
         .where("roots > 1")
     )
     return stage(attach(entries, stage(mixed.select(key, "main")), key))
 
 
 def _across_roots(entries: DataFrame, key: str, possible: Column) -> DataFrame:
-    """The ``possible`` pairs of entries ``x`` and ``y`` under different roots; the main root isn't paired with itself."""
+    """The ``possible`` pairs of entries ``x`` and ``y`` with one key and two roots. No ``x`` is under the main root."""
     outsiders, everyone = entries.where("root <> main").alias("x"), entries.alias("y")
     apart = F.expr(f"x.{key} = y.{key} AND (y.root = y.main OR y.root < x.root)")
-    return outsiders.join(everyone, apart & possible).selectExpr(
-        "least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b"
-    )
+    return outsiders.join(everyone, apart & possible).select(*_pair("x.node", "y.node"))
 
 
-def _prefix_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets under different roots, among them all that reach the threshold.
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest elements, each with how many are ``remaining`` from it on, and the set's figures.
 
-    With the ``elements`` of all sets ordered from rare to common, two sets can share no more than what is
-    left of either from their first common element on, which therefore lies in a short prefix of both.
+    An element that stays within one group links nothing new. It counts as rarest, and is left out both
+    here and from ``crossing`` and the ``parity`` words, in which every other element flips one bit.
     """
     entries = sets.select("node", "root", F.size("elements").alias("total"), F.explode("elements").alias("element"))
-    # An element that stays within one group links nothing new; it counts as rarest and is left out.
+    # Frequency and element share one number, which sorts fast. Elements that it confuses only add candidates.
+    ranked = F.shiftleft(F.floor(F.log2("frequency") * 32), 48) + F.shiftrightunsigned("element", 16)
     crossing = (
         entries.groupBy("element")
         .agg(F.count("*").alias("frequency"), (F.min("root") < F.max("root")).alias("crosses"))
         .where("crosses")
+        .select("element", ranked.alias("ranked"))
     )
-    ordered = (
-        attach(entries, stage(crossing), "element")
-        .groupBy("node", "root", "total")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "element"))).element.alias("elements"))
+    listed = attach(entries, stage(crossing), "element").groupBy("node", "root", "total").agg(
+        F.sort_array(F.collect_list("ranked")).alias("elements"),
+        F.count("*").cast("int").alias("crossing"),
+        *[
+            F.expr(f"bit_xor(if((ranked >> 6) % {len(_PARITY)} = {word}, 1L << int(ranked & 63), 0L)) AS {name}")
+            for word, name in enumerate(_PARITY)
+        ],
     )
     needed = F.ceil(F.col("total") * threshold - _ROUNDING).cast("int")
-    prefix = F.slice("elements", 1, F.greatest(F.size("elements") - needed + 1, F.lit(0)))
-    prefixes = ordered.select(
-        "node", "root", "total", F.size("elements").alias("crossing"), F.posexplode(prefix).alias("place", "element")
-    ).selectExpr("node", "root", "total", "element", "crossing - place AS remaining")
+    prefix = F.slice("elements", 1, F.greatest(F.col("crossing") - needed + 1, F.lit(0)))
+    figures = ["node", "root", "total", "crossing", *_PARITY]
+    exploded = listed.select(*figures, F.posexplode(prefix).alias("place", "element"))
+    return exploded.selectExpr(*figures, "element", "crossing - place AS remaining")
+
+
+def _prefix_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets under different roots, among them all that reach the threshold.
+
+    With the ``elements`` of all sets ordered from rare to common, two sets can share no more than what is
+    left of either from their first common element on, which therefore lies in a short prefix of both. And
+    each parity bit in which they differ stands for an element that only one of them has.
+    """
     overlap_needed = (F.col("x.total") + F.col("y.total")) * (threshold / (1 + threshold)) - _ROUNDING
-    possible = F.least("x.remaining", "y.remaining") >= overlap_needed
-    return _across_roots(_in_mixed_company(stage(prefixes), "element"), "element", possible)
+    unshared = F.expr(" + ".join(f"bit_count(x.{word} ^ y.{word})" for word in _PARITY))
+    possible = (F.least("x.remaining", "y.remaining") >= overlap_needed) & (
+        F.col("x.crossing") + F.col("y.crossing") - unshared >= 2 * overlap_needed
+    )
+    return _across_roots(_in_mixed_company(stage(_prefixes(sets, threshold)), "element"), "element", possible)
 
 
 def similar_groups(
@@ -102,21 +127,19 @@ def similar_groups(
     Args:
         members: The result of `shared_buckets`.
         contents: ``node`` and ``content``, once for each of the members.
-        elements: Turns a ``content`` into its set, a non-empty array without repeats.
+        elements: Turns a ``content`` into its set, a non-empty array of distinct 64-bit hashes.
         small_bucket: Up to which size an unsettled bucket's groups are compared without the prefix filter.
     """
 
-    def jaccard(sets: Column) -> Column:
-        both = F.size(F.array_intersect(sets[0], sets[1]))
-        return let(both, lambda shared: shared / (F.size(sets[0]) + F.size(sets[1]) - shared))
-
     def verified(pairs: DataFrame) -> DataFrame:
         for end in "ab":
             pairs = pairs.join(contents.select(F.col("node").alias(end), F.col("content").alias(f"of_{end}")), end)
-        similarity = let(F.array(elements(F.col("of_a")), elements(F.col("of_b"))), jaccard)
-        return pairs.where(similarity >= threshold).select("a", "b")
+        sets = pairs.select("a", "b", computed_once(one=elements(F.col("of_a")), other=elements(F.col("of_b"))))
+        sizes = computed_once(shared=F.size(F.array_intersect("one", "other")), both=F.size("one") + F.size("other"))
+        return sets.select("a", "b", sizes).where(F.expr("shared / (both - shared)") >= threshold).select("a", "b")
 
-    roots = union_find(verified(_pivot_pairs(members)))
+    tried = stage(_pivot_pairs(members))
+    roots = union_find(verified(tried))
     unsettled = _in_mixed_company(stage(with_root(members, roots, "node", "root")), "bucket")
     pairs = _across_roots(unsettled.where(F.col("size") <= small_bucket), "bucket", F.lit(True))
     crowded = unsettled.where(F.col("size") > small_bucket)
@@ -124,4 +147,4 @@ def similar_groups(
         sets = attach(contents, crowded.select("node", "root").distinct(), "node")
         sets = stage(sets.select("node", "root", elements(F.col("content")).alias("elements")))
         pairs = pairs.unionByName(_prefix_pairs(sets, threshold))
-    return union_find(verified(pairs.distinct()), roots)
+    return union_find(verified(pairs.distinct().join(tried, ["a", "b"], "left_anti")), roots)
