@@ -46,8 +46,8 @@ def _leaves(records: DataFrame) -> DataFrame:
     extent = F.col("length") + len(BOUNDARY)
     splits = hashed.groupBy("file", "split").agg(F.sum(extent).alias("extent"))
     before = F.sum("extent").over(Window.partitionBy("file").orderBy("split")) - F.col("extent")
-    in_split = Window.partitionBy("file", "split").orderBy("position", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("before") + F.sum(extent).over(in_split) - extent
+    in_split = Window.partitionBy("file", "split").orderBy("position", "digest")
+    offset = F.col("before") + F.sum(extent).over(in_split.rowsBetween(Window.unboundedPreceding, 0)) - extent
     placed = hashed.join(splits.select("file", "split", before.alias("before")), ["file", "split"])
     return placed.select("file", offset.alias("offset"), "digest", "length", "record_id", "target_uri")
 
@@ -138,12 +138,15 @@ def compare_trees(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     for level in range(original.height, -1, -1):
         differing = stage(_mismatches(original, replica, level, differing))
     expected, actual = (
-        differing.where(F.col(side).isNotNull()).select("file", "offset", f"{side}.*") for side in ("expected", "actual")
+        differing.where(F.col(side).isNotNull()).select("file", "offset", f"{side}.*")
+        for side in ("expected", "actual")
     )
     findings = []
     for finding, key in (("moved", "digest"), ("corrupt", "record_id"), ("corrupt", "offset")):
         paired = stage(_pair_up(expected, actual, key))
-        findings.append(paired.where("expected IS NOT NULL AND actual IS NOT NULL").withColumn("finding", F.lit(finding)))
+        findings.append(
+            paired.where("expected IS NOT NULL AND actual IS NOT NULL").withColumn("finding", F.lit(finding))
+        )
         expected = paired.where("actual IS NULL").select("expected.*")
         actual = paired.where("expected IS NULL").select("actual.*")
     unpaired = F.when(F.col("actual").isNull(), "missing").otherwise("unexpected")

@@ -160,6 +160,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row of each of the `near_duplicate_classes`, the one with the smallest id, with all its columns."""
     keepers = stage(_classify(documents, **options).select("first.*").distinct())
     rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), _digest(text_or_empty()).alias("digest"), F.struct("*").alias("row")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        _digest(text_or_empty()).alias("digest"),
+        F.struct("*").alias("row"),
     )
     return attach(rows, keepers, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]).select("row.*")

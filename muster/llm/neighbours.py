@@ -82,7 +82,12 @@ def _nearest_in_shard(shard: pa.Table, visits: pa.Table, count: int) -> Iterator
             exact += queries[query, axis] * vectors[row, axis]
         ranked = np.lexsort((ids[row], -exact, query))
         best = ranked[_first_of_each(query[ranked], count)]
-        yield {"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": exact[best], "leaf": leaves[row[best]]}
+        yield {
+            "query_id": query_ids[query[best]],
+            "vec_id": ids[row[best]],
+            "score": exact[best],
+            "leaf": leaves[row[best]],
+        }
 
 
 @dataclass(frozen=True)
@@ -184,7 +189,9 @@ class TreeIndex:
                     yield layout.route(batch.slice(start, _ROUTED), leaf_visits, count + 1)
 
         def score(shard: pa.Table, visits: pa.Table) -> pa.Table:
-            schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()})
+            schema = pa.schema(
+                {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "leaf": pa.int32()}
+            )
             found = _nearest_in_shard(shard, visits, count) if shard.num_rows and visits.num_rows else ()
             return pa.Table.from_batches([pa.record_batch(columns, schema) for columns in found], schema)
 
@@ -204,7 +211,7 @@ class TreeIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf").where(F.col("rank") <= count)
 
     def calibrate(self, queries: DataFrame, count: int, recall: float, sample_size: int = CALIBRATION_QUERIES) -> int:
-        """How many leaves at most ``sample_size`` of the queries must visit to find that share of their true neighbours."""
+        """How many leaves a sample of the queries must visit to find that share of their true neighbours."""
         tree, sample = self.layout.tree, _sample(queries, sample_size)
         truth = self.search(sample, count, leaf_visits=len(tree.children))
         true_leaves = truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("leaf").alias("leaves"))

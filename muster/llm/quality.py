@@ -109,7 +109,9 @@ def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.hstack([own, before, after])
 
 
-def forward_backward(evidence: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    evidence: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The log-odds of "good" that reach each line from the lines before it and from the lines after it.
 
     With the line's own ``evidence`` they add up to the log-odds of its marginal. ``transitions[a, b]``

@@ -45,7 +45,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
     model = fit_quality(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= _GOOD_FROM).cast("int")
-    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and what each shares with the one before."""
+    """The order of the suffixes at ``starts`` by ``depth`` bytes, and how many each shares with the one before."""
     prefixes = sliding_window_view(data, depth)[starts]
     order = np.argsort(prefixes.view(f"S{depth}").ravel())
     prefixes = prefixes[order]
@@ -201,7 +201,7 @@ class _Steps:
         sizes: np.ndarray,
         settled: np.ndarray | None = None,
     ) -> pa.Table:
-        """One row for the shard of each key, with the next ``occurrences`` of ``starts`` and ``sizes`` bytes from there."""
+        """A row for each key's shard, with the next ``occurrences`` of ``starts`` and ``sizes`` bytes from there."""
         offsets = offsets_of(occurrences)
         firsts = starts[offsets[:-1]]
         return pa.table(

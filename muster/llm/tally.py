@@ -45,7 +45,9 @@ def add_up(submitted: DataFrame, at_least: int) -> DataFrame:
         repeats = run_lengths(firsts, len(keys))
         totals = {name: np.add.reduceat(list_view(bucket[name])[0][order], firsts).repeat(repeats) for name in counters}
         told = totals[counters[0]] >= at_least
-        return pa.table(_bundle("group", senders[told], keys=keys[told], **{name: totals[name][told] for name in totals}))
+        return pa.table(
+            _bundle("group", senders[told], keys=keys[told], **{name: totals[name][told] for name in totals})
+        )
 
     return submitted.groupBy("bucket").applyInArrow(answer, submitted.drop("bucket").schema)
 

@@ -136,7 +136,9 @@ def _collect_features(examples: DataFrame, vocabulary: np.ndarray) -> tuple[_Fea
                 }
             )
 
-    vectors = examples.mapInArrow(vectorize, "doc_id long, label int, words long, terms array<long>, counts array<long>")
+    vectors = examples.mapInArrow(
+        vectorize, "doc_id long, label int, words long, terms array<long>, counts array<long>"
+    )
     longest = F.max(F.struct("words", "terms", "counts", "label")).alias("row")
     table = stage(vectors.groupBy("doc_id").agg(longest)).select("doc_id", "row.*").toArrow().sort_by("doc_id")
     (columns, sizes), (counts, _) = list_view(table["terms"]), list_view(table["counts"])

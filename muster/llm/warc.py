@@ -29,7 +29,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, compression
     identity = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), "url", F.xxhash64(payload).cast("string")))
     fields = {
         "WARC-Type": F.lit("resource"),
-        "WARC-Record-ID": F.regexp_replace(identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"),
+        "WARC-Record-ID": F.regexp_replace(
+            identity, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+        ),
         "WARC-Date": F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": F.coalesce(address, F.lit("about:blank")),
         "Content-Type": F.lit("text/html; charset=utf-8"),

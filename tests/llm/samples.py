@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvzñ" for vowel in "aeiouéü"]
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = ("node", "root", "digest", "row", "group", "score", "label", "line", "version", "size", "item", "toxic")
+CLASHING_COLUMNS = (
+    "node", "root", "digest", "row", "group", "score", "label", "line", "version", "size", "item", "toxic"
+)
 
 
 def prose(words: int, seed: Hashable) -> str:
@@ -32,7 +34,10 @@ def edited(text: str, edits: int, seed: Hashable) -> str:
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """A table of ``doc_id`` and ``text`` in several partitions, with extra columns that invite a clash."""
     rows = list(rows)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    columns = {
+        "doc_id": pa.array([row[0] for row in rows], pa.int64()),
+        "text": pa.array([row[1] for row in rows], pa.string()),
+    }
     table = spark.createDataFrame(pa.table(columns)).repartition(3)
     return table.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
 

@@ -38,7 +38,9 @@ def matches(spark) -> dict[tuple, tuple]:
         (None, ITEMS[31]),
     ]
     items = [*ITEMS.items(), (9, ITEMS[9]), (None, ITEMS[9]), (0, None), (1, "")]
-    rows = find_contamination(documents(spark, verbatim + touched + others), spark.createDataFrame(items, BENCHMARK)).collect()
+    rows = find_contamination(
+        documents(spark, verbatim + touched + others), spark.createDataFrame(items, BENCHMARK)
+    ).collect()
     found = {(row.doc_id, row.item_id): (row.similarity, row.start_word, row.end_word) for row in rows}
     assert len(found) == len(rows)
     return found
@@ -53,10 +55,10 @@ def test_every_copy_is_found_at_every_alignment(matches):
 
 def test_edited_copies_are_found_with_their_exact_similarity(matches):
     for number in range(1, 31):
-        assert matches[-number, 44][0] == pytest.approx(weighted_similarity(ITEMS[44], edited(ITEMS[44], 1, number)), abs=0.02)
-        _, start, end = matches[-number, 44]
+        similarity, start, end = matches[-number, 44]
+        assert similarity == pytest.approx(weighted_similarity(ITEMS[44], edited(ITEMS[44], 1, number)), abs=0.02)
         window = " ".join(planted(edited(ITEMS[44], 1, number), number).split()[start:end])
-        assert matches[-number, 44][0] == pytest.approx(weighted_similarity(ITEMS[44], window))
+        assert similarity == pytest.approx(weighted_similarity(ITEMS[44], window))
 
 
 def test_odd_documents_and_items(matches):
@@ -74,16 +76,23 @@ def test_odd_documents_and_items(matches):
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius, max_broadcast_keys):
     chance = random.Random(radius)
     wanted = [chance.getrandbits(60) for _ in range(5)]
-    seen = [chance.choice(wanted) ^ sum(1 << bit for bit in chance.sample(range(60), number % 13)) for number in range(900)]
+    seen = [
+        chance.choice(wanted) ^ sum(1 << bit for bit in chance.sample(range(60), number % 13)) for number in range(900)
+    ]
     windows = spark.createDataFrame(
-        [(number, 3, 0, bits) for number, bits in enumerate(seen)], "doc_id long, stride int, position int, fingerprint long"
+        [(number, 3, 0, bits) for number, bits in enumerate(seen)],
+        "doc_id long, stride int, position int, fingerprint long",
     )
     items = spark.createDataFrame(
-        [(number, 3, 0, bits) for number, bits in enumerate(wanted)], "item long, stride int, shift int, fingerprint long"
+        [(number, 3, 0, bits) for number, bits in enumerate(wanted)],
+        "item long, stride int, shift int, fingerprint long",
     )
     hits = {(row.doc_id, row.item) for row in within_radius(windows, items, radius, max_broadcast_keys).collect()}
     assert hits == {
-        (number, item) for number, bits in enumerate(seen) for item, own in enumerate(wanted) if (bits ^ own).bit_count() <= radius
+        (number, item)
+        for number, bits in enumerate(seen)
+        for item, own in enumerate(wanted)
+        if (bits ^ own).bit_count() <= radius
     }
 
 

@@ -40,11 +40,18 @@ def parse(data: bytes) -> list[tuple[str, bytes, bytes]]:
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory) -> Path:
     written, folder = tmp_path_factory.mktemp("written") / "warc", tmp_path_factory.mktemp("archive") / "a copy [1]"
-    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string").selectExpr("*", "1 AS file", "2 AS content")
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string").selectExpr(
+        "*", "1 AS file", "2 AS content"
+    )
     write_warc(pages.coalesce(1), str(written), datetime(2026, 2, 13))
     records = [whole for _, _, whole in parse(next(written.glob("part-*")).read_bytes())]
     (folder / "sub").mkdir(parents=True)
-    for name, some in (("a.warc", records[:200]), ("sub/b.warc", records[200:298]), ("c.warc", records[298:300]), ("odd.warc", records[300:])):
+    for name, some in (
+        ("a.warc", records[:200]),
+        ("sub/b.warc", records[200:298]),
+        ("c.warc", records[298:300]),
+        ("odd.warc", records[300:]),
+    ):
         (folder / name).write_bytes(b"".join(some))
     return folder
 

@@ -56,7 +56,9 @@ def test_classes_are_those_of_comparing_every_pair(spark):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     one, other = prose(200, 1), prose(200, 2)
-    table = documents(spark, [(5, one), (5, one), (5, other), (6, edited(one, 1, 0)), (-3, None), (2, ""), (None, "no id")])
+    table = documents(
+        spark, [(5, one), (5, one), (5, other), (6, edited(one, 1, 0)), (-3, None), (2, ""), (None, "no id")]
+    )
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order([(5, one), (5, other), (-3, None)])

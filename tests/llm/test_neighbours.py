@@ -11,8 +11,12 @@ from muster.llm.neighbours import TreeIndex, nearest_neighbours
 
 
 def table(spark, rows):
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.list_(pa.float32()))
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors})).selectExpr("*", "1 AS leaf", "2 AS score")
+    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array(
+        [row[1] for row in rows], pa.list_(pa.float32())
+    )
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors})).selectExpr(
+        "*", "1 AS leaf", "2 AS score"
+    )
 
 
 def clustered(count: int) -> np.ndarray:
@@ -52,7 +56,9 @@ def test_a_crowd_of_equal_vectors_is_spread_and_ranked_by_id(spark):
     index = TreeIndex.build(rows, shard_rows=50)
     assert max(row["count"] for row in index.vectors.groupBy("shard").count().collect()) < 80
     found = index.search(index.accepted(rows.where("vec_id < 7")), 20, leaf_visits=1000).orderBy("query_id", "rank")
-    assert [row.vec_id for row in found.collect()] == [other for query in range(7) for other in true_neighbours(vectors, query, 20)]
+    assert [row.vec_id for row in found.collect()] == [
+        other for query in range(7) for other in true_neighbours(vectors, query, 20)
+    ]
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_count(spark):

@@ -37,7 +37,9 @@ def labellings(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(number, int(number % 3 > 0)) for number in range(150)] + [(1, 1), (1, None), (None, 0), (150, 0), (999, 1)]
+    labels = [(number, int(number % 3 > 0)) for number in range(150)] + [
+        (1, 1), (1, None), (None, 0), (150, 0), (999, 1)
+    ]
     texts = documents(spark, [*((number, example(number)) for number in range(150)), (150, None), (None, "x")])
     return fit_quality(texts, spark.createDataFrame(labels, "doc_id long, quality int"))
 
@@ -63,7 +65,9 @@ def test_the_loss_and_its_gradient_are_those_of_all_labellings():
 
     value, gradient = negative_log_likelihood(point, features, truth, BOUNDS)
     assert value == pytest.approx(loss(point))
-    assert gradient == pytest.approx([(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(7) * 1e-6], abs=1e-6)
+    assert gradient == pytest.approx(
+        [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(7) * 1e-6], abs=1e-6
+    )
 
 
 def test_unseen_documents_are_told_apart(spark, model):

@@ -47,7 +47,9 @@ def test_the_secret_report(spark, sample_dir):
 def test_quality_is_predicted_for_held_out_documents(spark, sample_dir):
     labels, rows = column(sample_dir, "labels", "quality"), queries.quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) >= 0.95
+    assert np.mean(
+        [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    ) >= 0.95
 
 
 def test_the_report_of_repeated_passages(spark, small_dir):
@@ -60,7 +62,10 @@ def test_the_report_of_repeated_passages(spark, small_dir):
 
 def test_the_checksums_of_packed_pieces(spark, small_dir):
     tokenizer, texts = Tokenizer.from_str(read_tokenizer()), column(small_dir, "documents", "text")
-    ids = {doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for doc_id, text in texts.items()}
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        for doc_id, text in texts.items()
+    }
     pieces = queries.packed_pieces(spark, small_dir).collect()
     assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
     total = sum(map(len, ids.values()))
@@ -80,7 +85,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, monkeypatch)
     monkeypatch.setattr(corpus_pipeline, "stage", lambda rows: results.append(stage(rows)) or results[-1])
     pieces = corpus_pipeline.run(spark, sample_dir)
     assert all(result.columns == ["doc_id", "text", "lang", "source", "n_chars"] for result in results[:-1])
-    civil, deduplicated, distinct, clean = ({row.doc_id: row.text for row in result.collect()} for result in results[:-1])
+    civil, deduplicated, distinct, clean = (
+        {row.doc_id: row.text for row in result.collect()} for result in results[:-1]
+    )
 
     toxic = column(sample_dir, "labels", "toxic")
     assert np.mean([(doc_id in civil) != label for doc_id, label in toxic.items()]) >= 0.93
@@ -94,9 +101,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, monkeypatch)
 
 
 def test_the_pipeline_takes_odd_rows(spark, tmp_path):
-    rows = [(1, None, None), (2, "", "en"), (3, "twice", None), (3, "twice", None), (None, "no id", "en"), (4, "twice\nown", "en")]
+    rows = [
+        (1, None, None),
+        (2, "", "en"),
+        (3, "twice", None),
+        (3, "twice", None),
+        (None, "no id", "en"),
+        (4, "twice\nown", "en"),
+    ]
     tables = {
-        "documents": spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "0 AS row", "0 AS size"),
+        "documents": spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr(
+            "*", "0 AS row", "0 AS size"
+        ),
         "labels": spark.createDataFrame([], "doc_id long, toxic int"),
         "benchmark": spark.createDataFrame([], "item_id long, text string"),
     }

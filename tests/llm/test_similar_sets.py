@@ -17,7 +17,13 @@ def roots_of(table, count: int) -> list[int]:
 def test_components_of_chains_stars_loops_and_later_links(spark):
     chance = random.Random(0)
     shuffled = chance.sample(range(60, 100), 40)
-    links = [*zip(range(30), range(1, 31)), *((59, leaf) for leaf in range(32, 59)), *zip(shuffled, shuffled[1:]), (31, 31), (0, 1)]
+    links = [
+        *zip(range(30), range(1, 31)),
+        *((59, leaf) for leaf in range(32, 59)),
+        *zip(shuffled, shuffled[1:]),
+        (31, 31),
+        (0, 1),
+    ]
     roots = union_find(spark.createDataFrame(links, "a long, b long"))
     assert roots_of(roots, 101) == [0] * 31 + [31] + [32] * 28 + [60] * 40 + [100]
     joined = union_find(spark.createDataFrame([(99, 40), (100, 31), (5, 6)], "a long, b long"), roots)
@@ -39,7 +45,9 @@ def test_one_crowded_bucket_loses_no_link(spark):
     ]
     on_the_threshold = fresh(5)
     sets += [on_the_threshold, on_the_threshold[:4], fresh(1)]
-    table = spark.createDataFrame([(*row, [7]) for row in enumerate(sets)], "node long, content array<long>, bands array<long>")
+    table = spark.createDataFrame(
+        [(*row, [7]) for row in enumerate(sets)], "node long, content array<long>, bands array<long>"
+    )
     roots = similar_groups(shared_buckets(table), table.drop("bands"), lambda own: own, 0.8)
     expected = components(list(map(set, sets)), lambda a, b: len(a & b) / len(a | b) >= 0.8)
     assert 10 < len(set(expected)) < 120

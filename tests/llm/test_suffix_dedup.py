@@ -45,19 +45,34 @@ def test_factors_are_the_longest_match_with_a_smaller_rank(pairs):
     suffixes = [data[at : at + 6] for at in range(len(ranks))]
     assert [suffixes[at] for at in order] == sorted(suffixes)
     assert longest_previous_factors(ranks[order], common).tolist() == [
-        max((len(os.path.commonprefix([suffixes[at], suffixes[other]])) for other in order if ranks[other] < ranks[at]), default=0)
+        max(
+            (len(os.path.commonprefix([suffixes[at], suffixes[other]])) for other in order if ranks[other] < ranks[at]),
+            default=0,
+        )
         for at in order
     ]
 
 
-@pytest.mark.parametrize("options", [{}, {"group_bytes": 9000, "shard_suffixes": 1500}], ids=["one group", "many groups"])
+@pytest.mark.parametrize(
+    "options", [{}, {"group_bytes": 9000, "shard_suffixes": 1500}], ids=["one group", "many groups"]
+)
 def test_odd_and_repeated_texts(spark, options):
     passage, long, own = prose(60, "passage"), prose(15_000, "long"), prose(30, "own")
     fifty = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=50))
     rows = [
-        *[(100 + number, f"{prose(number % 9, number)} {passage} {prose(number % 4, -number)}") for number in range(90)],
+        *[
+            (100 + number, f"{prose(number % 9, number)} {passage} {prose(number % 4, -number)}")
+            for number in range(90)
+        ],
         *[(1, None), (2, ""), (3, "short"), (4, "short"), (None, passage), (-7, own + own), (5, own)],
-        *[(10, fifty), (11, fifty), (12, f"<{fifty[:49]}>"), (13, f"é{fifty}{fifty}é"), (14, fifty[25:]), (15, fifty[:25])],
+        *[
+            (10, fifty),
+            (11, fifty),
+            (12, f"<{fifty[:49]}>"),
+            (13, f"é{fifty}{fifty}é"),
+            (14, fifty[25:]),
+            (15, fifty[:25]),
+        ],
         *[(20, long), (21, edited(long, 40, 0)), (22, long), (19, long[-300:])],
         *[(30, "a" * 40_000), (31, "b" + "a" * 70), (32, "ha " * 900), (33, "ha " * 700 + "\0" * 60), (34, "\0" * 51)],
         *[(40, prose(40, 1)), (40, prose(40, 1)), (40, prose(40, 1) + own), (41, prose(40, 1)), (41, prose(40, 2))],

@@ -24,7 +24,9 @@ def example(number: int, insults: int) -> str:
 def fitted(spark, insults_by_grade: tuple[int, ...], highest_label: int):
     grades = {number: number % len(insults_by_grade) for number in range(400)}
     texts = [(number, example(number, insults_by_grade[grade])) for number, grade in grades.items()]
-    labels = [(number, min(grade, highest_label)) for number, grade in grades.items()] + [(0, None), (None, 1), (400, 0)]
+    labels = [(number, min(grade, highest_label)) for number, grade in grades.items()] + [
+        (0, None), (None, 1), (400, 0)
+    ]
     odd_rows = [(400, None), (None, "x"), texts[1]]
     return fit_toxicity(documents(spark, texts + odd_rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
 
