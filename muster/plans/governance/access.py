@@ -7,10 +7,9 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.columns import names_that_hold, quoted
+from muster.functions.columns import names_that_hold
 from muster.run import Run
 from muster.sources.schemas import EMPLOYEES
-from muster.sources.tables import table_relation
 
 MASKED_VIEW = "employees_general_vw"
 PARTNER_SLICES = "partner_employees"
@@ -34,15 +33,15 @@ PARTNER_COLUMNS = (
 )
 
 
-def analyst_masked_view(spark: SparkSession, data_dir: str, view: str = MASKED_VIEW) -> DataFrame:
+def analyst_masked_view(spark: SparkSession, data_dir: str, view: str = MASKED_VIEW, **settings) -> DataFrame:
     """Publish the employee table without pay or performance data as a view, and return its rows.
 
     The view is defined as SQL text, so each query on it sees the table as it is stored at that time.
+    Its definition is kept in the warehouse, where `Warehouse.register_views` finds it in later sessions.
     """
     columns = [*VISIBLE_COLUMNS, *[f"'RESTRICTED' AS {name}" for name in MASKED_COLUMNS]]
-    employees = table_relation(spark, data_dir, EMPLOYEES)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view)} AS SELECT {', '.join(columns)} FROM {employees}")
-    return spark.table(quoted(view))
+    warehouse = Run.start(spark, data_dir, **settings).warehouse
+    return warehouse.publish_view(view, f"SELECT {', '.join(columns)} FROM {{source}}", EMPLOYEES, data_dir)
 
 
 def partner_unit_slice(

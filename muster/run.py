@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.session import scratch_folder
+from muster.session import materialize, scratch_folder
 from muster.sources.tables import read_table
 from muster.sources.warehouse import Warehouse
 
@@ -29,6 +32,7 @@ class Run:
     data_date: date
     batch_id: str
     started_at: datetime
+    _shared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def start(
@@ -65,6 +69,30 @@ class Run:
         """One of the run's input tables."""
         return read_table(self.spark, self.data_dir, name)
 
+    def shared(self, derive: Callable[[Run], DataFrame]) -> DataFrame:
+        """``derive(run)``, computed once however many of the run's steps ask for it, also side by side."""
+        lock, results = self._shared.setdefault(derive, (Lock(), []))
+        with lock:
+            if not results:
+                results.append(materialize(derive(self)))
+        return results[0]
+
+    def provenance(self, *inputs: str) -> dict[str, Any]:
+        """The notes by which `is_up_to_date` knows a table that was built from the named input tables."""
+        source = Warehouse(self.spark, self.data_dir)
+        return {"data_date": self.data_date.isoformat(), "inputs": {name: source.edition(name) for name in inputs}}
+
+    def is_up_to_date(self, table: str) -> bool:
+        """Whether the warehouse holds the table as built from this run's input, for its data date.
+
+        Where the input has none of the tables that it came from, the stored one is all there is, and counts.
+        """
+        notes = self.warehouse.notes(table)
+        if "inputs" not in notes:
+            return False
+        now = self.provenance(*notes["inputs"])
+        return not any(now["inputs"].values()) or all(notes[name] == value for name, value in now.items())
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the audit columns ``batch_id`` and ``loaded_at``."""
         return rows.withColumns({"batch_id": F.lit(self.batch_id), "loaded_at": self.load_time})

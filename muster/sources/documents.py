@@ -1,4 +1,8 @@
-"""JSON documents for dashboards."""
+"""JSON documents for dashboards.
+
+A document has the same form at every size: executors write each of its lists as JSON Lines, and a small
+edition file names the pieces in their order.
+"""
 
 from __future__ import annotations
 
@@ -9,53 +13,39 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from muster.session import concurrently
+from muster.sources.files import glob_literal
 from muster.sources.warehouse import MissingTableError, Warehouse
 
-MAX_INLINE_ROWS = 10_000
-
-
-def _result_text(warehouse: Warehouse, series: str, rows: DataFrame, max_inline_rows: int) -> str:
-    """A result as JSON text: the list itself, or a pointer to it if it is too long to embed."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    head = rows.limit(max_inline_rows + 1).select(as_json).collect()
-    if len(head) <= max_inline_rows:
-        return "[" + ", ".join(row[0] for row in head) + "]"
-    location = f"{warehouse.location}/{series}/lists/{uuid.uuid4().hex}"
-    rows.select(as_json).write.text(location)
-    return json.dumps({"format": "json-lines", "location": location})
-
 
-def publish_document(
-    warehouse: Warehouse,
-    name: str,
-    results: Mapping[str, DataFrame],
-    timestamp: datetime,
-    max_inline_rows: int = MAX_INLINE_ROWS,
-) -> str:
+def publish_document(warehouse: Warehouse, name: str, results: Mapping[str, DataFrame], timestamp: datetime) -> str:
     """Publish a new edition of a document, which replaces the earlier one whole; return its location.
 
-    The document holds ``extraction_type``, ``timestamp`` and, under ``data``, each named result as a
-    list of objects in the order of its DataFrame. A result of more than ``max_inline_rows`` rows is
-    written in full by the executors as JSON Lines, and the document gives its location instead.
+    The edition holds ``extraction_type``, ``timestamp`` and, under ``data``, the files of each named
+    result, relative to the warehouse. Their lines are the result's rows in the order of its DataFrame.
     """
     series = f"documents/{name}"
-    texts = concurrently(
-        warehouse.spark, lambda rows: _result_text(warehouse, series, rows, max_inline_rows), results.values()
-    )
-    # The rows stay the text that Spark wrote, so decimals keep every digit.
-    data = ", ".join(f"{json.dumps(key)}: {text}" for key, text in zip(results, texts))
-    return warehouse.folder.publish(
-        series,
-        f'{{"extraction_type": {json.dumps(name)}, "timestamp": "{timestamp.isoformat()}", "data": {{{data}}}}}',
-    )
+
+    def write(rows: DataFrame) -> list[str]:
+        folder = f"{series}/lists/{uuid.uuid4().hex}"
+        rows.write.json(f"{warehouse.location}/{folder}", ignoreNullFields=False)
+        # Task numbers outgrow their padding, so longer names come later.
+        return sorted(warehouse.folder.glob(f"{glob_literal(folder)}/part-*"), key=len)
+
+    data = dict(zip(results, concurrently(warehouse.spark, write, results.values())))
+    edition = {"extraction_type": name, "timestamp": timestamp.isoformat(), "data": data}
+    return warehouse.folder.publish(series, json.dumps(edition))
 
 
 def read_document(warehouse: Warehouse, name: str) -> dict[str, Any]:
-    """The newest edition of a document."""
+    """The newest edition of a document as a dashboard takes it, with each named result as a list of objects."""
     text = warehouse.folder.newest(f"documents/{name}")
     if text is None:
         raise MissingTableError(f"No document {name} in {warehouse.location}.")
-    return json.loads(text)
+
+    def rows(files: list[str]) -> list[dict]:
+        return [json.loads(line) for file in files for line in warehouse.folder.read_text(file).split("\n") if line]
+
+    edition = json.loads(text)
+    return edition | {"data": {key: rows(files) for key, files in edition["data"].items()}}

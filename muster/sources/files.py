@@ -37,6 +37,20 @@ class Folder:
         found = self._system.globStatus(self._new_path(f"{glob_literal(self.location)}/{pattern}")) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.location}/") for status in found)
 
+    def signature(self, relative: str) -> str:
+        """A text that changes when files are added to the path, removed from it or rewritten."""
+        path = self._path(relative)
+        contents, changed = self._system.getContentSummary(path), self._system.getFileStatus(path).getModificationTime()
+        return f"{self.location}/{relative}: {contents.getFileCount()} files, {contents.getLength()} bytes, {changed}"
+
+    def read_text(self, relative: str) -> str:
+        """The text of a file."""
+        stream = self._system.open(self._path(relative))
+        try:
+            return bytes(self._utilities.toByteArray(stream)).decode()
+        finally:
+            stream.close()
+
     def create(self, relative: str, content: bytes) -> str:
         """Write a small file that doesn't exist yet, and return its location."""
         stream = self._system.create(self._path(relative), False)
@@ -65,10 +79,4 @@ class Folder:
     def newest(self, series: str) -> str | None:
         """The text of a series' newest edition, or None before the first."""
         edition = self._last_edition(series)
-        if not edition:
-            return None
-        stream = self._system.open(self._path(f"{series}/{edition:08d}.json"))
-        try:
-            return bytes(self._utilities.toByteArray(stream)).decode()
-        finally:
-            stream.close()
+        return self.read_text(f"{series}/{edition:08d}.json") if edition else None

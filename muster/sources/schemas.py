@@ -1,4 +1,4 @@
-"""The declared columns of the twelve input tables. Nothing is inferred when they are read."""
+"""The declared columns of the thirteen input tables. Nothing is inferred when they are read."""
 
 from __future__ import annotations
 
@@ -134,6 +134,14 @@ LAYOUTS: dict[str, Layout] = {
         **_text("prior_manager_id", "new_manager_id", "remote_work_arrangement"),
         **_FLAT_TAIL,
     },
+    "engagement_responses": {
+        "response_id": "bigint",
+        "employee_id": "string",
+        "survey_year": "int",
+        "dimension": "string",
+        "score": "int",
+        "submitted_at": "timestamp_ntz",
+    },
 }
 
 # The raw feeds of the mart.

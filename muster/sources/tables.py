@@ -12,36 +12,23 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.columns import quoted
 from muster.sources.files import glob_literal
 from muster.sources.schemas import LAYOUTS, Layout, ddl
 from muster.sources.warehouse import MissingTableError, Warehouse
 
 
-def _parquet_path(inputs: Warehouse, name: str) -> str | None:
-    """Where the table lies as plain Parquet; None if it doesn't."""
-    return glob_literal(f"{inputs.location}/{name}.parquet") if inputs.folder.exists(f"{name}.parquet") else None
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns."""
     inputs = Warehouse(spark, data_dir)
-    if path := _parquet_path(inputs, name):
+    if path := inputs.plain_path(name):
         return spark.read.schema(ddl(LAYOUTS[name])).parquet(path)
     return inputs.read(name).selectExpr(*LAYOUTS[name])
 
 
-def table_relation(spark: SparkSession, data_dir: str, name: str) -> str:
-    """How SQL text names an input table so that every query sees the rows stored at that time."""
-    inputs = Warehouse(spark, data_dir)
-    path = _parquet_path(inputs, name)
-    return f"parquet.{quoted(path)}" if path else inputs.relation(name)
-
-
 def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Raise `MissingTableError`, naming them all, if some of the input tables are absent."""
     inputs = Warehouse(spark, data_dir)
-    missing = [name for name in names if not (_parquet_path(inputs, name) or inputs.has(name))]
+    missing = [name for name in names if not (inputs.plain_path(name) or inputs.has(name))]
     if missing:
         raise MissingTableError(f"Missing in {data_dir}: {', '.join(missing)}.")
 

@@ -21,6 +21,7 @@ from muster.functions.columns import quoted
 from muster.sources.files import Folder, glob_literal
 
 _LOAD = "load-id"
+_VIEWS = "_views"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -56,6 +57,22 @@ class Warehouse:
         """Whether the table has been published."""
         return self._manifest(name) is not None
 
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return [name for path in self.folder.glob("*/_manifests") if self.has(name := path.partition("/")[0])]
+
+    def edition(self, name: str) -> str | None:
+        """A text that changes whenever the table does, be it stored or plain Parquet; None if there is neither.
+
+        A table that notes itself as the ``copy_of`` another has that one's edition.
+        """
+        if self.plain_path(name):
+            return self.folder.signature(f"{name}.parquet")
+        manifest = self._manifest(name)
+        if manifest is None:
+            return None
+        return manifest["notes"].get("copy_of") or uuid.uuid5(uuid.NAMESPACE_URL, " ".join(manifest["folders"])).hex
+
     def read(self, name: str) -> DataFrame:
         """The table as last published. Later loads don't change the returned rows."""
         manifest = self._manifest(name)
@@ -71,6 +88,11 @@ class Warehouse:
         """Make ``rows`` the whole table and return it as stored. The options are those of `_load`."""
         return self._load(name, rows, kept=[], **options)
 
+    def revise(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """Like `replace`, but the stored table keeps its division into folders and its notes."""
+        manifest = self._manifest(name)
+        return self.replace(name, rows, partition_by=manifest["partition_by"], notes=manifest["notes"], **options)
+
     def append(
         self, name: str, rows: DataFrame, superseding: Iterable[Mapping[str, Any]] = (), **options
     ) -> DataFrame:
@@ -98,17 +120,41 @@ class Warehouse:
             unused += sorted(set(self._folders(name, load, manifest["partition_by"])) - set(manifest["folders"]))
         return [f"{self.location}/{name}/{folder}" for folder in unused]
 
+    def plain_path(self, name: str) -> str | None:
+        """Where the folder holds a table as plain ``<name>.parquet``, as a pattern; None if it doesn't."""
+        return glob_literal(f"{self.location}/{name}.parquet") if self.folder.exists(f"{name}.parquet") else None
+
     def relation(self, name: str) -> str:
         """A name for the table in SQL text, which follows every later load in this session."""
+        if path := self.plain_path(name):
+            return f"parquet.{quoted(path)}"
         self.read(name).createOrReplaceTempView(self._relation(name))
         return self._relation(name)
 
+    def publish_view(self, view: str, query: str, table: str, location: str | None = None) -> DataFrame:
+        """Store a view's definition, make it available to ``spark.sql`` and return its rows.
+
+        ``{source}`` in the ``query`` stands for ``table``, which lies here or in the folder ``location``.
+        """
+        definition = {"query": query, "table": table, "location": location and Folder(self.spark, location).location}
+        if self.folder.newest(f"{_VIEWS}/{view}") != json.dumps(definition):
+            self.folder.publish(f"{_VIEWS}/{view}", json.dumps(definition))
+        return self._register(view, **definition)
+
     def register_views(self) -> list[str]:
-        """Make every table available to ``spark.sql`` under its own name, and return the names."""
-        names = [name for path in self.folder.glob("*/_manifests") if self.has(name := path.partition("/")[0])]
-        for name in names:
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS SELECT * FROM {self.relation(name)}")
-        return names
+        """Make every table and published view available to ``spark.sql`` under its own name; return the names."""
+        definitions = {name: {"query": "SELECT * FROM {source}", "table": name} for name in self.tables()}
+        for series in self.folder.glob(f"{_VIEWS}/*"):
+            if text := self.folder.newest(series):
+                definitions[series.partition("/")[2]] = json.loads(text)
+        for view, definition in definitions.items():
+            self._register(view, **definition)
+        return list(definitions)
+
+    def _register(self, view: str, query: str, table: str, location: str | None = None) -> DataFrame:
+        source = (Warehouse(self.spark, location) if location else self).relation(table)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view)} AS {query.replace('{source}', source)}")
+        return self.spark.table(quoted(view))
 
     def _relation(self, name: str) -> str:
         return "stored_" + uuid.uuid5(uuid.NAMESPACE_URL, f"{self.location}/{name}").hex

@@ -70,12 +70,24 @@ def test_a_batch_that_runs_again_replaces_its_own_log_entry(spark, output, wareh
     assert rows_of(warehouse.read("t"), "batch_id", "id") == [("monday", 0), ("tuesday", 0), ("tuesday", 1)]
 
 
-def test_a_document_embeds_short_lists_and_points_to_long_ones(spark, warehouse):
+@pytest.mark.parametrize("size", [0, 10, 20_000])
+def test_a_document_has_the_same_form_at_every_size(spark, warehouse, size):
     publish_document(warehouse, "report", {"old": spark.range(1)}, datetime(2026, 2, 12))
-    results = {"short": literal_table(spark, [("é", None)], LAYOUT), "long": spark.range(40)}
-    publish_document(warehouse, "report", results, datetime(2026, 2, 13), max_inline_rows=10)
-    document = read_document(warehouse, "report")
-    assert (document["extraction_type"], document["timestamp"]) == ("report", "2026-02-13T00:00:00")
-    assert list(document["data"]) == ["short", "long"]
-    assert document["data"]["short"] == [{"part": "é", "n": None}]
-    assert spark.read.json(document["data"]["long"]["location"]).distinct().count() == 40
+    results = {
+        "odd": literal_table(spark, [("é\u2028\n", None)], LAYOUT), "numbers": spark.range(size, numPartitions=12)
+    }
+    publish_document(warehouse, "report", results, datetime(2026, 2, 13))
+    assert read_document(warehouse, "report") == {
+        "extraction_type": "report",
+        "timestamp": "2026-02-13T00:00:00",
+        "data": {"odd": [{"part": "é\u2028\n", "n": None}], "numbers": [{"id": number} for number in range(size)]},
+    }
+
+
+def test_published_views_come_back_in_a_new_session(spark, warehouse):
+    warehouse.replace("t", spark.range(2))
+    warehouse.publish_view("doubled", "SELECT 2 * id FROM {source}", "t")
+    warehouse.replace("t", spark.range(3))
+    session = spark.newSession()
+    assert sorted(Warehouse(session, warehouse.location).register_views()) == ["doubled", "t"]
+    assert rows_of(session.table("doubled")) == [(0,), (2,), (4,)]
