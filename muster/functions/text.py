@@ -47,12 +47,14 @@ def clean_column_names(header_fields: Column) -> Column:
     """Turn an array of header fields into column names.
 
     Names are trimmed and lower-cased, and hyphens, slashes and spaces become underscores.
-    The second occurrence of a name gets ``_2``, the third ``_3``, and so on.
+    The second occurrence of a name gets ``_2``, the third ``_3``, and so on until the name is free.
     """
-    names = F.transform(header_fields, lambda field: F.translate(F.lower(F.trim(field)), "-/ ", "___"))
 
-    def numbered(name: Column, index: Column) -> Column:
-        occurrence = F.array_size(F.filter(F.slice(names, 1, index + 1), lambda other: other == name))
-        return F.concat_ws("_", name, F.when(occurrence > 1, occurrence.cast("string")))
+    def add(taken: Column, name: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(taken) + 1)
+        choices = F.transform(numbers, lambda number: F.concat_ws("_", name, F.when(number > 1, number.cast("string"))))
+        free = F.when(F.array_contains(taken, name), F.array_except(choices, taken)[0]).otherwise(name)
+        return F.concat(taken, F.array(free))
 
-    return F.transform(names, numbered)
+    names = F.transform(header_fields, lambda field: F.translate(F.lower(F.trim(field)), "-/ ", "___"))
+    return F.aggregate(names, F.array().cast("array<string>"), add)

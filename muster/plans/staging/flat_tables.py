@@ -15,6 +15,7 @@ from muster.operators.checks import DataQualityError
 from muster.run import Run
 from muster.session import JOB_ERRORS, concurrently
 from muster.sources.csv_files import archive_files, read_csv
+from muster.sources.files import Folder
 from muster.sources.schemas import FLAT_AUDIT_COLUMNS, FLAT_TABLES, LAYOUTS, Layout
 from muster.sources.tables import literal_table
 
@@ -24,6 +25,10 @@ REFRESH_SUMMARY = "flat_refresh_summary"
 COMMENT_WIDTH = 500
 # The loaded rows may differ from the exporter's count by one in this many.
 ROWS_PER_MISMATCH = 1000
+# The exporter's counts lie beside the exports, as comma-separated ``table_name`` and ``row_count``.
+CONTROL_FILE = "row_counts.csv"
+# Without a count, an export is taken to be cut off if it is this many percent smaller than the stored table.
+MAX_SHRINKAGE_PERCENT = 5
 
 
 class RefreshError(RuntimeError):
@@ -41,6 +46,11 @@ class Outcome(NamedTuple):
     status: str = "FAILED"
 
 
+def reconciles(loaded_rows: int, expected_rows: int) -> bool:
+    """Whether a load has the rows that its sender counted, within the tolerance."""
+    return abs(loaded_rows - expected_rows) * ROWS_PER_MISMATCH <= expected_rows
+
+
 def export_layout(table: str) -> Layout:
     """The columns that a table's export must have."""
     return {name: kind for name, kind in LAYOUTS[table].items() if name not in FLAT_AUDIT_COLUMNS}
@@ -66,7 +76,11 @@ def _refresh_table(run: Run, table: str, folder: str, source_rows: int | None) -
         comment_chars = total(F.length("comments")) if "comments" in loaded.columns else F.lit(0)
         (figures,) = loaded.agg(F.count("*"), F.count_distinct("employee_id"), comment_chars).collect()
         outcome = Outcome(table, source_rows, *figures)
-        if source_rows is not None and abs(outcome.loaded_rows - source_rows) * ROWS_PER_MISMATCH > source_rows:
+        if source_rows is None:
+            stored_rows = run.warehouse.read(table).count() if run.warehouse.has(table) else 0
+            if outcome.loaded_rows * 100 < stored_rows * (100 - MAX_SHRINKAGE_PERCENT):
+                raise DataQualityError(f"{table}: {outcome.loaded_rows} rows would replace {stored_rows}.")
+        elif not reconciles(outcome.loaded_rows, source_rows):
             raise DataQualityError(f"{table}: {outcome.loaded_rows} rows arrived, {source_rows} were exported.")
         archive_files(run.spark, folder, f"{run.warehouse.location}/archive/{table}/{run.data_date}/{uuid.uuid4().hex}")
 
@@ -75,7 +89,7 @@ def _refresh_table(run: Run, table: str, folder: str, source_rows: int | None) -
     except (*JOB_ERRORS, DataQualityError):
         log.exception("Table %s could not be refreshed.", table)
         return outcome
-    return outcome._replace(status="SUCCESS")
+    return outcome._replace(status="UNVERIFIED" if source_rows is None else "SUCCESS")
 
 
 def refresh_flat_tables(run: Run, source_rows: Mapping[str, int] | None = None) -> DataFrame:
@@ -84,6 +98,8 @@ def refresh_flat_tables(run: Run, source_rows: Mapping[str, int] | None = None)
     ``source_rows`` holds the exporter's own row counts to reconcile with. A table whose files don't fit
     its layout or its count keeps its old contents. All four are tried, the summary is stored, and only
     then `RefreshError` is raised for any failures. Loaded files are copied to ``archive``.
+
+    A table without a count is ``UNVERIFIED`` rather than a ``SUCCESS``, and fails if it shrinks markedly.
     """
 
     def refresh(table: str) -> Outcome:
@@ -97,6 +113,14 @@ def refresh_flat_tables(run: Run, source_rows: Mapping[str, int] | None = None)
     return Run.unstamped(summary)
 
 
-def flat_tables_refresh(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Refresh the four flat HR tables from the folders of exports under ``data_dir``."""
-    return refresh_flat_tables(Run.start(spark, data_dir, **settings))
+def flat_tables_refresh(
+    spark: SparkSession, data_dir: str, source_rows: Mapping[str, int] | None = None, **settings
+) -> DataFrame:
+    """Refresh the four flat HR tables from the folders of exports under ``data_dir``.
+
+    They are reconciled with the exporter's counts: ``source_rows``, or else those in `CONTROL_FILE`.
+    """
+    if source_rows is None and Folder(spark, data_dir).exists(CONTROL_FILE):
+        counts = read_csv(spark, f"{data_dir}/{CONTROL_FILE}", {"table_name": "string", "row_count": "bigint"})
+        source_rows = dict(counts.where(F.col("table_name").isin(*FLAT_TABLES)).groupBy("table_name").sum().collect())
+    return refresh_flat_tables(Run.start(spark, data_dir, **settings), source_rows)

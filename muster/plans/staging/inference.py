@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import parse_iso_date
 from muster.functions.text import empty_to_null
 from muster.operators.reshape import stack
-from muster.plans.staging.landed_feeds import feed_columns, staging_table, store_staged
+from muster.plans.staging.landed_feeds import feed_columns, feed_names, staging_table, store_staged
 from muster.run import Run
 from muster.session import checkpoint, concurrently
 from muster.sources.delimited import LandedFiles, conform, stored_name
 
+log = logging.getLogger(__name__)
+
 _WHOLE_DIGITS = 18
 _MAX_PRECISION = 38
 _INTEGER = rf"-?\d{{1,{_WHOLE_DIGITS}}}"
@@ -46,30 +50,39 @@ def infer_types(files: LandedFiles) -> DataFrame:
             F.count(value).alias("value_count"),
             F.coalesce(F.max(F.length(value)), F.lit(0)).alias("max_length"),
             F.max(F.length(value) - point).alias("scale"),
+            F.max(F.length(F.regexp_extract(value, r"\A-?0*(\d*)", 1))).alias("whole_digits"),
         )
     )
 
 
+def _is_too_long(column: Row) -> bool:
+    """Whether a decimal column has more digits than any of Spark's decimals."""
+    return column.inferred_type == "decimal" and column.whole_digits + column.scale > _MAX_PRECISION
+
+
 def _spark_type(column: Row) -> str:
-    """The type that holds an inferred column without loss. Decimals too fine for Spark stay text."""
+    """The type that holds every value of an inferred column without loss."""
     if column.inferred_type != "decimal":
         return "bigint" if column.inferred_type == "integer" else column.inferred_type
-    precision = _WHOLE_DIGITS + column.scale
-    return f"decimal({precision},{column.scale})" if precision <= _MAX_PRECISION else "string"
+    return "string" if _is_too_long(column) else f"decimal({column.whole_digits + column.scale},{column.scale})"
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Infer each landed feed's column types from all its values, and stage the feed with those types."""
+    """Infer each landed feed's column types from all its values, and stage the feed with those types.
+
+    Decimals are sized by their digits. One of over 38 stays text, which the table notes as ``kept_as_text``.
+    """
     run = Run.start(spark, data_dir, **settings)
     files = LandedFiles.of(run.input("feed_lines"))
-    columns = feed_columns(files.headers)
     inferred = checkpoint(infer_types(files))
-    types = {(column.feed, column.column_name): _spark_type(column) for column in inferred.collect()}
 
     def stage(feed: str) -> DataFrame:
-        layout = {stored_name(name): types[feed, name] for name in columns[feed]}
-        records = files.of_feed(feed).records(columns[feed])
-        return store_staged(run, staging_table(feed, "inferred"), conform(records, layout))
+        own, columns = files.of_feed(feed), inferred.where(F.col("feed") == feed).collect()
+        if too_long := sorted(column.column_name for column in columns if _is_too_long(column)):
+            log.warning("Feed %s has decimals of over 38 digits, which stay text: %s.", feed, ", ".join(too_long))
+        layout = {stored_name(column.column_name): _spark_type(column) for column in columns}
+        records = conform(own.records(feed_columns(own)), layout)
+        return store_staged(run, staging_table(feed, "inferred"), records, notes={"kept_as_text": too_long})
 
-    concurrently(spark, stage, list(columns))
-    return inferred.drop("scale")
+    concurrently(spark, stage, feed_names(files))
+    return inferred.drop("scale", "whole_digits")

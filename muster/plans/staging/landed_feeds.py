@@ -7,7 +7,6 @@ A line is *malformed* if a quoted field never ends or its number of fields isn't
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import quoted
 from muster.functions.numbers import total
-from muster.operators.checks import DataQualityError
-from muster.operators.joins import absent_from, lookup
+from muster.operators.joins import lookup
 from muster.operators.reshape import stack
 from muster.run import Run
 from muster.session import JOB_ERRORS, checkpoint, concurrently, materialize
@@ -34,9 +32,6 @@ EXPECTED_FEEDS = ("worker_profile", POSITIONS)
 # The most malformed lines that a file may have and still be loaded.
 ERROR_ALLOWANCE = 100
 
-# Column names become table schemas, so there must be a sane number of them over all feeds.
-MAX_COLUMNS = 10_000
-
 LOAD_ERRORS = "staging_load_errors"
 LOAD_REPORT = "staging_load_report"
 
@@ -73,21 +68,20 @@ def failed_files(malformed: DataFrame, allowance: int = ERROR_ALLOWANCE) -> Data
     return counts.where(F.col("file_errors") > allowance)
 
 
-def feed_columns(headers: DataFrame) -> dict[str, list[str]]:
-    """Each feed's column names over all its files, roughly in the files' order."""
-    names = headers.select("feed", F.posexplode("columns")).groupBy("feed", "col").agg(F.min("pos").alias("pos"))
-    found = names.orderBy("feed", "pos", "col").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise DataQualityError(f"The files have over {MAX_COLUMNS} column names; do some lack their header?")
-    columns = defaultdict(list)
-    for row in found:
-        columns[row.feed].append(row.col)
-    return columns
+def feed_names(files: LandedFiles) -> list[str]:
+    """The feeds that have files."""
+    return sorted(row.feed for row in files.headers.select("feed").distinct().collect())
+
+
+def feed_columns(files: LandedFiles) -> list[str]:
+    """The column names over all files of one feed, roughly in the files' order."""
+    names = files.headers.select(F.posexplode("columns")).groupBy("col").agg(F.min("pos").alias("pos"))
+    return [name for _, name in sorted(names.select("pos", "col").collect())]
 
 
-def store_staged(run: Run, table: str, records: DataFrame) -> DataFrame:
+def store_staged(run: Run, table: str, records: DataFrame, **options) -> DataFrame:
     """Replace a staging table, stamping each row with its ``source_file``."""
-    return run.store(table, records.withColumnRenamed("file_name", "source_file"))
+    return run.store(table, records.withColumnRenamed("file_name", "source_file"), **options)
 
 
 def stage_typed(
@@ -98,8 +92,8 @@ def stage_typed(
     A file with more malformed lines than the allowance loads nothing.
     """
     malformed = run.store(f"{table}_errors", files.malformed())
-    failed = materialize(failed_files(malformed, allowance))
-    return store_staged(run, table, conform(absent_from(files.records(layout), failed, FILE), layout))
+    sound = files.without(failed_files(malformed, allowance))
+    return store_staged(run, table, conform(sound.records(layout), layout))
 
 
 def staging_folder_load(
@@ -110,7 +104,7 @@ def staging_folder_load(
     files = LandedFiles.of(read_landed_lines(spark, feed, data_dir, run.data_date))
     if layout:
         return stage_typed(run, staging_table(feed, "typed"), files, layout)
-    return store_staged(run, staging_table(feed), files.records(feed_columns(files.headers)[feed]))
+    return store_staged(run, staging_table(feed), files.records(feed_columns(files)))
 
 
 def _column_profile(staged: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,14 +135,13 @@ def staging_text_load(spark: SparkSession, data_dir: str, **settings) -> DataFra
     """Stage every landed feed as text, with columns named after its headers, and profile what was stored."""
     run = Run.start(spark, data_dir, **settings)
     files = LandedFiles.of(run.input("feed_lines"))
-    columns = feed_columns(files.headers)
 
     def stage(feed: str) -> DataFrame:
         own = files.of_feed(feed)
-        staged = store_staged(run, staging_table(feed), own.records(columns[feed]))
-        return _column_profile(staged, own.headers, columns[feed])
+        columns = feed_columns(own)
+        return _column_profile(store_staged(run, staging_table(feed), own.records(columns)), own.headers, columns)
 
-    return stack(concurrently(spark, stage, list(columns)) or [literal_table(spark, [], _PROFILE_LAYOUT)])
+    return stack(concurrently(spark, stage, feed_names(files)) or [literal_table(spark, [], _PROFILE_LAYOUT)])
 
 
 def staging_typed_load(spark: SparkSession, data_dir: str, allowance: int = ERROR_ALLOWANCE, **settings) -> DataFrame:
@@ -214,15 +207,13 @@ def staging_load_report(
         return _load_report(ledger, feeds, unwritten=[])
 
     ledger = materialize(ledger)
-    columns = feed_columns(files.headers.where(F.col("feed").isin(list(feeds))))
-    unwritten = []
+    landed, sound, unwritten = feed_names(files), files.without(ledger.where("failed")), []
     for feed in feeds:
-        if feed not in columns:
+        if feed not in landed:
             log.warning("Feed %s has no files; its staging table stays as it is.", feed)
             continue
-        records = absent_from(files.of_feed(feed).records(columns[feed]), ledger.where("failed"), FILE)
         try:
-            store_staged(run, staging_table(feed), records)
+            store_staged(run, staging_table(feed), sound.of_feed(feed).records(feed_columns(files.of_feed(feed))))
         except JOB_ERRORS:
             log.exception("Feed %s could not be staged.", feed)
             unwritten.append(feed)

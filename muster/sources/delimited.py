@@ -138,6 +138,10 @@ class LandedFiles:
         wanted = F.col("feed") == feed
         return LandedFiles(self.lines.where(wanted), self.headers.where(wanted))
 
+    def without(self, files: DataFrame) -> LandedFiles:
+        """The same lines, of which none loads from the listed ``files``, since those lose their headers."""
+        return LandedFiles(self.lines, materialize(self.headers.join(files, list(FILE), "left_anti")))
+
     def with_aliases(self, aliases: Mapping[str, str]) -> LandedFiles:
         """The same files, with some of their cleaned column names read as others."""
         columns = F.transform("columns", lambda name: F.coalesce(decode(name, aliases), name))

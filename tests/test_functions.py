@@ -65,7 +65,8 @@ def test_age_bands(spark):
 def test_header_names_are_cleaned_and_numbered(spark):
     header = [" Sub-Type ", "A/B c", "SUB TYPE", "sub_type"]
     expected = ["sub_type", "a_b_c", "sub_type_2", "sub_type_3"]
-    assert_gives(spark, clean_column_names(F.col("h")), {"h": "array<string>"}, (header, expected))
+    taken = ["a", "a", "a_2", "b_2", "b", "b"], ["a", "a_2", "a_2_2", "b_2", "b", "b_3"]
+    assert_gives(spark, clean_column_names(F.col("h")), {"h": "array<string>"}, (header, expected), taken)
 
 
 def test_hashes_keep_columns_apart(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
@@ -10,13 +11,21 @@ from pyspark.sql import functions as F
 
 from muster.operators.checks import DataQualityError
 from muster.plans.mart.reference_dimensions import dim_department_load
-from muster.plans.staging.flat_tables import REFRESH_SUMMARY, RefreshError, export_layout, refresh_flat_tables
+from muster.plans.staging.feed_folders import import_feed_folders
+from muster.plans.staging.flat_tables import (
+    CONTROL_FILE,
+    REFRESH_SUMMARY,
+    RefreshError,
+    export_layout,
+    flat_tables_refresh,
+    refresh_flat_tables,
+)
 from muster.plans.staging.inference import feed_schema_inference
-from muster.plans.staging.landed_feeds import staging_folder_load, staging_load_report, staging_typed_load
+from muster.plans.staging.landed_feeds import feed_columns, staging_folder_load, staging_load_report, staging_typed_load
 from muster.plans.staging.mart_feeds import mart_feeds_import
 from muster.run import Run
 from muster.sources.csv_files import write_csv
-from muster.sources.delimited import read_landed_lines, split_fields
+from muster.sources.delimited import LandedFiles, read_landed_lines, split_fields
 from muster.sources.schemas import EMPLOYEES, FLAT_TABLES, JOB_MOVEMENTS, MART_FEEDS, PAY_CHANGES
 from muster.sources.tables import literal_table, read_table
 from tests.building import day, landed
@@ -203,3 +212,50 @@ def test_a_bad_export_keeps_the_old_table_and_fails_the_run_last(spark, exports,
     failed = {row.table_name for row in warehouse.read(REFRESH_SUMMARY).collect() if row.status == "FAILED"}
     assert failed == {EMPLOYEES, JOB_MOVEMENTS, PAY_CHANGES}
     assert {table for table in FLAT_TABLES if rows_of(warehouse.read(table), "loaded_at") == before[table]} == failed
+
+
+def test_a_cut_off_export_fails_with_or_without_the_exporters_counts(spark, exports, output, warehouse):
+    assert set(rows_of(flat_tables_refresh(spark, str(exports), output=output), "status")) == {("UNVERIFIED",)}
+    sizes = {table: warehouse.read(table).count() for table in FLAT_TABLES}
+    counts = [f"{table},{size}\n" for table, size in sizes.items() if table != EMPLOYEES]
+    put(exports / CONTROL_FILE, "".join(["table_name,row_count\n", *counts]))
+    for table in (EMPLOYEES, PAY_CHANGES):
+        for path in (exports / table).iterdir():
+            path.unlink()
+        put(exports / table / "header.csv", ",".join(export_layout(table)) + "\n")
+    with pytest.raises(RefreshError, match=f"{EMPLOYEES}, {PAY_CHANGES}"):
+        flat_tables_refresh(spark, str(exports), output=output)
+    assert (JOB_MOVEMENTS, "SUCCESS") in rows_of(warehouse.read(REFRESH_SUMMARY), "table_name", "status")
+    assert {table: warehouse.read(table).count() for table in FLAT_TABLES} == sizes
+
+
+def test_inferred_decimals_are_stored_with_the_digits_that_they_have(spark, tables, output, warehouse):
+    fine, too_fine = "0." + "1" * 21, "1." + "1" * 38
+    feed_schema_inference(
+        spark, tables(feed_lines=landed("f", "2026-02-13", "a", "a|b", f"{fine}|{too_fine}")), output=output
+    )
+    assert rows_of(warehouse.read("stg_inferred_f"), "a", "b") == [(Decimal(fine), too_fine)]
+    assert warehouse.notes("stg_inferred_f") == {"kept_as_text": ["b"]}
+
+
+def test_a_feed_may_have_any_number_of_columns(spark, tables):
+    headers = ["|".join(f"c{file}_{place}" for place in range(100)) for file in range(101)]
+    lines = [line for file, header in enumerate(headers) for line in landed("f", "2026-02-13", str(file), header)]
+    assert len(feed_columns(LandedFiles.of(read_table(spark, tables(feed_lines=lines), "feed_lines")))) == 10_100
+
+
+@pytest.mark.parametrize("second_line", ["b|INT096", "b|INT096|not a moment", ""], ids=["malformed", "misfit", "short"])
+def test_a_faulty_or_missing_folder_fails_its_feed_and_keeps_the_old_table(
+    spark, tmp_path, output, warehouse, second_line
+):
+    feed, sound = "rescinded_transactions", 'transaction_wid|idp_table|rescinded_moment\n" a\\"|"||2026-01-01 10:00:00\n'
+
+    def statuses(content: str, **expected_rows: int) -> set[tuple]:
+        put(tmp_path / "in" / feed / "sub" / "notices.txt", content)
+        return set(rows_of(import_feed_folders(spark, str(tmp_path / "in"), expected_rows, output=output), "table_name", "status"))
+
+    assert statuses(sound, worker_job=5, rescinded_transactions=1) == {("worker_job", "FAILED"), (feed, "SUCCESS")}
+    assert statuses(sound + second_line, rescinded_transactions=2) == {(feed, "FAILED")}
+    assert rows_of(warehouse.read(feed), "transaction_wid", "idp_table", "source_file") == [
+        (' a"|', None, "sub/notices.txt")
+    ]
