@@ -26,7 +26,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where
     keys = key_list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
     equalities = [f"{key} = {other}" for key, other in renamed.items()]
-    equalities.append(f"hash({', '.join(renamed)}) = hash({', '.join(renamed.values())})")
+    # Equal values of different types hash differently, so the table's are hashed as the rows' type.
+    own_types, other_types = (side.select(*keys).dtypes for side in (rows, table))
+    alike = [
+        name if own == other else f"try_cast({name} AS {own})"
+        for name, (_, own), (_, other) in zip(renamed.values(), own_types, other_types)
+    ]
+    equalities.append(f"hash({', '.join(keys)}) = hash({', '.join(alike)})")
     condition = F.expr(" AND ".join(equalities))
     joined = rows.join(table.withColumnsRenamed(renamed), condition if where is None else condition & where, how)
     return joined.drop(*renamed.values())

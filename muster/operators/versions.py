@@ -25,7 +25,12 @@ def open_versions(rows: DataFrame, valid_from: Column) -> DataFrame:
 
 
 def merge_versions(
-    current: DataFrame, incoming: DataFrame, key: Sequence[str], day: date, covered: Column | None = None
+    current: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    day: date,
+    covered: Column | None = None,
+    overwritten: Sequence[str] = (),
 ) -> DataFrame:
     """Merge a full snapshot, taken on ``day``, into the current versions; return what becomes of both.
 
@@ -33,7 +38,8 @@ def merge_versions(
     is if the snapshot holds it unchanged, and is otherwise closed on the day before. An incoming version
     is kept if it is new or changed. A version that began on ``day`` itself is replaced rather than
     closed, so a corrected snapshot leaves no empty range. If the snapshot speaks for only some keys,
-    ``covered`` tells which; the others stay open.
+    ``covered`` tells which; the others stay open. An unchanged version takes the snapshot's values of the
+    ``overwritten`` columns.
     """
     is_incoming, unchanged = F.col("_incoming"), F.col("_unchanged")
     pair = Window.partitionBy(*key).orderBy(is_incoming)
@@ -44,6 +50,7 @@ def merge_versions(
         current.withColumn("_incoming", F.lit(False))
         .unionByName(incoming.withColumn("_incoming", F.lit(True)))
         .withColumn("_unchanged", same if covered is None else same | ~covered)
+        .withColumns({name: F.when(same, F.lead(name).over(pair)).otherwise(F.col(name)) for name in overwritten})
         .where(F.when(is_incoming, ~unchanged).otherwise(unchanged | (F.col("valid_from") != day)))
         .withColumn("valid_to", F.when(stays_open, F.col("valid_to")).otherwise(day - timedelta(days=1)))
         .withColumn("is_current", stays_open)

@@ -1,21 +1,6 @@
--- uses: movement_counts
-WITH dated AS (
-    SELECT *, CASE WHEN year(effective_date) BETWEEN 2015 AND 2030 THEN effective_date END AS d,
-           concat(monthname(d), ' ', (day(d) + 6) // 7, ' ', dayname(d)) AS nth_weekday,
-           strftime(d, '%m-%d') IN ('01-01', '06-19', '07-01', '07-04', '09-30', '11-11', '12-25', '12-26')
-           OR nth_weekday IN ('January 3 Monday', 'February 3 Monday', 'August 1 Monday', 'September 1 Monday',
-                              'October 2 Monday', 'November 4 Thursday')
-           -- Victoria Day and Memorial Day are the last two Mondays of May.
-           OR (month(d) = 5 AND dayname(d) = 'Monday' AND month(d + 14) = 6)
-           -- Good Friday.
-           OR d IN ('2015-04-03', '2016-03-25', '2017-04-14', '2018-03-30', '2019-04-19', '2020-04-10', '2021-04-02',
-                    '2022-04-15', '2023-04-07', '2024-03-29', '2025-04-18', '2026-04-03', '2027-03-26', '2028-04-14',
-                    '2029-03-30', '2030-04-19') AS is_holiday
-    FROM movement_counts
-)
-SELECT (year(d) + (month(d) >= 11)::INTEGER)::INTEGER AS fiscal_year,
-       ((month(d) + 1) % 12 // 3 + 1)::INTEGER AS fiscal_quarter,
+-- uses: movement_counts, dim_day_load
+SELECT fiscal_year_num AS fiscal_year, fiscal_quarter_num AS fiscal_quarter,
        count(*) AS movements, sum(hire_count)::BIGINT AS hires, sum(termination_count)::BIGINT AS terminations,
        sum(promotion_count)::BIGINT AS promotions,
-       count(*) FILTER (isodow(d) >= 6) AS on_weekends, count(*) FILTER (is_holiday) AS on_holidays
-FROM dated GROUP BY 1, 2
+       count(*) FILTER (is_weekend) AS on_weekends, count(*) FILTER (is_canada_holiday OR is_us_holiday) AS on_holidays
+FROM movement_counts LEFT JOIN dim_day_load ON calendar_date = effective_date GROUP BY 1, 2

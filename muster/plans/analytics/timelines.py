@@ -12,20 +12,11 @@ from muster.functions.columns import decode
 from muster.functions.dates import day_before_or_open
 from muster.functions.workforce import STATUS_CODES
 from muster.operators.corrections import EMPLOYEE_DAY
-from muster.operators.temporal import align_as_of, audit_chain, close_gaps, with_entry_dates
+from muster.operators.temporal import align_as_of, audit_chain, close_gaps
 from muster.plans.mart.source_tables import job_winners, pay_winners
-from muster.plans.mart.worker_dimensions import HISTORY_KEY, worker_history
+from muster.plans.mart.worker_dimensions import ENTRY_DATES, HISTORY_KEY, dated_entries, worker_history
 from muster.run import Run
 
-# Each entry date, and the column of the worker history that it follows.
-ENTRY_DATES = {
-    "department_entry_date": "sup_org_id",
-    "grade_entry_date": "grade_id",
-    "job_entry_date": "job_profile_id",
-    "position_entry_date": "position_id",
-    "work_model_start_date": "work_model_type",
-}
-
 # The prefixes of termination reasons, and what each means.
 EXIT_CLASSES = {"VOL-": "Voluntary", "INV-": "Involuntary", "TER-": "Other"}
 
@@ -45,7 +36,7 @@ def employment_spells(winners: DataFrame) -> DataFrame:
 def worker_entry_dates(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """For each history row, when the worker entered their department, grade, job, position and work model."""
     history = worker_history(Run.start(spark, data_dir, **settings))
-    return with_entry_dates(history, *HISTORY_KEY, ENTRY_DATES).select(*HISTORY_KEY, *ENTRY_DATES)
+    return dated_entries(history).select(*HISTORY_KEY, *ENTRY_DATES)
 
 
 def job_pay_interval_overlap(spark: SparkSession, data_dir: str, **settings) -> DataFrame:

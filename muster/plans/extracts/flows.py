@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions.dates import month_ends_until
 from muster.functions.numbers import rounded_percent, total
 from muster.functions.text import blank_to_null
 from muster.operators.reshape import stack_named
-from muster.operators.temporal import at_month_ends
-from muster.plans.mart.headcount import RESTATED_MONTHS
+from muster.plans.mart.headcount import snapshots
 from muster.plans.mart.movement import movements
 from muster.run import Run
-from muster.session import checkpoint
+from muster.session import checkpoint, concurrently
 
 LEADING_REASONS = 15
 RATE_MONTHS = 12
@@ -41,11 +39,6 @@ def _month_start() -> Column:
     return F.trunc("effective_date", "month").alias("month_start")
 
 
-def _employees_in_month() -> Column:
-    """Aggregate: a month's distinct employees. Counting each one's first row of the month needs no distinct."""
-    return F.count_if(F.expr("prior_effective_date IS NULL OR prior_effective_date < trunc(effective_date, 'month')"))
-
-
 def movement_totals(run: Run) -> DataFrame:
     """Totals by kind of movement, the leading termination reasons, and the people lost regrettably."""
     reason = F.when(F.col("termination_count") == 1, blank_to_null("primary_termination_reason"))
@@ -68,7 +61,7 @@ def movement_totals(run: Run) -> DataFrame:
 def movement_trend(run: Run) -> DataFrame:
     """Hires, terminations, promotions, other changes and net change for every month with movements."""
     sums = [F.sum(count).alias(name) for name, count in TREND_COUNTS.items()]
-    monthly = movements(run).groupBy(_month_start()).agg(_employees_in_month().alias("employees"), *sums)
+    monthly = movements(run).groupBy(_month_start()).agg(F.count_distinct("employee_id").alias("employees"), *sums)
     return monthly.withColumn("net_change", F.col("hires") - F.col("terminations"))
 
 
@@ -76,32 +69,18 @@ def turnover_promotion_rates(run: Run) -> DataFrame:
     """Turnover and promotion rates for the last twelve months that have movements.
 
     The base is the month-end headcount; for a month without one, the latest there is; failing that, the
-    employees who moved. One pass over the fact serves both sides: rows that cover the same month-ends are
-    counted together, and only those counts are spread over the months.
+    employees who moved.
     """
-    month_ends = month_ends_until(run.data_date, RESTATED_MONTHS)
-    day_after = F.date_add(F.least("effective_date_to", F.lit(month_ends[-1])), 1)
-    last_covered = F.date_sub(F.trunc(day_after, "month"), 1)
-    cells = checkpoint(
-        movements(run)
-        .groupBy(_month_start(), last_covered.alias("last_covered"))
-        .agg(
-            F.count_if(F.col("employee_status") == "A").alias("active"),
-            _employees_in_month().alias("movement_employees"),
-            F.sum(F.col("grade_increase_count") + F.col("management_level_increase_count")).alias("promotions"),
-            F.count_if(F.col("employee_status") == "T").alias("terminations"),
-        )
-    )
-    headcounts = (
-        at_month_ends(cells.where("active > 0"), "month_start", "last_covered", month_ends, "day")
-        .groupBy(F.trunc("day", "month").alias("month_start"))
-        .agg(F.sum("active").alias("headcount"))
+    moved = movements(run).groupBy(_month_start()).agg(
+        F.count_distinct("employee_id").alias("movement_employees"),
+        F.sum(F.col("grade_increase_count") + F.col("management_level_increase_count")).alias("promotions"),
+        F.count_if(F.col("employee_status") == "T").alias("terminations"),
     )
+    active = snapshots(run).where("headcount = 1").groupBy(F.trunc("snapshot_date", "month").alias("month_start"))
+    moved, headcounts = concurrently(run.spark, checkpoint, [moved, active.agg(F.count("*").alias("headcount"))])
     latest_headcount = headcounts.select(F.max_by("headcount", "month_start")).scalar()
     return (
-        cells.groupBy("month_start")
-        .agg(*[F.sum(name).alias(name) for name in ("movement_employees", "promotions", "terminations")])
-        .orderBy(F.desc("month_start"))
+        moved.orderBy(F.desc("month_start"))
         .limit(RATE_MONTHS)
         .join(headcounts, "month_start", "left")
         .withColumn("headcount", F.coalesce("headcount", latest_headcount, "movement_employees"))

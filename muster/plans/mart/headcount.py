@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import one_if
 from muster.functions.dates import date_key, month_ends_until
+from muster.functions.hashing import fingerprint
 from muster.functions.workforce import EMPLOYED
 from muster.operators.joins import lookup
 from muster.operators.temporal import at_month_ends, holds_month_end
-from muster.plans.mart.links import LINKS, link_tables, stored_links, with_links
+from muster.plans.mart.links import LINK_LAYOUT, LINKS, ROW_LINKS, fact_links, with_all_link_columns, with_links
+from muster.plans.mart.reference_dimensions import latest_reference
 from muster.plans.mart.worker_dimensions import worker_history
 from muster.run import Run
+from muster.sources.schemas import MART_FEEDS
 
 HEADCOUNT = "fact_headcount"
+HEADCOUNT_KEY = ("snapshot_date", "employee_id")
 RESTATED_MONTHS = 24
 
 # The links to dimensions that grow with the workforce, and the column that each looks up.
@@ -28,6 +32,7 @@ _COLUMNS = (
     "snapshot_date", "employee_id", "day_sk", "employee_status", "headcount",
     "company_id", "cost_center_id", "sup_org_id", "job_profile_id", "grade_id", "location", "department_id",
 )
+HEADCOUNT_SHOWN = (*_COLUMNS, "department_version")
 
 
 def _employed(history: DataFrame, month_ends: Sequence[date]) -> DataFrame:
@@ -52,10 +57,15 @@ def build_snapshots(history: DataFrame, month_ends: Sequence[date]) -> DataFrame
     return _per_month_end(_employed(history, month_ends), month_ends)
 
 
+def is_restated(run: Run, months: int = RESTATED_MONTHS) -> bool:
+    """Whether the stored fact's last ``months`` snapshots come from the run's input."""
+    return run.is_up_to_date(HEADCOUNT) and run.warehouse.notes(HEADCOUNT)["months"] >= months
+
+
 def snapshots(run: Run, months: int = RESTATED_MONTHS) -> DataFrame:
     """The mart's last ``months`` snapshots; dimension keys may be absent."""
     month_ends = month_ends_until(run.data_date, months)
-    if run.warehouse.has(HEADCOUNT):
+    if is_restated(run, months):
         return run.warehouse.read(HEADCOUNT).where(F.col("snapshot_date").between(month_ends[0], month_ends[-1]))
     return build_snapshots(worker_history(run), month_ends)
 
@@ -70,45 +80,47 @@ def _month_end_versions(name: str, versions: DataFrame, month_ends: Sequence[dat
     )
 
 
-def linked_snapshots(run: Run, month_ends: Sequence[date], links: Iterable[str]) -> DataFrame:
-    """The snapshots with the named links resolved as of each month-end. The other links' keys are null.
+def _linked_snapshots(run: Run, month_ends: Sequence[date], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The snapshots with the `fact_links` resolved as of each month-end. The other links' keys are null.
 
     Joins that may need a shuffle come before the months multiply the rows: a history row fetches its id's
     versions, and each of its snapshots then picks the one valid that day.
     """
-    tables = link_tables(run, links)
-    small = {name: versions for name, versions in tables.items() if name not in _LARGE_LINKS}
-    large = [name for name in tables if name not in small]
-    rows = _employed(worker_history(run), month_ends)
+    large = [name for name in tables if name in _LARGE_LINKS]
+    by_row = {name: table for name, table in tables.items() if name in ROW_LINKS}
+    small = {name: table for name, table in tables.items() if name not in (*large, *by_row)}
+    rows = with_links(_employed(worker_history(run), month_ends), "effective_date", by_row)
+    if "matrix_org" in tables:
+        matrices = latest_reference(run, "job_profile").selectExpr("ref_id AS job_profile_id", "job_matrix")
+        rows = lookup(rows, matrices, "job_profile_id")
     for name in large:
         rows = lookup(rows, _month_end_versions(name, tables[name], month_ends), _LARGE_LINKS[name])
     valid = "version -> snapshot_date BETWEEN version.valid_from AND version.valid_to"
     rows = (
         with_links(_per_month_end(rows, month_ends), "snapshot_date", small)
         .selectExpr("*", *[f"get(filter({name}_versions, {valid}), 0) AS {name}_link" for name in large])
-        .selectExpr("*", *[f"{name}_link.*" for name in large])
+        .selectExpr("*", *[f"{name}_link.{name}_{part}" for name in large for part in ("sk", "version")])
+        .withColumn("headcount_sk", fingerprint(HEADCOUNT_KEY))
+    )
+    return with_all_link_columns(rows).select(
+        *_COLUMNS, "position_id", "job_effective_date", "headcount_sk", *LINK_LAYOUT
     )
-    keys = [
-        f"{name}_{part}" if name in tables else f"cast(NULL AS {kind}) AS {name}_{part}"
-        for name in LINKS
-        for part, kind in (("sk", "string"), ("version", "date"))
-    ]
-    return rows.selectExpr(*_COLUMNS, "position_id", "worker_job_sk", "job_effective_date", *keys)
 
 
-def restate_headcount(run: Run, months: int = RESTATED_MONTHS, links: Sequence[str] = ()) -> DataFrame:
+def restate_headcount(run: Run, months: int = RESTATED_MONTHS, links: Iterable[str] = ()) -> DataFrame:
     """Replace exactly the last ``months`` snapshots in one step, empty ones too; return the whole fact.
 
     Rows are linked to every stored dimension and to the named ``links``.
     """
-    month_ends = month_ends_until(run.data_date, months)
-    linked = linked_snapshots(run, month_ends, dict.fromkeys([*stored_links(run), *links]))
+    month_ends, tables = month_ends_until(run.data_date, months), fact_links(run, links)
+    linked = _linked_snapshots(run, month_ends, tables)
     # Rebalancing gives each month a few files of a good size, instead of a sliver from every task.
     return run.warehouse.append(
         HEADCOUNT,
         run.stamp(linked.hint("rebalance", "snapshot_date")),
         superseding=[{"snapshot_date": day} for day in month_ends],
         partition_by=["snapshot_date"],
+        notes={**run.provenance(*MART_FEEDS), "months": months, "links": list(tables)},
     )
 
 
@@ -118,4 +130,4 @@ def fact_headcount_restatement(
     """Restate the last month-end headcount snapshots from corrected history, leaving older ones as they are."""
     run = Run.start(spark, data_dir, **settings)
     restate_headcount(run, months, links=["department"])
-    return snapshots(run, months).select(*_COLUMNS, "department_version")
+    return snapshots(run, months).select(*HEADCOUNT_SHOWN)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.functions.hashing import fingerprint
 from muster.functions.text import blank_to_null, is_filled
 from muster.operators.hierarchy import with_ancestors
 from muster.operators.joins import lookup, mark_found
 from muster.operators.ranking import join_in_order, keep_top
 from muster.plans.mart.reference_dimensions import latest_departments
-from muster.plans.mart.source_tables import job_winners, latest_winners
-from muster.plans.mart.worker_dimensions import latest_profiles
+from muster.plans.mart.worker_dimensions import latest_jobs, latest_profiles
 from muster.run import Run
 from muster.session import checkpoint
 
@@ -26,6 +26,28 @@ CURRENT_DEPARTMENTS = "current_departments"
 DEPTH = 15
 LEVELS = range(1, DEPTH + 1)
 
+# What identifies a row of each bridge, and what each load shows of its dimension.
+SUPERVISORY_ORG_LAYERS_KEY = ("department_id", "ancestor_id")
+REPORT_TO_LAYERS_KEY = ("employee_id", "parent_employee_id")
+SUPERVISORY_ORG_SHOWN = (
+    "department_id", "levels_from_top", *[f"level_{level}_id" for level in LEVELS],
+    "level_1_name", "level_1_manager_id", "level_1_manager_name", "subordinate_ids",
+)
+SUPERVISORY_ORG_LAYERS_SHOWN = (
+    *SUPERVISORY_ORG_LAYERS_KEY, "ancestor_name", "levels_from_parent", "is_top", "is_bottom"
+)
+REPORT_TO_SHOWN = (
+    "employee_id", "chain_length", "manager_preferred_name", *[f"level_{level}_manager_id" for level in LEVELS],
+)
+REPORT_TO_LAYERS_SHOWN = (
+    *REPORT_TO_LAYERS_KEY, "levels_from_parent", "is_direct_report", "is_indirect_report", "is_top", "is_bottom",
+)
+
+# What the flattened tree tells about the department on each level, and where that comes from.
+_LEVEL_DETAILS = {
+    "name": "department_name", "wid": "department_wid", "manager_id": "owner_ein", "manager_name": "owner"
+}
+
 
 def _with_preferred_name(rows: DataFrame, profiles: DataFrame, worker: str, name: str) -> DataFrame:
     """Add the preferred name of the worker in a column."""
@@ -33,7 +55,7 @@ def _with_preferred_name(rows: DataFrame, profiles: DataFrame, worker: str, name
 
 
 def department_tree(departments: DataFrame, *details: str) -> DataFrame:
-    """Each ``department_id`` with its ``ancestors``, ``is_bottom``, and ``itself`` in an ancestor's form.
+    """Each ``department_id`` with ``parent_dept_id``, ``ancestors``, ``is_bottom``, and ``itself`` as an ancestor.
 
     An ancestor is a struct of its ``id`` and the ``details``, which are SQL expressions over the
     departments. A department whose parent isn't listed is a top.
@@ -41,42 +63,47 @@ def department_tree(departments: DataFrame, *details: str) -> DataFrame:
     itself = f"struct({', '.join(['department_id AS id', *details])}) AS itself"
     nodes = departments.selectExpr("department_id", "parent_dept_id", itself)
     parents = nodes.selectExpr("department_id AS parent_dept_id", "itself AS parent")
-    linked = lookup(nodes, parents, "parent_dept_id").drop("parent_dept_id")
-    return with_ancestors(linked, "department_id", "parent", DEPTH)
+    return with_ancestors(lookup(nodes, parents, "parent_dept_id"), "department_id", "parent", DEPTH)
 
 
 def paths_from_top(departments: DataFrame, *details: str) -> DataFrame:
-    """Each ``department_id`` with its ``path``: the departments from its top down to itself, as in `department_tree`.
+    """The `department_tree` with each department's ``path``: the departments from its top down to itself.
 
     The path is null if it would have more than 15 levels or no top, as in or below a cycle.
     """
     marked = mark_found(departments, "parent_dept_id", departments.select("department_id"), "has_parent")
+    # Two lookups of the parent in a row would share one shuffle, in which Spark can't split a hot parent.
+    nodes = checkpoint(marked.selectExpr("department_id", "parent_dept_id", "NOT has_parent AS is_top", *details))
     return (
-        department_tree(marked, "NOT has_parent AS is_top", *details)
+        department_tree(nodes, *nodes.columns[2:])
         .withColumn("path", F.array_append(F.reverse("ancestors"), F.col("itself")))
-        .selectExpr("department_id", f"if(path[0].is_top AND size(path) <= {DEPTH}, path, NULL) AS path")
+        .withColumn("path", F.expr(f"if(path[0].is_top AND size(path) <= {DEPTH}, path, NULL)"))
     )
 
 
+def _described_departments(run: Run) -> DataFrame:
+    """The `paths_from_top` of the latest departments, with the details of every level."""
+    owned = _with_preferred_name(latest_departments(run), run.shared(latest_profiles), "owner_ein", "owner")
+    return paths_from_top(owned, *[f"{column} AS {field}" for field, column in _LEVEL_DETAILS.items()])
+
+
 def _level_columns(steps: str, fields: Sequence[str], prefix: str = "") -> list[str]:
     """An array of structs as the columns ``level_<n>_<prefix><field>``."""
     return [f"get({steps}, {n - 1}).{field} AS level_{n}_{prefix}{field}" for n in LEVELS for field in fields]
 
 
-def department_levels(departments: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per department with its path from the top as 15 levels, and its direct subordinates."""
-    details = {"name": "department_name", "wid": "department_wid", "manager_id": "owner_ein", "manager_name": "owner"}
-    owned = _with_preferred_name(departments, profiles, "owner_ein", "owner")
-    owned = checkpoint(owned.select("department_id", "parent_dept_id", *details.values()))
-    children = owned.where("department_id != parent_dept_id").selectExpr(
+def department_levels(paths: DataFrame) -> DataFrame:
+    """One row per described department with its owner, its path as 15 levels, and its direct subordinates."""
+    children = paths.where("department_id != parent_dept_id").selectExpr(
         "parent_dept_id AS department_id", "department_id AS child_id"
     )
     subordinates = join_in_order(children, "department_id", "child_id", "|", "subordinate_ids")
-    paths = paths_from_top(owned, *[f"{column} AS {field}" for field, column in details.items()])
     return paths.join(subordinates, "department_id", "left").selectExpr(
         "department_id",
+        "itself.manager_id AS owner_ein",
+        "itself.manager_name AS owner_name",
         "array_size(path) - 1 AS levels_from_top",
-        *_level_columns("path", ["id", *details]),
+        *_level_columns("path", ["id", *_LEVEL_DETAILS]),
         "subordinate_ids",
     )
 
@@ -92,10 +119,9 @@ def _bridge(tree: DataFrame, node: str, itself: str) -> DataFrame:
     )
 
 
-def department_layers(departments: DataFrame) -> DataFrame:
+def department_layers(tree: DataFrame) -> DataFrame:
     """The bridge from each department to its ancestors. One that is its own parent is no top and has no row."""
-    tree = department_tree(departments, "department_name AS name", "department_id <=> parent_dept_id AS is_own_parent")
-    return _bridge(tree.where("NOT itself.is_own_parent"), "department_id", "itself").selectExpr(
+    return _bridge(tree.where("NOT department_id <=> parent_dept_id"), "department_id", "itself").selectExpr(
         "department_id",
         "ancestor.id AS ancestor_id",
         "ancestor.name AS ancestor_name",
@@ -111,9 +137,14 @@ def _manager_chains(employees: DataFrame, *details: str) -> DataFrame:
     return with_ancestors(employees.select("employee_id", manager.alias("manager")), "employee_id", "manager", DEPTH)
 
 
-def manager_levels(employees: DataFrame, profiles: DataFrame) -> DataFrame:
+def _named_chains(run: Run) -> DataFrame:
+    """The `_manager_chains` of the latest jobs, with each manager's ``name``."""
+    named = _with_preferred_name(run.shared(latest_jobs), run.shared(latest_profiles), "manager_id", "name")
+    return _manager_chains(named, "name")
+
+
+def manager_levels(chains: DataFrame) -> DataFrame:
     """One row per employee with up to 15 managers and their names; level 1 is the direct manager."""
-    chains = _manager_chains(_with_preferred_name(employees, profiles, "manager_id", "name"), "name")
     return chains.selectExpr(
         "employee_id",
         "size(ancestors) AS chain_length",
@@ -122,11 +153,11 @@ def manager_levels(employees: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def manager_layers(employees: DataFrame) -> DataFrame:
+def manager_layers(chains: DataFrame) -> DataFrame:
     """The bridge from each employee to every manager in their chain."""
-    return _bridge(_manager_chains(employees), "employee_id", "struct(employee_id AS id)").selectExpr(
+    return _bridge(chains.withColumn("ancestors", F.col("ancestors.id")), "employee_id", "employee_id").selectExpr(
         "employee_id",
-        "ancestor.id AS parent_employee_id",
+        "ancestor AS parent_employee_id",
         "levels_from_parent",
         "levels_from_parent = 1 AS is_direct_report",
         "levels_from_parent > 1 AS is_indirect_report",
@@ -151,54 +182,102 @@ def with_owners(departments: DataFrame, job_feed: DataFrame, profiles: DataFrame
     return named.withColumn("dept_name_with_manager_name", label).select(*departments.columns, "owner_source")
 
 
+def _filled_levels(flattened: DataFrame, *fields: str) -> DataFrame:
+    """One row per ``department_id`` and filled ``level_no``, with the level's ``id`` and other ``fields``."""
+    levels = [F.struct(*[F.col(f"level_{n}_{field}").alias(field) for field in ("id", *fields)]) for n in LEVELS]
+    exploded = flattened.select("department_id", F.posexplode(F.array(*levels)).alias("place", "level"))
+    return exploded.selectExpr("department_id", "place + 1 AS level_no", "level.*").where("id IS NOT NULL")
+
+
+def with_repaired_owners(flattened: DataFrame, owners: DataFrame) -> DataFrame:
+    """The flattened tree with the ``owner_ein`` and ``owner_name`` of ``owners`` on every level."""
+    owners = owners.selectExpr("department_id AS id", "struct(owner_ein, owner_name) AS owner")
+    managers = F.map_from_entries(F.collect_list(F.struct("level_no", "owner"))).alias("managers")
+    on_levels = lookup(_filled_levels(flattened), owners, "id")
+    own = owners.selectExpr("id AS department_id", "0 AS level_no", "id", "owner")
+    repaired = {"owner_ein": F.expr("managers[0].owner_ein"), "owner_name": F.expr("managers[0].owner_name")}
+    for level in LEVELS:
+        repaired[f"level_{level}_manager_id"] = F.expr(f"managers[{level}].owner_ein")
+        repaired[f"level_{level}_manager_name"] = F.expr(f"managers[{level}].owner_name")
+    by_department = on_levels.unionByName(own).groupBy("department_id").agg(managers)
+    return flattened.join(by_department, "department_id", "left").withColumns(repaired).select(*flattened.columns)
+
+
+def _store_keyed(run: Run, table: str, rows: DataFrame, key: Sequence[str], *inputs: str) -> DataFrame:
+    """Replace one of the hierarchy dimensions, giving each row a surrogate key named after the table."""
+    keyed = rows.withColumn(f"{table.removeprefix('dim_')}_sk", fingerprint(key))
+    return run.store(table, keyed, notes=run.provenance(*inputs))
+
+
 def load_supervisory_org(run: Run) -> DataFrame:
     """Replace the flattened department tree."""
-    return run.store(SUPERVISORY_ORG, department_levels(latest_departments(run), latest_profiles(run)))
+    levels = department_levels(run.shared(_described_departments))
+    return _store_keyed(run, SUPERVISORY_ORG, levels, ["department_id"], "department_hierarchy", "worker_profile")
 
 
-def load_supervisory_org_layers(run: Run) -> DataFrame:
-    """Replace the department bridge."""
-    return run.store(SUPERVISORY_ORG_LAYERS, department_layers(latest_departments(run)))
+def load_supervisory_org_layers(run: Run, tree: DataFrame | None = None) -> DataFrame:
+    """Replace the department bridge, by default from the same walk as the flattened tree."""
+    layers = department_layers(run.shared(_described_departments) if tree is None else tree)
+    return _store_keyed(run, SUPERVISORY_ORG_LAYERS, layers, SUPERVISORY_ORG_LAYERS_KEY, "department_hierarchy")
 
 
 def load_report_to(run: Run) -> DataFrame:
     """Replace the flattened chains of managers."""
-    return run.store(REPORT_TO, manager_levels(latest_winners(job_winners(run)), latest_profiles(run)))
+    inputs = ("worker_job", "rescinded_transactions", "worker_profile")
+    return _store_keyed(run, REPORT_TO, manager_levels(run.shared(_named_chains)), ["employee_id"], *inputs)
+
 
+def load_report_to_layers(run: Run, chains: DataFrame | None = None) -> DataFrame:
+    """Replace the manager bridge, by default from the same walk as the flattened chains."""
+    layers = manager_layers(run.shared(_named_chains) if chains is None else chains)
+    return _store_keyed(run, REPORT_TO_LAYERS, layers, REPORT_TO_LAYERS_KEY, "worker_job", "rescinded_transactions")
 
-def load_report_to_layers(run: Run) -> DataFrame:
-    """Replace the manager bridge."""
-    return run.store(REPORT_TO_LAYERS, manager_layers(latest_winners(job_winners(run))))
+
+def load_current_departments(run: Run) -> DataFrame:
+    """Replace the table of the latest departments with their owners filled in."""
+    departments = with_owners(latest_departments(run), run.input("worker_job"), run.shared(latest_profiles))
+    return run.warehouse.replace(CURRENT_DEPARTMENTS, departments)
 
 
 def dim_supervisory_org_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Flatten the department tree into 15 levels from the top, so reports can group by any level."""
-    return load_supervisory_org(Run.start(spark, data_dir, **settings)).select(
-        "department_id", "levels_from_top", *[f"level_{level}_id" for level in LEVELS],
-        "level_1_name", "level_1_manager_id", "level_1_manager_name", "subordinate_ids",
-    )
+    return load_supervisory_org(Run.start(spark, data_dir, **settings)).select(*SUPERVISORY_ORG_SHOWN)
 
 
 def dim_supervisory_org_layers_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the bridge from each department to its ancestors, so one join selects a whole subtree."""
-    return Run.unstamped(load_supervisory_org_layers(Run.start(spark, data_dir, **settings)))
+    run = Run.start(spark, data_dir, **settings)
+    tree = department_tree(latest_departments(run), "department_name AS name")
+    return load_supervisory_org_layers(run, tree).select(*SUPERVISORY_ORG_LAYERS_SHOWN)
 
 
 def dim_report_to_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Flatten each worker's current chain of managers into 15 levels."""
-    return load_report_to(Run.start(spark, data_dir, **settings)).select(
-        "employee_id", "chain_length", "manager_preferred_name", *[f"level_{level}_manager_id" for level in LEVELS]
-    )
+    return load_report_to(Run.start(spark, data_dir, **settings)).select(*REPORT_TO_SHOWN)
 
 
 def dim_report_to_layers_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the bridge from each worker to every direct and indirect manager."""
-    return Run.unstamped(load_report_to_layers(Run.start(spark, data_dir, **settings)))
+    run = Run.start(spark, data_dir, **settings)
+    return load_report_to_layers(run, _manager_chains(latest_jobs(run))).select(*REPORT_TO_LAYERS_SHOWN)
 
 
 def department_owner_backfill(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Give departments without an owner the manager on their latest active job row, and label them all."""
-    run = Run.start(spark, data_dir, **settings)
-    departments = with_owners(latest_departments(run), run.input("worker_job"), latest_profiles(run))
-    stored = run.warehouse.replace(CURRENT_DEPARTMENTS, departments)
+    stored = load_current_departments(Run.start(spark, data_dir, **settings))
     return stored.select("department_id", "owner_ein", "owner_source", "dept_name_with_manager_name")
+
+
+def supervisory_org_owner_repair(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Carry back-filled owners into the stored flattened tree, and show the manager on each department's levels.
+
+    A department that has no levels, as in a cycle, is shown with its own owner on level 0.
+    """
+    run = Run.start(spark, data_dir, **settings)
+    flattened = run.warehouse.read(SUPERVISORY_ORG) if run.is_up_to_date(SUPERVISORY_ORG) else load_supervisory_org(run)
+    owners = _with_preferred_name(load_current_departments(run), run.shared(latest_profiles), "owner_ein", "owner_name")
+    repaired = run.warehouse.revise(SUPERVISORY_ORG, with_repaired_owners(flattened, owners))
+    unplaced = repaired.where("level_1_id IS NULL").selectExpr(
+        "department_id", "0", "department_id", "owner_ein", "owner_name"
+    )
+    return _filled_levels(repaired, "manager_id", "manager_name").withColumnRenamed("id", "level_id").union(unplaced)

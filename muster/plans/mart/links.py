@@ -1,16 +1,22 @@
-"""Linking fact rows to the dimension versions that were valid on their dates."""
+"""Linking fact rows to the dimension versions that were valid on their dates.
+
+A fact always has every key column. A key is null where its dimension isn't stored, and a stored dimension
+is brought up to date before it is used, so every other key leads to a stored row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.text import is_filled
-from muster.operators.joins import lookup_version
+from muster.operators.joins import lookup, lookup_version
 from muster.operators.temporal import resolve_overlaps
+from muster.plans.mart import hierarchies
+from muster.plans.mart import worker_dimensions as workers
 from muster.plans.mart.reference_dimensions import DEPARTMENT, JOB_PROFILE, POSITION, REFERENCE, dimension_versions
 from muster.plans.mart.versioned import Dimension
 from muster.run import Run
@@ -34,6 +40,39 @@ LINKS = {
     "position": Link("position_id", POSITION),
     "location": Link("location", REFERENCE, "location"),
 }
+# The matrix organization isn't in the worker history; the facts get it from the job profile.
+VERSIONED_LINKS = {**LINKS, "matrix_org": Link("job_matrix", REFERENCE, "matrix_organization")}
+
+
+class RowLink(NamedTuple):
+    """A dimension with one current row per key: its table, its load, and the fact's name for each key column."""
+
+    table: str
+    load: Callable[[Run], DataFrame]
+    columns: Mapping[str, str]
+
+
+# The worker history brings its own key along, so that link needs no lookup.
+ROW_LINKS = {
+    "worker_job": RowLink(workers.WORKER_JOB.table, workers.load_worker_job, {}),
+    "supervisory_org": RowLink(
+        hierarchies.SUPERVISORY_ORG, hierarchies.load_supervisory_org, {"department_id": "sup_org_id"}
+    ),
+    "worker_status": RowLink(
+        workers.WORKER_STATUS.table,
+        workers.load_worker_status,
+        {"employee_id": "employee_id", "effective_date": "job_effective_date"},
+    ),
+    "worker_profile": RowLink(workers.WORKER_PROFILE, workers.load_worker_profile, {"worker_id": "employee_id"}),
+    "report_to": RowLink(hierarchies.REPORT_TO, hierarchies.load_report_to, {"employee_id": "employee_id"}),
+}
+
+# Each key column of the facts, and the table and column that it leads to.
+KEY_TARGETS = {
+    **{f"{name}_sk": (link.dimension.table, link.dimension.surrogate_key) for name, link in VERSIONED_LINKS.items()},
+    **{f"{name}_sk": (link.table, f"{name}_sk") for name, link in ROW_LINKS.items()},
+}
+LINK_LAYOUT = dict.fromkeys(KEY_TARGETS, "string") | {f"{name}_version": "date" for name in VERSIONED_LINKS}
 
 
 def location_labels(locations: DataFrame) -> DataFrame:
@@ -46,7 +85,7 @@ def location_labels(locations: DataFrame) -> DataFrame:
 
 
 def _link_table(name: str, versions: DataFrame) -> DataFrame:
-    link = LINKS[name]
+    link = VERSIONED_LINKS[name]
     if link.feed:
         versions = versions.where(F.col("feed") == link.feed)
     found = ["valid_from", "valid_to", f"{link.dimension.surrogate_key} AS {name}_sk", f"valid_from AS {name}_version"]
@@ -66,26 +105,49 @@ def link_tables(run: Run, names: Iterable[str] = LINKS) -> dict[str, DataFrame]:
 
     def tables_of(dimension: Dimension) -> dict[str, DataFrame]:
         versions = dimension_versions(run, dimension)
-        if not run.warehouse.has(dimension.table):
-            needed = {*dimension.key, dimension.surrogate_key, "valid_from", "valid_to", "ref_name"}
-            versions = materialize(versions.select(*[column for column in versions.columns if column in needed]))
-        return {name: _link_table(name, versions) for name in names if LINKS[name].dimension == dimension}
+        return {name: _link_table(name, versions) for name in names if VERSIONED_LINKS[name].dimension == dimension}
 
-    dimensions = list(dict.fromkeys(LINKS[name].dimension for name in names))
+    dimensions = list(dict.fromkeys(VERSIONED_LINKS[name].dimension for name in names))
     tables = dict(zip(dimensions, concurrently(run.spark, tables_of, dimensions)))
-    return {name: tables[LINKS[name].dimension][name] for name in names}
+    return {name: tables[VERSIONED_LINKS[name].dimension][name] for name in names}
 
 
-def stored_links(run: Run) -> list[str]:
-    """The links whose dimension is in the warehouse."""
-    return [name for name, link in LINKS.items() if run.warehouse.has(link.dimension.table)]
+def fact_links(run: Run, required: Iterable[str] = ()) -> dict[str, DataFrame]:
+    """What to look up for the ``required`` links, and for all others whose dimension is in the warehouse."""
+    required, has = set(required), run.warehouse.has
+    by_row = [name for name, link in ROW_LINKS.items() if name in required or has(link.table)]
+    versioned = [name for name, link in VERSIONED_LINKS.items() if name in required or has(link.dimension.table)]
+
+    def keys_of(name: str) -> DataFrame:
+        link = ROW_LINKS[name]
+        rows = run.warehouse.read(link.table) if run.is_up_to_date(link.table) else link.load(run)
+        current = rows.where("is_current") if "is_current" in rows.columns else rows
+        return current.selectExpr(*[f"{own} AS {in_fact}" for own, in_fact in link.columns.items()], f"{name}_sk")
+
+    keys = dict(zip(by_row, concurrently(run.spark, keys_of, by_row)))
+    return link_tables(run, versioned) | {name: table for name, table in keys.items() if ROW_LINKS[name].columns}
 
 
 def with_links(rows: DataFrame, day: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``<link>_sk`` and ``<link>_version`` for the version valid on ``day``; null if there is none.
+    """Add ``<link>_sk`` and, if it is versioned, the ``<link>_version`` valid on ``day``; null if there is none.
 
     No row is added or dropped.
     """
-    for name, versions in tables.items():
-        rows = lookup_version(rows, versions, LINKS[name].column, day)
+    for name, table in tables.items():
+        if name in VERSIONED_LINKS:
+            rows = lookup_version(rows, table, VERSIONED_LINKS[name].column, day)
+        elif "employee_id" in (key := list(ROW_LINKS[name].columns.values())):
+            # The calendar bounds an employee's rows, so these joins have no hot key and may share a shuffle.
+            rows = rows.join(table, key, "left")
+        else:
+            rows = lookup(rows, table, key)
     return rows
+
+
+def with_all_link_columns(rows: DataFrame, *prefixes: str) -> DataFrame:
+    """Add, as nulls, those of the link columns that the rows lack, plain and with each of the ``prefixes``."""
+    layout = {f"{prefix}{name}": kind for prefix in ("", *prefixes) for name, kind in LINK_LAYOUT.items()}
+    layout["location_id"] = "string"
+    present = set(rows.columns)
+    links = [name if name in present else f"cast(NULL AS {kind}) AS {name}" for name, kind in layout.items()]
+    return rows.selectExpr(*[name for name in rows.columns if name not in layout], *links)

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from muster.functions.columns import one_if
 from muster.functions.dates import date_key
+from muster.functions.hashing import fingerprint
 from muster.functions.text import contains_any, is_blank
 from muster.functions.workforce import EMPLOYED
 from muster.operators.joins import lookup
 from muster.operators.reshape import breakdowns, stack_named
 from muster.operators.temporal import with_prior
-from muster.plans.mart.links import LINKS, link_tables, stored_links, with_links
+from muster.plans.mart.links import LINK_LAYOUT, LINKS, VERSIONED_LINKS, fact_links, with_all_link_columns, with_links
 from muster.plans.mart.reference_dimensions import latest_reference
 from muster.plans.mart.worker_dimensions import HISTORY_KEY, PROCESS_COLUMNS, worker_history
 from muster.run import Run
 from muster.session import concurrently, materialize
+from muster.sources.schemas import TRANSACTION_FEEDS
 
 MOVEMENTS = "fact_movement"
 MOVEMENT_REJECTS = "fact_movement_rejects"
@@ -43,6 +45,13 @@ PROCESS_COUNTS = (
     "involuntary_termination_count", "structured_termination_count", "unstructured_termination_count",
 )
 
+# The three aspects of the fact that its loads show.
+CHANGES_SHOWN = (*HISTORY_KEY, "prior_effective_date", *CHANGE_COUNTS)
+PROCESSES_SHOWN = (*HISTORY_KEY, *PROCESS_COUNTS)
+VERSIONS_SHOWN = (
+    *HISTORY_KEY, "day_sk", "location_id", *[f"{side}{name}_version" for side in ("", "prior_") for name in LINKS],
+)
+
 # The text attributes whose changes are counted, by the name of their count.
 _COMPARED_TEXT = {
     "company": "company_id",
@@ -131,8 +140,9 @@ def build_movements(
         *[f"if(job_effective_date = effective_date, {column}, NULL) AS {column}" for column in PROCESS_COLUMNS],
     )
     rows = lookup(rows, job_profiles.selectExpr("ref_id AS job_profile_id", *_PROFILE_COLUMNS), "job_profile_id")
-    rows = with_links(rows, "effective_date", links)
-    keys = [f"{name}_{part}" for name in links for part in ("sk", "version")]
+    unlinked, rows = rows.columns, with_links(rows, "effective_date", links)
+    added = [name for name in rows.columns if name not in unlinked]
+    rows, keys = rows.select(*unlinked, *added), [name for name in added if name in LINK_LAYOUT]
     rows = with_prior(rows, *HISTORY_KEY, ["effective_date", *_STATE_COLUMNS, *_PROFILE_COLUMNS, *keys])
     days = {"day_sk": date_key("effective_date"), "prior_day_sk": date_key("prior_effective_date")}
     return rows.withColumns({**days, **_change_counts(grade_order), **_process_counts()})
@@ -142,14 +152,21 @@ def _movements_with(run: Run, links: Mapping[str, DataFrame]) -> DataFrame:
     return build_movements(worker_history(run), latest_reference(run, "job_profile"), links)
 
 
+def _as_stored(run: Run, links: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact in the one layout that all its loads store."""
+    fact = _movements_with(run, links).withColumn("movement_sk", fingerprint(HISTORY_KEY))
+    return with_all_link_columns(fact, "prior_")
+
+
 def movements(run: Run) -> DataFrame:
-    """The mart's movement fact; dimension keys may be absent."""
-    return run.warehouse.read(MOVEMENTS) if run.warehouse.has(MOVEMENTS) else _movements_with(run, {})
+    """The mart's whole movement fact; dimension keys may be absent."""
+    return run.warehouse.read(MOVEMENTS) if run.is_up_to_date(MOVEMENTS) else _movements_with(run, {})
 
 
-def load_movements(run: Run, links: Iterable[str] | None = None) -> DataFrame:
-    """Replace the movement fact, with keys for the named links; by default for every stored dimension."""
-    return run.store(MOVEMENTS, _movements_with(run, link_tables(run, stored_links(run) if links is None else links)))
+def load_movements(run: Run, links: Iterable[str] = ()) -> DataFrame:
+    """Replace the movement fact, with keys to every stored dimension and for the named ``links``."""
+    notes = run.provenance(*TRANSACTION_FEEDS, "reference_feeds")
+    return run.store(MOVEMENTS, _as_stored(run, fact_links(run, links)), notes=notes)
 
 
 def explain_unresolved(fact: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
@@ -170,27 +187,27 @@ def explain_unresolved(fact: DataFrame, links: Mapping[str, DataFrame]) -> DataF
 
 def fact_movement_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Load the movement fact and show its counts of pay, job, grade and organization changes."""
-    fact = load_movements(Run.start(spark, data_dir, **settings))
-    return fact.select(*HISTORY_KEY, "prior_effective_date", *CHANGE_COUNTS)
+    return load_movements(Run.start(spark, data_dir, **settings)).select(*CHANGES_SHOWN)
 
 
 def fact_movement_process_metrics(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Load the movement fact and show its counts of hires, rehires, promotions and kinds of termination."""
-    return load_movements(Run.start(spark, data_dir, **settings)).select(*HISTORY_KEY, *PROCESS_COUNTS)
+    return load_movements(Run.start(spark, data_dir, **settings)).select(*PROCESSES_SHOWN)
 
 
 def fact_movement_dimension_keys(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Load the movement fact with keys to all dimensions, and show the start of each version it links to."""
-    versions = [f"{side}{name}_version" for side in ("", "prior_") for name in LINKS]
-    fact = load_movements(Run.start(spark, data_dir, **settings), LINKS)
-    return fact.select(*HISTORY_KEY, "day_sk", "location_id", *versions)
+    """Load the versioned dimensions and the movement fact, and show the start of each version that it links to."""
+    return load_movements(Run.start(spark, data_dir, **settings), VERSIONED_LINKS).select(*VERSIONS_SHOWN)
 
 
 def unresolved_fact_rejects(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Load the movement fact strictly: rows with an unresolved required link go to a reject table instead."""
+    """Load the movement fact strictly: rows with an unresolved required link go to a reject table instead.
+
+    Reports are about all movements, so they derive those again instead of reading this partial fact.
+    """
     run = Run.start(spark, data_dir, **settings)
-    links = link_tables(run, dict.fromkeys([*REQUIRED_LINKS, *stored_links(run)]))
-    fact = materialize(_movements_with(run, links))
+    links = fact_links(run, REQUIRED_LINKS)
+    fact = materialize(_as_stored(run, links))
     resolved = F.expr(" AND ".join(f"{name}_sk IS NOT NULL" for name in REQUIRED_LINKS))
     tables = {
         MOVEMENT_REJECTS: explain_unresolved(fact.where(~resolved), {name: links[name] for name in REQUIRED_LINKS}),

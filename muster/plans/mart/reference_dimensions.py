@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from muster.functions.workforce import is_manager, is_people_manager
 from muster.operators.deliveries import delivered_rows, latest_delivery
-from muster.operators.joins import absent_from
 from muster.operators.ranking import keep_top
+from muster.operators.reshape import stack
 from muster.operators.versions import VALIDITY
 from muster.plans.mart.versioned import Deliveries, Dimension
 from muster.plans.staging.landed_feeds import POSITION_LAYOUT, POSITIONS, failed_files
 from muster.run import Run
-from muster.session import concurrently, materialize
 from muster.sources.delimited import LandedFiles, conform
 
 REFERENCE = Dimension("dim_reference", ("feed", "ref_id"), "reference_sk")
@@ -31,6 +30,17 @@ SKIPPED_POSITION_DAYS = "dim_position_skipped_days"
 REFERENCE_FEEDS = ("company", "cost_center", "location", "grade_profile", "matrix_organization")
 CLASSIFICATION_COLUMNS = ("bonus_eligibility", "customer_facing", "occupation_code")
 
+# What each load shows of its dimension.
+REFERENCE_SHOWN = ("feed", "ref_id", *VALIDITY, "ref_name")
+JOB_PROFILE_SHOWN = (
+    "job_profile_id", *VALIDITY, "job_profile_name", "management_level_code",
+    *CLASSIFICATION_COLUMNS, "is_manager", "is_people_manager",
+)
+DEPARTMENT_SHOWN = ("department_id", *VALIDITY, "department_name", "parent_dept_id", "owner_ein", "active")
+POSITION_SHOWN = (
+    "position_id", *VALIDITY, "supervisory_organization", "effective_date", "job_profile", "business_title", "location",
+)
+
 
 def reference_feed(run: Run, feed: str) -> DataFrame:
     """All raw rows of one reference feed."""
@@ -50,7 +60,7 @@ def latest_departments(run: Run) -> DataFrame:
 def reference_deliveries(run: Run) -> Deliveries:
     """Companies, cost centres, locations, grades and matrix organizations."""
     rows = run.input("reference_feeds").where(F.col("feed").isin(*REFERENCE_FEEDS))
-    return Deliveries(delivered_rows(rows, "ref_id", within=["feed"]), rows)
+    return Deliveries("reference_feeds", delivered_rows(rows, "ref_id", within=["feed"]), rows)
 
 
 def job_profile_deliveries(run: Run) -> Deliveries:
@@ -64,33 +74,31 @@ def job_profile_deliveries(run: Run) -> Deliveries:
         .withColumn("is_manager", is_manager("management_level_code"))
         .withColumn("is_people_manager", is_people_manager("job_category_code"))
     )
-    return Deliveries(rows, profiles)
+    classified = reference_feed(run, "job_classification").join(profiles.select("dt"), "dt", "left_semi")
+    return Deliveries("reference_feeds", rows, stack([profiles, classified]))
 
 
 def department_deliveries(run: Run) -> Deliveries:
     """Departments."""
     rows = run.input("department_hierarchy")
-    return Deliveries(delivered_rows(rows, "department_id"), rows)
+    return Deliveries("department_hierarchy", delivered_rows(rows, "department_id"), rows)
 
 
-def _read_position_files(run: Run) -> tuple[Deliveries, DataFrame]:
-    """The position deliveries that the dimension still needs, and the failed files.
+def position_deliveries(run: Run) -> Deliveries:
+    """Positions, parsed from the landed files of new and changed days. Stores which days are skipped, and why.
 
     A day with a failed file is no delivery at all: merging the rest would close that file's positions.
     """
-    unsettled = (F.col("feed") == POSITIONS) & ~F.col("dt").isin(POSITION.settled_days(run))
-    files = LandedFiles.of(run.input("feed_lines").where(unsettled))
+    lines = run.input("feed_lines").where(F.col("feed") == POSITIONS)
+    lines = lines.where(~F.col("dt").isin(POSITION.unchanged_days(run, lines)))
+    files = LandedFiles.of(lines)
+    failed = run.store(SKIPPED_POSITION_DAYS, failed_files(files.malformed()))
+    skipped = [row.dt for row in failed.select("dt").distinct().collect()]
     records = conform(files.records(POSITION_LAYOUT), POSITION_LAYOUT).where(F.col("position_id").isNotNull())
     rows = keep_top(records, ["dt", "position_id"], [F.desc("file_name"), F.desc("line_no")])
-    rows, failed = concurrently(
-        run.spark, materialize, [rows.select("dt", *POSITION_LAYOUT), failed_files(files.malformed())]
+    return Deliveries(
+        "feed_lines", rows.select("dt", *POSITION_LAYOUT), lines.where(~F.col("dt").isin(skipped)), skipped
     )
-    return Deliveries(rows, absent_from(files.headers.select("dt").distinct(), failed, "dt")), failed
-
-
-def position_deliveries(run: Run) -> Deliveries:
-    """Positions, parsed from the landed files."""
-    return _read_position_files(run)[0]
 
 
 _DELIVERIES = {
@@ -102,10 +110,10 @@ _DELIVERIES = {
 
 
 def dimension_versions(run: Run, dimension: Dimension) -> DataFrame:
-    """All versions of one of the four dimensions."""
-    if run.warehouse.has(dimension.table):
+    """All versions of one of the four dimensions, which is first stored or brought up to date if need be."""
+    if run.is_up_to_date(dimension.table):
         return run.warehouse.read(dimension.table)
-    return dimension.replay(_DELIVERIES[dimension](run))
+    return dimension.merge_deliveries(run, _DELIVERIES[dimension](run), in_one_pass=True)
 
 
 def load_reference(run: Run) -> DataFrame:
@@ -125,34 +133,24 @@ def load_departments(run: Run) -> DataFrame:
 
 def load_positions(run: Run) -> DataFrame:
     """Bring the position dimension up to date, and store which days were skipped for which files."""
-    deliveries, failed = _read_position_files(run)
-    run.store(SKIPPED_POSITION_DAYS, failed)
-    return POSITION.merge_deliveries(run, deliveries)
+    return POSITION.merge_deliveries(run, position_deliveries(run))
 
 
 def dim_reference_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Keep the history of companies, cost centres, locations, grades and matrix organizations."""
-    return load_reference(Run.start(spark, data_dir, **settings)).select("feed", "ref_id", *VALIDITY, "ref_name")
+    return load_reference(Run.start(spark, data_dir, **settings)).select(*REFERENCE_SHOWN)
 
 
 def dim_job_profile_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Keep the history of job profiles, with their classification and manager flags."""
-    return load_job_profiles(Run.start(spark, data_dir, **settings)).select(
-        "job_profile_id", *VALIDITY, "job_profile_name", "management_level_code",
-        *CLASSIFICATION_COLUMNS, "is_manager", "is_people_manager",
-    )
+    return load_job_profiles(Run.start(spark, data_dir, **settings)).select(*JOB_PROFILE_SHOWN)
 
 
 def dim_department_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Keep the history of departments through renames, moves, closures and returns."""
-    return load_departments(Run.start(spark, data_dir, **settings)).select(
-        "department_id", *VALIDITY, "department_name", "parent_dept_id", "owner_ein", "active"
-    )
+    return load_departments(Run.start(spark, data_dir, **settings)).select(*DEPARTMENT_SHOWN)
 
 
 def dim_position_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Keep the history of positions, from the files that land each day."""
-    return load_positions(Run.start(spark, data_dir, **settings)).select(
-        "position_id", *VALIDITY,
-        "supervisory_organization", "effective_date", "job_profile", "business_title", "location",
-    )
+    return load_positions(Run.start(spark, data_dir, **settings)).select(*POSITION_SHOWN)

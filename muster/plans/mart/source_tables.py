@@ -48,6 +48,15 @@ _DECIDING_COLUMNS = {
     "transaction_entry_date", "transaction_entry_moment", "sequence_number",
 }
 
+# What identifies a row of each source table, and what each load shows of it.
+JOB_SOURCE_KEY = ("employee_id", *_JOB_IDENTITY, "transaction_effective_date")
+ORGANIZATION_SOURCE_KEY = ("employee_id", *_ORGANIZATION_IDENTITY)
+PAY_SOURCE_KEY = ("employee_id", "transaction_wid")
+_VERDICT = ("obsolete_at", "max_entry_ts", "min_seq_num", "is_winner", "end_date")
+JOB_SOURCE_SHOWN = (*JOB_SOURCE_KEY, *_VERDICT, "employee_status")
+ORGANIZATION_SOURCE_SHOWN = (*ORGANIZATION_SOURCE_KEY, "transaction_effective_date", "org_kind", *_VERDICT)
+PAY_SOURCE_SHOWN = (*PAY_SOURCE_KEY, "transaction_effective_date", "obsolete_at", "is_winner", "grade_id", "base_pay")
+
 
 class TransactionFeeds(NamedTuple):
     """The three raw transaction feeds and their rescind notices."""
@@ -90,7 +99,11 @@ def standing_jobs(feed: DataFrame, notices: DataFrame, include_obsolete: bool =
 
 
 def job_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
-    """Every distinct job row that names an employee, with the verdict on its day."""
+    """Every distinct job row that names an employee, with the verdict on its day.
+
+    Job rows are wide, so they are judged by their keys alone. They are shuffled once, which serves both to
+    drop their copies and to meet their verdicts.
+    """
     days = _leading_jobs(feed, notices).select(
         *EMPLOYEE_DAY,
         F.when(is_live(), F.col("transaction_entry_date")).alias("max_entry_ts"),
@@ -98,7 +111,8 @@ def job_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
         F.when(F.col("is_winner"), F.struct(*_JOB_IDENTITY)).alias("winner"),
         end_date(*EMPLOYEE_DAY, starts=F.col("is_winner")).alias("end_date"),
     )
-    rows = with_verdicts(feed, notices, JOB_CODE, days)
+    key = list(JOB_SOURCE_KEY)
+    rows = feed.dropDuplicates(key).join(with_verdicts(feed.select(*key), notices, JOB_CODE, days).hint("merge"), key)
     return rows.withColumn("is_winner", F.struct(*_JOB_IDENTITY).eqNullSafe(F.col("winner"))).drop("winner")
 
 
@@ -158,7 +172,7 @@ def pay_source(feed: DataFrame, notices: DataFrame) -> DataFrame:
 
 def job_winners(run: Run) -> DataFrame:
     """The mart's job winners, with ``end_date`` and ``employee_status``."""
-    if run.warehouse.has(JOB_SOURCE):
+    if run.is_up_to_date(JOB_SOURCE):
         winners = run.warehouse.read(JOB_SOURCE).where("is_winner")
     else:
         winners = standing_jobs(run.input("worker_job"), run.input("rescinded_transactions"))
@@ -167,7 +181,7 @@ def job_winners(run: Run) -> DataFrame:
 
 def organization_winners(run: Run) -> DataFrame:
     """The mart's organization winners, with the columns of `standing_assignments`."""
-    if not run.warehouse.has(ORGANIZATION_SOURCE):
+    if not run.is_up_to_date(ORGANIZATION_SOURCE):
         return standing_assignments(run.input("worker_organization"), run.input("rescinded_transactions"))
     assigned = [
         F.when(F.col("org_kind") == kind, F.col("organization_id")).alias(column)
@@ -178,7 +192,7 @@ def organization_winners(run: Run) -> DataFrame:
 
 def pay_winners(run: Run) -> DataFrame:
     """The mart's pay winners."""
-    if run.warehouse.has(PAY_SOURCE):
+    if run.is_up_to_date(PAY_SOURCE):
         return run.warehouse.read(PAY_SOURCE).where("is_winner")
     return standing_pay(run.input("worker_compensation"), run.input("rescinded_transactions"))
 
@@ -205,7 +219,7 @@ SOURCES = {
 
 def source_verdicts(run: Run, table: str) -> DataFrame:
     """Employee, day, ``transaction_wid``, ``obsolete_at`` and ``is_winner`` of every row of a source table."""
-    if run.warehouse.has(table):
+    if run.is_up_to_date(table):
         rows = run.warehouse.read(table)
     else:
         # Dropping repeats compares whole rows, so Spark can't prune the feed's other columns by itself.
@@ -222,8 +236,8 @@ def load_source(run: Run, table: str) -> DataFrame:
         rows = rows.withColumn("employee_status", employee_status(run.data_date))
     elif table == PAY_SOURCE:
         rows = _with_pay_names(rows)
-    stored = run.store(table, rows)
-    stored.createOrReplaceTempView(f"{table}_vw")
+    stored = run.store(table, rows, notes=run.provenance(SOURCES[table].feed, "rescinded_transactions"))
+    run.warehouse.publish_view(f"{table}_vw", "SELECT * FROM {source}", table)
     return stored
 
 
@@ -232,23 +246,14 @@ def worker_job_source_load(spark: SparkSession, data_dir: str, **settings) -> Da
 
     The latest unrescinded entry wins, then the lowest sequence number; a row without one never does.
     """
-    return load_source(Run.start(spark, data_dir, **settings), JOB_SOURCE).select(
-        "employee_id", *_JOB_IDENTITY, "transaction_effective_date",
-        "obsolete_at", "max_entry_ts", "min_seq_num", "is_winner", "end_date", "employee_status",
-    )
+    return load_source(Run.start(spark, data_dir, **settings), JOB_SOURCE).select(*JOB_SOURCE_SHOWN)
 
 
 def worker_org_source_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Load the organization feed, dating each company, cost centre and supervisory assignment."""
-    return load_source(Run.start(spark, data_dir, **settings), ORGANIZATION_SOURCE).select(
-        "employee_id", *_ORGANIZATION_IDENTITY, "transaction_effective_date",
-        "org_kind", "obsolete_at", "max_entry_ts", "min_seq_num", "is_winner", "end_date",
-    )
+    return load_source(Run.start(spark, data_dir, **settings), ORGANIZATION_SOURCE).select(*ORGANIZATION_SOURCE_SHOWN)
 
 
 def worker_comp_source_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Load the pay feed, marking rescinded transactions and the one that stands for each day."""
-    return load_source(Run.start(spark, data_dir, **settings), PAY_SOURCE).select(
-        "employee_id", "transaction_wid", "transaction_effective_date",
-        "obsolete_at", "is_winner", "grade_id", "base_pay",
-    )
+    return load_source(Run.start(spark, data_dir, **settings), PAY_SOURCE).select(*PAY_SOURCE_SHOWN)

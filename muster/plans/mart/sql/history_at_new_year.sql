@@ -1,4 +1,4 @@
--- The worker history from only those entries and rescinds that were made before 2026.
+-- The worker history from only those entries and rescinds that were made before 2026, with its winners' ids.
 -- uses: job_rows, pay_rows, worker_org_source_load
 WITH withdrawn AS (
     SELECT transaction_wid, idp_table FROM rescinded_transactions WHERE rescinded_moment < DATE '2026-01-01'
@@ -33,7 +33,8 @@ SELECT d.employee_id, d.day AS effective_date,
        lead(d.day) OVER worker IS NULL AS is_current_job_row,
        j.employee_status, j.active, j.position_id, j.job_profile_id, j.manager_id,
        j.supervisory_organization, j.location, j.work_model_type, p.grade_id, p.base_pay,
-       co.organization_id AS company_id, cc.organization_id AS cost_center_id, so.organization_id AS sup_org_id
+       co.organization_id AS company_id, cc.organization_id AS cost_center_id, so.organization_id AS sup_org_id,
+       j.transaction_wid AS job_wid, j.day AS job_day, p.transaction_wid AS pay_wid
 FROM days d
 ASOF LEFT JOIN jobs j ON j.employee_id = d.employee_id AND j.day <= d.day
 ASOF LEFT JOIN pay p ON p.employee_id = d.employee_id AND p.day <= d.day

@@ -12,46 +12,82 @@ from muster.plans.mart import calendar, headcount, hierarchies, movement
 from muster.plans.mart import reference_dimensions as reference
 from muster.plans.mart import source_tables as source
 from muster.plans.mart import worker_dimensions as workers
+from muster.plans.mart.versioned import Dimension
 from muster.run import Run
 from muster.session import concurrently
 
 
 class Step(NamedTuple):
-    """A stored table and the function that loads it."""
+    """A stored table: the function that loads it, its business and surrogate keys, and its main columns."""
 
     table: str
     load: Callable[[Run], DataFrame]
+    key: tuple[str, ...]
+    surrogate_key: str | None
+    shown: tuple[str, ...]
+    is_versioned: bool = False
 
 
-def _source_step(table: str) -> Step:
-    return Step(table, partial(source.load_source, table=table))
+def _source_step(table: str, key: tuple[str, ...], shown: tuple[str, ...]) -> Step:
+    return Step(table, partial(source.load_source, table=table), key, None, shown)
+
+
+def _versioned_step(dimension: Dimension, load: Callable[[Run], DataFrame], shown: tuple[str, ...]) -> Step:
+    return Step(dimension.table, load, dimension.key, dimension.surrogate_key, shown, is_versioned=True)
 
 
 LAYERS: dict[str, dict[str, Step]] = {
     "source": {
-        "worker_job_source_load": _source_step(source.JOB_SOURCE),
-        "worker_org_source_load": _source_step(source.ORGANIZATION_SOURCE),
-        "worker_comp_source_load": _source_step(source.PAY_SOURCE),
+        "worker_job_source_load": _source_step(source.JOB_SOURCE, source.JOB_SOURCE_KEY, source.JOB_SOURCE_SHOWN),
+        "worker_org_source_load": _source_step(
+            source.ORGANIZATION_SOURCE, source.ORGANIZATION_SOURCE_KEY, source.ORGANIZATION_SOURCE_SHOWN
+        ),
+        "worker_comp_source_load": _source_step(source.PAY_SOURCE, source.PAY_SOURCE_KEY, source.PAY_SOURCE_SHOWN),
     },
     "dimension": {
-        "dim_position_load": Step(reference.POSITION.table, reference.load_positions),
-        "dim_reference_load": Step(reference.REFERENCE.table, reference.load_reference),
-        "dim_job_profile_load": Step(reference.JOB_PROFILE.table, reference.load_job_profiles),
-        "dim_department_load": Step(reference.DEPARTMENT.table, reference.load_departments),
-        "dim_worker_job_load": Step(workers.WORKER_JOB.table, workers.load_worker_job),
-        "dim_supervisory_org_load": Step(hierarchies.SUPERVISORY_ORG, hierarchies.load_supervisory_org),
+        "dim_position_load": _versioned_step(reference.POSITION, reference.load_positions, reference.POSITION_SHOWN),
+        "dim_reference_load": _versioned_step(reference.REFERENCE, reference.load_reference, reference.REFERENCE_SHOWN),
+        "dim_job_profile_load": _versioned_step(
+            reference.JOB_PROFILE, reference.load_job_profiles, reference.JOB_PROFILE_SHOWN
+        ),
+        "dim_department_load": _versioned_step(
+            reference.DEPARTMENT, reference.load_departments, reference.DEPARTMENT_SHOWN
+        ),
+        "dim_worker_job_load": _versioned_step(workers.WORKER_JOB, workers.load_worker_job, workers.CORE_COLUMNS),
+        "dim_supervisory_org_load": Step(
+            hierarchies.SUPERVISORY_ORG, hierarchies.load_supervisory_org,
+            ("department_id",), "supervisory_org_sk", hierarchies.SUPERVISORY_ORG_SHOWN,
+        ),
+        "dim_report_to_load": Step(
+            hierarchies.REPORT_TO, hierarchies.load_report_to,
+            ("employee_id",), "report_to_sk", hierarchies.REPORT_TO_SHOWN,
+        ),
+        "dim_worker_status_load": _versioned_step(
+            workers.WORKER_STATUS, workers.load_worker_status, workers.STATUS_SHOWN
+        ),
+        "dim_worker_profile_load": Step(
+            workers.WORKER_PROFILE, workers.load_worker_profile,
+            ("worker_id",), "worker_profile_sk", workers.PROFILE_SHOWN,
+        ),
+        "dim_day_load": Step(calendar.DAYS, calendar.load_days, ("calendar_date",), "day_sk", ()),
         "dim_supervisory_org_layers_load": Step(
-            hierarchies.SUPERVISORY_ORG_LAYERS, hierarchies.load_supervisory_org_layers
+            hierarchies.SUPERVISORY_ORG_LAYERS, hierarchies.load_supervisory_org_layers,
+            hierarchies.SUPERVISORY_ORG_LAYERS_KEY, "supervisory_org_layers_sk",
+            hierarchies.SUPERVISORY_ORG_LAYERS_SHOWN,
+        ),
+        "dim_report_to_layers_load": Step(
+            hierarchies.REPORT_TO_LAYERS, hierarchies.load_report_to_layers,
+            hierarchies.REPORT_TO_LAYERS_KEY, "report_to_layers_sk", hierarchies.REPORT_TO_LAYERS_SHOWN,
         ),
-        "dim_report_to_load": Step(hierarchies.REPORT_TO, hierarchies.load_report_to),
-        "dim_report_to_layers_load": Step(hierarchies.REPORT_TO_LAYERS, hierarchies.load_report_to_layers),
-        "dim_worker_status_load": Step(workers.WORKER_STATUS.table, workers.load_worker_status),
-        "dim_worker_profile_load": Step(workers.WORKER_PROFILE, workers.load_worker_profile),
-        "dim_day_load": Step(calendar.DAYS, calendar.load_days),
     },
     "fact": {
-        "fact_movement_load": Step(movement.MOVEMENTS, movement.load_movements),
-        "fact_headcount_restatement": Step(headcount.HEADCOUNT, headcount.restate_headcount),
+        "fact_movement_load": Step(
+            movement.MOVEMENTS, movement.load_movements, workers.HISTORY_KEY, "movement_sk", movement.CHANGES_SHOWN
+        ),
+        "fact_headcount_restatement": Step(
+            headcount.HEADCOUNT, headcount.restate_headcount,
+            headcount.HEADCOUNT_KEY, "headcount_sk", headcount.HEADCOUNT_SHOWN,
+        ),
     },
 }
 STEPS = {name: step for steps in LAYERS.values() for name, step in steps.items()}

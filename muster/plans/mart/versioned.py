@@ -2,119 +2,183 @@
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
-from typing import NamedTuple
+from datetime import date, timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions.dates import HISTORY_START
+from muster.functions.dates import HISTORY_START, OPEN_END
 from muster.functions.hashing import fingerprint
 from muster.operators.deliveries import delivery_calendar
+from muster.operators.reshape import stack
 from muster.operators.versions import merge_versions, open_versions, replay_deliveries, with_change_hash
 from muster.run import Run
+from muster.session import materialize
+from muster.sources.tables import literal_table
 
-log = logging.getLogger(__name__)
+# Deliveries by feed and day, each with a checksum of its raw rows.
+Ledger = dict[tuple[str, date], str]
+
+_DIVISION = ("is_current", "valid_to")
 
 
 class Deliveries(NamedTuple):
-    """A dimension's input.
+    """A dimension's input, which comes from the input table ``source``.
 
-    ``rows`` has one row per ``dt`` and key. The ``dt`` values of ``arrivals`` say which deliveries
-    count: rows of other days are ignored, and a delivery without rows closes every version.
+    ``rows`` has one row per ``dt`` and key. ``arrivals`` are the raw rows of the deliveries that count:
+    ``rows`` of other days are ignored, and a delivery without any closes every version. The ``rejected``
+    days are no deliveries, even if they were merged before.
     """
 
+    source: str
     rows: DataFrame
     arrivals: DataFrame
+    rejected: Collection[date] = ()
 
 
-def _due_feeds(arrivals: Iterable[tuple[str, date]], merged: Mapping[str, list[str]]) -> list[tuple[date, list[str]]]:
-    """The days to merge, oldest first, each with the feeds delivered on it."""
-    due = defaultdict(list)
-    for feed, day in arrivals:
-        done = merged.get(feed, [])
-        if day.isoformat() >= max(done, default=""):
-            due[day].append(feed)
-        elif day.isoformat() not in done:
-            log.warning("The %s delivery of %s came after a newer one and is not merged.", day, feed)
-    return sorted(due.items())
+def _ledger_notes(ledger: Ledger) -> dict[str, Any]:
+    return {"deliveries": [[feed, day.isoformat(), checksum] for (feed, day), checksum in sorted(ledger.items())]}
+
+
+def _stamps(run: Run) -> dict[str, Column]:
+    return {"batch_id": F.lit(run.batch_id), "updated_at": run.load_time}
 
 
 @dataclass(frozen=True)
 class Dimension:
     """A stored type 2 dimension. If its key has a column ``feed``, each feed is delivered separately.
 
-    The table is divided by ``is_current``. A merge reads and rewrites the current versions and adds the
-    ones it closes, so its cost doesn't grow with the history, and closed versions are never touched.
+    The table is divided by ``is_current`` and ``valid_to``. A merge reads and rewrites the current versions
+    and adds the ones it closes, so its cost doesn't grow with the history. A change in one of the
+    ``overwritten`` columns makes no new version.
     """
 
     table: str
     key: tuple[str, ...]
     surrogate_key: str
+    overwritten: tuple[str, ...] = ()
+
+    def hashed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``change_hash`` of their tracked columns."""
+        return with_change_hash(rows.drop("load_seq"), [*self.key, *self.overwritten, "dt"])
 
-    def merge_snapshot(self, run: Run, snapshot: DataFrame, **options) -> DataFrame:
+    def merge_snapshot(self, run: Run, snapshot: DataFrame, notes: dict | None = None, **options) -> DataFrame:
         """Merge the complete state as of the run's data date and return the whole dimension."""
         last_day = run.warehouse.notes(self.table).get("merged_on")
         if last_day and last_day > run.data_date.isoformat():
             raise ValueError(f"{self.table} is already at {last_day}; it can't go back to {run.data_date}.")
         valid_from = F.lit(run.data_date if last_day else HISTORY_START)
-        notes = {"merged_on": run.data_date.isoformat()}
-        return self._merge(run, snapshot, run.data_date, valid_from, notes=notes, **options)
+        notes = {**(notes or {}), "merged_on": run.data_date.isoformat()}
+        return self._merge(run, self.hashed(snapshot), run.data_date, valid_from, notes=notes, **options)
 
-    def merge_deliveries(self, run: Run, deliveries: Deliveries) -> DataFrame:
-        """Merge deliveries one at a time, oldest first, and return the whole dimension.
+    def merge_deliveries(self, run: Run, deliveries: Deliveries, in_one_pass: bool = False) -> DataFrame:
+        """Bring the dimension up to date with its deliveries, and return all of it.
 
-        The table remembers what it has merged, so a stopped load resumes where it was. A feed's last
-        delivery is merged again in case it was corrected. Closed history is final: a delivery that turns
-        up after a newer one is left out, with a warning.
+        The table remembers a checksum of what it has merged, so unchanged deliveries are skipped and a
+        stopped load resumes where it was. New ones are merged one at a time, oldest first, or with the same
+        result ``in_one_pass``. If one is late, repaired or rejected, the history is wound back to the
+        delivery before it and built again from there. The input need not hold the older deliveries.
         """
-        feed = F.col("feed") if "feed" in self.key else F.lit(self.table)
-        merged = run.warehouse.notes(self.table).get("merged", {})
-        arrivals = deliveries.arrivals.select(feed, "dt").distinct().collect()
-        rows = deliveries.rows.drop("load_seq")
-        for day, names in _due_feeds(arrivals, merged):
-            first_time = feed.isin([name for name in names if name not in merged])
-            merged |= {name: sorted({*merged.get(name, []), day.isoformat()}) for name in names}
-            self._merge(
+        merged, arrived = self._ledger(run), self._checksums(deliveries.arrivals)
+        wanted = {delivery: checksum for delivery, checksum in merged.items() if delivery[1] not in deliveries.rejected}
+        wanted |= arrived
+        changed = sorted(delivery for delivery in merged | wanted if merged.get(delivery) != wanted.get(delivery))
+        rows, done = self.hashed(deliveries.rows), run.provenance(deliveries.source)
+        if not changed:
+            nothing = self._opened(run, rows.drop("dt").limit(0), F.lit(HISTORY_START))
+            return run.warehouse.append(self.table, nothing, partition_by=_DIVISION, notes=_ledger_notes(merged) | done)
+        newest = dict(sorted(merged))
+        if in_one_pass or any(day <= newest.get(feed, date.min) for feed, day in changed):
+            since = min(day for _, day in changed)
+            versions = self._replayed(run, rows, wanted, arrived, since)
+            ends = {OPEN_END, *[day - timedelta(days=1) for _, day in merged if day >= since]}
+            replaced, notes = [{"valid_to": end} for end in ends], _ledger_notes(wanted) | done
+            return run.warehouse.append(self.table, versions, replaced, partition_by=_DIVISION, notes=notes)
+
+        due = defaultdict(list)
+        for feed, day in changed:
+            due[day].append(feed)
+        if len(due) > 1:
+            rows = materialize(rows.where(F.col("dt").isin(list(due))), partition_by=["dt"])
+        for day, feeds in sorted(due.items()):
+            first_time = self._feed.isin(sorted(set(feeds) - {feed for feed, _ in merged}))
+            merged |= {(feed, day): arrived[feed, day] for feed in feeds}
+            stored = self._merge(
                 run,
-                rows.where((F.col("dt") == day) & feed.isin(names)).drop("dt"),
+                rows.where((F.col("dt") == day) & self._feed.isin(feeds)).drop("dt"),
                 day,
                 valid_from=F.when(first_time, HISTORY_START).otherwise(day),
-                covered=feed.isin(names),
-                notes={"merged": merged},
+                covered=self._feed.isin(feeds),
+                notes=_ledger_notes(merged) | (done if day == max(due) else {}),
             )
+        return stored
+
+    def unchanged_days(self, run: Run, arrivals: DataFrame) -> list[date]:
+        """The days on which a dimension of one feed has merged just these raw rows."""
+        merged = self._ledger(run)
+        return [day for (_, day), _ in merged.items() & self._checksums(arrivals).items()] if merged else []
+
+    @property
+    def _feed(self) -> Column:
+        return F.col("feed") if "feed" in self.key else F.lit(self.table)
+
+    def _ledger(self, run: Run) -> Ledger:
+        noted = run.warehouse.notes(self.table).get("deliveries", [])
+        return {(feed, date.fromisoformat(day)): checksum for feed, day, checksum in noted}
+
+    def _checksums(self, arrivals: DataFrame) -> Ledger:
+        # A hash skips nulls, so it also takes in which columns are null.
+        row_hash = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in arrivals.columns)})")
+        sums = arrivals.groupBy(self._feed, "dt").agg(F.sum(row_hash.cast("decimal(38,0)")))
+        return {(feed, day): str(checksum) for feed, day, checksum in sums.collect()}
+
+    def _replayed(self, run: Run, rows: DataFrame, wanted: Ledger, arrived: Ledger, since: date) -> DataFrame:
+        """The versions that are open at some time from the day before ``since`` on."""
+        within = ["feed"] if "feed" in self.key else []
+        calendar = delivery_calendar(literal_table(run.spark, wanted, {"feed": "string", "dt": "date"}), within)
+        rows, stamps = rows.where(F.col("dt") >= since), {"inserted_at": run.load_time, **_stamps(run)}
         if not run.warehouse.has(self.table):
-            self._merge(run, rows.drop("dt").limit(0), run.data_date, F.lit(HISTORY_START))
-        return run.warehouse.read(self.table)
-
-    def settled_days(self, run: Run) -> list[date]:
-        """The deliveries that a dimension of one feed has merged and won't look at again: all but the last."""
-        merged = run.warehouse.notes(self.table).get("merged", {})
-        return [date.fromisoformat(day) for day in merged.get(self.table, [])[:-1]]
-
-    def replay(self, deliveries: Deliveries) -> DataFrame:
-        """The versions and surrogate keys that `merge_deliveries` would store, derived in one pass."""
-        calendar = delivery_calendar(deliveries.arrivals, ["feed"] if "feed" in self.key else [])
-        rows = with_change_hash(deliveries.rows.drop("load_seq"), [*self.key, "dt"])
-        return self._keyed(replay_deliveries(rows, calendar, self.key))
+            return self._keyed(replay_deliveries(rows, calendar, self.key)).withColumns(stamps)
+
+        # The stored history gives back each feed's last settled delivery, and later ones that the input lacks.
+        stored = run.warehouse.read(self.table).where(F.col("valid_to") >= since - timedelta(days=1))
+        settled = dict(sorted(delivery for delivery in wanted if delivery[1] < since))
+        missing = [*settled.items(), *[delivery for delivery in wanted.keys() - arrived.keys() if delivery[1] >= since]]
+        days = F.lit([f"{feed} {day}" for feed, day in missing]).cast("array<string>")
+        recalled = (
+            stored.withColumn("dt", F.explode(F.lit(sorted({day for _, day in missing})).cast("array<date>")))
+            .where(F.col("dt").between(F.col("valid_from"), F.col("valid_to")))
+            .where(F.array_contains(days, F.concat_ws(" ", self._feed, "dt")))
+            .select(*rows.columns, F.when(F.col("dt") < since, F.col("valid_from")).alias("valid_from"))
+        )
+        versions = self._keyed(replay_deliveries(stack([rows, recalled]), calendar, self.key))
+        before = stored.select(self.surrogate_key, "change_hash", F.struct("valid_to", *stamps).alias("before"))
+        still_holds = dict.fromkeys(stamps, F.col("before.valid_to") == F.col("valid_to"))
+        still_holds["inserted_at"] = F.col("before").isNotNull()
+        kept = {name: F.when(still_holds[name], F.col("before")[name]).otherwise(now) for name, now in stamps.items()}
+        matched = versions.join(before, [self.surrogate_key, "change_hash"], "left")
+        return matched.withColumns(kept).select(*stored.columns)
 
     def _keyed(self, versions: DataFrame) -> DataFrame:
         return versions.withColumn(self.surrogate_key, fingerprint([*self.key, "valid_from"]))
 
+    def _opened(self, run: Run, hashed: DataFrame, valid_from: Column) -> DataFrame:
+        return self._keyed(open_versions(hashed, valid_from)).withColumns(
+            {"inserted_at": run.load_time, **_stamps(run)}
+        )
+
     def _merge(
-        self, run: Run, snapshot: DataFrame, day: date, valid_from: Column, covered: Column | None = None, **options
+        self, run: Run, hashed: DataFrame, day: date, valid_from: Column, covered: Column | None = None, **options
     ) -> DataFrame:
-        stamps = {"batch_id": F.lit(run.batch_id), "updated_at": run.load_time}
-        versions = self._keyed(open_versions(with_change_hash(snapshot, self.key), valid_from))
-        versions = versions.withColumns({"inserted_at": run.load_time, **stamps})
+        versions = self._opened(run, hashed, valid_from)
         if run.warehouse.has(self.table):
-            current = run.warehouse.read(self.table).where("is_current")
-            restamped = {name: F.when(F.col("is_current"), F.col(name)).otherwise(now) for name, now in stamps.items()}
-            versions = merge_versions(current, versions, self.key, day, covered).withColumns(restamped)
-        return run.warehouse.append(
-            self.table, versions, superseding=[{"is_current": True}], partition_by=["is_current"], **options
-        )
+            current, stays_open = run.warehouse.read(self.table).where("is_current"), F.col("is_current")
+            restamped = {name: F.when(stays_open, F.col(name)).otherwise(now) for name, now in _stamps(run).items()}
+            versions = merge_versions(
+                current, versions, self.key, day, covered, self.overwritten
+            ).withColumns(restamped)
+        return run.warehouse.append(self.table, versions, [{"is_current": True}], partition_by=_DIVISION, **options)

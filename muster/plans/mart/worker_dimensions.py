@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.dates import completed_years, day_before_or_open, parse_date
-from muster.functions.hashing import delimited_hash
+from muster.functions.hashing import delimited_hash, fingerprint
 from muster.functions.workforce import age_band, employee_status
 from muster.operators.checks import require_unique
 from muster.operators.corrections import EMPLOYEE_DAY
 from muster.operators.deliveries import latest_delivery
-from muster.operators.temporal import align_as_of
+from muster.operators.temporal import align_as_of, with_entry_dates
 from muster.operators.versions import VALIDITY
 from muster.plans.mart import source_tables as source
 from muster.plans.mart.versioned import Dimension
 from muster.run import Run
+from muster.sources.schemas import TRANSACTION_FEEDS
 
 HISTORY_KEY = ("employee_id", "effective_date")
 
-WORKER_JOB = Dimension("dim_worker_job", HISTORY_KEY, "worker_job_sk")
-WORKER_JOB_REVISIONS = Dimension("dim_worker_job_revisions", HISTORY_KEY, "worker_job_sk")
+WORKER_JOB = Dimension("dim_worker_job", HISTORY_KEY, "worker_job_sk", overwritten=("job_effective_date",))
 WORKER_STATUS = Dimension("dim_worker_status", HISTORY_KEY, "worker_status_sk")
 WORKER_PROFILE = "dim_worker_profile"
 
@@ -42,7 +42,11 @@ CORE_COLUMNS = (
 PROCESS_COLUMNS = ("action", "action_reason", "primary_termination_category", "primary_termination_reason")
 
 _WORKER_KIND = ("worker_type", "worker_sub_type", "worker_status")
-_JOB_DETAILS = ("business_title", "time_type", "scheduled_weekly_hours", "scheduled_fte", "stock_grants", "rehire")
+_JOB_DETAILS = (
+    "sequence_number", "business_title", "time_type", "scheduled_weekly_hours", "scheduled_fte", "stock_grants",
+    "hire_date", "original_hire_date", "hire_reason", "rehire",
+    "termination_date", "pay_through_date", "retired", "eligible_for_rehire",
+)
 _PAY_DETAILS = (
     "compensation_package_proposed", "pay_range_minimum", "pay_range_midpoint", "pay_range_maximum",
     "base_pay_proposed_currency", "base_pay_proposed_frequency", "pay_rate_type",
@@ -52,6 +56,19 @@ _STATUS_COLUMNS = (
     "primary_termination_category", "retired", "termination_date",
 )
 
+# Each entry date, and the column of the worker history that it follows.
+ENTRY_DATES = {
+    "department_entry_date": "sup_org_id",
+    "grade_entry_date": "grade_id",
+    "job_entry_date": "job_profile_id",
+    "position_entry_date": "position_id",
+    "work_model_start_date": "work_model_type",
+}
+
+# What the status and profile loads show of their dimensions.
+STATUS_SHOWN = (*HISTORY_KEY, "effective_date_to", *_STATUS_COLUMNS, "hash_diff")
+PROFILE_SHOWN = ("worker_id", "preferred_full_name", "gender", "date_of_birth", "age_date", "age", "age_band")
+
 
 def assemble_history(jobs: DataFrame, pay: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per employee and day on which any winner takes effect, with all that is then in force.
@@ -99,7 +116,7 @@ def worker_history(run: Run) -> DataFrame:
 
     ``worker_job_sk`` is null unless the rows come from the stored dimension.
     """
-    if run.warehouse.has(WORKER_JOB.table):
+    if run.is_up_to_date(WORKER_JOB.table):
         return run.warehouse.read(WORKER_JOB.table).where("is_current")
     return history_from_winners(run).withColumn(WORKER_JOB.surrogate_key, F.lit(None).cast("string"))
 
@@ -109,6 +126,12 @@ def latest_profiles(run: Run) -> DataFrame:
     return latest_delivery(run.input("worker_profile"), "worker_id")
 
 
+def latest_jobs(run: Run) -> DataFrame:
+    """The manager, status and exit on each employee's last job winner."""
+    latest = source.latest_winners(source.job_winners(run))
+    return latest.select("employee_id", "manager_id", "worker_status", "termination_date")
+
+
 def status_history(winners: DataFrame) -> DataFrame:
     """Each job winner's hire and termination facts, with a ``hash_diff`` that other systems can recompute."""
     hashed = [
@@ -126,10 +149,10 @@ def status_history(winners: DataFrame) -> DataFrame:
     )
 
 
-def with_ages(profiles: DataFrame, winners: DataFrame, data_date: date) -> DataFrame:
+def with_ages(profiles: DataFrame, last_jobs: DataFrame, data_date: date) -> DataFrame:
     """Parse ``date_of_birth`` and add ``age`` and ``age_band`` as of ``age_date``. Leavers stop ageing."""
     left_on = F.when(F.col("worker_status") == "Terminated", F.col("termination_date"))
-    exits = source.latest_winners(winners).select(F.col("employee_id").alias("worker_id"), left_on.alias("age_date"))
+    exits = last_jobs.select(F.col("employee_id").alias("worker_id"), left_on.alias("age_date"))
     return (
         profiles.join(exits, "worker_id", "left")
         .withColumn("date_of_birth", parse_date(F.trim("date_of_birth")))
@@ -139,21 +162,33 @@ def with_ages(profiles: DataFrame, winners: DataFrame, data_date: date) -> DataF
     )
 
 
-def load_worker_job(run: Run) -> DataFrame:
-    """Merge the assembled history into its dimension, unless that would give an employee a date twice."""
+def dated_entries(history: DataFrame) -> DataFrame:
+    """The history with its `ENTRY_DATES`, as the dimension stores it."""
+    return with_entry_dates(history, *HISTORY_KEY, ENTRY_DATES)
+
+
+def _merge_history(run: Run, history: DataFrame, notes: dict | None = None) -> DataFrame:
     return WORKER_JOB.merge_snapshot(
-        run, history_from_winners(run), check=lambda table: require_unique(table.where("is_current"), HISTORY_KEY)
+        run, dated_entries(history), notes, check=lambda table: require_unique(table.where("is_current"), HISTORY_KEY)
     )
 
 
+def load_worker_job(run: Run) -> DataFrame:
+    """Merge the assembled history into its dimension, unless that would give an employee a date twice."""
+    return _merge_history(run, history_from_winners(run), run.provenance(*TRANSACTION_FEEDS))
+
+
 def load_worker_status(run: Run) -> DataFrame:
     """Merge the status history into its dimension."""
-    return WORKER_STATUS.merge_snapshot(run, status_history(source.job_winners(run)))
+    notes = run.provenance("worker_job", "rescinded_transactions")
+    return WORKER_STATUS.merge_snapshot(run, status_history(source.job_winners(run)), notes)
 
 
 def load_worker_profile(run: Run) -> DataFrame:
     """Replace the profile dimension."""
-    return run.store(WORKER_PROFILE, with_ages(latest_profiles(run), source.job_winners(run), run.data_date))
+    profiles = with_ages(run.shared(latest_profiles), run.shared(latest_jobs), run.data_date)
+    notes = run.provenance("worker_profile", "worker_job", "rescinded_transactions")
+    return run.store(WORKER_PROFILE, profiles.withColumn("worker_profile_sk", fingerprint(["worker_id"])), notes=notes)
 
 
 def dim_worker_job_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
@@ -162,33 +197,28 @@ def dim_worker_job_load(spark: SparkSession, data_dir: str, **settings) -> DataF
 
 
 def dim_worker_job_merge(spark: SparkSession, data_dir: str, since: date | None = None, **settings) -> DataFrame:
-    """Show how late entries, corrections and rescinds have revised the worker history's core columns.
+    """Merge late entries, corrections and rescinds into the worker history, and show every stored version.
 
-    An empty table is first filled with what was known before ``since``, by default the start of the year.
+    An empty dimension is first filled with what was known before ``since``, by default the start of the year.
     Today's history is then merged in: rows that changed or vanished are closed and keep their old values.
     ``is_current_job_row`` is tracked like any other column, so each employee keeps one open current row.
     """
     run = Run.start(spark, data_dir, **settings)
-    feeds = source.TransactionFeeds.of(run)
-    if not run.warehouse.has(WORKER_JOB_REVISIONS.table):
+    if not run.warehouse.has(WORKER_JOB.table):
         since = since or run.data_date.replace(month=1, day=1)
-        believed = history_from_feeds(feeds.known_before(since), run.data_date)
-        WORKER_JOB_REVISIONS.merge_snapshot(replace(run, data_date=since), believed.select(*CORE_COLUMNS))
-    known = history_from_feeds(feeds, run.data_date)
-    return WORKER_JOB_REVISIONS.merge_snapshot(run, known.select(*CORE_COLUMNS)).select(
+        believed = history_from_feeds(source.TransactionFeeds.of(run).known_before(since), run.data_date)
+        _merge_history(replace(run, data_date=since), believed)
+    return load_worker_job(run).select(
         *HISTORY_KEY, *VALIDITY, "effective_date_to",
-        "employee_status", "job_profile_id", "location", "grade_id", "base_pay", "cost_center_id",
+        "employee_status", "job_profile_id", "location", "grade_id", "base_pay", "cost_center_id", "action_reason",
     )
 
 
 def dim_worker_status_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the thin status dimension: hire and termination facts per effective date."""
-    current = load_worker_status(Run.start(spark, data_dir, **settings)).where("is_current")
-    return current.select(*HISTORY_KEY, "effective_date_to", *_STATUS_COLUMNS, "hash_diff")
+    return load_worker_status(Run.start(spark, data_dir, **settings)).where("is_current").select(*STATUS_SHOWN)
 
 
 def dim_worker_profile_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Build the current profile dimension with age bands; leavers are aged as at their termination."""
-    return load_worker_profile(Run.start(spark, data_dir, **settings)).select(
-        "worker_id", "preferred_full_name", "gender", "date_of_birth", "age_date", "age", "age_band"
-    )
+    return load_worker_profile(Run.start(spark, data_dir, **settings)).select(*PROFILE_SHOWN)

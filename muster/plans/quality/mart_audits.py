@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.columns import holds
-from muster.functions.dates import month_ends_until
 from muster.functions.numbers import percent, total
 from muster.functions.text import blank_to_null, is_blank
 from muster.operators.corrections import EMPLOYEE_DAY, is_live, rescinds_of
 from muster.operators.hierarchy import find_tops
 from muster.operators.reshape import breakdowns, stack, stack_named
-from muster.plans.mart.headcount import HEADCOUNT, RESTATED_MONTHS, linked_snapshots
+from muster.plans.mart.headcount import HEADCOUNT, is_restated, restate_headcount
 from muster.plans.mart.hierarchies import DEPTH
 from muster.plans.mart.links import LINKS, link_tables, with_links
 from muster.plans.mart.reference_dimensions import latest_departments
@@ -63,10 +62,10 @@ def headcount_key_population(spark: SparkSession, data_dir: str, **settings) ->
     A share that drops from one month to the next points to a bad delivery of that dimension.
     """
     run = Run.start(spark, data_dir, **settings)
-    if run.warehouse.has(HEADCOUNT):
+    if is_restated(run) and set(LINKS) <= set(run.warehouse.notes(HEADCOUNT)["links"]):
         fact = run.warehouse.read(HEADCOUNT)
     else:
-        fact = linked_snapshots(run, month_ends_until(run.data_date, RESTATED_MONTHS), LINKS)
+        fact = restate_headcount(run, links=LINKS)
     return (
         fact.groupBy("snapshot_date")
         .agg(F.count("*").alias("fact_rows"), *[F.count(f"{name}_sk").alias(name) for name in LINKS])

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import pytest
 
+from muster.equivalent_sql import equivalent_sql
+from muster.jobs import JOBS
 from muster.plans.mart import reference_dimensions as reference
 from muster.plans.mart.steps import STEPS
 from muster.plans.mart.worker_dimensions import (
     WORKER_JOB,
-    WORKER_JOB_REVISIONS,
     WORKER_STATUS,
     dim_worker_job_load,
     dim_worker_job_merge,
     dim_worker_status_load,
 )
 from muster.run import Run
+from tests.awkward import awkward_tables
 from tests.building import day, in_load_order, job, notice, pay
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 DELIVERIES = {
     "2026-01-01": {"same": None, "renamed": "A", "returns": "R", "closed": "C"},
@@ -85,16 +87,55 @@ def test_a_corrected_delivery_replaces_that_days_versions(deliver):
     ]
 
 
-def test_a_delivery_that_comes_after_a_newer_one_is_reported(deliver, caplog):
-    deliver({"2026-01-10": {"D": "B"}})
-    assert deliver({"2026-01-01": {"D": "A"}}) == [("D", "2000-01-01", "9999-12-31", "B")]
-    assert "2026-01-01 delivery of dim_department" in caplog.text
+@pytest.mark.parametrize("late", list(DELIVERIES)[:2])
+@pytest.mark.parametrize("alone", [True, False], ids=["alone", "with the others"])
+def test_a_late_delivery_takes_its_place_in_the_history(deliver, late, alone):
+    deliver({dt: names for dt, names in DELIVERIES.items() if dt != late})
+    assert deliver({late: DELIVERIES[late]} if alone else DELIVERIES) == HISTORY
+
+
+def test_completing_a_cut_off_delivery_joins_the_versions_up_again(deliver, warehouse):
+    deliver({**DELIVERIES, "2026-01-20": {"new": "N"}}, batch_id="cut off")
+    settled = {file for file in warehouse.read("dim_department").inputFiles() if "valid_to=2026-01-09" in file}
+    assert deliver(DELIVERIES, batch_id="complete") == HISTORY
+    stored = warehouse.read("dim_department")
+    assert settled and settled <= set(stored.inputFiles())
+    assert rows_of(stored.where("batch_id = 'complete'"), "department_id") == [("renamed",), ("returns",), ("same",)]
+
+
+def test_a_position_day_counts_once_it_is_repaired_and_no_longer_if_it_breaks(spark, tables, output, warehouse):
+    def load(*middle_day: str) -> tuple[list, list]:
+        days = {"2026-02-09": ["P|Tower"], "2026-02-10": middle_day, "2026-02-11": ["P|Tower"]}
+        lines = [
+            line for dt, rows in days.items() for line in landed("positions", dt, "p", "Position_ID|Location", *rows)
+        ]
+        versions = reference.dim_position_load(spark, tables(feed_lines=lines), output=output)
+        return rows_of(versions, "valid_from", "location"), rows_of(
+            warehouse.read(reference.SKIPPED_POSITION_DAYS), "dt"
+        )
+
+    broken = ["P|Annex", *["too few fields"] * 101]
+    assert load(*broken) == ([("2000-01-01", "Tower")], [("2026-02-10",)])
+    assert load("P|Annex") == ([("2000-01-01", "Tower"), ("2026-02-10", "Annex"), ("2026-02-11", "Tower")], [])
+    assert load(*broken) == ([("2000-01-01", "Tower")], [("2026-02-10",)])
+
+
+@pytest.mark.parametrize("dimension", [reference.REFERENCE, reference.JOB_PROFILE], ids=lambda each: each.table)
+def test_late_reference_deliveries_give_the_history_of_a_fresh_load(spark, awkward_dir, tables, output, dimension):
+    rows, name = awkward_tables()["reference_feeds"], f"{dimension.table}_load"
+    late = sorted({row["dt"] for row in rows})[1]
+    reference.dimension_versions(
+        Run.start(spark, tables(reference_feeds=[row for row in rows if row["dt"] != late]), output), dimension
+    )
+    caught_up = JOBS[name](spark, awkward_dir, output=output)
+    assert_matches_sql(caught_up, equivalent_sql(name), awkward_dir)
 
 
 @pytest.mark.parametrize("dimension", [reference.REFERENCE, reference.POSITION], ids=lambda each: each.table)
-def test_replaying_gives_the_keys_that_merging_stores(spark, awkward_dir, output, dimension):
+def test_one_pass_gives_the_keys_that_merging_in_turn_stores(spark, awkward_dir, output, dimension):
     run = Run.start(spark, awkward_dir, output)
-    replayed = reference.dimension_versions(run, dimension)
+    replayed = reference.dimension_versions(Run.start(spark, awkward_dir), dimension)
+    replayed = replayed.drop("batch_id", "inserted_at", "updated_at")
     assert rows_of(STEPS[f"{dimension.table}_load"].load(run), *replayed.columns) == rows_of(replayed)
     if dimension == reference.POSITION:
         assert rows_of(run.warehouse.read(reference.SKIPPED_POSITION_DAYS), "dt") == [("2026-02-10",)]
@@ -136,14 +177,26 @@ def test_a_rescind_closes_what_was_believed(spark, tables, output, warehouse, lo
 
 def test_a_stopped_merge_of_late_entries_is_run_again(spark, tables, output, warehouse, stop_before_publishing):
     data_dir = tables(worker_job=[job("W", "2024-01-01", "a"), job("W", "2025-06-01", "late", "2026-01-20")])
-    stop_before_publishing(WORKER_JOB_REVISIONS.table, after_loads=1)
+    stop_before_publishing(WORKER_JOB.table, after_loads=1)
     with pytest.raises(OSError):
         dim_worker_job_merge(spark, data_dir, output=output)
     state = ("effective_date", "is_current", "is_current_job_row")
-    assert rows_of(warehouse.read(WORKER_JOB_REVISIONS.table), *state) == [("2024-01-01", True, True)]
+    assert rows_of(warehouse.read(WORKER_JOB.table), *state) == [("2024-01-01", True, True)]
     dim_worker_job_merge(spark, data_dir, output=output)
-    assert rows_of(warehouse.read(WORKER_JOB_REVISIONS.table), *state) == [
+    assert rows_of(warehouse.read(WORKER_JOB.table), *state) == [
         ("2024-01-01", False, True),
         ("2024-01-01", True, False),
         ("2025-06-01", True, True),
     ]
+
+
+def test_a_job_row_that_only_repeats_the_state_makes_no_version_but_is_noted(spark, tables, output, warehouse):
+    data_dir = tables(
+        worker_job=[job("W", "2024-01-01", "a"), job("W", "2024-02-01", "late", "2026-01-20")],
+        worker_compensation=[pay("W", "2024-02-01", "b", 100)],
+    )
+    dim_worker_job_merge(spark, data_dir, output=output)
+    assert rows_of(warehouse.read(WORKER_JOB.table), "valid_from", "job_effective_date", "grade_entry_date") == [
+        ("2000-01-01", "2024-01-01", None),
+        ("2000-01-01", "2024-02-01", "2024-02-01"),
+    ]

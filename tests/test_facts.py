@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+from muster.jobs import JOBS
 from muster.plans.mart.headcount import HEADCOUNT, fact_headcount_restatement
 from muster.plans.mart.movement import MOVEMENTS, build_movements, fact_movement_load, unresolved_fact_rejects
 from muster.plans.mart.reference_dimensions import latest_reference
 from muster.plans.mart.worker_dimensions import HISTORY_KEY, worker_history
 from muster.run import Run
-from tests.building import day, job, pay
+from tests.building import add_file, day, in_load_order, job, pay
 from tests.comparing import rows_of
 
 
@@ -41,3 +44,37 @@ def test_restating_replaces_its_months_even_when_empty_and_keeps_older_ones(spar
     for _ in range(2):
         fact_headcount_restatement(spark, corrected, months=3, output=output, data_date=day("2024-05-10"))
     assert rows_of(warehouse.read(HEADCOUNT), *figures) == [("2024-01-31", 1), ("2024-02-29", 1)]
+
+
+def test_a_stored_history_does_not_hide_newer_input(spark, tables, output):
+    data_dir = tables(worker_job=[job("W", "2020-01-01", "a")])
+    JOBS["dim_worker_job_load"](spark, data_dir, output=output)
+    assert Run.start(spark, data_dir, output).is_up_to_date("dim_worker_job")
+    add_file(Path(data_dir), "worker_job", [job("W", "2024-03-15", "b", worker_status="Terminated")])
+    assert rows_of(fact_headcount_restatement(spark, data_dir, output=output), "snapshot_date") == [("2024-02-29",)]
+
+
+def test_reports_are_whole_after_a_short_restatement_and_a_strict_load(spark, tables, output):
+    data_dir = tables(
+        worker_job=[job("W", "2020-01-01", "a"), job("W", "2026-01-05", "b"), job("W", "2026-01-06", "c")]
+    )
+    fact_headcount_restatement(spark, data_dir, months=3, output=output)
+    assert unresolved_fact_rejects(spark, data_dir, output=output).count() == 12
+    assert JOBS["extract_headcount"](spark, data_dir, output=output).where("section = 'trend'").count() == 24
+    rates = JOBS["extract_turnover_promotion_rates"](spark, data_dir, output=output)
+    assert rows_of(rates, "month_start", "movement_employees", "headcount") == [
+        ("2020-01-01", 1, 1), ("2026-01-01", 1, 1)
+    ]
+
+
+def test_every_load_stores_one_layout_and_keeps_the_keys(spark, tables, output, warehouse):
+    profiles = in_load_order([{"dt": "2026-01-01", "feed": "job_profile", "ref_id": "J1"}])
+    data_dir = tables(worker_job=[job("W", "2024-01-01", "a", job_profile_id="J1")], reference_feeds=profiles)
+    layouts = []
+    for name in ("fact_movement_load", "fact_movement_dimension_keys", "fact_movement_process_metrics"):
+        JOBS[name](spark, data_dir, output=output)
+        layouts.append(warehouse.read(MOVEMENTS).dtypes)
+    assert layouts[0] == layouts[1] == layouts[2]
+    assert rows_of(warehouse.read(MOVEMENTS), "job_profile_sk") == rows_of(
+        warehouse.read("dim_job_profile"), "job_profile_sk"
+    )

@@ -15,10 +15,11 @@ from muster.operators.joins import lookup
 from muster.plans.analytics.people import recent_new_hires
 from muster.plans.extracts.flows import movement_trend
 from muster.plans.mart.headcount import snapshots
+from muster.plans.mart.hierarchies import paths_from_top
 from muster.plans.mart.movement import movements
 from muster.plans.mart.source_tables import job_source, job_winners
 from muster.run import Run
-from muster.session import shared_folder
+from muster.session import checkpoint, shared_folder
 from muster.sources.delimited import LandedFiles
 from tests.building import job
 
@@ -67,6 +68,27 @@ def test_a_flood_of_corrections_for_one_day_is_split(spark, configure, tables):
     assert "skew=true" in plan_of(source)
 
 
+def test_every_lookup_of_a_hot_parent_department_is_split(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        stored = checkpoint(rows)
+        plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return stored
+
+    monkeypatch.setattr("muster.plans.mart.hierarchies.checkpoint", recording)
+    monkeypatch.setattr("muster.operators.hierarchy.checkpoint", recording)
+    ids = ("md5(string(id)) AS department_id", "md5(string(if(id % 2 = 1, 0, id - 1))) AS parent_dept_id")
+    paths_from_top(spark.range(9000, numPartitions=8).selectExpr(*ids))
+    joins = re.findall(r"Join(\(skew=true\))? \[parent_dept_id", "".join(plans))
+    assert len(joins) == 2 and all(joins)
+
+
+def test_a_lookup_matches_keys_of_different_types(spark):
+    assert lookup(spark.range(5).selectExpr("int(id) AS id"), spark.range(5), "id", "inner").count() == 5
+
+
 def test_winners_are_picked_before_the_shuffle(run):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(job_winners(run)))
 
