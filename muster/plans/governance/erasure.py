@@ -8,32 +8,50 @@ operator expires those, see `Warehouse.superseded_folders`.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.numbers import total
 from muster.operators.checks import DataQualityError
 from muster.operators.joins import found_in, mark_found
+from muster.operators.reshape import stack, stack_named
+from muster.plans.governance.access import PARTNER_SLICES
 from muster.run import Run
 from muster.session import concurrently, materialize
 from muster.sources.csv_files import read_csv
-from muster.sources.schemas import FLAT_TABLES
+from muster.sources.schemas import EMPLOYEES, FLAT_TABLES
 from muster.sources.tables import literal_table
 
 ERASURE_LOG = "erasure_log"
+SWEEP_LOG = "erasure_sweep_log"
 ANONYMIZATION_LOG = "anonymization_log"
 
-# The columns in which one person's record can name another person, and those that tell who someone is.
-REFERENCE_COLUMNS = ("manager_employee_id", "prior_manager_id", "new_manager_id")
+# How the names end of columns in which one person's record names another, and the columns that tell who someone is.
+REFERENCE_ENDINGS = ("_employee_id", "manager_id")
 IDENTIFYING_COLUMNS = ("worker_id", "first_name", "last_name", "email_work", "comments")
 
 _FIGURES = ("rows_before", "rows_deleted", "people_deleted", "references_cleared", "rows_after", "remaining_mentions")
+_ANONYMIZATION_FIGURES = (
+    "row_count", "rows_anonymized", "people_anonymized", "references_replaced",
+    "values_cleared", "linked_rows", "remaining_mentions",
+)
+
+# The groups of published tables that an erasure reports on, each with the test for its tables' names.
+HOLDINGS = {
+    "live": lambda table: table in FLAT_TABLES,
+    "archive": lambda table: table.endswith("_archive"),
+    "quarantine": lambda table: table.endswith("_quarantine"),
+    "review": lambda table: table.endswith("_review"),
+    "partner": lambda table: table == PARTNER_SLICES,
+    "event_star": lambda table: table.startswith("event_"),
+}
 
 
 def _id_columns(rows: DataFrame) -> list[str]:
     """``employee_id``, then the table's references to other people."""
-    return ["employee_id", *[name for name in REFERENCE_COLUMNS if name in rows.columns]]
+    return ["employee_id", *[name for name in rows.columns if name.endswith(REFERENCE_ENDINGS)]]
 
 
 def _mark_requested(rows: DataFrame, requested: DataFrame) -> DataFrame:
@@ -43,48 +61,112 @@ def _mark_requested(rows: DataFrame, requested: DataFrame) -> DataFrame:
     return rows
 
 
-def _store_verified(run: Run, table: str, cleaned: DataFrame, requested: DataFrame) -> tuple[DataFrame, int]:
+def _mentions(rows: DataFrame, requested: DataFrame) -> int:
+    """How often requested ids occur in the table's id columns."""
+    named = rows.select(F.explode(F.array(*_id_columns(rows))).alias("employee_id"))
+    return found_in(named, requested, "employee_id").count()
+
+
+def _references_marked(rows: DataFrame) -> Column:
+    """How many of a row's references `_mark_requested` has marked."""
+    return sum((F.col(f"{name}_requested").cast("int") for name in _id_columns(rows)[1:]), F.lit(0))
+
+
+def _store_verified(
+    run: Run, table: str, cleaned: DataFrame, requested: DataFrame, in_place: bool = False
+) -> tuple[DataFrame, int]:
     """Replace a table unless its written files still hold requested ids; return it and the number found."""
     mentions = 0
 
     def verify(written: DataFrame) -> None:
         nonlocal mentions
-        named = written.select(F.explode(F.array(*_id_columns(written))).alias("employee_id"))
-        mentions = found_in(named, requested, "employee_id").count()
-        if mentions:
+        if mentions := _mentions(written, requested):
             raise DataQualityError(f"{table} would still mention requested people {mentions} times.")
 
-    stored = run.warehouse.replace(table, cleaned, check=verify)
+    stored = (run.warehouse.revise if in_place else run.warehouse.replace)(table, cleaned, check=verify)
     return stored, mentions
 
 
-def _erase_from(run: Run, table: str, requested: DataFrame) -> tuple:
-    """Store one table without the requested people, and return its line of the completion record."""
-    rows = run.input(table)
-    marked, references = _mark_requested(rows, requested), _id_columns(rows)[1:]
-    deleted = F.col("employee_id_requested")
-    (before,) = marked.agg(
+def _erase_from(run: Run, table: str, requested: DataFrame, in_place: bool = False) -> tuple:
+    """Store an input table, or a stored one ``in_place``, without the requested people; return its `_FIGURES`."""
+    rows = run.warehouse.read(table) if in_place else run.input(table)
+    marked, deleted = _mark_requested(rows, requested), F.col("employee_id_requested")
+    rows_before, *changes = marked.agg(
         F.count("*"),
         F.count_if(deleted),
         F.count_distinct(F.when(deleted, F.col("employee_id"))),
-        total(F.when(~deleted, sum(F.col(f"{name}_requested").cast("int") for name in references))),
-    ).collect()
-    cleared = {name: F.when(~F.col(f"{name}_requested"), F.col(name)) for name in references}
+        total(F.when(~deleted, _references_marked(rows))),
+    ).first()
+    if in_place and not any(changes):
+        return table, rows_before, *changes, rows_before, 0
+    cleared = {name: F.when(~F.col(f"{name}_requested"), F.col(name)) for name in _id_columns(rows)[1:]}
     cleaned = marked.where(~deleted).withColumns(cleared).select(*rows.columns)
-    stored, mentions = _store_verified(run, table, cleaned, requested)
-    return table, *before, stored.count(), mentions
+    stored, mentions = _store_verified(run, table, cleaned, requested, in_place)
+    return table, rows_before, *changes, stored.count(), mentions
+
+
+def _tables_of_people(run: Run) -> dict[str, DataFrame]:
+    """The warehouse's tables whose rows belong to an employee."""
+    tables = {name: run.warehouse.read(name) for name in run.warehouse.tables()}
+    return {name: rows for name, rows in tables.items() if "employee_id" in rows.columns}
+
+
+def _sweep(run: Run, tables: Collection[str], requested: DataFrame) -> dict[str, int]:
+    """Erase people from stored tables, log a line for each, and return how often each still mentions them.
+
+    ``folders_to_expire`` in the log counts the table's earlier loads, which only the operator removes.
+    """
+    lines = concurrently(run.spark, lambda table: _erase_from(run, table, requested, in_place=True), tables)
+    logged = [(*line, len(run.warehouse.superseded_folders(line[0]))) for line in lines]
+    layout = {"table_name": "string", **dict.fromkeys([*_FIGURES, "folders_to_expire"], "bigint")}
+    run.log(SWEEP_LOG, literal_table(run.spark, logged, layout))
+    return {line[0]: line[-1] for line in lines}
 
 
 def erase_people(run: Run, requests: DataFrame) -> DataFrame:
-    """Delete the rows of the people in ``requests.employee_id`` and clear references to them; return the record."""
+    """Delete the rows of the people in ``requests.employee_id`` and clear references to them.
+
+    The four flat tables come from the input, and the returned record is theirs. Every other table in the
+    warehouse that has an ``employee_id`` is cleaned where it is.
+    """
     requested = materialize(requests.select("employee_id").distinct())
     lines = concurrently(run.spark, lambda table: _erase_from(run, table, requested), FLAT_TABLES)
+    if others := [name for name in _tables_of_people(run) if name not in FLAT_TABLES]:
+        _sweep(run, others, requested)
     layout = {"table_name": "string", **dict.fromkeys(_FIGURES, "bigint")}
     return run.log(ERASURE_LOG, literal_table(run.spark, lines, layout))
 
 
+def _people_by_holding(run: Run, requested: DataFrame) -> dict[str, tuple[int, int]]:
+    """How many people each of the `HOLDINGS` has now, and how many of them are requested."""
+    tables = _tables_of_people(run)
+    groups = {
+        holding: stack(
+            [requested.limit(0), *[rows.select("employee_id") for name, rows in tables.items() if has(name)]]
+        )
+        for holding, has in HOLDINGS.items()
+    }
+    people = mark_found(stack_named("holding", groups).distinct(), "employee_id", requested, "is_requested")
+    counts = people.groupBy("holding").agg(F.count("employee_id"), F.count_if("is_requested")).collect()
+    return dict.fromkeys(HOLDINGS, (0, 0)) | {holding: (everyone, wanted) for holding, everyone, wanted in counts}
+
+
+def erase_from_published(run: Run, requests: DataFrame) -> DataFrame:
+    """Erase the requested people from every stored table with an ``employee_id``, and report per holding."""
+    requested = materialize(requests.select("employee_id").distinct())
+    before = _people_by_holding(run, requested)
+    mentions = _sweep(run, _tables_of_people(run), requested)
+    after = _people_by_holding(run, requested)
+    lines = [
+        (holding, *before[holding], after[holding][0], sum(count for name, count in mentions.items() if has(name)))
+        for holding, has in HOLDINGS.items()
+    ]
+    figures = ("people_before", "people_erased", "people_after", "remaining_mentions")
+    return literal_table(run.spark, lines, {"holding": "string", **dict.fromkeys(figures, "bigint")})
+
+
 def anonymize_people(run: Run, requests: DataFrame) -> DataFrame:
-    """Keep the requested people's rows for statistics, under new ids and without their identifying columns.
+    """Keep the requested people's rows in the flat tables, under new ids and without their identifying columns.
 
     A person gets the same new id in all tables, from a secret that this run makes and doesn't store.
     Dates, jobs and pay stay, and may still single someone out in a small team; erase them if that matters.
@@ -92,18 +174,32 @@ def anonymize_people(run: Run, requests: DataFrame) -> DataFrame:
     requested = materialize(requests.select("employee_id").distinct())
     secret = F.lit(secrets.token_hex())
 
-    def anonymize(table: str) -> tuple[str, int, int]:
+    def pseudonym(name: str) -> Column:
+        return F.sha2(F.concat(secret, name), 256)
+
+    def anonymize(table: str) -> tuple[int, int]:
         rows = run.input(table)
         marked, is_requested = _mark_requested(rows, requested), F.col("employee_id_requested")
         changes = {name: F.when(~is_requested, F.col(name)) for name in IDENTIFYING_COLUMNS if name in rows.columns}
+        cleared = marked.where(is_requested).agg(sum(map(F.count, changes))).first()[0]
         for name in _id_columns(rows):
-            new_id = F.sha2(F.concat(secret, name), 256)
-            changes[name] = F.when(F.col(f"{name}_requested"), new_id).otherwise(F.col(name))
-        _, mentions = _store_verified(run, table, marked.withColumns(changes).select(*rows.columns), requested)
-        return table, marked.where(is_requested).count(), mentions
+            changes[name] = F.when(F.col(f"{name}_requested"), pseudonym(name)).otherwise(F.col(name))
+        return cleared, _store_verified(run, table, marked.withColumns(changes).select(*rows.columns), requested)[1]
 
-    layout = {"table_name": "string", "rows_anonymized": "bigint", "remaining_mentions": "bigint"}
-    return run.log(ANONYMIZATION_LOG, literal_table(run.spark, concurrently(run.spark, anonymize, FLAT_TABLES), layout))
+    outcomes = dict(zip(FLAT_TABLES, concurrently(run.spark, anonymize, FLAT_TABLES)))
+
+    def measure(table: str) -> tuple:
+        written, employees = run.warehouse.read(table), run.warehouse.read(EMPLOYEES).select("employee_id")
+        marked = _mark_requested(written, requested.select(pseudonym("employee_id")))
+        hidden = F.col("employee_id_requested")
+        people = F.count_distinct(F.when(hidden, F.col("employee_id")))
+        figures = marked.agg(F.count("*"), F.count_if(hidden), people, total(_references_marked(written))).first()
+        linked = found_in(marked.where(hidden).groupBy("employee_id").count(), employees, "employee_id")
+        cleared, mentions = outcomes[table]
+        return table, *figures, cleared, linked.agg(total("count")).first()[0], mentions
+
+    layout = {"table_name": "string", **dict.fromkeys(_ANONYMIZATION_FIGURES, "bigint")}
+    return run.log(ANONYMIZATION_LOG, literal_table(run.spark, concurrently(run.spark, measure, FLAT_TABLES), layout))
 
 
 def erase_requested(
@@ -112,3 +208,11 @@ def erase_requested(
     """Erase or anonymize the people listed at the path ``requests``, in files with the header ``employee_id``."""
     carry_out = anonymize_people if anonymize else erase_people
     return carry_out(Run.start(spark, data_dir, **settings), read_csv(spark, requests, {"employee_id": "string"}))
+
+
+def erase_requested_in_place(
+    spark: SparkSession, data_dir: str, requests: str, batch_id: str | None = None
+) -> DataFrame:
+    """Erase the people listed at the path ``requests`` from all tables of the warehouse ``data_dir``."""
+    run = Run.start(spark, data_dir, data_dir, batch_id=batch_id)
+    return erase_from_published(run, read_csv(spark, requests, {"employee_id": "string"}))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from muster.plans.governance.access import MASKED_VIEW, analyst_masked_view, partner_unit_slice
-from muster.plans.governance.erasure import ERASURE_LOG, erase_requested
+from muster.plans.governance.erasure import ERASURE_LOG, SWEEP_LOG, erase_requested, erase_requested_in_place
 from muster.plans.governance.retention import archive_of, retention_archive
+from muster.plans.quality.flat_rules import employee_quality_routing
 from muster.sources.schemas import EMPLOYEES, JOB_MOVEMENTS
 from muster.sources.tables import read_table
 from tests.building import add_file, day, flat
@@ -71,6 +74,34 @@ def test_erasure_removes_rows_and_references_and_can_be_repeated(spark, tables,
     assert read_table(spark, data_dir, EMPLOYEES).count() == 3
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_erasure_reaches_archives_quarantines_and_slices(spark, tables, tmp_path, output, warehouse, in_place):
+    requests = tmp_path / "requests.csv"
+    requests.write_text("employee_id\nerased\n")
+    unit = {"business_unit": "Field Network"}
+    data_dir = tables(
+        core_hr_employees=[leaver("erased", "2022-01-01") | unit, flat("kept", manager_employee_id="erased", **unit)]
+    )
+    for publish in (employee_quality_routing, retention_archive, partner_unit_slice):
+        publish(spark, data_dir, output=output)
+    if in_place:
+        assert rows_of(erase_requested_in_place(spark, output, str(requests))) == [
+            ("archive", 1, 1, 0, 0),
+            ("event_star", 0, 0, 0, 0),
+            ("live", 1, 0, 1, 0),
+            ("partner", 2, 1, 1, 0),
+            ("quarantine", 2, 1, 1, 0),
+            ("review", 0, 0, 0, 0),
+        ]
+    else:
+        assert erase_requested(spark, output, str(requests), output=output).count() == 4
+    assert "erased" not in str([rows_of(warehouse.read(table)) for table in warehouse.tables()])
+    assert ("partner_employees", 2, 2, 1) in rows_of(
+        warehouse.read(SWEEP_LOG), "table_name", "rows_deleted", "references_cleared", "folders_to_expire"
+    )
+    assert all("partner=" in file for file in warehouse.read("partner_employees").inputFiles())
+
+
 def test_anonymized_people_stay_linked_under_a_new_id(spark, tables, tmp_path, output, warehouse):
     requests = tmp_path / "requests.csv"
     requests.write_text("employee_id\nhidden\n")
@@ -81,7 +112,8 @@ def test_anonymized_people_stay_linked_under_a_new_id(spark, tables, tmp_path, o
         ],
         job_movement_transactions=[flat("hidden", transaction_id="T", effective_date="2025-01-01", comments="Ann")],
     )
-    assert (EMPLOYEES, 1, 0) in rows_of(erase_requested(spark, data_dir, str(requests), anonymize=True, output=output))
+    record = rows_of(erase_requested(spark, data_dir, str(requests), anonymize=True, output=output))
+    assert (EMPLOYEES, 2, 1, 1, 1, 1, 1, 0) in record and (JOB_MOVEMENTS, 1, 1, 1, 0, 1, 1, 0) in record
     ((new_id, comments),) = rows_of(warehouse.read(JOB_MOVEMENTS), "employee_id", "comments")
     assert new_id != "hidden" and comments is None
     assert rows_of(warehouse.read(EMPLOYEES), "job_level", "employee_id", "first_name", "manager_employee_id") == [
