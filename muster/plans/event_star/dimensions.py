@@ -62,17 +62,21 @@ def worker_versions(movements: DataFrame, employees: DataFrame) -> DataFrame:
     return described.withColumn("worker_sk", fingerprint(_VERSION_KEY))
 
 
-def event_star_worker_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Add the versions that the worker dimension lacks. The last one is current and has no ``valid_to``.
+def load_workers(run: Run) -> DataFrame:
+    """Add the versions that the worker dimension lacks, and return it.
 
     Stored versions keep their values, keys and stamps; only their end moves when a later one arrives.
     """
-    run = Run.start(spark, data_dir, **settings)
     versions = run.stamp(worker_versions(run.input(WORKER_MOVEMENTS), run.input(EMPLOYEES)))
     if run.warehouse.has(WORKERS):
         stored = run.warehouse.read(WORKERS).select(*versions.columns)
         versions = stored.unionByName(versions.join(stored, _VERSION_KEY, "left_anti"))
     valid_to = F.date_sub(F.lead("valid_from").over(Window.partitionBy("employee_id").orderBy("valid_from")), 1)
     framed = versions.withColumn("valid_to", valid_to).withColumn("is_current", F.col("valid_to").isNull())
-    stored = run.warehouse.replace(WORKERS, framed)
+    return run.warehouse.replace(WORKERS, framed)
+
+
+def event_star_worker_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Add the versions that the worker dimension lacks. The last one is current and has no ``valid_to``."""
+    stored = load_workers(Run.start(spark, data_dir, **settings))
     return stored.select("employee_id", *VALIDITY, "organization_name", "location", "email", "hire_date")

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.dates import date_key
 from muster.functions.workforce import TRANSFER_TYPES, status_category
-from muster.operators.joins import mark_found
+from muster.operators.joins import lookup, mark_found
+from muster.operators.ranking import keep_top
 from muster.operators.reshape import stack
-from muster.plans.event_star.dimensions import JOBS, ORGANIZATIONS, STATUSES, add_members, append_absent, member_key
+from muster.plans.event_star.dimensions import (
+    JOBS,
+    ORGANIZATIONS,
+    STATUSES,
+    WORKERS,
+    add_members,
+    append_absent,
+    member_key,
+)
 from muster.run import Run
-from muster.session import concurrently
+from muster.session import concurrently, materialize
 from muster.sources.csv_files import read_csv
 from muster.sources.schemas import EMPLOYEES, JOB_MOVEMENTS, PAY_CHANGES, WORKER_MOVEMENTS
 
@@ -77,6 +86,30 @@ def compensation_events(pay_changes: DataFrame, employees: DataFrame) -> DataFra
     return _with_worker_known(described, employees)
 
 
+def _with_worker_key(run: Run, events: DataFrame) -> DataFrame:
+    """Add the ``worker_sk`` of each employee's current version; null if the worker dimension has none."""
+    if not run.warehouse.has(WORKERS):
+        return events.withColumn("worker_sk", F.lit(None).cast("string"))
+    current = run.warehouse.read(WORKERS).where("is_current").select("employee_id", "worker_sk")
+    # Lookups of the employee in a row would share one shuffle, in which Spark can't split a hot employee.
+    return lookup(materialize(events), current, "employee_id")
+
+
+def _with_job_key(run: Run, events: DataFrame) -> DataFrame:
+    """Add the ``job_sk`` of the job that the stored movements last gave the employee by the event's date."""
+    if not run.warehouse.has(MOVEMENT_EVENTS):
+        return events.withColumn("job_sk", F.lit(None).cast("string"))
+    moves = run.warehouse.read(MOVEMENT_EVENTS).where("to_job IS NOT NULL")
+    periods = keep_top(moves, ["employee_id", "date_key"], [F.desc("source_id")]).select(
+        "employee_id",
+        F.col("to_job_sk").alias("job_sk"),
+        F.col("date_key").alias("since"),
+        F.lead("date_key").over(Window.partitionBy("employee_id").orderBy("date_key")).alias("until"),
+    )
+    in_period = F.expr("date_key >= since AND (until IS NULL OR date_key < until)")
+    return lookup(materialize(events), periods, "employee_id", where=in_period).drop("since", "until")
+
+
 def load_movement_events(run: Run, events: DataFrame) -> DataFrame:
     """Add the events' unseen jobs and organizations to their dimensions, then the absent events to the fact."""
     dimensions = {"job": JOBS, "organization": ORGANIZATIONS}
@@ -87,23 +120,26 @@ def load_movement_events(run: Run, events: DataFrame) -> DataFrame:
 
     concurrently(run.spark, add_named, dimensions)
     keys = {f"{side}_{kind}_sk": member_key(f"{side}_{kind}") for kind in dimensions for side in ("from", "to")}
-    return append_absent(run, MOVEMENT_EVENTS, events.withColumns(keys), ["movement_type", "source_id"])
+    keyed = _with_worker_key(run, events).withColumns(keys)
+    return append_absent(run, MOVEMENT_EVENTS, keyed, ["movement_type", "source_id"])
 
 
 def load_compensation_events(run: Run, events: DataFrame) -> DataFrame:
     """Add the absent events to the compensation fact."""
-    return append_absent(run, COMPENSATION_EVENTS, events, ["source_id", "component"])
+    keyed = _with_worker_key(run, _with_job_key(run, events))
+    return append_absent(run, COMPENSATION_EVENTS, keyed, ["source_id", "component"])
 
 
 def load_status_events(run: Run, events: DataFrame) -> DataFrame:
-    """Add a status feed's unseen codes to the status dimension, then its absent events to the fact."""
+    """Add a status feed's unseen codes and organizations to their dimensions, then its absent events to the fact."""
     events = events.withColumn("status_category", status_category("status_code"))
     add_members(run, STATUSES, events.select("status_code", "status_category"), "status_code")
-    keyed = events.withColumn("status_code_sk", member_key("status_code"))
-    return append_absent(run, STATUS_EVENTS, keyed, _STATUS_EVENT_KEY)
+    add_members(run, ORGANIZATIONS, events.selectExpr("organization_id AS organization"), "organization")
+    keys = {"status_code_sk": member_key("status_code"), "organization_sk": member_key("organization_id")}
+    return append_absent(run, STATUS_EVENTS, _with_worker_key(run, events).withColumns(keys), _STATUS_EVENT_KEY)
 
 
-_LOADS = {
+LOADS = {
     MOVEMENT_EVENTS: load_movement_events,
     COMPENSATION_EVENTS: load_compensation_events,
     STATUS_EVENTS: load_status_events,
@@ -113,8 +149,8 @@ _LOADS = {
 def backfill_and_load(run: Run, fact: str, events: DataFrame) -> DataFrame:
     """Add the absent events to one of the three facts. A new fact gets the closed years as its first load."""
     if not run.warehouse.has(fact):
-        _LOADS[fact](run, events.where(F.col("date_key") < run.data_date.year * 10_000))
-    return _LOADS[fact](run, events)
+        LOADS[fact](run, events.where(F.col("date_key") < run.data_date.year * 10_000))
+    return LOADS[fact](run, events)
 
 
 def event_star_movement_load(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
