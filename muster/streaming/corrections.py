@@ -1,14 +1,19 @@
-"""Keeping the standing job rows current while transactions, corrections and rescinds stream in."""
+"""Keeping the standing job rows current while transactions, corrections and rescinds stream in.
+
+A batch writes only the rows of the employees whom it affects, as a new *revision* of each. The view
+``standing_jobs`` shows every employee's newest revision. Once the revisions outweigh the rest, the table
+is compacted, so on average a batch costs what it changes and not what the table holds.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.text import is_filled
-from muster.operators.joins import absent_from, found_in
+from muster.operators.joins import found_in
 from muster.operators.reshape import stack
 from muster.plans.mart.source_tables import JOB_CODE, standing_jobs
 from muster.run import Run
@@ -18,11 +23,20 @@ from muster.streaming.batches import consume
 
 RECEIVED_JOBS = "received_job_transactions"
 RECEIVED_RESCINDS = "received_job_rescinds"
+TRANSACTION_OWNERS = "received_job_owners"
+REVISIONS = "standing_job_revisions"
 STANDING_JOBS = "standing_jobs"
 
-# Employees are hashed into this many folders, and a batch rewrites only the folders that it touches.
+# What was received is hashed into this many folders, and a batch reads only those that it touches.
 BUCKETS = 8
 
+# A revision begins with a row without a date, so that an employee who has lost all their rows has one too.
+_NEWEST_REVISIONS = """
+SELECT * EXCEPT (revision, newest)
+FROM (SELECT *, max(revision) OVER (PARTITION BY employee_id) AS newest FROM {source})
+WHERE revision = newest AND effective_date IS NOT NULL
+"""
+
 _CARRIED = ("transaction_wid", "worker_status", "job_profile_id", "manager_id")
 _TRANSACTION = (
     "employee_id", "transaction_effective_date", "transaction_entry_date", "sequence_number", "position_id", *_CARRIED,
@@ -30,6 +44,16 @@ _TRANSACTION = (
 _NOTICE = ("transaction_wid", "idp_table", "rescinded_moment")
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")
+
+
+def _rows_for(table: DataFrame, wanted: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The rows with one of the ``wanted`` keys, from a table that is divided by the key's bucket."""
+    touched = [row.bucket for row in wanted.select(_bucket(key, buckets)).distinct().collect()]
+    return found_in(table.where(F.col("bucket").isin(touched)), wanted, key)
+
+
 def upsert_corrections(run: Run, batch: DataFrame, buckets: int = BUCKETS) -> None:
     """Work out the standing rows again for every employee whom a batch of transactions and notices affects.
 
@@ -39,28 +63,39 @@ def upsert_corrections(run: Run, batch: DataFrame, buckets: int = BUCKETS) -> No
     """
     warehouse = run.warehouse
     buckets = warehouse.notes(RECEIVED_JOBS).get("buckets", buckets)
-    by_bucket = {"partition_by": ["bucket"], "notes": {"buckets": buckets}}
-    bucket = F.pmod(F.xxhash64("employee_id"), F.lit(buckets)).alias("bucket")
-    new_jobs = batch.where("idp_table IS NULL").select(*_TRANSACTION, bucket)
+
+    def receive(table: str, rows: DataFrame, key: str) -> DataFrame:
+        divided = rows.select("*", _bucket(key, buckets)).hint("rebalance", "bucket")
+        return warehouse.append(table, divided, partition_by=["bucket"], notes={"buckets": buckets})
+
+    new_jobs = batch.where("idp_table IS NULL").select(*_TRANSACTION)
     new_notices = batch.where("idp_table IS NOT NULL").select(*_NOTICE)
     appends = [
-        partial(warehouse.append, RECEIVED_JOBS, new_jobs.hint("rebalance", "bucket"), **by_bucket),
+        partial(receive, RECEIVED_JOBS, new_jobs, "employee_id"),
+        partial(receive, TRANSACTION_OWNERS, new_jobs.select("transaction_wid", "employee_id"), "transaction_wid"),
         partial(warehouse.append, RECEIVED_RESCINDS, new_notices),
     ]
-    jobs, notices = concurrently(run.spark, lambda append: append(), appends)
-
-    rescinded = found_in(jobs, new_notices, "transaction_wid")
-    affected = materialize(stack([new_jobs, rescinded]).select("employee_id", "bucket").distinct())
-    touched = [row.bucket for row in affected.select("bucket").distinct().collect()]
-    in_touched = F.col("bucket").isin(touched)
-    rows = standing_jobs(found_in(jobs.where(in_touched), affected, "employee_id"), notices).selectExpr(
-        "employee_id", "transaction_effective_date AS effective_date", "end_date AS effective_date_to",
-        *_CARRIED, "bucket",
+    jobs, owners, notices = concurrently(run.spark, lambda append: append(), appends)
+
+    rescinded = _rows_for(owners, new_notices, "transaction_wid", buckets)
+    affected = materialize(stack([new_jobs, rescinded]).select("employee_id").distinct())
+    rows = standing_jobs(_rows_for(jobs, affected, "employee_id", buckets), notices).selectExpr(
+        "employee_id", "transaction_effective_date AS effective_date", "end_date AS effective_date_to", *_CARRIED
     )
-    if warehouse.has(STANDING_JOBS):
-        rows = stack([rows, absent_from(warehouse.read(STANDING_JOBS).where(in_touched), affected, "employee_id")])
-    replaced = [{"bucket": number} for number in touched]
-    warehouse.append(STANDING_JOBS, rows.hint("rebalance", "bucket"), superseding=replaced, **by_bucket)
+    _add_revision(run, stack([rows, affected]), affected.count())
+
+
+def _add_revision(run: Run, rows: DataFrame, employees: int) -> None:
+    """Append the rows of some employees, and compact the table if more have been revised than it began with."""
+    warehouse = run.warehouse
+    notes = warehouse.notes(REVISIONS) or {"revision": 0, "settled": employees, "revised": -employees}
+    notes |= {"revision": notes["revision"] + 1, "revised": notes["revised"] + employees}
+    revision = F.lit(notes["revision"])
+    stored = warehouse.append(REVISIONS, rows.withColumn("revision", revision), notes=notes)
+    if notes["revised"] > notes["settled"]:
+        standing = run.spark.sql(_NEWEST_REVISIONS, source=stored).withColumn("revision", revision)
+        notes |= {"settled": stored.select("employee_id").distinct().count(), "revised": 0}
+        warehouse.replace(REVISIONS, standing, notes=notes)
 
 
 def stream_correction_upsert(
@@ -71,4 +106,6 @@ def stream_correction_upsert(
     jobs = stream_table(spark, data_dir, "worker_job", files_per_batch).where(is_filled("employee_id"))
     notices = stream_table(spark, data_dir, "rescinded_transactions", files_per_batch)
     changes = stack([jobs.select(*_TRANSACTION), notices.where(F.col("idp_table") == JOB_CODE)])
-    return consume(run, STANDING_JOBS, changes, partial(upsert_corrections, buckets=buckets)).drop("bucket")
+    revisions = consume(run, REVISIONS, changes, partial(upsert_corrections, buckets=buckets))
+    run.warehouse.publish_view(STANDING_JOBS, _NEWEST_REVISIONS, REVISIONS)
+    return spark.sql(_NEWEST_REVISIONS, source=revisions)

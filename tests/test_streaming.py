@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from muster.equivalent_sql import equivalent_sql
-from muster.streaming.corrections import STANDING_JOBS, stream_correction_upsert
+from muster.streaming.corrections import REVISIONS, STANDING_JOBS, stream_correction_upsert
 from muster.streaming.feed_ingest import FILE_LEDGER, quarantined_lines, staged_rows, stream_feed_ingest
 from muster.streaming.profile_history import PROFILE_HISTORY, stream_worker_profile_history
 from tests.awkward import awkward_tables
@@ -21,7 +21,7 @@ from tests.comparing import assert_matches_sql, rows_of
     ("stream", "inputs", "table"),
     [
         (stream_feed_ingest, ["feed_lines"], FILE_LEDGER),
-        (stream_correction_upsert, ["worker_job", "rescinded_transactions"], STANDING_JOBS),
+        (stream_correction_upsert, ["worker_job", "rescinded_transactions"], REVISIONS),
         (stream_worker_profile_history, ["worker_profile"], PROFILE_HISTORY),
     ],
 )
@@ -67,6 +67,19 @@ def test_a_late_rescind_restores_or_removes_a_day_and_rewrites_little(spark, tab
     assert len(set(after.inputFiles()) - set(before.inputFiles())) == 1
 
 
+def test_a_small_batch_writes_little_and_many_revisions_are_compacted(spark, tables, output, warehouse):
+    def moves(employees: int, effective: str) -> list[dict]:
+        return [job(f"W{number}", effective, f"{effective} {number}") for number in range(employees)]
+
+    data_dir, stored_rows = tables(worker_job=moves(2000, "2020-01-01")), []
+    for batch in ([], moves(20, "2021-01-01"), moves(2000, "2022-01-01")):
+        add_file(Path(data_dir), "worker_job", batch)
+        stream_correction_upsert(spark, data_dir, output=output)
+        stored_rows.append(warehouse.read(REVISIONS).count())
+    assert stored_rows == [4000, 4060, 4020]
+    assert spark.table(STANDING_JOBS).count() == 4020
+
+
 def test_deliveries_in_halves_and_out_of_order_delete_nobody(spark, tmp_path, output):
     batches = [
         [("2026-01-01", "W", "A"), ("2026-01-01", "X", "A")],
