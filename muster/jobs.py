@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from muster.plans.analytics import careers, pay_history, people, risk, rollups, salaries, timelines, trends
+from muster.plans.analytics import careers, pay_history, people, risk, rollups, salaries, strategy, timelines, trends
 from muster.plans.event_star import dimensions, facts
+from muster.plans.event_star.batch import event_star_refresh
 from muster.plans.extracts import publishing
 from muster.plans.governance import access, erasure, retention
 from muster.plans.mart import (
     batch,
+    calendar,
+    catch_up,
     headcount,
     hierarchies,
+    lineage,
     movement,
     reference_dimensions,
     source_tables,
     worker_dimensions,
 )
 from muster.plans.migration import layouts
-from muster.plans.quality import feed_checks, flat_rules, mart_audits, mart_checks
-from muster.plans.staging import flat_tables, inference, landed_feeds, mart_feeds
+from muster.plans.quality import feed_checks, flat_rules, mart_audits, mart_checks, profiling, star_audits
+from muster.plans.staging import feed_folders, flat_tables, inference, landed_feeds, mart_feeds
 from muster.streaming import corrections, feed_ingest, profile_history
 
 AREAS = {
@@ -30,15 +34,20 @@ AREAS = {
         landed_feeds.staging_load_errors,
         landed_feeds.staging_load_report,
         mart_feeds.mart_feeds_import,
+        feed_folders.import_feed_folders,
     ),
     "mart": (
         batch.mart_daily_batch,
+        catch_up.mart_catch_up,
+        calendar.dim_day_load,
+        lineage.movement_correction_lineage,
         headcount.fact_headcount_restatement,
         hierarchies.dim_supervisory_org_load,
         hierarchies.dim_supervisory_org_layers_load,
         hierarchies.dim_report_to_load,
         hierarchies.dim_report_to_layers_load,
         hierarchies.department_owner_backfill,
+        hierarchies.supervisory_org_owner_repair,
         movement.fact_movement_load,
         movement.fact_movement_process_metrics,
         movement.fact_movement_dimension_keys,
@@ -56,6 +65,7 @@ AREAS = {
         worker_dimensions.dim_worker_profile_load,
     ),
     "event_star": (
+        event_star_refresh,
         dimensions.event_star_worker_load,
         facts.event_star_movement_load,
         facts.event_star_compensation_load,
@@ -88,11 +98,15 @@ AREAS = {
         mart_checks.mart_qa_suite,
         mart_checks.fact_sanity_checks,
         mart_checks.history_integrity_checks,
+        star_audits.mart_key_audit,
+        star_audits.fact_worker_links,
+        profiling.flat_tables_profile,
     ),
     "governance": (
         access.analyst_masked_view,
         access.partner_unit_slice,
         erasure.erase_requested,
+        erasure.erase_requested_in_place,
         retention.retention_archive,
     ),
     "migration": (
@@ -126,6 +140,7 @@ AREAS = {
         salaries.derived_pay_and_tenure,
         salaries.pay_equity_review,
         salaries.pay_equity_adjusted_gap,
+        strategy.strategy_alignment_check,
         timelines.worker_entry_dates,
         timelines.job_pay_interval_overlap,
         timelines.employment_window_audit,

@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.numbers import percent, total
+from muster.functions.text import is_filled
 from muster.functions.workforce import organization_kind
 from muster.operators.checks import Check, Measurement, all_zero, row_count, run_checks
 from muster.operators.deliveries import delivered_rows, delivery_calendar, delivery_changes, in_latest_delivery
 from muster.operators.reshape import stack, stack_named, value_counts_by_source
 from muster.plans.mart.reference_dimensions import reference_feed
 from muster.plans.mart.source_tables import TransactionFeeds, job_winners
-from muster.plans.mart.worker_dimensions import latest_profiles
 from muster.plans.quality.results import record_findings
-from muster.plans.staging.landed_feeds import POSITIONS
+from muster.plans.staging.landed_feeds import POSITION_LAYOUT, POSITIONS
 from muster.run import FOUNDING_DATE, Run
-from muster.sources.delimited import FILE
+from muster.sources.delimited import FILE, LandedFiles, conform
 from muster.sources.schemas import EMPLOYEES, FLAT_TRANSACTIONS
 from muster.sources.tables import read_table
 
 # A delivery raises an alert if its size differs from the one before by this many percent.
 VOLUME_TOLERANCE_PERCENT = 5
+# By how many percent feeds that describe the same things may differ, and the headcount may move in a year.
+SIZE_TOLERANCE_PERCENT = 15
+HEADCOUNT_TOLERANCE_PERCENT = 35
 
 # The columns that should identify a row of each raw table.
 RAW_KEYS = {
@@ -88,35 +91,56 @@ def feed_validation_suite(spark: SparkSession, data_dir: str, founded: date = FO
 def feed_size_checks(
     spark: SparkSession,
     data_dir: str,
-    min_job_rows: int = 1,
-    min_profiles: int = 1,
+    tolerance: int = SIZE_TOLERANCE_PERCENT,
     headcount_range: tuple[int, int] | None = None,
     **settings,
 ) -> DataFrame:
-    """Check that the feeds are of a plausible size for the company, and have as many positions as profiles.
+    """Catch cut-off and doubled feeds by holding each to another that describes the same things.
 
-    The headcount at the last year-end must lie in ``headcount_range``; by default, between one and the
-    number of profiles.
+    Transactions have a job row, a pay row and three organization rows, and each profile a loadable position.
+    Profiles are also held to the delivery before, and the headcount at the last year-end to that a year
+    earlier, if there was any, or to ``headcount_range``. ``tolerance`` is in percent.
     """
     run = Run.start(spark, data_dir, **settings)
-    year_end = F.lit(date(run.data_date.year - 1, 12, 31))
-    in_force = year_end.between(F.col("transaction_effective_date"), F.col("end_date"))
-    position_files = in_latest_delivery(run.input("feed_lines").where(F.col("feed") == POSITIONS))
+    feeds, profiles = TransactionFeeds.of(run), run.input("worker_profile")
+    earlier_profiles = profiles.where(F.col("dt") < profiles.select(F.max("dt")).scalar())
+    position_files = LandedFiles.of(in_latest_delivery(run.input("feed_lines").where(F.col("feed") == POSITIONS)))
+
+    def distinct(rows: DataFrame, key: str) -> DataFrame:
+        return row_count(rows.where(is_filled(key)).select(key).distinct())
+
+    def headcount(years_back: int) -> DataFrame:
+        year_end = F.lit(date(run.data_date.year - years_back, 12, 31))
+        in_force = year_end.between(F.col("transaction_effective_date"), F.col("end_date"))
+        return row_count(job_winners(run).where(F.col("active") & in_force))
+
     sizes = {
-        "job_rows": row_count(run.input("worker_job")),
-        "profiles": row_count(latest_profiles(run)),
-        "positions": _data_lines_per_file(position_files).agg(total("rows")),
-        "headcount": row_count(job_winners(run).where(F.col("active") & in_force)),
+        "job_rows": row_count(feeds.job),
+        "pay_rows": row_count(feeds.pay),
+        "organization_rows": row_count(feeds.organization),
+        "profiles": distinct(in_latest_delivery(profiles), "worker_id"),
+        "earlier_profiles": distinct(in_latest_delivery(earlier_profiles), "worker_id"),
+        "positions": distinct(conform(position_files.records(POSITION_LAYOUT), POSITION_LAYOUT), "position_id"),
+        "headcount": headcount(1),
+        "earlier_headcount": headcount(2),
+    }
+    lowest, highest = headcount_range or (
+        f"earlier_headcount * {100 - HEADCOUNT_TOLERANCE_PERCENT} DIV 100",
+        f"if(earlier_headcount = 0, profiles, earlier_headcount * {100 + HEADCOUNT_TOLERANCE_PERCENT} DIV 100)",
+    )
+    bounds = {
+        "enough_job_rows": ("job_rows", ">=", f"greatest(pay_rows * {100 - tolerance} DIV 100, 1)"),
+        "enough_pay_rows": ("pay_rows", ">=", f"job_rows * {100 - tolerance} DIV 100"),
+        "enough_organization_rows": ("organization_rows", ">=", f"3 * job_rows * {100 - tolerance} DIV 100"),
+        "enough_profiles": ("profiles", ">=", f"greatest(earlier_profiles * {100 - tolerance} DIV 100, 1)"),
+        "enough_positions": ("positions", ">=", f"profiles * {100 - tolerance} DIV 100"),
+        "not_too_many_positions": ("positions", "<=", f"profiles * {100 + tolerance} DIV 100"),
+        "headcount_not_too_low": ("headcount", ">=", lowest),
+        "headcount_not_too_high": ("headcount", "<=", highest),
     }
     figures = stack(size.toDF(name) for name, size in sizes.items()).agg(*[total(name).alias(name) for name in sizes])
-    lowest, highest = headcount_range or (1, "profiles")
-    checks = [
-        Check("SIZE", "enough_job_rows", "job_rows", ">=", min_job_rows),
-        Check("SIZE", "enough_profiles", "profiles", ">=", min_profiles),
-        Check("SIZE", "positions_match_profiles", "positions", "=", "profiles"),
-        Check("SIZE", "headcount_not_too_low", "headcount", ">=", lowest),
-        Check("SIZE", "headcount_not_too_high", "headcount", "<=", highest),
-    ]
+    figures = figures.selectExpr("*", *[f"{bound} AS {name}" for name, (_, _, bound) in bounds.items()])
+    checks = [Check("SIZE", name, figure, comparison, name) for name, (figure, comparison, _) in bounds.items()]
     findings = record_findings(run, "feed_sizes", run_checks(spark, [Measurement(lambda: figures, checks)]))
     return findings.select("check_name", "actual", "expected", "status")
 

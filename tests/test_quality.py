@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
 from muster.plans.analytics.people import active_headcount_breakdown
 from muster.plans.quality.feed_checks import feed_size_checks, feed_validation_suite
 from muster.plans.quality.flat_rules import employee_quality_routing, transaction_quality_rules
@@ -49,3 +54,14 @@ def test_suites_store_their_findings_side_by_side(spark, tables, output, warehou
         ("feed_sizes", "headcount_not_too_low", "FAIL", 1, 5),
         ("feed_sizes", "headcount_not_too_high", "PASS", 1, 9),
     }
+
+
+@pytest.mark.parametrize(("halved", "failing"), [(None, set()), ("worker_job", {("enough_job_rows",)})])
+def test_sound_feeds_pass_the_size_checks_and_a_halved_one_fails(spark, sample_dir, tmp_path, halved, failing):
+    for path in Path(sample_dir).iterdir():
+        if path.stem == halved:
+            rows = pq.read_table(path)
+            pq.write_table(rows[: len(rows) // 2], tmp_path / path.name)
+        else:
+            (tmp_path / path.name).symlink_to(path)
+    assert set(rows_of(feed_size_checks(spark, str(tmp_path)).where("status = 'FAIL'"), "check_name")) == failing
