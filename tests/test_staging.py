@@ -248,11 +248,13 @@ def test_a_feed_may_have_any_number_of_columns(spark, tables):
 def test_a_faulty_or_missing_folder_fails_its_feed_and_keeps_the_old_table(
     spark, tmp_path, output, warehouse, second_line
 ):
-    feed, sound = "rescinded_transactions", 'transaction_wid|idp_table|rescinded_moment\n" a\\"|"||2026-01-01 10:00:00\n'
+    feed = "rescinded_transactions"
+    sound = 'transaction_wid|idp_table|rescinded_moment\n" a\\"|"||2026-01-01 10:00:00\n'
 
     def statuses(content: str, **expected_rows: int) -> set[tuple]:
         put(tmp_path / "in" / feed / "sub" / "notices.txt", content)
-        return set(rows_of(import_feed_folders(spark, str(tmp_path / "in"), expected_rows, output=output), "table_name", "status"))
+        report = import_feed_folders(spark, str(tmp_path / "in"), expected_rows, output=output)
+        return set(rows_of(report, "table_name", "status"))
 
     assert statuses(sound, worker_job=5, rescinded_transactions=1) == {("worker_job", "FAILED"), (feed, "SUCCESS")}
     assert statuses(sound + second_line, rescinded_transactions=2) == {(feed, "FAILED")}
