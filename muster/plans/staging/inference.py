@@ -64,13 +64,14 @@ def _spark_type(column: Row) -> str:
     """The type that holds every value of an inferred column without loss."""
     if column.inferred_type != "decimal":
         return "bigint" if column.inferred_type == "integer" else column.inferred_type
-    return "string" if _is_too_long(column) else f"decimal({column.whole_digits + column.scale},{column.scale})"
+    precision = min(_WHOLE_DIGITS + column.scale, _MAX_PRECISION)
+    return "string" if _is_too_long(column) else f"decimal({precision},{column.scale})"
 
 
 def feed_schema_inference(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Infer each landed feed's column types from all its values, and stage the feed with those types.
 
-    Decimals are sized by their digits. One of over 38 stays text, which the table notes as ``kept_as_text``.
+    A decimal whose observed digits exceed 38 stays text, which the table notes as ``kept_as_text``.
     """
     run = Run.start(spark, data_dir, **settings)
     files = LandedFiles.of(run.input("feed_lines"))

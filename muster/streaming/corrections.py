@@ -91,7 +91,7 @@ def _add_revision(run: Run, rows: DataFrame, employees: int) -> None:
     notes = warehouse.notes(REVISIONS) or {"revision": 0, "settled": employees, "revised": -employees}
     notes |= {"revision": notes["revision"] + 1, "revised": notes["revised"] + employees}
     revision = F.lit(notes["revision"])
-    stored = warehouse.append(REVISIONS, rows.withColumn("revision", revision), notes=notes)
+    stored = warehouse.append(REVISIONS, rows.withColumn("revision", revision).hint("rebalance"), notes=notes)
     if notes["revised"] > notes["settled"]:
         standing = run.spark.sql(_NEWEST_REVISIONS, source=stored).withColumn("revision", revision)
         notes |= {"settled": stored.select("employee_id").distinct().count(), "revised": 0}

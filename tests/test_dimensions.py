@@ -17,7 +17,7 @@ from muster.plans.mart.worker_dimensions import (
 )
 from muster.run import Run
 from tests.awkward import awkward_tables
-from tests.building import day, in_load_order, job, notice, pay
+from tests.building import day, in_load_order, job, landed, notice, pay
 from tests.comparing import assert_matches_sql, rows_of
 
 DELIVERIES = {
