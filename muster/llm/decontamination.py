@@ -131,7 +131,8 @@ def window_fingerprints(texts: DataFrame, strides: Sequence[int]) -> DataFrame:
     first, stride = F.col("first"), F.col("stride")
     votes = [[f"{lane}_{place}" for place in range(_STRIDES_PER_WINDOW)] for lane in lanes]
     fetched = {name: F.col(lane)[first + at] for lane, names in zip(lanes, votes) for at, name in enumerate(names)}
-    fingerprint = _fingerprint([list(map(F.col, names)) for names in votes], stride)
+    # Were it nullable, Spark would infer a test for that and spell it out for every subset of the fetched columns.
+    fingerprint = F.coalesce(_fingerprint([list(map(F.col, names)) for names in votes], stride), F.lit(0))
     # Naming every lane here makes the generated code fetch the arrays once per text, not once per window.
     last = F.least(*map(F.size, lanes)) - _STRIDES_PER_WINDOW
     return (
