@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from muster.llm.arrays import GOLDEN, draw, list_array, mix, offsets_of, ranges, text_chunks, unroll
 from muster.llm.corpus import identified_texts_of, text_or_empty
-from muster.llm.runtime import attach, ship_package, stage
+from muster.llm.runtime import attach, ship_package, stage, staged
 from muster.llm.similar_sets import shared_buckets, similar_groups
 from muster.llm.union_find import with_root
 from muster.llm.words import split_words, term_counts
@@ -113,6 +113,7 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(expand, "node long, content array<long>")
 
 
+@staged
 def _classify(
     documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, bands: int = 24, band_rows: int = 4
 ) -> DataFrame:
@@ -158,7 +159,7 @@ def near_duplicate_classes(documents: DataFrame, **options) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row of each of the `near_duplicate_classes`, the one with the smallest id, with all its columns."""
-    keepers = stage(_classify(documents, **options).select("first.*").distinct())
+    keepers = _classify(documents, **options).select("first.*").distinct()
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         _digest(text_or_empty()).alias("digest"),

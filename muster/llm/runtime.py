@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from muster.session import materialize, scratch_folder
+from muster.session import scratch_folder
 from muster.sources.files import Folder
 
 _ARCHIVE = "muster-package.zip"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders that `stage` has made within the innermost `staged` function.
+_made: ContextVar[list[str]] = ContextVar("made")
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -32,13 +37,35 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Later steps recover from the written table, so a job needs the disk of its largest step, not of all.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    spark = rows.sparkSession
+    folder, before = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(folder)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    _made.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function `stage` its result, and then remove the tables that it staged on the way there."""
+
+    @wraps(steps)
+    def run(*arguments, **options) -> DataFrame:
+        folders = []
+        outer = _made.set(folders)
+        try:
+            rows = steps(*arguments, **options)
+        finally:
+            _made.reset(outer)
+        result, spark = stage(rows), rows.sparkSession
+        for folder in folders:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return result
+
+    return run
 
 
 def attach(rows: DataFrame, details: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
