@@ -108,9 +108,9 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
             elements, rows = draw(shingles[shingle].view(np.uint64), occurrence).view(np.int64), rows[shingle]
             offsets = offsets_of(np.bincount(rows, minlength=chunk.num_rows))
             by_row = np.argsort(rows.astype(np.uint16), kind="stable")
-            yield pa.record_batch({"node": chunk["node"], "content": list_array(elements[by_row], offsets)})
+            yield chunk.drop_columns("text").append_column("content", list_array(elements[by_row], offsets))
 
-    return texts.select("node", "text").mapInArrow(expand, "node long, content array<long>")
+    return texts.select("node", "copies", "text").mapInArrow(expand, "node long, copies long, content array<long>")
 
 
 @staged
@@ -126,7 +126,7 @@ def _classify(
     distinct = signed.groupBy("digest", "bands").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
     members = shared_buckets(nodes)
-    candidates = nodes.join(members, "node", "left_semi").select("doc_id", "digest", "node")
+    candidates = nodes.join(members, "node", "left_semi").select("doc_id", "digest", "node", "copies")
     candidate_texts = attach(texts, candidates, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
     roots = similar_groups(members, stage(_shingle_sets(candidate_texts, shingle_words)), lambda own: own, threshold)
 

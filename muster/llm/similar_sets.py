@@ -39,9 +39,14 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each node with the one of greatest reach in its buckets. A hash breaks ties in the same way everywhere."""
-    reach = members.groupBy("node").agg((F.sum("size") + F.hash("node") / 2.0**33).alias("reach"))
+def _pivot_pairs(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each node with the one of greatest reach in its buckets.
+
+    Reach adds up a node's bucket sizes and its exact copies, both of which single out the original of a
+    family. A hash breaks the remaining ties in the same way everywhere.
+    """
+    shares = members.select("node", "size").union(contents.select("node", "copies"))
+    reach = shares.groupBy("node").agg((F.sum("size") + F.hash("node") / 2.0**33).alias("reach"))
     pivots = (
         attach(members, reach, "node")
         .groupBy("bucket")
@@ -85,14 +90,20 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
         .where("crosses")
         .select("element", ranked.alias("ranked"))
     )
-    listed = attach(entries, stage(crossing), "element").groupBy("node", "root", "total").agg(
-        F.sort_array(F.collect_list("ranked")).alias("elements"),
+    entries = attach(entries, stage(crossing), "element")
+    parities = [
+        F.expr(f"bit_xor(if((ranked >> 6) % {len(_PARITY)} = {word}, 1L << int(ranked & 63), 0L)) AS {name}")
+        for word, name in enumerate(_PARITY)
+    ]
+    # Gathering lists is a slow kind of aggregation, so the figures are computed apart from it.
+    summaries = entries.groupBy("node").agg(
+        F.max("root").alias("root"),
+        F.max("total").alias("total"),
         F.count("*").cast("int").alias("crossing"),
-        *[
-            F.expr(f"bit_xor(if((ranked >> 6) % {len(_PARITY)} = {word}, 1L << int(ranked & 63), 0L)) AS {name}")
-            for word, name in enumerate(_PARITY)
-        ],
+        *parities,
     )
+    lists = entries.groupBy("node").agg(F.sort_array(F.collect_list("ranked")).alias("elements"))
+    listed = attach(lists, summaries, "node")
     needed = F.ceil(F.col("total") * threshold - _ROUNDING).cast("int")
     prefix = F.slice("elements", 1, F.greatest(F.col("crossing") - needed + 1, F.lit(0)))
     figures = ["node", "root", "total", "crossing", *_PARITY]
@@ -126,7 +137,7 @@ def similar_groups(
 
     Args:
         members: The result of `shared_buckets`.
-        contents: ``node`` and ``content``, once for each of the members.
+        contents: ``node``, ``content`` and its number of exact ``copies``, once for each of the members.
         elements: Turns a ``content`` into its set, a non-empty array of distinct 64-bit hashes.
         small_bucket: Up to which size an unsettled bucket's groups are compared without the prefix filter.
     """
@@ -138,7 +149,7 @@ def similar_groups(
         sizes = computed_once(shared=F.size(F.array_intersect("one", "other")), both=F.size("one") + F.size("other"))
         return sets.select("a", "b", sizes).where(F.expr("shared / (both - shared)") >= threshold).select("a", "b")
 
-    tried = stage(_pivot_pairs(members))
+    tried = stage(_pivot_pairs(members, contents))
     roots = union_find(verified(tried))
     unsettled = _in_mixed_company(stage(with_root(members, roots, "node", "root")), "bucket")
     pairs = _across_roots(unsettled.where(F.col("size") <= small_bucket), "bucket", F.lit(True))

@@ -48,7 +48,7 @@ def test_one_crowded_bucket_loses_no_link(spark):
     table = spark.createDataFrame(
         [(*row, [7]) for row in enumerate(sets)], "node long, content array<long>, bands array<long>"
     )
-    roots = similar_groups(shared_buckets(table), table.drop("bands"), lambda own: own, 0.8)
+    roots = similar_groups(shared_buckets(table), table.selectExpr("node", "content", "1L AS copies"), lambda own: own, 0.8)
     expected = components(list(map(set, sets)), lambda a, b: len(a & b) / len(a | b) >= 0.8)
     assert 10 < len(set(expected)) < 120
     assert roots_of(roots, len(sets)) == expected
