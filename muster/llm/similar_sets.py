@@ -132,6 +132,7 @@ def similar_groups(
     elements: Callable[[Column], Column],
     threshold: float,
     small_bucket: int = SMALL_BUCKET,
+    may_be_similar: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """The `union_find` roots of the nodes that are linked by a Jaccard similarity of ``threshold`` or more.
 
@@ -140,11 +141,14 @@ def similar_groups(
         contents: ``node``, ``content`` and its number of exact ``copies``, once for each of the members.
         elements: Turns a ``content`` into its set, a non-empty array of distinct 64-bit hashes.
         small_bucket: Up to which size an unsettled bucket's groups are compared without the prefix filter.
+        may_be_similar: A quick test of two contents that comes before the exact one. All similar ones must pass it.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
         for end in "ab":
             pairs = pairs.join(contents.select(F.col("node").alias(end), F.col("content").alias(f"of_{end}")), end)
+        if may_be_similar:
+            pairs = pairs.where(may_be_similar(F.col("of_a"), F.col("of_b")))
         sets = pairs.select("a", "b", computed_once(one=elements(F.col("of_a")), other=elements(F.col("of_b"))))
         sizes = computed_once(shared=F.size(F.array_intersect("one", "other")), both=F.size("one") + F.size("other"))
         return sets.select("a", "b", sizes).where(F.expr("shared / (both - shared)") >= threshold).select("a", "b")
