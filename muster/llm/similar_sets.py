@@ -75,11 +75,15 @@ def _across_roots(entries: DataFrame, key: str, possible: Column) -> DataFrame:
     return outsiders.join(everyone, apart & possible).select(*_pair("x.node", "y.node"))
 
 
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's rarest elements, each with how many are ``remaining`` from it on, and the set's figures.
+def _overlap_alone(threshold: float) -> Column:
+    """How many of its ``total`` elements a set must share to reach the threshold with any other."""
+    return F.ceil(F.col("total") * threshold - _ROUNDING).cast("int")
 
-    An element that stays within one group links nothing new. It counts as rarest, and is left out both
-    here and from ``crossing`` and the ``parity`` words, in which every other element flips one bit.
+
+def _ranked_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Per set that can still be linked: its ``total`` size, and its crossing ``elements`` from rare to common.
+
+    An element that stays within one group links nothing new. It counts as rarest, and is left out.
     """
     entries = sets.select("node", "root", F.size("elements").alias("total"), F.explode("elements").alias("element"))
     # Frequency and element share one number, which sorts fast. Elements that it confuses only add candidates.
@@ -90,25 +94,30 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
         .where("crosses")
         .select("element", ranked.alias("ranked"))
     )
-    entries = attach(entries, stage(crossing), "element")
+    return (
+        attach(entries, stage(crossing), "element")
+        .groupBy("node", "root", "total")
+        .agg(F.sort_array(F.collect_list("ranked")).alias("elements"))
+        .where(F.size("elements") >= _overlap_alone(threshold))
+    )
+
+
+def _prefixes(ranked_sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest elements, each with how many are ``remaining`` from it on."""
+    crossing = F.size("elements")
+    prefix = F.posexplode(F.slice("elements", 1, crossing - _overlap_alone(threshold) + 1)).alias("place", "element")
+    exploded = ranked_sets.select("node", "root", crossing.alias("crossing"), prefix)
+    return exploded.selectExpr("node", "root", "element", "crossing - place AS remaining")
+
+
+def _figures(ranked_sets: DataFrame) -> DataFrame:
+    """Per set: ``total``, how many elements are ``crossing``, and ``parity`` words in which each flips one bit."""
     parities = [
-        F.expr(f"bit_xor(if((ranked >> 6) % {len(_PARITY)} = {word}, 1L << int(ranked & 63), 0L)) AS {name}")
+        F.expr(f"bit_xor(if((element >> 6) % {len(_PARITY)} = {word}, 1L << int(element & 63), 0L)) AS {name}")
         for word, name in enumerate(_PARITY)
     ]
-    # Gathering lists is a slow kind of aggregation, so the figures are computed apart from it.
-    summaries = entries.groupBy("node").agg(
-        F.max("root").alias("root"),
-        F.max("total").alias("total"),
-        F.count("*").cast("int").alias("crossing"),
-        *parities,
-    )
-    lists = entries.groupBy("node").agg(F.sort_array(F.collect_list("ranked")).alias("elements"))
-    listed = attach(lists, summaries, "node")
-    needed = F.ceil(F.col("total") * threshold - _ROUNDING).cast("int")
-    prefix = F.slice("elements", 1, F.greatest(F.col("crossing") - needed + 1, F.lit(0)))
-    figures = ["node", "root", "total", "crossing", *_PARITY]
-    exploded = listed.select(*figures, F.posexplode(prefix).alias("place", "element"))
-    return exploded.selectExpr(*figures, "element", "crossing - place AS remaining")
+    entries = ranked_sets.select("node", "total", F.explode("elements").alias("element"))
+    return entries.groupBy("node", "total").agg(F.count("*").cast("int").alias("crossing"), *parities)
 
 
 def _prefix_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -123,7 +132,9 @@ def _prefix_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     possible = (F.least("x.remaining", "y.remaining") >= overlap_needed) & (
         F.col("x.crossing") + F.col("y.crossing") - unshared >= 2 * overlap_needed
     )
-    return _across_roots(_in_mixed_company(stage(_prefixes(sets, threshold)), "element"), "element", possible)
+    ranked_sets = stage(_ranked_sets(sets, threshold))
+    entries = _in_mixed_company(stage(_prefixes(ranked_sets, threshold)), "element")
+    return _across_roots(attach(entries, stage(_figures(ranked_sets)), "node"), "element", possible)
 
 
 def similar_groups(
