@@ -1,40 +1,28 @@
-"""Find benchmark items in documents by SimHash fingerprints of item-sized windows.
+"""Find benchmark items in documents, missing no passage that reaches the similarity threshold.
 
-1. Each item is fingerprinted by its word pairs, at every offset, in windows of nearly its own size or 48.
-   Documents are fingerprinted in windows of the same sizes, a quarter of a window apart, so a copy of an
-   item always lines up with one of the item's windows.
-2. A fingerprint has four blocks of 15 bits. Two fingerprints within ``radius`` bits differ by at most
-   ``radius // 4`` in some block, so indexing the items under all such variants misses none.
-3. A hit says where the item would begin. The item is then compared exactly with the words from there.
+1. Items and documents are fingerprinted at every word, in windows of one shingle. Edits can spoil every
+   longer window of a passage that is still similar enough, but they must leave some shingles as they are.
+2. A passage reaches the threshold only if it has that share of the item's weight in shingles. Adding up the
+   weights of equal fingerprints so rules out most documents, and then most places in the others.
+3. The item is compared exactly with the words at each place that remains.
 
 Only built-in expressions are used.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.llm.corpus import identified_texts_of, text_or_empty
 from muster.llm.expressions import computed_once, let, steps
 from muster.llm.runtime import attach, stage
 
-# The distances between a document's windows, in words. A window is `_STRIDES_PER_WINDOW` of them long.
-_STRIDES = (1, 2, 3, 4, 6, 8, 12)
-_STRIDES_PER_WINDOW = 4
-# Windows of fewer words than this stride gives match by chance too often to be used beyond need.
-_LEAST_EXTRA_STRIDE = 3
-_BLOCKS, _BLOCK_BITS = 4, 15
-# The 60 vote counters of a stride are the half-bytes of four longs, so that one addition advances fifteen.
-# A whole window's counts need bytes, and so twice as many longs.
-_LANES = 4
-_EACH_COUNTER = 0x0111111111111111
-_EACH_BYTE = 0x0101010101010101
+_LEAST_ITEM_WORDS = 5
+_FINGERPRINT_BITS, _MAX_BLOCKS = 60, 4
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -42,126 +30,83 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{IsAlnum}++"), 0)
 
 
-def _pair_hashes(words: Column) -> Column:
-    """A hash of each word with the next. Single words would make all windows full of common words alike."""
-    return let(words, lambda some: F.transform(steps(1, F.size(some) - 1), lambda at: F.xxhash64(F.slice(some, at, 2))))
+def _fingerprint(words: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(words), 64 - _FINGERPRINT_BITS).alias("fingerprint")
 
 
-def _masked(value: Column, shift: int, mask: int) -> Column:
-    return (F.shiftrightunsigned(value, shift) if shift else value).bitwiseAND(F.lit(mask))
+def item_fingerprints(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Per ``item`` and distinct shingle: its ``fingerprint``, ``width``, ``weight`` and the ``shifts`` it lies at.
 
-
-def _votes(pair_hash: Column, lane: int) -> Column:
-    return _masked(pair_hash, lane, _EACH_COUNTER)
-
-
-def _fingerprint(votes: Sequence[Sequence[Column]], stride: Column) -> Column:
-    """The bits that over half of a window's pairs voted for, given each lane's votes in each of its strides."""
-    # The bias carries a count into its seventh bit exactly when it is a majority.
-    bias = (63 - stride * (_STRIDES_PER_WINDOW // 2)).cast("long") * F.lit(_EACH_BYTE)
-    bits = []
-    for lane, parts in enumerate(votes):
-        for half in (0, 4):
-            counts = reduce(operator.add, [_masked(part, half, 15 * _EACH_BYTE) for part in parts])
-            bits.append(F.shiftleft(_masked(counts + bias, 6, _EACH_BYTE), lane + half))
-    return reduce(lambda some, more: some.bitwiseOR(more), bits)
-
-
-def _block_keys(fingerprint: Column, stride: Column) -> Column:
-    """One index key per block: the window size, the block's number and its bits."""
-    keys = [
-        F.shiftleft((stride * _BLOCKS + block).cast("long"), _BLOCK_BITS).bitwiseOR(
-            F.shiftrightunsigned(fingerprint, block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-        )
-        for block in range(_BLOCKS)
-    ]
-    return F.explode(F.array(*keys)).alias("key")
-
-
-def item_fingerprints(items: DataFrame) -> DataFrame:
-    """``item``, ``stride``, ``shift`` and ``fingerprint`` of the windows at every offset of the items' ``words``.
-
-    An item takes the largest window that always lines up, and one of half the size, which fits between edits.
+    Each row also has the item's ``size`` in words and the ``item_weight`` of all its shingles.
     """
-    own = F.array_max(F.filter(F.lit(list(_STRIDES)), lambda each: each * (_STRIDES_PER_WINDOW + 1) <= F.size("words")))
-    smaller = F.least(own, F.greatest(F.shiftright(own, 1), F.lit(_LEAST_EXTRA_STRIDE)))
-    strides = F.when(own.isNotNull(), F.array_distinct(F.array(own, smaller)))
-    size = F.col("stride") * _STRIDES_PER_WINDOW
-
-    def tally(lane: int, place: int) -> Column:
-        pairs = F.slice("window", F.col("stride") * place + 1, F.col("stride"))
-        return F.aggregate(pairs, F.lit(0).cast("long"), lambda votes, pair: votes + _votes(pair, lane))
-
-    votes = [[tally(lane, place) for place in range(_STRIDES_PER_WINDOW)] for lane in range(_LANES)]
-    fingerprint = _fingerprint(votes, F.col("stride"))
+    size, shift = F.size("words"), F.col("shift")
     return (
-        items.select("item", "words", F.explode(strides).alias("stride"))
-        .withColumn("shift", F.explode(steps(0, F.size("words") - size - 1)))
-        .withColumn("window", _pair_hashes(F.slice("words", F.col("shift") + 1, size + 1)))
-        .select("item", "stride", "shift", fingerprint.alias("fingerprint"))
+        items.withColumns({"size": size, "width": F.least(size, F.lit(shingle_words))})
+        .where(size >= _LEAST_ITEM_WORDS)
+        .withColumn("shift", F.explode(steps(0, size - F.col("width"))))
+        .groupBy("item", "size", "width", F.slice("words", shift + 1, F.col("width")).alias("shingle"))
+        .agg(F.collect_list(shift).alias("shifts"))
+        .select("*", _fingerprint(F.col("shingle")), F.length(F.array_join("shingle", " ")).alias("weight"))
+        .withColumn("item_weight", F.sum("weight").over(Window.partitionBy("item")))
+        .drop("shingle")
     )
 
 
-def _stride_votes(stride: int, lane: int, finer: int | None) -> Column:
-    """One lane's votes per run of ``stride`` words, added up from those of a ``finer`` stride if there is one."""
-    parts, count = (F.col(f"votes_{finer}_{lane}"), stride // finer) if finer else (F.col("hashes"), stride)
-
-    def add_up(first: Column) -> Column:
-        values = [parts[first + place if place else first] for place in range(count)]
-        return reduce(operator.add, values if finer else [_votes(value, lane) for value in values])
-
-    return F.transform(steps(0, F.size(parts) - count, count), add_up)
-
-
-def window_fingerprints(texts: DataFrame, strides: Sequence[int]) -> DataFrame:
-    """``doc_id``, ``stride``, ``position`` in words and ``fingerprint`` of every window of the texts."""
-    counted = texts.select("doc_id", _pair_hashes(_words(F.col("text"))).alias("hashes"))
-    for stride in sorted(strides):
-        finer = max((other for other in strides if other < stride and stride % other == 0), default=None)
-        counted = counted.withColumns(
-            {f"votes_{stride}_{lane}": _stride_votes(stride, lane, finer) for lane in range(_LANES)}
-        )
-    lanes = [f"lane_{lane}" for lane in range(_LANES)]
-    sizes = [
-        F.struct(
-            F.lit(stride).alias("stride"), *[F.col(f"votes_{stride}_{at}").alias(lane) for at, lane in enumerate(lanes)]
-        )
-        for stride in strides
-    ]
-    first, stride = F.col("first"), F.col("stride")
-    votes = [[f"{lane}_{place}" for place in range(_STRIDES_PER_WINDOW)] for lane in lanes]
-    fetched = {name: F.col(lane)[first + at] for lane, names in zip(lanes, votes) for at, name in enumerate(names)}
-    # Were it nullable, Spark would infer a test for that and spell it out for every subset of the fetched columns.
-    fingerprint = F.coalesce(_fingerprint([list(map(F.col, names)) for names in votes], stride), F.lit(0))
-    # Naming every lane here makes the generated code fetch the arrays once per text, not once per window.
-    last = F.least(*map(F.size, lanes)) - _STRIDES_PER_WINDOW
+def window_fingerprints(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """``doc_id``, ``position`` in words and ``fingerprint`` of every window of the texts with one of the widths."""
+    width, position = F.col("width"), F.col("position")
     return (
-        counted.select("doc_id", F.inline(F.array(*sizes)))
-        .withColumn("first", F.explode(steps(0, last)))
-        .withColumns(fetched)
-        .select("doc_id", "stride", (first * stride).alias("position"), fingerprint.alias("fingerprint"))
+        texts.select("doc_id", computed_once(words=_words(F.col("text"))))
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .withColumn("position", F.explode(steps(0, F.size("words") - width)))
+        .select("doc_id", position, _fingerprint(F.slice("words", position + 1, width)))
     )
 
 
 def within_radius(windows: DataFrame, item_windows: DataFrame, radius: int, max_broadcast_keys: int) -> DataFrame:
-    """``doc_id``, ``item`` and the ``start`` of the item wherever two windows differ by at most ``radius`` bits."""
+    """``doc_id``, ``position`` and the item window's columns wherever two differ by at most ``radius`` bits.
+
+    Such fingerprints differ by at most ``radius // blocks`` in one of their blocks, so indexing the items
+    under all those variants misses none.
+    """
+    blocks, fingerprint = min(radius + 1, _MAX_BLOCKS), F.col("fingerprint")
+    block_bits = _FINGERPRINT_BITS // blocks
     flips = [
         sum(1 << bit for bit in bits)
-        for count in range(radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), count)
+        for count in range(radius // blocks + 1)
+        for bits in combinations(range(block_bits), count)
     ]
-    keys = _block_keys(F.col("fingerprint"), F.col("stride"))
+    parts = [F.shiftrightunsigned(fingerprint, at * block_bits).bitwiseAND(2**block_bits - 1) for at in range(blocks)]
+    keys = [part + (block << block_bits) for block, part in enumerate(parts)]
+    key = (F.explode(F.array(*keys)) if blocks > 1 else keys[0]).alias("key")
     index = (
-        item_windows.select("item", "shift", F.col("fingerprint").alias("wanted"), keys)
+        item_windows.select("*", key)
+        .withColumnRenamed("fingerprint", "wanted")
         .withColumn("flip", F.explode(F.lit(flips)))
-        .select("item", "shift", "wanted", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+        .withColumn("key", F.col("key").bitwiseXOR(F.col("flip")))
     )
-    fits = item_windows.count() * _BLOCKS * len(flips) <= max_broadcast_keys
+    fits = item_windows.count() * blocks * len(flips) <= max_broadcast_keys
     return (
-        windows.select("doc_id", "position", "fingerprint", keys)
+        windows.select("doc_id", "position", "fingerprint", key)
         .join(F.broadcast(index) if fits else index.hint("merge"), "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
-        .select("doc_id", "item", F.greatest(F.col("position") - F.col("shift"), F.lit(0)).alias("start"))
+        .where(F.bit_count(fingerprint.bitwiseXOR(F.col("wanted"))) <= radius)
+        .drop("key", "flip", "fingerprint", "wanted")
+    )
+
+
+def _possible_starts(shared: DataFrame, threshold: float) -> DataFrame:
+    """Each ``start`` of a passage with enough of the ``shared`` shingles, and whether one is ``aligned`` there."""
+    position, start = F.col("position"), F.col("start")
+    # A shingle that is repeated counts each time, so these sums are never too small.
+    enough = F.col("shared") / F.col("item_weight") >= threshold
+    return (
+        shared.withColumn("shared", F.sum("weight").over(Window.partitionBy("doc_id", "item")))
+        .where(enough)
+        .withColumn("start", F.explode(F.sequence(position - F.col("size") + F.col("width"), position)))
+        .where(start >= 0)
+        .groupBy("doc_id", "item", "size", "item_weight", "start")
+        .agg(F.sum("weight").alias("shared"), F.bool_or(F.array_contains("shifts", position - start)).alias("aligned"))
+        .where(enough)
     )
 
 
@@ -181,7 +126,6 @@ def _weight(shingles: Column) -> Column:
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
-    radius: int = 7,
     shingle_words: int = 3,
     threshold: float = 0.5,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
@@ -189,7 +133,8 @@ def find_contamination(
     """Per document and item found in it: ``doc_id``, ``item_id``, ``similarity``, ``start_word`` and ``end_word``.
 
     Words are lower-cased runs of letters and digits. ``similarity`` is the weighted Jaccard similarity
-    between the shingles of the item and of as many words of the document; it must reach ``threshold``.
+    between the shingles of the item and of as many words of the document; it must reach ``threshold``,
+    which is above 0. Fewer words count where the document is shorter, or ends within a copy of the item.
     The best place is reported, and of tied places the first. The index of the items is broadcast if it has
     at most ``max_broadcast_keys`` keys, and joined by a shuffle otherwise, with the same result.
 
@@ -200,21 +145,23 @@ def find_contamination(
     texts = identified_texts_of(documents)
     distinct_items = benchmark.select("item_id", _words(text_or_empty()).alias("words")).distinct()
     items = stage(distinct_items.withColumn("item", F.monotonically_increasing_id()))
-    item_windows = stage(item_fingerprints(items))
-    strides = [row.stride for row in item_windows.select("stride").distinct().collect()] or [_STRIDES[-1]]
-    hits = within_radius(window_fingerprints(texts, sorted(strides)), item_windows, radius, max_broadcast_keys)
+    item_windows = stage(item_fingerprints(items, shingle_words))
+    widths = [row.width for row in item_windows.select("width").distinct().collect()] or [shingle_words]
+    shared = within_radius(window_fingerprints(texts, widths), item_windows, 0, max_broadcast_keys)
+    hits = _possible_starts(shared, threshold)
     return _best_matches(texts, hits, items, shingle_words).where(F.col("similarity") >= threshold)
 
 
 def _best_matches(texts: DataFrame, hits: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Compare each hit's words with its item, and keep the best per document and ``item_id``."""
-    sized = hits.distinct().join(items.select("item", F.size("words").alias("size")), "item")
-    suspects = stage(sized.groupBy("doc_id").agg(F.collect_list(F.struct("item", "start", "size")).alias("hits")))
+    places = F.collect_list(F.struct("item", "start", "size", "aligned"))
+    suspects = stage(hits.groupBy("doc_id").agg(places.alias("hits")))
 
     def cut_out(words: Column) -> Column:
         return F.transform("hits", lambda hit: hit.withField("passage", F.slice(words, hit.start + 1, hit.size)))
 
     passages = attach(texts, suspects, "doc_id").select("doc_id", F.inline(let(_words(F.col("text")), cut_out)))
+    passages = passages.where((F.size("passage") == F.col("size")) | (F.col("start") == 0) | F.col("aligned"))
     wanted = items.select("item", "item_id", _shingles(F.col("words"), width).alias("wanted"))
     compared = passages.join(wanted, "item").select("*", computed_once(found=_shingles(F.col("passage"), width)))
     similarity = _weight(F.array_intersect("found", "wanted")) / _weight(F.array_union("found", "wanted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -61,6 +62,27 @@ def test_edited_copies_are_found_with_their_exact_similarity(matches):
         assert similarity == pytest.approx(weighted_similarity(ITEMS[44], window))
 
 
+@pytest.mark.parametrize(("threshold", "max_broadcast_keys"), [(0.5, 10**6), (0.2, 0)])
+def test_no_passage_that_reaches_the_threshold_is_missed(spark, threshold, max_broadcast_keys):
+    # Made-up items, and copies of them damaged for the test: words are replaced, added, dropped or cut off.
+    items, texts, expected = {size: prose(size, ("item", size)) for size in (5, 9, 15, 17, 19, 29, 44, 60)}, [], {}
+    for (size, item), edits, number in product(items.items(), range(6), range(12)):
+        copy, at = edited(item, edits, (size, edits, number)).split(), random.Random(len(texts)).randrange(size)
+        copy = [copy, [*copy[:at], "added", *copy[at:]], copy[:at] + copy[at + 1 :], copy[: at + 1]][number % 4]
+        words, own, places = planted(" ".join(copy), number).split(), item.split(), [(0, 0)]
+        for start in range(len(words)):
+            passage = words[start : start + size]
+            if len(passage) == size or not start or any(passage[k : k + 3] == own[k : k + 3] for k in range(size - 2)):
+                places.append((weighted_similarity(item, " ".join(passage)), start))
+        if (best := max(places, key=lambda place: place[0]))[0] >= threshold:
+            expected[len(texts), size] = best
+        texts.append(" ".join(words))
+    table, benchmark = documents(spark, enumerate(texts)), spark.createDataFrame(list(items.items()), BENCHMARK)
+    rows = find_contamination(table, benchmark, threshold=threshold, max_broadcast_keys=max_broadcast_keys).collect()
+    assert len(rows) == len(expected) > 200
+    assert {(row.doc_id, row.item_id): (row.similarity, row.start_word) for row in rows} == expected
+
+
 def test_odd_documents_and_items(matches):
     assert {key: place for key, place in matches.items() if 0 < key[0] < 100} == {
         (4, 31): (1.0, 30_000, 30_031),
