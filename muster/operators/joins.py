@@ -59,6 +59,9 @@ def absent_from(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
 
 
 def mark_found(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``, never null: whether the row's ``column`` occurs in the one-column table ``values``."""
+    """Add ``flag``, never null: whether the row's ``column`` occurs in the one-column table ``values``.
+
+    They are never broadcast: Spark takes one column of a wide, well compressed table for far smaller than it is.
+    """
     known = values.toDF(column).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, column).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, known.hint("merge"), column).withColumn(flag, F.col(flag).isNotNull())

@@ -122,7 +122,7 @@ def transaction_quality_rules(spark: SparkSession, data_dir: str, **settings) ->
     run = Run.start(spark, data_dir, **settings)
 
     def violations(table: str) -> DataFrame:
-        judged = judge_transactions(table, run.input(table), run.input(EMPLOYEES), run.data_date)
+        judged = materialize(judge_transactions(table, run.input(table), run.input(EMPLOYEES), run.data_date))
         rule = F.explode(F.split("failed_rules", r"\|")).alias("rule_name")
         return _store_routed(run, table, judged).select("transaction_id", rule, "employee_id")
 
