@@ -12,8 +12,8 @@ from muster.functions.columns import quoted
 from muster.operators.checks import DataQualityError
 from muster.plans.staging.flat_tables import reconciles
 from muster.run import Run
-from muster.session import JOB_ERRORS, concurrently
-from muster.sources.delimited import LandedFiles, read_landed_lines, stored_name
+from muster.session import JOB_ERRORS, concurrently, materialize
+from muster.sources.delimited import LandedFiles, file_headers, read_landed_lines, stored_name
 from muster.sources.files import Folder
 from muster.sources.schemas import LAYOUTS
 from muster.sources.tables import literal_table
@@ -38,14 +38,13 @@ def _typed(name: str, kind: str) -> Column:
 
 def _records(run: Run, feed: str) -> DataFrame:
     """The feed's rows in its declared layout, with their ``source_file``. ``dt`` comes from the folder names."""
-    files = LandedFiles.of(read_landed_lines(run.spark, feed, f"{run.data_dir}/{feed}", run.data_date))
+    lines = read_landed_lines(run.spark, feed, f"{run.data_dir}/{feed}", run.data_date)
+    files = LandedFiles(lines, materialize(file_headers(lines.where("line_no = 1"))))
     sent = [name for name in LAYOUTS[feed] if name != "dt"]
     if not files.headers.where(F.size(F.array_except(F.lit(sent), "columns")) > 0).isEmpty():
         raise DataQualityError(f"A file of {feed} lacks a declared column.")
-    if line := files.malformed().first():
-        raise DataQualityError(f"Line {line.line_no} of {feed}/{line.file_name} is malformed: {line.reason}.")
     columns = [F.col(name) if name == "dt" else _typed(name, kind) for name, kind in LAYOUTS[feed].items()]
-    return files.records(sent).select(*columns, F.col("file_name").alias("source_file"))
+    return files.records(sent, strict=True).select(*columns, F.col("file_name").alias("source_file"))
 
 
 def _import_feed(run: Run, feed: str, expected_rows: int, is_present: bool) -> list[tuple]:

@@ -56,15 +56,16 @@ def read_landed_lines(spark: SparkSession, feed: str, folder: str, default_day:
     """
     lines = materialize(read_file_splits(spark, folder))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
+    day = F.regexp_extract(F.concat(F.lit(f"/{folder}/"), "file_name"), r".*/dt=([^/]*)/", 1)
+    shifts = materialize(
         lines.groupBy("file_name", "split_start")
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select("file_name", "split_start", (last_line_no - F.col("last_position")).alias("shift"))
+        .withColumn("dt", F.coalesce(parse_iso_date(day), F.lit(default_day)))
     )
-    day = F.regexp_extract(F.concat(F.lit(f"/{folder}/"), "file_name"), r".*/dt=([^/]*)/", 1)
     return lookup(lines, shifts, ["file_name", "split_start"]).select(
         F.lit(feed).alias("feed"),
-        F.coalesce(parse_iso_date(day), F.lit(default_day)).alias("dt"),
+        "dt",
         "file_name",
         (F.col("position") + F.col("shift")).alias("line_no"),
         F.make_valid_utf8("line_text").alias("line_text"),
@@ -75,16 +76,29 @@ def _unquote(field: Column) -> Column:
     """A quoted field's value. Text that follows the closing quote is kept."""
     pattern = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
     unescaped = F.regexp_replace(F.regexp_extract(field, pattern, 1), r"(?s)\\(.)", "$1")
-    return F.when(field.startswith('"'), F.concat(unescaped, F.regexp_extract(field, pattern, 2))).otherwise(field)
+    bare = F.replace(field, F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~field.contains("\\") & (F.octet_length(field) == F.octet_length(bare) + 2), bare)
+        .otherwise(F.concat(unescaped, F.regexp_extract(field, pattern, 2)))
+    )
 
 
 def _split_at(line: Column, delimiter: str) -> Column:
-    """`split_fields` for one delimiter, so that the patterns are constants. Lines without quotes take a shortcut."""
+    """`split_fields` for one delimiter, so that the patterns are constants.
+
+    A line takes a shortcut if its quotes, if any, only enclose whole fields without delimiters or escapes.
+    """
+    simple = rf'(?:"[^"\\{delimiter}]*+"|[^"{delimiter}]*+)'
+    is_simple = line.rlike(rf"\A{simple}(?:[{delimiter}]{simple})*+\z")
     field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{delimiter}]*+'
     complete = line.rlike(rf"(?s)\A{field}(?:[{delimiter}]{field})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"(?s)({field})[{delimiter}]"), 1)
-    plain = F.split(line, re.escape(delimiter))
-    return F.when(~line.contains('"'), plain).when(complete, F.transform(fields, _unquote))
+    return (
+        F.when(~line.contains('"'), F.split(line, re.escape(delimiter)))
+        .when(is_simple, F.split(F.replace(line, F.lit('"')), re.escape(delimiter)))
+        .when(complete, F.transform(fields, _unquote))
+    )
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
@@ -164,18 +178,23 @@ class LandedFiles:
             .withColumn("outcome", outcome)
         )
 
-    def well_formed(self) -> DataFrame:
-        """The parsed lines that can be loaded."""
+    def well_formed(self, strict: bool = False) -> DataFrame:
+        """The parsed lines that can be loaded. If ``strict``, a malformed line fails the job that reads them."""
+        loaded = F.when(F.col("outcome") == "loaded", F.array("fields"))
+        if strict:
+            where = ("line_no", "feed", "file_name")
+            complaint = F.format_string("Line %s of %s/%s is malformed: %s.", *where, malformed_reason())
+            loaded = loaded.when(F.col("outcome") == "malformed", F.raise_error(complaint))
         # Spark would copy the splitting into a filter and do it twice. A generator drops the other lines without that.
-        return self.parsed().withColumn("fields", F.explode(F.when(F.col("outcome") == "loaded", F.array("fields"))))
+        return self.parsed().withColumn("fields", F.explode(loaded))
 
     def malformed(self) -> DataFrame:
         """The lines that can't be loaded, each with its ``reason``."""
         lines = self.parsed().where(F.col("outcome") == "malformed")
         return lines.select(*LINE, "line_text", malformed_reason().alias("reason"))
 
-    def records(self, columns: Iterable[str]) -> DataFrame:
-        """The well-formed lines as the given text columns, which are matched by name from file to file.
+    def records(self, columns: Iterable[str], strict: bool = False) -> DataFrame:
+        """The `well_formed` lines as the given text columns, which are matched by name from file to file.
 
         Empty and absent values are null. The columns are named as `stored_name` says.
         """
@@ -186,7 +205,7 @@ class LandedFiles:
         values = [
             f"nullif(get(fields, places[{at}]), '') AS {quoted(stored_name(name))}" for at, name in enumerate(columns)
         ]
-        return files.well_formed().selectExpr(*LINE, *values)
+        return files.well_formed(strict).selectExpr(*LINE, *values)
 
 
 def stored_name(column: str) -> str:
