@@ -24,12 +24,12 @@ def _in_order(key: str, day: str) -> str:
 
 
 def end_date(key: str, day: str, starts: Column | None = None) -> Column:
-    """The day before the key's next row, or the open end. With ``starts``, only such rows count as next."""
+    """The day before the key's next row, or the open end. With ``starts``, the next such row of a later day."""
     in_order = Window.partitionBy(key).orderBy(day)
     if starts is None:
         return day_before_or_open(F.lead(day).over(in_order))
     # A frame that grows from the latest row backwards is linear; one that shrinks would be quadratic.
-    later = Window.partitionBy(key).orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.unix_date(day).desc()).rangeBetween(Window.unboundedPreceding, -1)
     return day_before_or_open(F.min(F.when(starts, F.col(day))).over(later))
 
 
