@@ -23,6 +23,7 @@ from muster.session import checkpoint
 from muster.sources.tables import read_table
 
 LEADING_ETHNIC_GROUPS = 8
+_MONTHS_PER_WORD = 64
 
 # Sketches of 2^14 registers count small sets almost exactly, and large ones with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -98,10 +99,17 @@ def headcount_restatement_impact(
         name: build_snapshots(history_from_feeds(known, run.data_date), month_ends).where("headcount = 1")
         for name, known in (("reported", feeds.known_before(since)), ("restated", feeds))
     }
+    # A worker's months are the bits of a number, so that a task keeps one entry per worker, not one per snapshot.
+    month_no = F.months_between("snapshot_date", F.lit(month_ends[0])).cast("int")
     return (
         stack_named("view", views)
-        .groupBy("snapshot_date", "employee_id")
-        .agg(*[F.bool_or(F.col("view") == name).alias(name) for name in views])
+        .withColumns({"first_month": month_no - month_no % _MONTHS_PER_WORD, "bit": month_no % _MONTHS_PER_WORD})
+        .groupBy("employee_id", "first_month")
+        .agg(*[F.expr(f"bit_or(if(view = '{name}', 1L << bit, 0L)) AS {name}") for name in views])
+        .withColumn("bit", F.explode(F.lit(list(range(min(months, _MONTHS_PER_WORD))))))
+        .withColumns({name: F.getbit(name, "bit") == 1 for name in views})
+        .where("reported OR restated")
+        .withColumn("snapshot_date", F.get(F.lit(list(month_ends)), F.col("first_month") + F.col("bit")))
         .groupBy("snapshot_date")
         .agg(
             F.expr("count_if(reported) AS reported_headcount"),
