@@ -13,11 +13,13 @@ from muster.functions.dates import date_key, month_ends_until
 from muster.functions.hashing import fingerprint
 from muster.functions.workforce import EMPLOYED
 from muster.operators.joins import lookup
+from muster.operators.reshape import stack
 from muster.operators.temporal import at_month_ends, holds_month_end
 from muster.plans.mart.links import LINK_LAYOUT, LINKS, ROW_LINKS, fact_links, with_all_link_columns, with_links
 from muster.plans.mart.reference_dimensions import latest_reference
 from muster.plans.mart.worker_dimensions import worker_history
 from muster.run import Run
+from muster.session import materialize
 from muster.sources.schemas import MART_FEEDS
 
 HEADCOUNT = "fact_headcount"
@@ -84,7 +86,8 @@ def _linked_snapshots(run: Run, month_ends: Sequence[date], tables: Mapping[str,
     """The snapshots with the `fact_links` resolved as of each month-end. The other links' keys are null.
 
     Joins that may need a shuffle come before the months multiply the rows: a history row fetches its id's
-    versions, and each of its snapshots then picks the one valid that day.
+    versions, and each of its snapshots then picks the one valid that day. Each month is read from those rows
+    by tasks of its own, so it gets files of a good size although the snapshots are never shuffled.
     """
     large = [name for name in tables if name in _LARGE_LINKS]
     by_row = {name: table for name, table in tables.items() if name in ROW_LINKS}
@@ -96,8 +99,11 @@ def _linked_snapshots(run: Run, month_ends: Sequence[date], tables: Mapping[str,
     for name in large:
         rows = lookup(rows, _month_end_versions(name, tables[name], month_ends), _LARGE_LINKS[name])
     valid = "version -> snapshot_date BETWEEN version.valid_from AND version.valid_to"
+    needed = {*_COLUMNS, *_IN_FORCE, *LINK_LAYOUT, "position_id", "job_effective_date", "job_matrix"}
+    needed.update(f"{name}_versions" for name in large)
+    rows = materialize(rows.select(*[name for name in rows.columns if name in needed]))
     rows = (
-        with_links(_per_month_end(rows, month_ends), "snapshot_date", small)
+        with_links(stack(_per_month_end(rows, [day]) for day in month_ends), "snapshot_date", small)
         .selectExpr("*", *[f"get(filter({name}_versions, {valid}), 0) AS {name}_link" for name in large])
         .selectExpr("*", *[f"{name}_link.{name}_{part}" for name in large for part in ("sk", "version")])
         .withColumn("headcount_sk", fingerprint(HEADCOUNT_KEY))
@@ -114,10 +120,9 @@ def restate_headcount(run: Run, months: int = RESTATED_MONTHS, links: Iterable[s
     """
     month_ends, tables = month_ends_until(run.data_date, months), fact_links(run, links)
     linked = _linked_snapshots(run, month_ends, tables)
-    # Rebalancing gives each month a few files of a good size, instead of a sliver from every task.
     return run.warehouse.append(
         HEADCOUNT,
-        run.stamp(linked.hint("rebalance", "snapshot_date")),
+        run.stamp(linked),
         superseding=[{"snapshot_date": day} for day in month_ends],
         partition_by=["snapshot_date"],
         notes={**run.provenance(*MART_FEEDS), "months": months, "links": list(tables)},

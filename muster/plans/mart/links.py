@@ -128,17 +128,34 @@ def fact_links(run: Run, required: Iterable[str] = ()) -> dict[str, DataFrame]:
     return link_tables(run, versioned) | {name: table for name, table in keys.items() if ROW_LINKS[name].columns}
 
 
+def _is_small(name: str) -> bool:
+    """Whether a link's dimension is reference data, which doesn't grow with the workforce."""
+    return name in VERSIONED_LINKS and VERSIONED_LINKS[name].dimension in (REFERENCE, JOB_PROFILE)
+
+
+def _join_by_employee(rows: DataFrame, table: DataFrame, key: Iterable[str]) -> DataFrame:
+    """A left join on ``employee_id`` and the key's other columns, which are dates.
+
+    The calendar bounds an employee's rows, so these joins have no hot key. Comparing the dates by their
+    distance keeps them out of the shuffle's key, and so all such joins share one shuffle.
+    """
+    renamed = {name: f"_linked_{name}" for name in key}
+    same_days = [f"datediff({name}, {other}) = 0" for name, other in renamed.items() if name != "employee_id"]
+    matches = F.expr(" AND ".join(["employee_id = _linked_employee_id", *same_days]))
+    return rows.join(table.withColumnsRenamed(renamed).hint("merge"), matches, "left").drop(*renamed.values())
+
+
 def with_links(rows: DataFrame, day: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``<link>_sk`` and, if it is versioned, the ``<link>_version`` valid on ``day``; null if there is none.
 
-    No row is added or dropped.
+    No row is added or dropped. Every key widens the rows, so the small dimensions, which need no shuffle, come last.
     """
-    for name, table in tables.items():
+    for name in sorted(tables, key=_is_small):
+        table = tables[name]
         if name in VERSIONED_LINKS:
             rows = lookup_version(rows, table, VERSIONED_LINKS[name].column, day)
         elif "employee_id" in (key := list(ROW_LINKS[name].columns.values())):
-            # The calendar bounds an employee's rows, so these joins have no hot key and may share a shuffle.
-            rows = rows.join(table, key, "left")
+            rows = _join_by_employee(rows, table, key)
         else:
             rows = lookup(rows, table, key)
     return rows
