@@ -31,6 +31,7 @@ def merge_versions(
     day: date,
     covered: Column | None = None,
     overwritten: Sequence[str] = (),
+    clustered_by: Sequence[str] = (),
 ) -> DataFrame:
     """Merge a full snapshot, taken on ``day``, into the current versions; return what becomes of both.
 
@@ -39,7 +40,8 @@ def merge_versions(
     is kept if it is new or changed. A version that began on ``day`` itself is replaced rather than
     closed, so a corrected snapshot leaves no empty range. If the snapshot speaks for only some keys,
     ``covered`` tells which; the others stay open. An unchanged version takes the snapshot's values of the
-    ``overwritten`` columns.
+    ``overwritten`` columns. Rows that agree in ``clustered_by``, a part of the key, stay side by side, where
+    their repeated values compress.
     """
     is_incoming, unchanged = F.col("_incoming"), F.col("_unchanged")
     pair = Window.partitionBy(*key).orderBy(is_incoming)
@@ -49,6 +51,7 @@ def merge_versions(
     return (
         current.withColumn("_incoming", F.lit(False))
         .unionByName(incoming.withColumn("_incoming", F.lit(True)))
+        .repartition(*(clustered_by or key))
         .withColumn("_unchanged", same if covered is None else same | ~covered)
         .withColumns({name: F.when(same, F.lead(name).over(pair)).otherwise(F.col(name)) for name in overwritten})
         .where(F.when(is_incoming, ~unchanged).otherwise(unchanged | (F.col("valid_from") != day)))

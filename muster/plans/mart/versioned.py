@@ -54,13 +54,14 @@ class Dimension:
 
     The table is divided by ``is_current`` and ``valid_to``. A merge reads and rewrites the current versions
     and adds the ones it closes, so its cost doesn't grow with the history. A change in one of the
-    ``overwritten`` columns makes no new version.
+    ``overwritten`` columns makes no new version. ``clustered_by`` is that of `merge_versions`.
     """
 
     table: str
     key: tuple[str, ...]
     surrogate_key: str
     overwritten: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
     def hashed(self, rows: DataFrame) -> DataFrame:
         """The rows with the ``change_hash`` of their tracked columns."""
@@ -179,6 +180,6 @@ class Dimension:
             current, stays_open = run.warehouse.read(self.table).where("is_current"), F.col("is_current")
             restamped = {name: F.when(stays_open, F.col(name)).otherwise(now) for name, now in _stamps(run).items()}
             versions = merge_versions(
-                current, versions, self.key, day, covered, self.overwritten
+                current, versions, self.key, day, covered, self.overwritten, self.clustered_by
             ).withColumns(restamped)
         return run.warehouse.append(self.table, versions, [{"is_current": True}], partition_by=_DIVISION, **options)

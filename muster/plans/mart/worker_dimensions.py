@@ -19,12 +19,15 @@ from muster.operators.versions import VALIDITY
 from muster.plans.mart import source_tables as source
 from muster.plans.mart.versioned import Dimension
 from muster.run import Run
+from muster.session import sparing_disk
 from muster.sources.schemas import TRANSACTION_FEEDS
 
 HISTORY_KEY = ("employee_id", "effective_date")
 
-WORKER_JOB = Dimension("dim_worker_job", HISTORY_KEY, "worker_job_sk", overwritten=("job_effective_date",))
-WORKER_STATUS = Dimension("dim_worker_status", HISTORY_KEY, "worker_status_sk")
+WORKER_JOB = Dimension(
+    "dim_worker_job", HISTORY_KEY, "worker_job_sk", overwritten=("job_effective_date",), clustered_by=("employee_id",)
+)
+WORKER_STATUS = Dimension("dim_worker_status", HISTORY_KEY, "worker_status_sk", clustered_by=("employee_id",))
 WORKER_PROFILE = "dim_worker_profile"
 
 _JOB_COLUMNS = (
@@ -204,11 +207,13 @@ def dim_worker_job_merge(spark: SparkSession, data_dir: str, since: date | None
     ``is_current_job_row`` is tracked like any other column, so each employee keeps one open current row.
     """
     run = Run.start(spark, data_dir, **settings)
-    if not run.warehouse.has(WORKER_JOB.table):
-        since = since or run.data_date.replace(month=1, day=1)
-        believed = history_from_feeds(source.TransactionFeeds.of(run).known_before(since), run.data_date)
-        _merge_history(replace(run, data_date=since), believed)
-    return load_worker_job(run).select(
+    with sparing_disk(spark):
+        if not run.warehouse.has(WORKER_JOB.table):
+            since = since or run.data_date.replace(month=1, day=1)
+            believed = history_from_feeds(source.TransactionFeeds.of(run).known_before(since), run.data_date)
+            _merge_history(replace(run, data_date=since), believed)
+        versions = load_worker_job(run)
+    return versions.select(
         *HISTORY_KEY, *VALIDITY, "effective_date_to",
         "employee_status", "job_profile_id", "location", "grade_id", "base_pay", "cost_center_id", "action_reason",
     )
