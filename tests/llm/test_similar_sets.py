@@ -52,3 +52,21 @@ def test_one_crowded_bucket_loses_no_link(spark):
     expected = components(list(map(set, sets)), lambda a, b: len(a & b) / len(a | b) >= 0.8)
     assert 10 < len(set(expected)) < 120
     assert roots_of(roots, len(sets)) == expected
+
+
+def test_many_pairs_and_elements_are_handled_in_passes_without_losing_a_link(spark, monkeypatch):
+    for name, value in {"_PAIRS_PER_PASS": 1, "_ELEMENTS_PER_PASS": 1, "_MAX_PASSES": 2}.items():
+        monkeypatch.setattr(f"muster.llm.similar_sets.{name}", value)
+    chance, quick_tests = random.Random(2), []
+    originals = [[chance.getrandbits(63) for _ in range(24)] for _ in range(6)]
+    sets = [own[start : start + 20] for own in originals for start in (0, 1, 4)]
+    table = spark.createDataFrame(list(enumerate(sets)), "node long, content array<long>")
+    table = table.selectExpr("*", "array(7L) AS bands", "1L AS copies", "size(content) AS sketch")
+
+    def equally_large(one, other):
+        quick_tests.append(one == other)
+        return quick_tests[-1]
+
+    roots = similar_groups(shared_buckets(table), table, lambda own: own, 0.8, may_be_similar=equally_large)
+    assert roots_of(roots, 18) == [node - (node % 3 == 1) for node in range(18)]
+    assert len(quick_tests) == 4
