@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from muster.llm import queries
-from muster.llm.runtime import stage
 from muster.llm.tokenizing import read_tokenizer
+from muster.session import materialize
 from tests.llm.test_neighbours import true_neighbours
 from tests.llm.test_secret_scan import all_spans, pattern_spans
 from tests.llm.test_suffix_dedup import by_lookup
@@ -82,7 +82,11 @@ def test_the_recall_of_nearest_embeddings(spark, sample_dir):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, monkeypatch):
     results = []
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda rows: results.append(stage(rows)) or results[-1])
+
+    def recorded(apply):
+        return lambda *arguments: results.append(materialize(apply(*arguments))) or results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recorded(apply)) for name, apply in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, sample_dir)
     assert all(result.columns == ["doc_id", "text", "lang", "source", "n_chars"] for result in results[:-1])
     civil, deduplicated, distinct, clean = (
