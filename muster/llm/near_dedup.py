@@ -98,19 +98,30 @@ def _band_keys(texts: DataFrame, width: int, bands: int, band_rows: int) -> Data
     return texts.mapInArrow(sign, "doc_id long, digest struct<high: long, low: int>, bands array<long>")
 
 
+def _by_row(values: np.ndarray, rows: np.ndarray, row_count: int) -> pa.Array:
+    """One list per row of a chunk, with that row's ``values`` in their order."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    return list_array(values[order], offsets_of(np.bincount(rows, minlength=row_count)))
+
+
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Each occurrence of a shingle as an element of its own, which turns weighted into plain Jaccard similarity."""
+    """Each occurrence of a shingle as an element of its own, which turns weighted into plain Jaccard similarity.
+
+    A ``content`` begins with the first occurrences, in the order of their shingles' ``weights``.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, rows, counts = _weighted_shingles(chunk["text"], width)
             shingle, occurrence = unroll(counts)
-            elements, rows = draw(shingles[shingle].view(np.uint64), occurrence).view(np.int64), rows[shingle]
-            offsets = offsets_of(np.bincount(rows, minlength=chunk.num_rows))
-            by_row = np.argsort(rows.astype(np.uint16), kind="stable")
-            yield chunk.drop_columns("text").append_column("content", list_array(elements[by_row], offsets))
+            elements = draw(shingles[shingle].view(np.uint64), occurrence).view(np.int64)
+            repeats_last = np.argsort(occurrence > 0, kind="stable")
+            content = _by_row(elements[repeats_last], rows[shingle[repeats_last]], chunk.num_rows)
+            weights = _by_row(counts.astype(np.int32), rows, chunk.num_rows)
+            yield chunk.drop_columns("text").append_column("content", content).append_column("weights", weights)
 
-    return texts.select("node", "copies", "text").mapInArrow(expand, "node long, copies long, content array<long>")
+    schema = "node long, copies long, content array<long>, weights array<int>"
+    return texts.select("node", "copies", "text").mapInArrow(expand, schema)
 
 
 @staged
@@ -128,7 +139,8 @@ def _classify(
     members = shared_buckets(nodes)
     candidates = nodes.join(members, "node", "left_semi").select("doc_id", "digest", "node", "copies")
     candidate_texts = attach(texts, candidates, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    roots = similar_groups(members, stage(_shingle_sets(candidate_texts, shingle_words)), lambda own: own, threshold)
+    contents = stage(_shingle_sets(candidate_texts, shingle_words))
+    roots = similar_groups(members, contents, lambda own: own, threshold, weighted=True)
 
     rooted = stage(with_root(nodes.drop("bands"), roots, "node", "root"))
     classes = rooted.groupBy("root").agg(

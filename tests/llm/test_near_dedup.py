@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from muster.llm import similar_sets
 from muster.llm.near_dedup import dart_signatures, drop_near_duplicates, near_duplicate_classes
 from tests.llm.samples import components, documents, edited, in_any_order, prose
 
@@ -66,3 +67,21 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_a_repeated_shingle_is_one_row_of_the_prefix_filter_and_keeps_its_weight(spark, monkeypatch):
+    # Made-up spam: unrelated openings before one endless phrase, on which alone the links rest.
+    texts = [f"{prose(10 + 7 * (number % 9), number)} {'buy now ' * (100 + 5 * number)}" for number in range(60)]
+    count_elements, counted = similar_sets._crossing_elements, []
+
+    def counting(sets, passes):
+        counted.append(sets.selectExpr("explode(elements)").count())
+        return count_elements(sets, passes)
+
+    monkeypatch.setattr(similar_sets, "_crossing_elements", counting)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    bags = list(map(shingles, texts))
+    expected = components(bags, are_near)
+    assert 1 < len(set(expected)) < 30
+    assert [row.class_id for row in classes] == expected
+    assert 0 < sum(counted) <= sum(map(len, bags))
